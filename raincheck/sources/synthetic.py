@@ -1,0 +1,103 @@
+"""Receipt lines for load tests, drawn over the real stores and products.
+
+Each draw is a hash of the seed and the row's identity, so the output is the same however it is
+partitioned and whichever tasks are retried.
+"""
+
+import math
+from collections.abc import Mapping
+from datetime import date, datetime
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from raincheck import schemas
+from raincheck.functions.dates import as_utc, is_weekend
+from raincheck.operators.projection import conform
+from raincheck.operators.ranking import with_rank
+
+# Relative traffic in each opening hour, from 8:00 to 22:00.
+OPENING_HOURS = range(8, 23)
+WEEKDAY_TRAFFIC = (0.10, 0.10, 0.03, 0.03, 0.03, 0.03, 0.03, 0.03, 0.03, 0.12, 0.12, 0.12, 0.12, 0.04, 0.04)
+WEEKEND_TRAFFIC = (0.05, 0.05, 0.05, 0.05, 0.08, 0.08, 0.08, 0.08, 0.08, 0.08, 0.06, 0.06, 0.06, 0.06, 0.02)
+# Lines per receipt: the Poisson means on weekdays and at weekends, and the most there can be.
+WEEKDAY_LINES, WEEKEND_LINES, MAX_LINES = 2, 3, 10
+# The chance of each quantity, and how far a price may lie from the base price.
+QUANTITY_CHANCES = {1: 0.85, 2: 0.09, 3: 0.03, 4: 0.03}
+PRICE_SPREAD = 0.1
+
+
+def synthetic_sales(
+    stores: DataFrame,
+    products: DataFrame,
+    first_day: date,
+    days: int,
+    receipts_per_day: int,
+    now: datetime,
+    seed: int = 42,
+) -> DataFrame:
+    """Draw receipts for ``days`` days. On the day of ``now`` they stop at the current hour."""
+    now = as_utc(now)
+    shops, goods = stores.select("store_id"), products.select("product_id", "base_price").dropna()
+    day = F.col("day")
+
+    def draw(purpose: str, *within: str) -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(purpose), "id", *within)
+
+    def uniform(purpose: str, *within: str) -> Column:
+        return F.shiftrightunsigned(draw(purpose, *within), 11) / 2**53
+
+    def hour(traffic: tuple[float, ...]) -> Column:
+        whole_day = dict(zip(OPENING_HOURS, traffic, strict=True))
+        so_far = {h: weight for h, weight in whole_day.items() if h <= max(now.hour, OPENING_HOURS[0])}
+        return F.when(day == now.date(), _choose(so_far, uniform("hour"))).otherwise(_choose(whole_day, uniform("hour")))
+
+    def by_day_kind(weekend: Column, weekday: Column) -> Column:
+        return F.when(is_weekend(day), weekend).otherwise(weekday)
+
+    sizes = (_choose(_basket_chances(mean), uniform("size")) for mean in (WEEKEND_LINES, WEEKDAY_LINES))
+    second = by_day_kind(hour(WEEKEND_TRAFFIC), hour(WEEKDAY_TRAFFIC)) * 3600 + F.pmod(draw("second"), F.lit(3600))
+    receipts = (
+        stores.sparkSession.range(days * receipts_per_day)
+        .withColumn("day", F.date_add(F.lit(first_day), F.expr(f"int(id div {receipts_per_day:d})")))
+        .withColumns(
+            {
+                "transaction_id": F.format_string("TRX%s%06d", F.date_format(day, "yyyyMMdd"), F.col("id") + 1),
+                "transaction_date": F.timestamp_seconds(F.unix_timestamp(day) + second),
+                "size": by_day_kind(*sizes),
+            }
+        )
+    )
+    lines = _join_drawn(receipts, shops, "store_id", draw("store"))
+    lines = lines.withColumn("line", F.explode(F.sequence(F.lit(1), "size")))
+    lines = _join_drawn(lines, goods, "product_id", draw("product", "line"))
+    priced = lines.withColumns(
+        {
+            "quantity": _choose(QUANTITY_CHANCES, uniform("quantity", "line")),
+            "unit_price": F.col("base_price") * (1 + PRICE_SPREAD * (2 * uniform("price", "line") - 1)),
+        }
+    )
+    return conform(priced, schemas.SALE)
+
+
+def _choose(weights: Mapping[int, float], uniform: Column) -> Column:
+    """Map a uniform draw onto weighted outcomes by inverting their cumulative distribution."""
+    limits = list(accumulate(weights.values()))
+    return F.coalesce(*(F.when(uniform <= limit / limits[-1], value) for value, limit in zip(weights, limits)))
+
+
+def _basket_chances(mean: float) -> dict[int, float]:
+    """A Poisson distribution whose tails are folded onto 1 and ``MAX_LINES``."""
+    chances = {size: math.exp(-mean) * mean**size / math.factorial(size) for size in range(MAX_LINES)}
+    chances[1] += chances.pop(0)
+    return chances | {MAX_LINES: 1 - sum(chances.values())}
+
+
+def _join_drawn(rows: DataFrame, dimension: DataFrame, key: str, draw: Column) -> DataFrame:
+    """Join each row to a uniformly drawn row of a dimension, whose ids need not be dense."""
+    size = dimension.count()
+    if not size:
+        raise ValueError(f"there is no {key} to draw")
+    numbered = with_rank(dimension, [], key, "_place")
+    return rows.withColumn("_place", F.pmod(draw, F.lit(size)) + 1).join(numbered, "_place").drop("_place")
