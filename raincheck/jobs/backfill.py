@@ -15,7 +15,6 @@ from raincheck.operators.constraints import not_null, with_reason
 from raincheck.operators.merge import take
 from raincheck.plans.quality import day_verdicts
 from raincheck.sources.feeds import Feeds
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.table import distinct_days
 from raincheck.sources.warehouse import Warehouse
 
@@ -48,7 +47,7 @@ def backfill(
         load_sales(warehouse, part.lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
         upsert_weather_days(warehouse, part.weather_raw, part.city_aliases, now, step, keep_fuller=True)
         publish_days(warehouse, warehouse.sales.read(passed), part, now, passed)
-        progress.append(literal_rows(warehouse.spark, progress.layout.schema, [(day, as_utc(now)) for day in step]))
+        progress.append(progress.rows_of([(day, as_utc(now)) for day in step]))
     return backfill_state(warehouse)
 
 
@@ -80,6 +79,6 @@ def _judge_open_days(
     verdicts = day_verdicts(lines.where(~on_days("sale_date", finished)), now).collect()
 
     table = warehouse.day_verdicts
-    records = literal_rows(warehouse.spark, table.layout.schema, [(*verdict, as_utc(now)) for verdict in verdicts])
+    records = table.rows_of([(*verdict, as_utc(now)) for verdict in verdicts])
     table.upsert(records, take(*_VERDICT, "checked_at"))
     return {verdict.report_date: verdict.published for verdict in verdicts}

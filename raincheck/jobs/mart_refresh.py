@@ -12,7 +12,6 @@ from raincheck.jobs.weather_rollup import upsert_weather_days
 from raincheck.operators.merge import take, update
 from raincheck.plans import mart
 from raincheck.sources.feeds import Feeds
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
@@ -76,7 +75,7 @@ def refresh_mart(warehouse: Warehouse, feeds: Feeds, now: datetime) -> Refresh:
     refresh = Refresh(MART_NAME, warehouse.mart.read(days).where(F.col("etl_updated_at") == instant(now)).count())
     history = warehouse.mart_refreshes
     record = (*refresh, as_utc(now), f"{as_utc(now):%Y%m%dT%H%M%S}")
-    history.replace_partitions(literal_rows(warehouse.spark, history.layout.schema, [record]))
+    history.replace_partitions(history.rows_of([record]))
     return refresh
 
 

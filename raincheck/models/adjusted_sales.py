@@ -7,9 +7,9 @@ factors are refitted to that small table.
 """
 
 import logging
+from collections import deque
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ _log = logging.getLogger(__name__)
 
 KINDS = ["weekday", "month", "condition"]
 _MAX_SWEEPS = 200
+_REMEMBERED_PASSES = 15
 
 
 def adjusted_store_sales(
@@ -42,22 +43,20 @@ def adjusted_store_sales(
         )
     )
     with cached(store_days.repartition("store_id")) as by_store:
-        cells = _Cells(by_store.groupBy(*KINDS).agg(F.sum("sales").alias("sales"), F.count("*").alias("days")))
-        passes, error = 0, 0.0
-        while cells.count and passes < max_passes:
-            exposure = _level_sums(cells.attach_to(by_store), cells.count)
-            passes, error = passes + 1, cells.worst_error(exposure)
+        factors, passes, error = _Factors(by_store), 0, 0.0
+        while factors.cells and passes < max_passes:
+            exposure = _level_sums(factors.attach_to(by_store))
+            passes, error = passes + 1, factors.worst_error(exposure)
             if error <= tolerance:
                 break
-            cells.refit(exposure, tolerance / 10)
+            factors.improve(exposure, tolerance / 100)
 
     if error > tolerance:
         _log.warning("the sales factors did not converge: relative error %g after %d passes", error, passes)
     record_scores(warehouse, "adjusted_sales", {"converged": error <= tolerance, "passes": passes, "error": error})
-    table = warehouse.sales_factors
-    table.replace_all(literal_rows(warehouse.spark, table.layout.schema, cells.factor_rows()).coalesce(1))
+    warehouse.sales_factors.replace_all(warehouse.sales_factors.rows_of(factors.listed()))
     return (
-        cells.attach_to(store_days)
+        factors.attach_to(store_days)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("days_count"),
@@ -67,53 +66,71 @@ def adjusted_store_sales(
     )
 
 
-def _level_sums(store_days: DataFrame, cell_count: int) -> np.ndarray:
+def _level_sums(store_days: DataFrame) -> np.ndarray:
     """One pass: set each store's level to match its sales, and sum the levels within each cell."""
     store = Window.partitionBy("store_id")
     levelled = store_days.withColumn("level", F.sum("sales").over(store) / F.sum("factor").over(store))
-    sums = dict(levelled.groupBy("cell").sum("level").collect())
-    return np.array([sums[cell] for cell in range(cell_count)])
+    return np.array([total for _, total in sorted(levelled.groupBy("cell").sum("level").collect())])
 
 
-class _Cells:
-    """The combinations of weekday, month and condition that occur, and the factors fitted to them."""
+class _Factors:
+    """The factors, and the cells they apply to: the combinations of weekday, month and condition."""
 
-    def __init__(self, totals: DataFrame):
-        rows = totals.orderBy(*KINDS).collect()
-        self.count = len(rows)
-        self.labels = [tuple(row[kind] for kind in KINDS) for row in rows]
-        self.sales = np.array([row.sales for row in rows])
-        self.days = np.array([row.days for row in rows])
-        self.values = {kind: list(dict.fromkeys(row[kind] for row in rows)) for kind in KINDS}
-        self.codes = {kind: pd.Index(self.values[kind]).get_indexer([row[kind] for row in rows]) for kind in KINDS}
-        self.factors = {kind: np.ones(len(values)) for kind, values in self.values.items()}
+    def __init__(self, store_days: DataFrame):
+        totals = store_days.groupBy(*KINDS).agg(F.sum("sales").alias("sales"), F.count("*").alias("days"))
+        rows = sorted(totals.collect(), key=repr)
+        self.cells = [tuple(row[kind] for kind in KINDS) for row in rows]
+        self._names = list(dict.fromkeys((kind, row[kind]) for kind in KINDS for row in rows))
+        numbers = {name: number for number, name in enumerate(self._names)}
+        # For each kind, the number of the factor that each cell has.
+        self._members = np.array([[numbers[kind, row[kind]] for row in rows] for kind in KINDS], dtype=int)
+        self._days = np.array([row.days for row in rows])
+        self._actual = self._per_factor(np.array([row.sales for row in rows]))
+        self._logs = np.zeros(len(self._names))
+        self._history = deque(maxlen=_REMEMBERED_PASSES)
 
     def attach_to(self, store_days: DataFrame) -> DataFrame:
         """Add each day's ``cell`` number and the product of its three factors."""
         schema = dict.fromkeys(KINDS, "string") | {"cell": "int", "factor": "double"}
-        rows = [(*label, cell, factor) for cell, (label, factor) in enumerate(zip(self.labels, self._product()))]
+        rows = [(*cell, number, factor) for number, (cell, factor) in enumerate(zip(self.cells, self._products()))]
         cells = literal_rows(store_days.sparkSession, schema, rows)
         return store_days.join(cells, [store_days[kind].eqNullSafe(cells[kind]) for kind in KINDS])
 
+    def listed(self) -> list[tuple[str, str | None, float]]:
+        """Each factor after its kind and value."""
+        return [(*name, factor) for name, factor in zip(self._names, np.exp(self._logs))]
+
     def worst_error(self, exposure: np.ndarray) -> float:
         """The largest relative gap between actual and modelled sales, over all factors."""
-        return max(np.abs(self._shortfall(kind, exposure) - 1).max() for kind in KINDS)
+        return np.abs(self._shortfall(exposure) - 1).max()
 
-    def refit(self, exposure: np.ndarray, tolerance: float) -> None:
-        """Fit the factors to fixed levels, and scale them to average 1 over all days."""
+    def improve(self, exposure: np.ndarray, tolerance: float) -> None:
+        """Fit the factors to fixed levels, look ahead, and scale them to average 1 over all days."""
+        start = self._logs.copy()
         for _ in range(_MAX_SWEEPS):
-            for kind in KINDS:
-                self.factors[kind] *= self._shortfall(kind, exposure)
+            for of_kind in map(np.unique, self._members):
+                self._logs[of_kind] += np.log(self._shortfall(exposure)[of_kind])
             if self.worst_error(exposure) <= tolerance:
                 break
-        self.factors["month"] /= np.average(self._product(), weights=self.days)
+        self._history.append((self._logs.copy(), self._logs - start))
+        self._logs += self._leap()
+        self._logs[np.unique(self._members[0])] -= np.log(np.average(self._products(), weights=self._days))
+
+    def _leap(self) -> np.ndarray:
+        """Anderson acceleration: go to the blend of recent fits whose steps cancel out best.
+
+        Without it, stores that share few days need hundreds of passes to agree on the factors.
+        """
+        fits, steps = (np.array(series) for series in zip(*self._history))
+        blend = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=None)[0]
+        leap = -np.diff(fits, axis=0).T @ blend
+        return leap / max(1, np.abs(leap).max())
 
-    def factor_rows(self) -> list[tuple[str, str | None, float]]:
-        """Each factor with its kind and value."""
-        return [(kind, *pair) for kind in KINDS for pair in zip(self.values[kind], self.factors[kind])]
+    def _products(self) -> np.ndarray:
+        return np.exp(self._logs[self._members].sum(axis=0))
 
-    def _product(self) -> np.ndarray:
-        return np.prod([self.factors[kind][self.codes[kind]] for kind in KINDS], axis=0)
+    def _per_factor(self, per_cell: np.ndarray) -> np.ndarray:
+        return np.bincount(self._members.ravel(), np.tile(per_cell, len(KINDS)))
 
-    def _shortfall(self, kind: str, exposure: np.ndarray) -> np.ndarray:
-        return np.bincount(self.codes[kind], self.sales) / np.bincount(self.codes[kind], exposure * self._product())
+    def _shortfall(self, exposure: np.ndarray) -> np.ndarray:
+        return self._actual / self._per_factor(exposure * self._products())

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from raincheck.models.features import as_vector, day_features, effect, record_scores
 from raincheck.plans.mart import CITY_DAY, mart_weather
 from raincheck.plans.sales_reports import category_days
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
@@ -59,7 +58,7 @@ def fit(warehouse: Warehouse, history: DataFrame, products: DataFrame) -> None:
         parameters = dict(zip(classes, weights, strict=True))
     rows = [(name, lines / max(all_lines, 1), *parameters.get(name, (None, None))) for name, lines in sold.items()]
     table = warehouse.category_weights
-    table.replace_all(literal_rows(warehouse.spark, table.layout.schema, rows).coalesce(1))
+    table.replace_all(table.rows_of(rows))
 
     expected_lines = F.col("day_lines") * _share(F.col("appeal"))
     expected = _with_appeal(warehouse, city_days(history)).select("city_name", "category", expected_lines.alias("expected"))

@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.warehouse import Warehouse
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -59,7 +58,7 @@ def record_scores(warehouse: Warehouse, model: str, scores: Mapping[str, float |
     """Store how a model's latest fit went, in place of its previous scores."""
     table = warehouse.model_scores
     rows = [(metric, None if value is None else float(value), model) for metric, value in scores.items()]
-    table.replace_partitions(literal_rows(warehouse.spark, table.layout.schema, rows).coalesce(1))
+    table.replace_partitions(table.rows_of(rows))
 
 
 def _indicator(test: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.statistics import ratio
 from raincheck.models.features import as_vector, day_features, effect, record_scores, warmth
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def fit(warehouse: Warehouse, history: DataFrame) -> None:
         # Partial sums arrive in any order; rounding keeps that noise out of the stored model.
         weights = {name: round(float(weight), 6) for name, weight in zip(features, fitted.coefficients)}
     table = warehouse.sales_weights
-    table.replace_all(literal_rows(warehouse.spark, table.layout.schema, weights.items()).coalesce(1))
+    table.replace_all(table.rows_of(weights.items()))
 
     surprise = _log_surprise(F.col("neutral_sales"), F.col("level"))
     slope = F.regr_sxy(surprise, warmth()) / (F.regr_sxx(surprise, warmth()) + _SLOPE_SHRINKAGE)

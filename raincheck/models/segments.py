@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.plans.mart import active
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def segment_stores(warehouse: Warehouse, profiles: DataFrame, segments: int = 4)
     centres = _find_centres(profiles, categories, segments) if categories else []
     rows = [(segment, *pair) for segment, centre in enumerate(centres) for pair in zip(categories, centre)]
     table = warehouse.segment_centres
-    table.replace_all(literal_rows(warehouse.spark, table.layout.schema, rows).coalesce(1))
+    table.replace_all(table.rows_of(rows))
     return assign(warehouse, profiles)
 
 

@@ -18,7 +18,6 @@ from raincheck.models.features import WEEKDAYS, effect, weather_features
 from raincheck.plans.forecasts import daily_outlook
 from raincheck.plans.mart import active, daily_sales_weather, dated_lines
 from raincheck.plans.quality import MAX_QUANTITY
-from raincheck.plans.weather import weather_daily
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
@@ -28,10 +27,9 @@ HORIZON_DAYS = 5
 MIN_CHANGE_PERCENT = 5
 
 
-def learn_demand(warehouse: Warehouse, feeds: Feeds, today: date) -> None:
+def learn_demand(warehouse: Warehouse, feeds: Feeds, weather_days: DataFrame, today: date) -> None:
     """Fit and store both models on the full days before ``today``."""
     lines, stores, products = feeds.lines.where(F.col("sale_date") < today), feeds.stores, feeds.products
-    weather_days = materialize(weather_daily(feeds.weather_raw, feeds.city_aliases))
     mart = daily_sales_weather(lines, stores, products, weather_days)
     sales_forecast.fit(warehouse, materialize(mart.select(*sales_forecast.INPUT_COLUMNS)))
     counts = materialize(category_mix.category_lines(lines, stores, products, weather_days))

@@ -10,6 +10,9 @@ from raincheck.functions.statistics import ratio, rounded_mean, rounded_ratio, s
 from raincheck.plans.mart import STORE_DAY, active, dated_lines
 from raincheck.plans.sales import receipts
 
+# Amounts below this survive a trip through double precision to the kopeck.
+_EXACT_AS_DOUBLE = 10**13
+
 
 def sales_summary(lines: DataFrame) -> DataFrame:
     """One row over all lines as staged. ``average_basket`` is the mean receipt, not the mean line."""
@@ -111,15 +114,25 @@ def hourly_basket_profile(lines: DataFrame) -> DataFrame:
 def receipt_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median and upper percentiles of each store's receipts, from mergeable sketches.
 
-    Each is the total of a receipt whose rank is off by at most one part in ``accuracy``.
+    Each is the total of a receipt whose rank is off by at most one part in ``accuracy``. The sketch
+    holds doubles, so the rare total with more digits than those keep is looked up again.
     """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sketched = F.percentile_approx("receipt_total", list(quantiles.values()), accuracy)
+    totals = receipts(lines).withColumn("rough", F.col("receipt_total").cast("double"))
+    sketched = F.percentile_approx("rough", list(quantiles.values()), accuracy)
+    huge = (
+        totals.where(F.col("receipt_total") >= _EXACT_AS_DOUBLE)
+        .groupBy("store_id", "rough")
+        .agg(F.min("receipt_total").alias("exact"))
+    )
+    total = F.coalesce("exact", F.col("rough").cast(schemas.MONEY))
     return (
-        receipts(lines)
-        .groupBy("store_id")
+        totals.groupBy("store_id")
         .agg(F.count("*").alias("receipt_count"), sketched.alias("found"))
-        .select("store_id", "receipt_count", *(F.col("found")[i].alias(name) for i, name in enumerate(quantiles)))
+        .select("store_id", "receipt_count", F.posexplode("found").alias("position", "rough"))
+        .join(huge, ["store_id", "rough"], "left")
+        .groupBy("store_id", "receipt_count")
+        .agg(*(F.max(F.when(F.col("position") == n, total)).alias(name) for n, name in enumerate(quantiles)))
     )
 
 

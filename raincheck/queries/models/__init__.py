@@ -9,6 +9,7 @@ from raincheck.queries.mart import daily_sales_weather
 from raincheck.queries.period import FIRST_SCORED_DAY, LAST_DAY, NOW
 from raincheck.queries.weather import logged_forecast_slots, weather_daily
 from raincheck.sources.feeds import Feeds
+from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -43,5 +44,5 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_driven_stock_plan(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """How much more or less of each product each store should order for the next five days."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
-    stock_plan.learn_demand(warehouse, feeds, now.date())
+    stock_plan.learn_demand(warehouse, feeds, materialize(weather_daily(spark, data_dir)), now.date())
     return stock_plan.stock_plan(warehouse, feeds, logged_forecast_slots(spark, data_dir), now)

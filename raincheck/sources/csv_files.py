@@ -1,15 +1,16 @@
-"""CSV exports that read back without losing or altering a value."""
+"""CSV files: till exports coming in, and exports going out that lose or alter no value."""
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import DAY_FOLDERS, day_folder, folder_columns, folder_path
+from raincheck.functions.dates import DAY_FOLDERS, day_folder, folder_columns, folder_path, instant
 from raincheck.sources import files
 from raincheck.sources.feeds import read_table
 from raincheck.sources.literals import literal_rows
+from raincheck.sources.scratch import materialize
 
 REPORTS_FOLDER = "daily_reports"
 
@@ -17,6 +18,7 @@ REPORTS_FOLDER = "daily_reports"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -25,7 +27,35 @@ _DIALECT = {
 _WRITING = _DIALECT | {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": 2_000_000}
 # Spark would read "" as null too, unless some other text stands for null. This is a noncharacter,
 # which Unicode keeps out of interchanged text, around a word.
-_READING = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "nullValue": "￿null￿"}
+_READING = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "nullValue": "\uffffnull\uffff"}
+
+
+def read_text_lines(spark: SparkSession, folder: str, received_at: datetime) -> DataFrame:
+    """The lines of the files below a folder, numbered from 1 within each file.
+
+    A large file is read in blocks by many tasks. Each block numbers its own lines, and is then
+    shifted by the number of lines in the blocks before it.
+    """
+    block = ["source_file", "block_start"]
+    lines = materialize(
+        read_table(spark, folder, {"line_text": "string"}, "text", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("position"),
+            "line_text",
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block_start"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select(*block, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    return (
+        lines.join(shifts, block)
+        .withColumns({"line_no": F.col("position") + F.col("shift"), "received_at": instant(received_at)})
+        .select(*schemas.SALES_CSV_LINES)
+    )
 
 
 def export_sales(lines: DataFrame, folder: str) -> None:

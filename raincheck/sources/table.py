@@ -4,7 +4,7 @@ A table has one writer at a time. Stored rows only ever go away by Spark's write
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -81,6 +81,10 @@ class Table:
         """The rows with this table's columns, types and defaults."""
         return conform(rows, self.layout.schema, self.layout.defaults)
 
+    def rows_of(self, values: Iterable[Sequence]) -> DataFrame:
+        """A few records for this table, each given as a tuple in column order."""
+        return literal_rows(self.spark, self.layout.schema, values).coalesce(1)
+
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The date partitions that rows belong in."""
         return distinct_days(self.conform(rows), self._day_column)

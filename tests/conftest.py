@@ -1,13 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from raincheck.session import configure
 from raincheck.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_rows import TABLES
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,15 @@ def test_data() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def mixed_data(spark, test_data, tmp_path_factory) -> str:
+    """The smallest sample with the awkward rows added."""
+    sample = {name: pq.read_table(test_data / "sf0.001" / f"{name}.parquet").to_pylist() for name in TABLES}
+    return write_inputs(tmp_path_factory.mktemp("mixed"), **{name: sample[name] + TABLES[name] for name in TABLES})
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -1,0 +1,41 @@
+import math
+from datetime import date
+
+import pytest
+
+from raincheck import schemas
+from raincheck.sources.synthetic import synthetic_sales
+from tests.support import NOW, frame, product, rows, settings, store
+
+SUNDAY = date(2026, 4, 19)
+
+
+def draw(spark, receipts_per_day, seed=1):
+    stores = frame(spark, schemas.STORES, [store(store_id) for store_id in (1, 7, 5_000_000)])
+    products = frame(spark, schemas.PRODUCTS, [product(101, base_price=100), product(102, base_price=None)])
+    return synthetic_sales(stores, products, SUNDAY, 3, receipts_per_day, NOW, seed)
+
+
+def test_distributions(spark):
+    lines = draw(spark, 10_000).toPandas()
+    receipts = lines.groupby(["transaction_id", "store_id", "transaction_date"]).size().reset_index(name="lines")
+    sunday, monday, today = (group for _, group in receipts.groupby(receipts.transaction_date.dt.date))
+
+    assert receipts.transaction_id.nunique() == len(receipts) == 30_000
+    assert receipts.transaction_id.min() == "TRX20260419000001"
+    assert receipts.store_id.value_counts(normalize=True).to_list() == pytest.approx([1 / 3] * 3, abs=0.01)
+    assert lines.quantity.value_counts(normalize=True).to_dict() == pytest.approx({1: 0.85, 2: 0.09, 3: 0.03, 4: 0.03}, abs=0.005)
+    assert (lines.unit_price.min(), lines.unit_price.max()) == (90, 110)
+    assert (receipts.lines.min(), receipts.lines.max()) == (1, 10)
+    assert (sunday.lines.mean(), monday.lines.mean()) == pytest.approx((3 + math.exp(-3), 2 + math.exp(-2)), abs=0.05)
+    assert sunday.transaction_date.dt.hour.between(12, 17).mean() == pytest.approx(48 / 94, abs=0.015)
+    assert monday.transaction_date.dt.hour.between(17, 20).mean() == pytest.approx(48 / 97, abs=0.015)
+    assert set(monday.transaction_date.dt.hour) == set(range(8, 23))
+    assert set(today.transaction_date.dt.hour) == set(range(8, 13))
+
+
+def test_the_seed_alone_decides_the_draws(spark):
+    first = rows(draw(spark, 50))
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows(draw(spark, 50)) == first
+    assert rows(draw(spark, 50, seed=2)) != first
