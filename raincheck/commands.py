@@ -179,7 +179,8 @@ def replay_lake(run: Context, source: str | None = None, one_per_file: bool = Fa
 @command
 def roll_up_weather(run: Context, keep_days: int = weather_rollup.RETENTION_DAYS) -> dict:
     """Daily: roll up yesterday's staged observations, then purge the expired ones."""
-    return {"purged_days": len(weather_rollup.roll_up_yesterday(run.warehouse, run.feeds.city_aliases, run.now, keep_days))}
+    purged = weather_rollup.roll_up_yesterday(run.warehouse, run.feeds.city_aliases, run.now, keep_days)
+    return {"purged_days": len(purged)}
 
 
 @command

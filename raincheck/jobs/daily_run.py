@@ -40,14 +40,20 @@ class DailyRun:
         self.day = day
         self.now = now
         self.run = Run(warehouse, "daily_run", now, day)
+        self._load_id = f"day_{day:%Y%m%d}"
+        self._tables = {
+            "extract": warehouse.extracted_sales,
+            "ods_sales": warehouse.sales,
+            "weather_daily": warehouse.weather_daily,
+            "mart": warehouse.mart,
+        }
 
     def execute(self, stop_after: str = STEPS[-1]) -> None:
         """Do the open steps up to ``stop_after``. If a check fails, nothing reaches the mart."""
         wanted, done = STEPS[: STEPS.index(stop_after) + 1], self.run.finished_steps()
-        warehouse = self.warehouse
-        for table in (warehouse.extracted_sales, warehouse.sales, warehouse.weather_daily, warehouse.mart):
+        for table in (*self._tables.values(), self.warehouse.audit_log):
             table.create()
-        actions = (self._extract, self._quarantine, self._clean, self._roll_up, self._check, self._publish, self._report)
+        actions = self._extract, self._quarantine, self._clean, self._roll_up, self._check, self._publish, self._report
         for step, action in zip(wanted, actions):
             if step not in done:
                 self.run.step(step, action)
@@ -70,17 +76,7 @@ class DailyRun:
             return warehouse.rejected_sales.read().where(F.col("load_id") == self._load_id)
         if step == "report":
             return read_reports(warehouse.spark, warehouse.exports, self.day)
-        tables = {
-            "extract": warehouse.extracted_sales,
-            "ods_sales": warehouse.sales,
-            "weather_daily": warehouse.weather_daily,
-            "mart": warehouse.mart,
-        }
-        return tables[step].read([self.day])
-
-    @property
-    def _load_id(self) -> str:
-        return f"day_{self.day:%Y%m%d}"
+        return self._tables[step].read([self.day])
 
     def _extract(self) -> int:
         """Freeze the day's lines, so that later steps agree even if more arrive in between."""

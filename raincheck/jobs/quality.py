@@ -25,7 +25,9 @@ def run_standard_suite(
     return verdicts
 
 
-def run_sql_suite(warehouse: Warehouse, checks: Sequence[SqlCheck], now: datetime, name: str = "sql_checks") -> DataFrame:
+def run_sql_suite(
+    warehouse: Warehouse, checks: Sequence[SqlCheck], now: datetime, name: str = "sql_checks"
+) -> DataFrame:
     """Run SQL checks against the session's tables and views.
 
     Raises ``ChecksFailed`` for the failed checks that have ``fail_on_error``.

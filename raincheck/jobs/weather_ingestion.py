@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import instant
 from raincheck.jobs.audit import Run
-from raincheck.operators.constraints import accepted, rejected
+from raincheck.operators.constraints import accepted, all_present, rejected
 from raincheck.operators.projection import conform
 from raincheck.plans import weather
 from raincheck.sources import lake
@@ -37,7 +37,9 @@ def city_requests(stores: DataFrame, endpoint: str, now: datetime) -> DataFrame:
     return conform(cities.withColumns(hourly), schemas.WEATHER_REQUEST, defaults)
 
 
-def fetch_and_store(warehouse: Warehouse, requests: DataFrame, service: WeatherService, max_in_flight: int) -> DataFrame:
+def fetch_and_store(
+    warehouse: Warehouse, requests: DataFrame, service: WeatherService, max_in_flight: int
+) -> DataFrame:
     """Ask for the requests that have no stored answer yet, and return one stored row per request.
 
     Failed tries are stored too. The same requests can be passed again, to try only those.
@@ -63,9 +65,9 @@ def ingest_weather(
     Each write skips what it stored before, so a restart neither loses nor repeats a payload.
     Failed and rejected requests do not hold up the others, but the run is logged as failed.
     """
-    answers = fetch_and_store(warehouse, requests, service, max_in_flight)
-    payloads = materialize(weather.parse_city_answers(answers).drop("body_text").withColumn("ingested_at", instant(now)))
-    lake.archive(payloads.dropna(subset=["extraction_timestamp"]), warehouse.lake)
+    answers = fetch_and_store(warehouse, requests, service, max_in_flight).withColumn("ingested_at", instant(now))
+    payloads = materialize(weather.parse_city_answers(answers).drop("body_text"))
+    lake.archive(payloads.where(all_present("extraction_timestamp")), warehouse.lake)
     warehouse.staged_weather.append_new(payloads.where("outcome = 'staged'"))
     warehouse.rejected_weather.append_new(payloads.where("outcome = 'rejected'"))
 

@@ -36,7 +36,7 @@ def upsert_weather_days(
     """
     rows = weather_daily(payloads, aliases).withColumn("etl_created_at", instant(now))
     on_match = take(*_ROLLED_UP, "etl_created_at", unless_lower="measurements_count" if keep_fuller else None)
-    warehouse.weather_daily.upsert(rows, on_match, days)
+    warehouse.weather_daily.upsert(rows, on_match, days, grouped=True)
 
 
 def purge_expired(staging: Table, as_of: date, keep_days: int = RETENTION_DAYS) -> set[date]:

@@ -10,7 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from raincheck.functions.statistics import sum_or_zero
 from raincheck.models.features import as_vector, day_features, effect, record_scores
+from raincheck.operators.constraints import all_present
+from raincheck.operators.projection import union_by_name
 from raincheck.plans.mart import CITY_DAY, mart_weather
 from raincheck.plans.sales_reports import category_days
 from raincheck.sources.scratch import materialize
@@ -23,7 +26,7 @@ _TASTE_PRIOR_LINES = 25
 
 def category_lines(lines: DataFrame, stores: DataFrame, products: DataFrame, weather_days: DataFrame) -> DataFrame:
     """The ``lines`` per category of each city day that has a temperature, with that day's weather."""
-    weather = mart_weather(weather_days).select(*DAY_COLUMNS).dropna(subset=["avg_temperature_c"])
+    weather = mart_weather(weather_days).select(*DAY_COLUMNS).where(all_present("avg_temperature_c"))
     return (
         category_days(lines, products)
         .join(stores.select("store_id", "city_name"), "store_id")
@@ -45,30 +48,17 @@ def fit(warehouse: Warehouse, history: DataFrame, products: DataFrame) -> None:
     """
     totals = products.select("category", F.lit(0).alias("lines")).unionByName(history.select("category", "lines"))
     sold = dict(totals.groupBy("category").sum("lines").collect())
-    features, all_lines = day_features(), sum(sold.values())
+    all_lines = sum(sold.values())
     classes = sorted(category for category, lines in sold.items() if lines or not all_lines)
 
-    parameters = dict.fromkeys(classes, (0.0, [0.0] * len(features)))
     if all_lines and len(classes) > 1:
-        label = F.array_position(F.lit(classes), F.col("category")) - 1
-        examples = history.select(as_vector(features).alias("features"), label.alias("label"), "lines")
-        estimator = LogisticRegression(family="multinomial", weightCol="lines", regParam=1e-3, tol=1e-5)
-        fitted = estimator.fit(examples)
-        weights = zip(fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
-        parameters = dict(zip(classes, weights, strict=True))
+        parameters = _regress(history, classes)
+    else:
+        parameters = dict.fromkeys(classes, (0.0, [0.0] * len(day_features())))
     rows = [(name, lines / max(all_lines, 1), *parameters.get(name, (None, None))) for name, lines in sold.items()]
     table = warehouse.category_weights
     table.replace_all(table.rows_of(rows))
-
-    expected_lines = F.col("day_lines") * _share(F.col("appeal"))
-    expected = _with_appeal(warehouse, city_days(history)).select("city_name", "category", expected_lines.alias("expected"))
-    observed, explained = (F.sum(name) + _TASTE_PRIOR_LINES for name in ("lines", "expected"))
-    warehouse.city_tastes.replace_all(
-        expected.unionByName(history.select("city_name", "category", "lines"), allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("city_name", "category")
-        .agg((observed / explained).alias("taste"))
-    )
+    warehouse.city_tastes.replace_all(_tastes(warehouse, history))
 
 
 def predict(warehouse: Warehouse, days: DataFrame) -> DataFrame:
@@ -81,7 +71,9 @@ def predict(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     )
 
 
-def backtest(warehouse: Warehouse, counts: DataFrame, products: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def backtest(
+    warehouse: Warehouse, counts: DataFrame, products: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Fit on the days before ``first_day`` and predict up to ``last_day``.
 
     Records how many lines the model misplaces, and how many the chain's earlier mix would.
@@ -101,11 +93,41 @@ def backtest(warehouse: Warehouse, counts: DataFrame, products: DataFrame, first
     def misplaced(share: str) -> Column:
         return F.sum(F.abs(F.col(share) * F.col("day_lines") - F.col("actual_lines")))
 
-    errors = scored.agg(misplaced("predicted_share").alias("model_error"), misplaced("baseline_share").alias("baseline_error"))
+    errors = scored.agg(
+        misplaced("predicted_share").alias("model_error"), misplaced("baseline_share").alias("baseline_error")
+    )
     record_scores(warehouse, "category_mix", errors.first().asDict())
     return scored
 
 
+def _regress(history: DataFrame, classes: list[str]) -> dict[str, tuple[float, list[float]]]:
+    """The intercept and weights of each class.
+
+    Days alike in weekday, condition and whole degrees are pooled first. The optimiser's many passes
+    then run over a table whose size does not depend on that of the chain.
+    """
+    label = F.array_position(F.lit(classes), F.col("category")) - 1
+    features = day_features()
+    pooled = (
+        history.withColumn("avg_temperature_c", F.round("avg_temperature_c"))
+        .groupBy(label.alias("label"), *(value.alias(name) for name, value in features.items()))
+        .agg(F.sum("lines").alias("lines"))
+    )
+    examples = materialize(pooled).withColumn("features", as_vector({name: F.col(name) for name in features}))
+    fitted = LogisticRegression(family="multinomial", weightCol="lines", regParam=1e-3, tol=1e-5).fit(examples)
+    weights = zip(fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
+    return dict(zip(classes, weights, strict=True))
+
+
+def _tastes(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Each city's lines of each category, over those that the chain-wide model expects there."""
+    expected = _with_appeal(warehouse, city_days(history)).select(
+        "city_name", "category", (F.col("day_lines") * _share(F.col("appeal"))).alias("expected")
+    )
+    observed, explained = (sum_or_zero(name) + _TASTE_PRIOR_LINES for name in ("lines", "expected"))
+    return union_by_name(expected, history).groupBy("city_name", "category").agg((observed / explained).alias("taste"))
+
+
 def _with_appeal(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """Spread each day over the model's classes, with the unnormalised chance of each."""
     features = day_features()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.statistics import ratio
 from raincheck.models.features import as_vector, day_features, effect, record_scores, warmth
+from raincheck.operators.constraints import all_present
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def fit(warehouse: Warehouse, history: DataFrame) -> None:
 
     examples = history.select(
         as_vector(features).alias("features"), _log_surprise(sales, F.median(sales).over(store)).alias("label")
-    ).dropna(subset=["label"])
+    ).where(all_present("label"))
     weights = dict.fromkeys(features, 0.0)
     if not examples.isEmpty():
         fitted = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(examples)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import as_utc, instant, on_days
 from raincheck.models import category_mix, sales_forecast
 from raincheck.models.features import WEEKDAYS, effect, weather_features
+from raincheck.operators.lookup import lookup
 from raincheck.plans.forecasts import daily_outlook
 from raincheck.plans.mart import active, daily_sales_weather, dated_lines
 from raincheck.plans.quality import MAX_QUANTITY
@@ -35,7 +36,9 @@ def learn_demand(warehouse: Warehouse, feeds: Feeds, weather_days: DataFrame, to
     counts = materialize(category_mix.category_lines(lines, stores, products, weather_days))
     category_mix.fit(warehouse, counts, products)
     usual = _weather_demand(warehouse, category_mix.city_days(counts))
-    warehouse.usual_demand.replace_all(usual.groupBy("city_name", "category").agg(F.avg("demand").alias("usual_demand")))
+    warehouse.usual_demand.replace_all(
+        usual.groupBy("city_name", "category").agg(F.avg("demand").alias("usual_demand"))
+    )
 
 
 def stock_plan(warehouse: Warehouse, feeds: Feeds, slots: DataFrame, now: datetime) -> DataFrame:
@@ -77,7 +80,7 @@ def stock_plan(warehouse: Warehouse, feeds: Feeds, slots: DataFrame, now: dateti
         _daily_units(feeds.lines.where(F.col("sale_date") < today))
         .join(active(feeds.stores).select("store_id", "city_name"), "store_id")
         .join(feeds.products.select("product_id", "product_name", "category"), "product_id")
-        .join(shifts, ["city_name", "category"], "left")
+        .transform(lookup, shifts, ["city_name", "category"], "left")
         .fillna({"forecast_days": 0, "extra_days": 0.0})
         .select(
             "store_id",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from raincheck.functions.comparisons import OPERATORS, satisfies
 from raincheck.functions.dates import instant
+from raincheck.operators.constraints import all_present
 
 # The Python values that each family of SQL types can be compared with.
 _COMPARABLE = (
@@ -136,8 +137,7 @@ def _passes(check: SqlCheck, names: list[str], kinds: list[T.DataType]) -> Colum
     # An array brings the row and its bounds to common field types.
     bounds = [F.struct(*(_literal(v).alias(name) for name, v in zip(names, bound))) for bound in check.bounds]
     rows = F.array(F.struct(*names), *bounds)
-    complete = reduce(Column.__and__, (F.col(name).isNotNull() for name in names))
-    return complete & satisfies(check.comparison, *(rows[position] for position in range(len(bounds) + 1)))
+    return all_present(*names) & satisfies(check.comparison, *(rows[position] for position in range(len(bounds) + 1)))
 
 
 def _comparable(kind: T.DataType, value: object) -> bool:

@@ -1,6 +1,8 @@
 """Row constraints. A set of rules maps each rule's name to the condition that breaks it."""
 
+import operator
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,11 @@ def one_of(name: str, allowed: Collection[str]) -> dict[str, Column]:
     return {f"unknown_{name}": ~F.col(name).isin(*allowed)}
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def with_reason(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``reason``: the names of all broken rules, joined by commas, or null for a valid row.
 
@@ -51,8 +58,13 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def rule_counts(judged: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``rule`` that is broken at all. A row counts for each of its rules."""
+    rules = rejected(judged).select(F.explode(F.split("reason", ",")).alias("rule"))
+    return rules.groupBy("rule").agg(F.count("*").alias("row_count"))
+
+
 def require_valid(judged: DataFrame) -> None:
     """Raise ``ConstraintViolation``, with a count for each broken rule, if any row is rejected."""
-    per_rule = rejected(judged).select(F.explode(F.split("reason", ",")).alias("rule")).groupBy("rule").count()
-    if counts := sorted(per_rule.collect()):
+    if counts := sorted(rule_counts(judged).collect()):
         raise ConstraintViolation("broken rules: " + ", ".join(f"{rule} ({n} rows)" for rule, n in counts))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.statistics import sum_or_zero
+from raincheck.operators.constraints import all_present
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def expect_unique(column: str) -> Expectation:
 def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One result row per expectation, also for empty input. Row-level ones share one scan."""
     results = [
-        _measure(rows.dropna(subset=[each.column]).groupBy(each.column).count(), [each])
+        _measure(rows.where(all_present(each.column)).groupBy(each.column).count(), [each])
         for each in expectations
         if each.per_value
     ]

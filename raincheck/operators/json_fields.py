@@ -32,7 +32,7 @@ def with_json_fields(rows: DataFrame, source: str, schema: str, fields: Mapping[
     searched = [F.get_json_object(text, _path_text(path)).alias(name) for name, path in fields.items()]
     found = F.when(fits, F.struct(*declared)).when(is_json(text), F.struct(*searched))
 
-    parsed = with_column_once(with_column_once(rows, "_frame", parse), "_found", found)
+    parsed = with_column_once(rows.withColumn("_frame", parse), "_found", found)
     added = {"valid_json": F.col("_found").isNotNull()} | {name: F.col("_found")[name] for name in fields}
     return parsed.withColumns(added).drop("_frame", "_found")
 

@@ -43,7 +43,7 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: OnMatch) -> DataFrame:
     """Insert new keys whole and change matched rows as ``on_match`` says.
 
-    ``incoming`` has the columns of ``stored`` and must not hold a key twice.
+    ``incoming`` has the columns of ``stored`` and must not hold a key twice; see ``require_unique``.
     """
     old, new = F.col("_old"), F.col("_new")
     values = {
@@ -56,7 +56,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match
 def update(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], on_match: OnMatch) -> DataFrame:
     """Change matched rows as ``on_match`` says, without adding or removing any."""
     values = _matched_values(stored, keys, on_match)
-    return _pair_up(stored, incoming, keys, "left").withColumns(values).select(*stored.columns)
+    return _pair_up(stored, require_unique(incoming, keys), keys, "left").withColumns(values).select(*stored.columns)
 
 
 def fold_changes(
@@ -73,17 +73,17 @@ def fold_changes(
     overwrite from its ``last``. Being an aggregation, this shrinks a much-changed key before the
     shuffle.
     """
-    position = F.struct(*order)
-    ends = changes.groupBy(*keys).agg(
-        F.min_by(F.struct(*first), position).alias("_first"),
-        F.max_by(F.struct(*last), position).alias("_last"),
+    # Without a struct among its buffers, Spark can aggregate by hashing instead of sorting.
+    position = F.struct(*order) if len(order) > 1 else order[0]
+    return changes.groupBy(*keys).agg(
+        *(F.min_by(name, position).alias(name) for name in first),
+        *(F.max_by(name, position).alias(name) for name in last),
     )
-    return ends.select(*keys, "_first.*", "_last.*")
 
 
 def _pair_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     old = stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("_old"))
-    new = require_unique(incoming, keys).select(*keys, F.struct(*incoming.drop(*keys).columns).alias("_new"))
+    new = incoming.select(*keys, F.struct(*incoming.drop(*keys).columns).alias("_new"))
     return old.join(new, list(keys), how)
 
 

@@ -28,7 +28,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would be repeated for each test of its result. The output of a generator is never copied, and
     filters on the other columns still pass through to the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_date(rows: DataFrame, name: str, timestamp: str) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.operators.constraints import all_present
 from raincheck.operators.projection import union_by_name
 from raincheck.plans.sales import RECEIPT_KEY
 from raincheck.sources.scratch import materialize
@@ -14,21 +15,21 @@ from raincheck.sources.scratch import materialize
 def frequent_baskets(lines: DataFrame, min_support: float = 0.0005, min_receipts: int = 5) -> DataFrame:
     """Every set of two or more products that is in enough baskets, with its exact count.
 
-    Baskets are first cut down to the products that are frequent by themselves. Their number is at
-    most the mean basket size over ``min_support``, which bounds even a receipt id that is on a
+    Baskets are first cut down to the products on enough lines to be frequent. Their number is at
+    most the lines per receipt over ``min_support``, which bounds even a receipt id that is on a
     third of all lines. Sets then grow by one product per pass, only along extensions that proved
     frequent. The passes keep nothing but counters in memory, whereas the trees of FP-growth grow
     with the number of distinct baskets and must each fit into one task.
     """
-    bought = materialize(lines.select(*RECEIPT_KEY, "product_id").dropna().distinct())
+    bought = lines.where(all_present(*RECEIPT_KEY, "product_id"))
     basket_count = bought.select(*RECEIPT_KEY).distinct().count()
     threshold = max(min_receipts, math.ceil(Fraction(str(min_support)) * basket_count))
 
-    popular = bought.groupBy("product_id").count().where(F.col("count") >= threshold)
+    popular = materialize(bought.groupBy("product_id").count().where(F.col("count") >= threshold))
     branches = (
         bought.join(popular, "product_id", "left_semi")
         .groupBy(*RECEIPT_KEY)
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
         .select(F.array().cast("array<bigint>").alias("chosen"), "rest", F.lit(1).alias("receipts"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.amounts import line_amount, money_total, staged_amount
 from raincheck.functions.statistics import rounded_ratio
+from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import union_by_name
 from raincheck.plans.mart import active
 from raincheck.plans.sales import with_sale_date
@@ -57,8 +58,9 @@ def city_name_coverage(payloads: DataFrame, aliases: DataFrame, stores: DataFram
         .withColumn("city_name", F.coalesce("alias_target", "reported_name"))
     )
     store_cities = stores.groupBy("city_name").agg(F.count("*").alias("store_count"))
+    unreached = store_cities.join(reported.select("city_name").distinct(), "city_name", "left_anti")
     return (
-        reported.join(store_cities, "city_name", "full")
+        union_by_name(lookup(reported, store_cities, ["city_name"], "left"), unreached)
         .withColumn("aliased", F.col("alias_target").isNotNull())
         .fillna({"payload_count": 0, "store_count": 0})
         .select("reported_name", "city_name", "aliased", "payload_count", "store_count")

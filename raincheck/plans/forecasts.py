@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import from_unix_time
 from raincheck.functions.statistics import ratio
+from raincheck.operators.constraints import all_present
 from raincheck.operators.json_fields import JsonPath, with_json_fields
+from raincheck.operators.lookup import lookup
 from raincheck.plans.weather import observations, with_store_city_names
 from raincheck.sources.weather_service import DEFAULT_SLOTS, MAX_SLOTS
 
@@ -62,7 +64,7 @@ def latest_slots(slots: DataFrame) -> DataFrame:
     """The most recently issued forecast for each city and slot time."""
     recency = F.struct("issued_at", "request_id", "slot_no")
     return (
-        slots.dropna(subset=["city_name", "slot_time"])
+        slots.where(all_present("city_name", "slot_time"))
         .groupBy("city_name", "slot_time")
         .agg(F.max_by(F.struct("temperature", "weather_main", "precipitation_mm"), recency).alias("latest"))
         .select("city_name", "slot_time", "latest.*")
@@ -104,7 +106,7 @@ def forecast_accuracy(slots: DataFrame, payloads: DataFrame, aliases: DataFrame)
     )
     error = F.col("temperature") - F.col("observed")
     return (
-        predicted.join(observed, ["city_name", "hour"])
+        lookup(predicted, observed, ["city_name", "hour"])
         .groupBy("city_name", "lead_days")
         .agg(
             F.count("*").alias("slot_count"),

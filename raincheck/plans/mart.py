@@ -15,6 +15,8 @@ from raincheck import schemas
 from raincheck.functions.amounts import line_amount, money_total
 from raincheck.functions.labels import UNDEFINED_CATEGORY
 from raincheck.functions.statistics import heaviest, rounded_mean
+from raincheck.operators.constraints import all_present
+from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import conform
 from raincheck.plans.sales import with_sale_date
 
@@ -31,7 +33,7 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a store and a time, with their ``report_date`` and cleaned ``amount``."""
     return (
         with_sale_date(lines)
-        .where(F.col("store_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .where(all_present("store_id", "transaction_date"))
         .withColumns({"report_date": F.col("sale_date"), "amount": line_amount()})
     )
 
@@ -99,7 +101,7 @@ def daily_sales_weather(
 ) -> DataFrame:
     """The mart for all days in ``lines``: one row per active store and day, with or without weather."""
     sales = daily_store_sales(lines, active(stores), products)
-    return sales.join(mart_weather(weather_days), CITY_DAY, "left").select(*schemas.MART)
+    return lookup(sales, mart_weather(weather_days), CITY_DAY, "left").select(*schemas.MART)
 
 
 def daily_report(mart: DataFrame, day: date) -> DataFrame:

@@ -10,9 +10,11 @@ from raincheck.functions.comparisons import OPERATORS, satisfies
 from raincheck.functions.dates import as_utc, instant
 from raincheck.functions.statistics import sum_or_zero
 from raincheck.operators.checks import CountCheck, run_count_checks
+from raincheck.operators.constraints import all_present
 from raincheck.operators.expectations import evaluate, expect_between, expect_not_null, expect_unique
+from raincheck.operators.lookup import lookup
 from raincheck.operators.orphans import orphans
-from raincheck.operators.projection import union_by_name
+from raincheck.operators.projection import union_by_name, with_column_once
 from raincheck.plans.sales import LINE_KEY, LINE_VALUES, with_sale_date
 from raincheck.sources.literals import calendar
 
@@ -100,10 +102,10 @@ def duplicate_keys(lines: DataFrame) -> DataFrame:
 
     Few keys repeat, so they are found first and only their lines pay for the distinct counts.
     """
-    keyed = lines.dropna(subset=LINE_KEY)
+    keyed = lines.where(all_present(*LINE_KEY))
     repeated = keyed.groupBy(*LINE_KEY).count().where("count > 1")
     return (
-        keyed.join(repeated, list(LINE_KEY), "left_semi")
+        lookup(keyed, repeated, LINE_KEY, "left_semi")
         .groupBy(*LINE_KEY)
         .agg(
             F.count("*").alias("line_count"),
@@ -140,7 +142,8 @@ def check_verdicts(measurements: DataFrame) -> DataFrame:
     A rule that cannot be applied is an ``error`` and always stops a run. A missing value has
     ``failed``, which stops it unless ``fail_on_error`` is false.
     """
-    operator = F.lower(F.coalesce("comparison_operator", F.lit("eq")))
+    named = with_column_once(measurements, "operator", F.lower(F.coalesce("comparison_operator", F.lit("eq"))))
+    operator = F.col("operator")
     actual, expected, upper = F.col("actual_value"), F.col("expected_value"), F.col("expected_upper")
     tolerance = F.coalesce("tolerance", F.lit(0))
     met = F.coalesce(*(F.when(operator == op, satisfies(op, actual, expected, upper, tolerance)) for op in OPERATORS))
@@ -153,7 +156,7 @@ def check_verdicts(measurements: DataFrame) -> DataFrame:
     )
     fatal = F.coalesce("fail_on_error", F.lit(True))
     stops_run = (F.col("verdict") == "error") | ((F.col("verdict") == "failed") & fatal)
-    return measurements.withColumn("verdict", verdict).select(
+    return named.withColumn("verdict", verdict).select(
         "measurement_id", "dag_id", "check_name", "measured_at", "verdict", stops_run.alias("stops_run")
     )
 

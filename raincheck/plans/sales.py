@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.amounts import clip_negative, line_amount, money_total, staged_amount
 from raincheck.functions.dates import batch_name, instant
-from raincheck.operators.constraints import Rules, max_length, not_negative, not_null
+from raincheck.operators.constraints import Rules, all_present, max_length, not_negative, not_null
 from raincheck.operators.merge import fold_changes
 from raincheck.operators.projection import with_date
 
@@ -70,7 +70,7 @@ def table_rules() -> Rules:
 def receipts(lines: DataFrame) -> DataFrame:
     """One row per receipt, with its ``line_count`` and ``receipt_total``."""
     return (
-        lines.dropna(subset=RECEIPT_KEY)
+        lines.where(all_present(*RECEIPT_KEY))
         .groupBy(*RECEIPT_KEY)
         .agg(F.count("*").alias("line_count"), money_total(line_amount()).alias("receipt_total"))
     )

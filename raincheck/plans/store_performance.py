@@ -14,6 +14,7 @@ from raincheck.functions import labels
 from raincheck.functions.amounts import money_total
 from raincheck.functions.dates import in_trailing_months
 from raincheck.functions.statistics import array_median, ratio, rounded_mean, rounded_ratio
+from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import with_column_once
 from raincheck.operators.ranking import with_rank
 from raincheck.sources.scratch import materialize
@@ -62,7 +63,7 @@ def store_ranking(mart: DataFrame, as_of: date, months: int = 3) -> DataFrame:
     return (
         with_rank(monthly, city_month, "monthly_sales_rub", "city_rank")
         .join(overall.select("month", "store_id", "overall_rank"), ["month", "store_id"])
-        .join(cities, city_month)
+        .transform(lookup, cities, city_month)
         .select(
             "month",
             "store_id",

@@ -11,6 +11,7 @@ from raincheck.functions.amounts import clip_negative, money_total
 from raincheck.functions.dates import in_trailing_days, period_start
 from raincheck.functions.statistics import correlation, ratio, rounded_mean, sum_or_zero, varies
 from raincheck.operators.asof import asof_join
+from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import union_by_name
 from raincheck.plans.mart import CITY_DAY, STORE_DAY, active, dated_lines, mart_weather
 from raincheck.plans.sales import RECEIPT_KEY, receipts
@@ -74,7 +75,7 @@ def precipitation_effect(store_days: DataFrame, weather_days: DataFrame, wet_mm:
     )
     wet, dry = F.when(F.col("wet"), F.col("total_sales")), F.when(~F.col("wet"), F.col("total_sales"))
     return (
-        store_days.join(covered, CITY_DAY)
+        lookup(store_days, covered, CITY_DAY)
         .groupBy("store_id")
         .agg(
             F.count(wet).alias("wet_days"),
@@ -199,4 +200,5 @@ def hourly_sales_weather(lines: DataFrame, stores: DataFrame, payloads: DataFram
 def _under_conditions(store_day_rows: DataFrame, stores: DataFrame, weather_days: DataFrame) -> DataFrame:
     """Add the city and its condition, keeping active stores on days whose condition is known."""
     conditions = mart_weather(weather_days).select(*CITY_DAY, "weather_condition").dropna()
-    return store_day_rows.join(active(stores).select("store_id", "city_name"), "store_id").join(conditions, CITY_DAY)
+    located = store_day_rows.join(active(stores).select("store_id", "city_name"), "store_id")
+    return lookup(located, conditions, CITY_DAY)

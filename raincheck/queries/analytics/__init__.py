@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincheck.plans import baskets, distinct_sketches, forecasts, mart, sales_reports, store_performance, weather_effects
+from raincheck.plans import (
+    baskets,
+    distinct_sketches,
+    forecasts,
+    mart,
+    sales_reports,
+    store_performance,
+    weather_effects,
+)
 from raincheck.queries.mart import daily_sales_weather
 from raincheck.queries.period import TODAY
 from raincheck.queries.weather import logged_forecast_slots, weather_daily

@@ -32,10 +32,14 @@ def mart_refresh_job(
     spark: SparkSession, data_dir: str, *, first_run: datetime = WEEK_AGO, now: datetime = NOW
 ) -> DataFrame:
     """The stored mart after a full build at ``first_run`` and an incremental refresh at ``now``."""
-    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
-    mart_refresh.refresh_mart(warehouse, feeds.arrived_before(first_run), first_run)
-    mart_refresh.refresh_mart(warehouse, feeds, now)
-    return warehouse.mart.read()
+    return _built_and_refreshed(spark, data_dir, first_run, now).mart.read()
+
+
+def mart_refresh_stats(
+    spark: SparkSession, data_dir: str, *, first_run: datetime = WEEK_AGO, now: datetime = NOW
+) -> DataFrame:
+    """How many rows each of those two runs inserted or updated."""
+    return _built_and_refreshed(spark, data_dir, first_run, now).mart_refreshes.read().drop("load_id")
 
 
 def mart_sales_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,11 @@ def mart_weather_patch(spark: SparkSession, data_dir: str, *, now: datetime = NO
     return warehouse.mart.read().select(*mart.STORE_DAY, "city_name", "total_sales", *schemas.MART_WEATHER, patched)
 
 
+def daily_report(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY) -> DataFrame:
+    """One day's report in reading order, computed on the spot and not exported."""
+    return mart.daily_report(daily_sales_weather(spark, data_dir, day=day), day)
+
+
 def daily_report_job(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, now: datetime = NOW) -> DataFrame:
     """Export one day of the stored mart as its dated report, and return the report's rows."""
     warehouse = Warehouse.scratch(spark)
@@ -105,3 +114,10 @@ def warehouse_gated_backfill(spark: SparkSession, data_dir: str, *, now: datetim
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
     backfill(warehouse, feeds, now, stop_after_steps=1)
     return backfill(warehouse, feeds, now)
+
+
+def _built_and_refreshed(spark: SparkSession, data_dir: str, first_run: datetime, now: datetime) -> Warehouse:
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
+    mart_refresh.refresh_mart(warehouse, feeds.arrived_before(first_run), first_run)
+    mart_refresh.refresh_mart(warehouse, feeds, now)
+    return warehouse

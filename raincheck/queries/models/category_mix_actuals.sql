@@ -9,7 +9,10 @@ WITH lines AS (
     WHERE avg_temperature IS NOT NULL
 ),
 usual AS (
-    SELECT category, count(*) / sum(count(*)) OVER () AS share FROM lines WHERE day < DATE '2026-04-01' GROUP BY category
+    SELECT category, count(*) / sum(count(*)) OVER () AS share
+    FROM lines
+    WHERE day < DATE '2026-04-01'
+    GROUP BY category
 ),
 scored AS (
     SELECT *, unnest((SELECT list(DISTINCT category) FROM products)) AS category

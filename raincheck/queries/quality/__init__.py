@@ -9,7 +9,9 @@ from raincheck import schemas
 from raincheck.jobs.quality import run_sql_suite, run_standard_suite
 from raincheck.jobs.sales_staging import validate_sales
 from raincheck.operators.checks import SqlCheck
-from raincheck.plans import coverage, quality
+from raincheck.operators.constraints import rule_counts, with_reason
+from raincheck.operators.projection import union_by_name
+from raincheck.plans import coverage, dimensions, health, quality, sales, till_records, weather
 from raincheck.queries.period import FIRST_DAY, LAST_DAY, NOW
 from raincheck.sources.feeds import Feeds, read_input
 from raincheck.sources.warehouse import Warehouse
@@ -17,7 +19,31 @@ from raincheck.sources.warehouse import Warehouse
 
 def quality_suite_job(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, now: datetime = NOW) -> DataFrame:
     """The stored verdicts of the eight standard checks for a day."""
-    return run_standard_suite(Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir), day, now, fail_on_error=False)
+    return run_standard_suite(
+        Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir), day, now, fail_on_error=False
+    )
+
+
+def sales_load_checks(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """The three checks that gate a load, over the cleaned lines of all days at once."""
+    return quality.load_checks(sales.with_clean_amounts(read_input(spark, data_dir, "receipt_lines")), now)
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed break each rule, which shows the sender what to fix first."""
+    judges = {
+        "receipt_lines": lambda lines: with_reason(lines, sales.table_rules()),
+        "store_updates": dimensions.STORES.judge,
+        "product_updates": dimensions.PRODUCTS.judge,
+        "etl_log": lambda events: with_reason(events, health.event_rules()),
+        "sales_csv_lines": till_records.parse_till_records,
+        "weather_raw": weather.parse_payloads,
+    }
+    counts = (
+        rule_counts(judge(read_input(spark, data_dir, feed))).select(F.lit(feed).alias("feed"), "*")
+        for feed, judge in judges.items()
+    )
+    return union_by_name(*counts)
 
 
 def daily_quality_metrics(
@@ -43,7 +69,12 @@ def staging_checks(day: date) -> list[SqlCheck]:
 
     return [
         check("day_lines", "SELECT count(*) FROM staged_sales WHERE sale_date = :day", "gt", 0),
-        check("day_stores", "SELECT count(DISTINCT store_id) FROM staged_sales WHERE sale_date = :day", "between", (1, 5000)),
+        check(
+            "day_stores",
+            "SELECT count(DISTINCT store_id) FROM staged_sales WHERE sale_date = :day",
+            "between",
+            (1, 5000),
+        ),
         check("max_quantity", "SELECT max(quantity) FROM staged_sales", "lte", 1000),
         check("min_price", "SELECT min(unit_price) FROM staged_sales", "gte", 0),
         check("mean_quantity", "SELECT avg(quantity) FROM staged_sales", "eq", 1.5, tolerance=0.25),

@@ -18,6 +18,11 @@ from raincheck.sources.scratch import new_folder
 from raincheck.sources.warehouse import Warehouse
 
 
+def sales_day_extract(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY) -> DataFrame:
+    """The business columns of one day's staged lines, as the nightly job takes them."""
+    return Feeds.from_folder(spark, data_dir).on_days([day]).lines.select(*schemas.SALE)
+
+
 def clean_sales(spark: SparkSession, data_dir: str, *, now: datetime = LAST_NIGHT) -> DataFrame:
     """Every staged line with negatives clipped, its total and audit columns."""
     return sales.clean_sales(read_input(spark, data_dir, "receipt_lines"), sales_load.FLOW, f"run_{now:%Y%m%d}", now)
@@ -58,7 +63,12 @@ def sales_transform_job(
 
 
 def ods_day_reload(
-    spark: SparkSession, data_dir: str, *, loaded_at: datetime = WEEK_AGO, last_day: date = LAST_DAY, now: datetime = NOW
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loaded_at: datetime = WEEK_AGO,
+    last_day: date = LAST_DAY,
+    now: datetime = NOW,
 ) -> DataFrame:
     """Load what had arrived at ``loaded_at``, reload the days since, and show which load holds each day.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck import schemas
-from raincheck.functions.amounts import money_total
 from raincheck.functions.dates import instant
 from raincheck.jobs.weather_rollup import upsert_weather_days
 from raincheck.operators.projection import conform, union_by_name
@@ -45,10 +44,13 @@ def stream_sales_cleaning(spark: SparkSession, data_dir: str, *, cuts: Cuts = (W
     """How many of each day's lines the stream cleaned and how many it quarantined."""
     warehouse = Warehouse.scratch(spark)
     _replay(warehouse, data_dir, cuts, sales.start_cleaning, ["receipt_lines"])
-    line_count = F.count("*").alias("line_count")
-    cleaned = warehouse.live_sales.read().groupBy(F.lit("cleaned").alias("destination"), "sale_date")
-    refused = with_sale_date(warehouse.live_rejected_sales.read()).groupBy(F.lit("quarantine").alias("destination"), "sale_date")
-    return union_by_name(cleaned.agg(line_count, money_total("total_amount").alias("total_amount")), refused.agg(line_count))
+    cleaned = warehouse.live_sales.read().withColumn("destination", F.lit("cleaned"))
+    refused = warehouse.live_rejected_sales.read().withColumn("destination", F.lit("quarantine"))
+    return (
+        union_by_name(cleaned, with_sale_date(refused))
+        .groupBy("destination", "sale_date")
+        .agg(F.count("*").alias("line_count"), F.sum("total_amount").cast(schemas.MONEY).alias("total_amount"))
+    )
 
 
 def stream_sales_mart(spark: SparkSession, data_dir: str, *, cuts: Cuts = (WEEK_AGO,)) -> DataFrame:

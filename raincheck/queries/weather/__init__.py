@@ -71,7 +71,9 @@ def forecast_precipitation_fill(spark: SparkSession, data_dir: str, *, now: date
     weather_rollup.upsert_weather_days(warehouse, feeds.weather_raw, feeds.city_aliases, now)
     weather_rollup.fill_precipitation(warehouse, logged_forecast_slots(spark, data_dir))
     unchanged = ("avg_temperature", "dominant_weather", "measurements_count")
-    return warehouse.weather_daily.read().select("date", "city_name", "total_precipitation", "forecast_slots", *unchanged)
+    return warehouse.weather_daily.read().select(
+        "date", "city_name", "total_precipitation", "forecast_slots", *unchanged
+    )
 
 
 def raw_lake_archive(spark: SparkSession, data_dir: str, *, first_run: datetime = WEEK_AGO) -> DataFrame:

@@ -8,6 +8,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One store or city can hold a large share of a join, so splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Likewise, but only on a single machine, where tables are small and tasks start in no time.
+LOCAL_SETTINGS = {
+    # Split a large day or a skewed join early enough to keep the few cores busy.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # A local disk lists thousands of folders faster than a job can be started to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # A few bytes can fan out into a file per day, which should not be left to a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
@@ -16,14 +23,17 @@ PREFERRED_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, in which all days and hours are cut, and fill in preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # List a table's folders with one task per core instead of one per folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
+    for key, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session lives in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

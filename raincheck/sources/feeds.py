@@ -28,9 +28,14 @@ INPUT_SCHEMAS = {
     "etl_log": schemas.ETL_LOG,
     "check_measurements": schemas.CHECK_MEASUREMENTS,
 }
-# JSON compresses so well and parses so slowly that a single small file is many seconds of work.
-_JSON_INPUTS = ("weather_raw", "weather_calls")
-_SMALLEST_SPLIT = 4 * 2**20
+# Inputs of raw text, with their row ids. Text compresses so well and parses so slowly that a file
+# too small for Spark to split is still many seconds of work.
+_TEXT_INPUTS = {
+    "weather_raw": ["ingestion_id"],
+    "weather_calls": ["request_id"],
+    "sales_csv_lines": ["source_file", "line_no"],
+}
+_HALF_A_SPLIT = 2 * 2**20
 
 
 def read_table(
@@ -43,15 +48,15 @@ def read_table(
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the input table ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
     rows = read_table(configure(spark), f"{folder}/{name}.parquet", INPUT_SCHEMAS[name])
-    return _use_all_cores(rows) if name in _JSON_INPUTS else rows
+    return _use_all_cores(rows, _TEXT_INPUTS[name]) if name in _TEXT_INPUTS else rows
 
 
-def _use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan by its id if it has too few bytes to give each core a split of its own."""
+def _use_all_cores(scan: DataFrame, row_id: list[str]) -> DataFrame:
+    """Spread a scan that is so small that it would leave over half of the cores idle."""
     spark = scan.sparkSession
     cores, paths = core_count(spark), scan.inputFiles()
-    if len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SMALLEST_SPLIT:
-        return scan.repartition(cores, scan.columns[0])
+    if len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _HALF_A_SPLIT:
+        return scan.repartition(cores, *row_id)
     return scan
 
 

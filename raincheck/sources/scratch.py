@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.session import is_local
 from raincheck.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="raincheck-"))
     return context.getCheckpointDir()

@@ -51,7 +51,9 @@ def synthetic_sales(
     def hour(traffic: tuple[float, ...]) -> Column:
         whole_day = dict(zip(OPENING_HOURS, traffic, strict=True))
         so_far = {h: weight for h, weight in whole_day.items() if h <= max(now.hour, OPENING_HOURS[0])}
-        return F.when(day == now.date(), _choose(so_far, uniform("hour"))).otherwise(_choose(whole_day, uniform("hour")))
+        return F.when(day == now.date(), _choose(so_far, uniform("hour"))).otherwise(
+            _choose(whole_day, uniform("hour"))
+        )
 
     def by_day_kind(weekend: Column, weekday: Column) -> Column:
         return F.when(is_weekend(day), weekend).otherwise(weekday)

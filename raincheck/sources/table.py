@@ -123,17 +123,19 @@ class Table:
         if days:
             self._write(self._tombstones(days), "overwrite")
 
-    def upsert(self, rows: DataFrame, on_match: merge.OnMatch, days: Days = None) -> None:
+    def upsert(self, rows: DataFrame, on_match: merge.OnMatch, days: Days = None, *, grouped: bool = False) -> None:
         """Insert or update rows by key. Fails, changing nothing, if they hold a key twice.
 
-        ``days`` must cover the rows and their stored matches. Other days are not read or written.
+        Rows that were just ``grouped`` by key are spared that test. ``days`` must cover the rows
+        and their stored matches. Other days are not read or written.
         """
-        rows, keys = self.conform(rows), self.layout.keys
+        keys = self.layout.keys
+        rows = self.conform(rows if grouped else merge.require_unique(rows, keys))
         self.recover()
         if self.has_files(days):
             self.rewrite(lambda stored: merge.upsert(stored, rows, keys, on_match), days)
         else:
-            self._write(self._confined(merge.require_unique(rows, keys), days), "overwrite")
+            self._write(self._confined(rows, days), "overwrite")
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
         """Replace the rows of ``days`` with a function of themselves.

@@ -169,7 +169,9 @@ class Warehouse:
     backfilled_days = _Declared("audit/backfilled_days", {"report_date": "date", "checked_at": "timestamp"})
 
     # Kept current by the streams. ``batch`` is the number of the micro-batch that wrote a row.
-    live_sales = _Declared("live/sales", schemas.CLEAN_SALES | {"sale_date": "date"}, ("sale_date",), defaults=_SALE_DATE)
+    live_sales = _Declared(
+        "live/sales", schemas.CLEAN_SALES | {"sale_date": "date"}, ("sale_date",), defaults=_SALE_DATE
+    )
     live_rejected_sales = _Declared("live/rejected_sales", schemas.RECEIPT_LINES | _REASON)
     hourly_sales_weather = _Declared(
         "live/hourly_sales_weather",

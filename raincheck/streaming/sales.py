@@ -8,15 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from raincheck import schemas
 from raincheck.functions.dates import batch_name, instant
-from raincheck.jobs.mart_refresh import publish_days
-from raincheck.operators.constraints import accepted, rejected, with_reason
+from raincheck.jobs.mart_refresh import upsert_mart
+from raincheck.operators.constraints import accepted, all_present, rejected, with_reason
 from raincheck.operators.projection import union_by_name
-from raincheck.plans import sales
+from raincheck.plans import mart, sales
 from raincheck.plans.weather_effects import hourly_sales_weather
 from raincheck.sources.feeds import Feeds
+from raincheck.sources.scratch import cached
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.runner import StreamRunner, accumulate
 
+# A million pairs of a date and an id make a hash table of some 64 MB.
+MAX_BROADCAST_STORE_DAYS = 1_000_000
+
 
 def start_cleaning(runner: StreamRunner, line_folder: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Route each arriving line to the live cleaned table or to its quarantine. Neither keeps state."""
@@ -37,18 +41,23 @@ def start_mart(runner: StreamRunner, line_folder: str, feeds: Feeds) -> Streamin
     """Revise the mart row of every store day that a line arrives for, with the stored daily weather.
 
     Exact distinct counts do not add up across batches, so the lines are kept, by day and batch,
-    and the touched store days are recomputed from all of theirs.
+    and the touched store days are recomputed from all of theirs. If those are few, their lines are
+    picked out with a broadcast. Otherwise whole days are aggregated and the rows picked afterwards,
+    since shuffling lines by store and day would put a dominant store into one task.
     """
     warehouse, seen = runner.warehouse, runner.warehouse.seen_lines
-    store_day = ["sale_date", "store_id"]
 
     def apply(lines: DataFrame, batch: int) -> None:
-        arrived = lines.dropna(subset=["store_id", "transaction_date"]).withColumn("batch", F.lit(batch))
+        arrived = lines.where(all_present("store_id", "transaction_date")).withColumn("batch", F.lit(batch))
         seen.replace_partitions(arrived)
-        days = seen.days_of(arrived)
-        known = seen.read(days)
-        touched = known.where(F.col("batch") == batch).select(*store_day).distinct()
-        publish_days(warehouse, known.join(touched, store_day, "left_semi"), feeds, runner.now(), days)
+        with cached(mart.dated_lines(arrived).select(*mart.STORE_DAY).distinct()) as touched:
+            days = dict(touched.groupBy("report_date").count().collect())
+            few = sum(days.values()) <= MAX_BROADCAST_STORE_DAYS
+            known = mart.dated_lines(seen.read(days))
+            if few:
+                known = known.join(F.broadcast(touched), mart.STORE_DAY, "left_semi")
+            rows = mart.daily_sales_weather(known, feeds.stores, feeds.products, warehouse.weather_daily.read(days))
+            upsert_mart(warehouse, rows if few else rows.join(touched, mart.STORE_DAY, "left_semi"), runner.now(), days)
 
     return runner.each_batch("sales_mart", runner.arrivals(line_folder, schemas.SALE), apply)
 
@@ -70,7 +79,9 @@ def start_hourly(runner: StreamRunner, line_folder: str, payload_folder: str, fe
         hours = hourly_sales_weather(rows.where(~is_payload), feeds.stores, rows.where(is_payload), feeds.city_aliases)
         accumulate(runner.warehouse.hourly_sales_weather, hours, batch, combine)
 
-    both = union_by_name(runner.arrivals(line_folder, schemas.SALE), runner.arrivals(payload_folder, schemas.WEATHER_RAW))
+    both = union_by_name(
+        runner.arrivals(line_folder, schemas.SALE), runner.arrivals(payload_folder, schemas.WEATHER_RAW)
+    )
     return runner.each_batch("hourly_sales_weather", both, apply)
 
 

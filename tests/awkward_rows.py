@@ -28,7 +28,10 @@ LINES = [
     *(line(store_id=903, product_id=product_id) for product_id in (1, 2)),
     line(store_id=903, product_id=77, unit_price=None, transaction_date="2026-04-19 23:59:59.999999"),
     line(store_id=903, transaction_id="january", transaction_date="2026-01-05 12:00"),
-    *(line(store_id=904, unit_price=0, transaction_id=f"Z{n}", transaction_date=f"2026-04-{n:02} 10:00") for n in range(1, 21)),
+    *(
+        line(store_id=904, unit_price=0, transaction_id=f"Z{n}", transaction_date=f"2026-04-{n:02} 10:00")
+        for n in range(1, 21)
+    ),
     line(store_id=905),
     line(store_id=None, transaction_date="2026-04-02 10:00"),
     line(store_id=901, transaction_id="moved", transaction_date="1999-12-31 10:00", imported_at="2026-01-01 00:00"),
@@ -36,22 +39,31 @@ LINES = [
     line(store_id=901, transaction_id="at night", imported_at="2026-04-21 02:00"),
     line(store_id=901, transaction_id="after now", transaction_date="2026-03-03 10:00", imported_at="2026-05-01 00:00"),
     *(line(store_id=901, transaction_id=t, transaction_date=f"2026-04-21 {t}") for t in ("12:00", "13:00")),
-    *(line(store_id=901, transaction_id=t, transaction_date=f"2026-04-19 {t}") for t in ("03:00", "09:00", "09:00:00.000001")),
+    *(
+        line(store_id=901, transaction_id=t, transaction_date=f"2026-04-19 {t}")
+        for t in ("03:00", "09:00", "09:00:00.000001")
+    ),
 ]
 
 DOCUMENTS = [
     *(document(temp=value) for value in (None, "-0.005", 0.005, 999.994, 999.995, "1e2", "warm", "", True, [1])),
     *(document(humidity=value) for value in (64, 65, 65.0, "65", LARGEST_INT, LARGEST_INT + 1)),
     *(document(sky=value) for value in (None, "", "🌧" * 50, "x" * 51)),
-    *(document(weather=value) for value in ([], None, "Rain", {"main": "Rain"}, [{"main": "Rain"}, 5], [5, {"main": "Rain"}])),
+    *(
+        document(weather=value)
+        for value in ([], None, "Rain", {"main": "Rain"}, [{"main": "Rain"}, 5], [5, {"main": "Rain"}])
+    ),
     *(document(main=value) for value in (5, "", [], {})),
     *(document(name=value) for value in (None, "", "x" * 51)),
     *(
         document(temp=n, _metadata={"extraction_timestamp": stamp})
-        for n, stamp in enumerate(["2026-04-20T12:00:00+03:00", "2026-04-20T09:00:00", "2026-04-20T09:00:00Z", "noon", None])
+        for n, stamp in enumerate(
+            ["2026-04-20T12:00:00+03:00", "2026-04-20T09:00:00", "2026-04-20T09:00:00Z", "noon", None]
+        )
     ),
     json.dumps(json.loads(document()), indent=2) + "\n",
-    *("{}", "[]", "5", "null", f"[{document()}]", "", " ", document()[:-1], document() + "}", document() * 2, "{'a': 1}"),
+    *("{}", "[]", "5", "null", f"[{document()}]"),
+    *("", " ", document()[:-1], document() + "}", document() * 2, "{'a': 1}"),
 ]
 PAYLOADS = [
     *(payload(9000 + n, raw_json=text) for n, text in enumerate(DOCUMENTS)),
@@ -90,7 +102,10 @@ CALLS = [
     call(9204, [reply("{}", 429, retry_after_s=LARGEST_INT)] * 2 + [reply(document()), THROTTLED], city_requested=None),
     *(call(9300 + n, [reply(forecast(*SLOTS))], "forecast", cnt=cnt) for n, cnt in enumerate((None, -1, 0, 1, 99))),
     call(9310, [reply(forecast(*[SLOTS[0]] * 45), when=None)], "forecast", cnt=99),
-    *(call(9320 + n, [reply(text)], "forecast") for n, text in enumerate(("{}", '{"list": 5}', '{"list": {}}', forecast()))),
+    *(
+        call(9320 + n, [reply(text)], "forecast")
+        for n, text in enumerate(("{}", '{"list": 5}', '{"list": {}}', forecast()))
+    ),
 ]
 
 # Tills' records, mostly malformed on purpose.
@@ -110,7 +125,10 @@ RECORDS = [
     "T1,9223372036854775808,2,3,4,2026-04-20 10:00:00",
     *(f"T1,1,2,{quantity},4,2026-04-20 10:00:00" for quantity in ("2147483648", "+3", " 3", "٣", "3.0", "")),
     *(f"T1,1,2,3,{price},2026-04-20 10:00:00" for price in ("100000000", "4.", ".5", "4.555", "1e2")),
-    *(f"T1,1,2,3,4,2026-{when}" for when in ("02-29 10:00:00", "04-20 24:00:00", "04-20 10:00:60", "04-20T10:00:00", "04-20")),
+    *(
+        f"T1,1,2,3,4,2026-{when}"
+        for when in ("02-29 10:00:00", "04-20 24:00:00", "04-20 10:00:60", "04-20T10:00:00", "04-20")
+    ),
     *("T1,1,2,3,4,2026-04-20 10:00:00" + tail for tail in (",", " ", "\r")),
     *(" ", ",,,,,", "", None),
 ]
@@ -151,7 +169,9 @@ MEASUREMENTS = [
 ]
 STORE_UPDATES = [
     store(950, is_active=None) | {"update_id": 9002, "received_at": "2026-04-01 00:00"},
-    store(950, store_name="Earlier", city_id=7, store_type="discount") | {"update_id": 9001, "received_at": "2026-04-01 00:00"},
+    store(950, store_name="Earlier", city_id=7, store_type="discount") | {
+        "update_id": 9001, "received_at": "2026-04-01 00:00"
+    },
     store(950, store_type="Discount") | {"update_id": 9000, "received_at": "2026-04-02 00:00"},
     store(901, store_name="ы" * 100, city_id=8) | {"update_id": 9003, "received_at": "2020-01-01 00:00"},
     store(902, city_name="ы" * 51) | {"update_id": 9004, "received_at": "2026-04-01 00:00"},

@@ -41,6 +41,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def sample(test_data) -> str:
+    """A sample large enough to learn from."""
+    return str(test_data / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def mixed_data(spark, test_data, tmp_path_factory) -> str:
     """The smallest sample with the awkward rows added."""

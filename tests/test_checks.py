@@ -2,7 +2,8 @@ import pytest
 
 from raincheck.jobs.quality import run_sql_suite, run_standard_suite
 from raincheck.operators.checks import ChecksFailed, SqlCheck, run_sql_checks
-from tests.support import DAY, NOW, feeds_of, line, rows
+from raincheck.queries.quality import rejection_reasons
+from tests.support import DAY, NOW, event, feeds_of, line, payload, product, rows, store, write_inputs
 
 # Query, expected value, operator, tolerance, and whether the check passes.
 CASES = [
@@ -45,7 +46,9 @@ def test_parameters_are_bound_not_pasted(spark):
     assert rows(run_sql_checks(spark, [check]), "check_passed") == [(True,)]
 
 
-@pytest.mark.parametrize(("expected", "operator"), [(1, "ne"), (1, "between"), ((1, 2, 3), "between"), ((1, None), "between")])
+@pytest.mark.parametrize(
+    ("expected", "operator"), [(1, "ne"), (1, "between"), ((1, 2, 3), "between"), ((1, None), "between")]
+)
 def test_malformed_checks_are_refused(expected, operator):
     with pytest.raises(ValueError, match="bad"):
         SqlCheck("bad", "SELECT 1", expected, operator)
@@ -68,3 +71,24 @@ def test_standard_suite_stores_all_verdicts_before_it_fails(spark, warehouse):
         with pytest.raises(ChecksFailed, match="failed: future_transactions, orphaned_product_records$"):
             run_standard_suite(warehouse, feeds_of(spark, receipt_lines=lines), DAY, NOW)
     assert rows(warehouse.check_results.read(), "day", "checked_at") == [(DAY, NOW)] * 8
+
+
+def test_rejection_reasons_count_each_rule_of_each_feed(spark, tmp_path):
+    arrival = {"update_id": 1, "received_at": NOW}
+    data = write_inputs(
+        tmp_path,
+        receipt_lines=[line(), line(store_id=None), line(store_id=None, quantity=None)],
+        store_updates=[store(1, store_type="kiosk") | arrival],
+        product_updates=[product(1) | arrival],
+        etl_log=[event(1, NOW), event(2, NOW, "DONE")],
+        sales_csv_lines=[("till.csv", n, text, NOW) for n, text in enumerate(["header", "a;b", None], start=1)],
+        weather_raw=[payload(1), payload(2, raw_json="{")],
+    )
+    assert rows(rejection_reasons(spark, data)) == [
+        ("etl_log", "unknown_status", 1),
+        ("receipt_lines", "null_quantity", 1),
+        ("receipt_lines", "null_store_id", 2),
+        ("sales_csv_lines", "malformed_record", 1),
+        ("store_updates", "unknown_store_type", 1),
+        ("weather_raw", "invalid_json", 1),
+    ]

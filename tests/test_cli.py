@@ -30,7 +30,9 @@ def data(spark, tmp_path):
         products=[product(1)],
         receipt_lines=[line(), line(store_id=None, transaction_date="2026-04-19 10:00")],
         weather_raw=[payload(1)],
-        weather_calls=[call(1, [reply(document())]), call(2, [reply(forecast({"dt": NINE, "rain": {"3h": 2}}))], "forecast")],
+        weather_calls=[
+            call(1, [reply(document())]), call(2, [reply(forecast({"dt": NINE, "rain": {"3h": 2}}))], "forecast")
+        ],
         store_updates=[store(1, store_name="Renamed") | {"update_id": 1, "received_at": "2026-04-20 00:00"}],
         etl_log=[event(1, "2026-04-19 00:00", rows_affected=1)],
     )
@@ -51,7 +53,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, data, tmp_path,
     database = MartDatabase(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
     monkeypatch.setenv("MART_DATABASE_URL", database.url)
     run("publish")
-    assert rows(database.read(DAY), "store_name", "total_sales", "avg_temperature_c", "precipitation_mm") == [("Renamed", 90, 5, 2)]
+    published = rows(database.read(DAY), "store_name", "total_sales", "avg_temperature_c", "precipitation_mm")
+    assert published == [("Renamed", 90, 5, 2)]
 
 
 def test_failed_runs_exit_with_one_and_say_why(run, data):
@@ -65,7 +68,9 @@ def test_failed_runs_exit_with_one_and_say_why(run, data):
 def test_history_and_checks_from_a_file(run, data, tmp_path):
     assert run("backfill", "--input", data)["blocked_days"] == ["2026-04-19"]
     sql = "SELECT sum(total_sales) FROM mart WHERE report_date = :day"
-    (tmp_path / "checks.json").write_text(json.dumps([{"task_id": "sales", "sql": sql, "expected": [5, 15], "operator": "between"}]))
+    (tmp_path / "checks.json").write_text(
+        json.dumps([{"task_id": "sales", "sql": sql, "expected": [5, 15], "operator": "between"}])
+    )
     assert run("check-sql", "--checks", tmp_path / "checks.json") == {"status": "success", "sales": True}
 
 

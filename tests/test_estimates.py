@@ -15,9 +15,9 @@ from raincheck.queries.definitions import sql_definition
 from tests.support import database, frame, line, rows
 
 
-@pytest.fixture(params=["mixed", "empty", "sf0.01"])
-def data(request, test_data):
-    return str(test_data / request.param) if request.param.startswith("sf") else request.getfixturevalue(f"{request.param}_data")
+@pytest.fixture(params=["mixed_data", "empty_data", "sample"])
+def data(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_distinct_estimates_are_close(spark, data):

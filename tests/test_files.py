@@ -107,7 +107,9 @@ def test_publishing_replaces_one_day_of_the_database(spark):
     database.publish(first, OTHER_DAY)
     database.publish(first, DAY)
 
-    second = frame(spark, schemas.MART, [mart_row(n, store_name=text, avg_receipt="0.10") for n, text in enumerate(ODD_TEXTS, 2)])
+    second = frame(
+        spark, schemas.MART, [mart_row(n, store_name=text, avg_receipt="0.10") for n, text in enumerate(ODD_TEXTS, 2)]
+    )
     database.publish(second, DAY)
     assert rows(database.read(DAY)) == rows(second)
 

@@ -36,7 +36,8 @@ def test_ratios_are_rounded_once(spark, places):
     with localcontext(prec=60):
         expected = [(total / count).quantize(Decimal(10) ** -places, ROUND_HALF_UP) for total, count in pairs]
     quotient = statistics.rounded_ratio(F.col("total"), F.col("count"), places)
-    assert computed(spark, {"total": "decimal(38,2)", "count": "bigint"}, [*pairs, (1, 0)], quotient) == [*expected, None]
+    found = computed(spark, {"total": "decimal(38,2)", "count": "bigint"}, [*pairs, (1, 0)], quotient)
+    assert found == [*expected, None]
 
 
 @pytest.mark.parametrize(
@@ -91,7 +92,9 @@ def test_twenty_percent_from_the_mean_is_still_near_it(spark):
 def test_json_validity_is_strict(spark):
     valid = ["{}", ' {"a": 1, "a": 2}\n', "[1]", "5", '"x"', "null"]
     # Broken on purpose, mostly in ways that Spark's own parsers let pass.
-    broken = ["", '{"a": 1} x', "{}{}", "{},{}", '{},"b":1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', "{", None]
+    broken = [
+        "", '{"a": 1} x', "{}{}", "{},{}", '{},"b":1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', "{", None
+    ]
     inputs, schema = [(text,) for text in valid + broken], {"text": "string"}
     assert computed(spark, schema, inputs, is_json(F.col("text"))) == [True] * len(valid) + [False] * len(broken)
     assert computed(spark, schema, inputs[:4], is_json_object(F.col("text"))) == [True, True, False, False]
@@ -112,6 +115,7 @@ def test_iso_times(spark):
 
 
 def test_trailing_periods_have_no_upper_bound(spark):
-    days, today = [("2025-12-31",), ("2026-01-01",), ("2026-01-20",), ("2026-01-21",), ("2027-01-01",)], date(2026, 4, 21)
+    days = [("2025-12-31",), ("2026-01-01",), ("2026-01-20",), ("2026-01-21",), ("2027-01-01",)]
+    today = date(2026, 4, 21)
     assert computed(spark, {"d": "date"}, days, dates.in_trailing_days("d", today, 90)) == [False] * 3 + [True] * 2
     assert computed(spark, {"d": "date"}, days, dates.in_trailing_months("d", today, 3)) == [False] + [True] * 4

@@ -9,7 +9,21 @@ from raincheck.operators.checks import ChecksFailed
 from raincheck.plans.weather import weather_daily
 from raincheck.queries import analytics
 from raincheck.queries.mart import daily_sales_weather
-from tests.support import DAY, NOW, at, data_files, document, feeds_of, frame, in_order, line, payload, rows, store, values
+from tests.support import (
+    DAY,
+    NOW,
+    at,
+    data_files,
+    document,
+    feeds_of,
+    frame,
+    in_order,
+    line,
+    payload,
+    rows,
+    store,
+    values,
+)
 
 LATER = NOW + timedelta(days=1)
 
@@ -29,9 +43,13 @@ def test_all_days_together_equal_the_days_one_by_one(spark, mixed_data):
 
 
 def test_reports_come_in_reading_order(spark, mixed_data):
-    ranking = in_order(analytics.store_performance_ranking(spark, mixed_data), "month", "city_name", "monthly_sales_rub")
+    ranking = in_order(
+        analytics.store_performance_ranking(spark, mixed_data), "month", "city_name", "monthly_sales_rub"
+    )
     assert ranking == sorted(ranking, key=lambda row: (-row[0].toordinal(), row[1], -row[2]))
-    links = in_order(analytics.sales_weather_correlation(spark, mixed_data), "city_name", "store_name", "temp_sales_correlation")
+    links = in_order(
+        analytics.sales_weather_correlation(spark, mixed_data), "city_name", "store_name", "temp_sales_correlation"
+    )
     assert links == sorted(links, key=lambda row: (*row[:2], -2 if row[2] is None else -abs(row[2])))
 
 
@@ -51,7 +69,9 @@ def test_a_refresh_revises_touched_days_only_and_survives_a_stop(spark, warehous
         mart_refresh.refresh_mart(warehouse, feeds, NOW + timedelta(hours=1))
     assert mart_refresh.refresh_mart(warehouse, feeds, LATER) == ("mart.daily_sales_weather", 2)
 
-    assert rows(warehouse.mart.read(), "report_date", "store_name", "total_sales", "avg_temperature_c", *schemas.ROW_HISTORY) == [
+    assert rows(
+        warehouse.mart.read(), "report_date", "store_name", "total_sales", "avg_temperature_c", *schemas.ROW_HISTORY
+    ) == [
         (date(2026, 4, 18), "Store 1", 10, None, NOW, NOW),
         (date(2026, 4, 19), "Store 1", 20, None, NOW, LATER),
         (DAY, "Store 1", 10, 5, NOW, LATER),
@@ -61,7 +81,9 @@ def test_a_refresh_revises_touched_days_only_and_survives_a_stop(spark, warehous
 
 
 def test_a_straggler_does_not_replace_the_weather_of_a_purged_day(spark, warehouse):
-    mart_refresh.refresh_mart(warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=[payload(1), payload(2)]), NOW)
+    mart_refresh.refresh_mart(
+        warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=[payload(1), payload(2)]), NOW
+    )
     straggler = payload(3, raw_json=document(temp=40), ingested_at=NOW)
     mart_refresh.refresh_mart(warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=[straggler]), LATER)
     assert values(warehouse.mart.read(), "avg_temperature_c") == [5]
@@ -85,13 +107,17 @@ def test_each_kind_of_refresh_changes_its_own_columns(spark, warehouse):
 
 
 def test_a_restarted_daily_run_does_each_step_once(spark, warehouse):
-    feeds = feeds_of(spark, receipt_lines=[line(), line(store_id=None)], weather_raw=[payload(1), payload(2, raw_json="{")])
+    feeds = feeds_of(
+        spark, receipt_lines=[line(), line(store_id=None)], weather_raw=[payload(1), payload(2, raw_json="{")]
+    )
     DailyRun(warehouse, feeds, DAY, NOW).execute(stop_after="ods_sales")
     assert warehouse.mart.read().isEmpty()
     DailyRun(warehouse, feeds, DAY, NOW).execute()
 
     affected = dict(zip(STEPS, (2, 1, 1, 1, 0, 1, 1), strict=True))
-    expected = [event for step in sorted(STEPS) for event in ((step, "STARTED", None), (step, "SUCCESS", affected[step]))]
+    expected = [
+        event for step in sorted(STEPS) for event in ((step, "STARTED", None), (step, "SUCCESS", affected[step]))
+    ]
     assert rows(warehouse.audit_log.read(), "task_id", "status", "rows_affected") == expected
     assert values(warehouse.rejected_sales.read(), "reason") == ["null_store_id"]
     assert values(warehouse.rejected_weather.read(), "reason") == ["invalid_json"]
@@ -117,7 +143,9 @@ def test_a_restarted_backfill_keeps_finished_days(spark, warehouse, monkeypatch)
     assert (warehouse.day_verdicts.read().count(), warehouse.mart.read().count()) == (4, 1)
 
     state = backfill.backfill(warehouse, feeds, NOW, days_per_step=1)
-    assert [row[1:] for row in rows(state, "report_date", "published", "mart_rows")] == [(True, 1), (False, 0), (True, 1), (True, 1)]
+    assert [row[1:] for row in rows(state, "report_date", "published", "mart_rows")] == [
+        (True, 1), (False, 0), (True, 1), (True, 1)
+    ]
     assert finished[0].items() < data_files(f"{warehouse.root}/ods").items()
     assert finished[1].items() < data_files(warehouse.mart.path).items()
     assert warehouse.sales.read().count() == 5

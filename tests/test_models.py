@@ -44,11 +44,6 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def sample(test_data):
-    return str(test_data / "sf0.01")
-
-
 @pytest.fixture(scope="module")
 def mart(spark, sample):
     return materialize(daily_sales_weather(spark, sample))
@@ -82,7 +77,9 @@ def assert_fit_matches_all_sums(warehouse, mart):
     days["weekday"] = [f"{day:%A}" for day in days.report_date]
     days["month"] = [f"{day:%Y-%m}" for day in days.report_date]
     days["condition"] = days.weather_condition
-    product_of_factors = np.prod([[factors[kind, value] for value in days[kind]] for kind in adjusted_sales.KINDS], axis=0)
+    product_of_factors = np.prod(
+        [[factors[kind, value] for value in days[kind]] for kind in adjusted_sales.KINDS], axis=0
+    )
     days["model"] = days.store_id.map(levels.adjusted_sales) * product_of_factors
 
     assert scores(warehouse)["converged"] == 1
@@ -104,7 +101,11 @@ def test_adjusted_sales_match_all_sums_despite_extreme_days(spark, warehouse, mi
 def test_adjusted_sales_match_all_sums_where_stores_barely_overlap(spark, warehouse):
     draw = random.Random(0)
     data = [
-        {"store_id": n, "report_date": date(2025, 1, 1) + timedelta(days=30 * n + day), "total_sales": draw.randint(1, 10 ** (n % 4 + 2))}
+        {
+            "store_id": n,
+            "report_date": date(2025, 1, 1) + timedelta(days=30 * n + day),
+            "total_sales": draw.randint(1, 10 ** (n % 4 + 2)),
+        }
         for n in range(10)
         for day in range(33)
     ]
@@ -123,7 +124,10 @@ def test_sales_forecast_beats_the_mean_and_never_sees_the_scored_days(spark, war
     assert len(scored) == (days.report_date.between(APRIL, DAY) & days.store_id.isin(means.index)).sum()
     assert scored.baseline_sales.to_list() == pytest.approx(scored.store_id.map(means).to_list())
 
-    errors = [(scored[name] - scored.actual_sales.astype(float)).abs().mean() for name in ("predicted_sales", "baseline_sales")]
+    errors = [
+        (scored[name] - scored.actual_sales.astype(float)).abs().mean()
+        for name in ("predicted_sales", "baseline_sales")
+    ]
     assert errors[0] <= 0.8 * errors[1]
     assert scores(warehouse) == pytest.approx({"model_error": errors[0], "baseline_error": errors[1]})
 
@@ -135,20 +139,27 @@ def test_sales_forecast_beats_the_mean_and_never_sees_the_scored_days(spark, war
 
 def test_category_mix_beats_the_usual_mix_and_never_sees_the_scored_days(spark, warehouse, sample):
     feeds = Feeds.from_folder(spark, sample)
-    counts = materialize(category_mix.category_lines(feeds.lines, feeds.stores, feeds.products, weather_daily(spark, sample)))
+    counts = materialize(
+        category_mix.category_lines(feeds.lines, feeds.stores, feeds.products, weather_daily(spark, sample))
+    )
     scored = category_mix.backtest(warehouse, counts, feeds.products, APRIL, DAY).toPandas()
 
     known = scored.drop(columns="predicted_share").itertuples(index=False, name=None)
     assert_same_rows(list(known), database(sample).sql(sql_definition("category_mix_actuals")).fetchall())
     assert scored.predicted_share.min() >= 0
     assert np.allclose(scored.groupby(["city_name", "report_date"]).predicted_share.sum(), 1)
-    errors = [(scored[name] * scored.day_lines - scored.actual_lines).abs().sum() for name in ("predicted_share", "baseline_share")]
+    errors = [
+        (scored[name] * scored.day_lines - scored.actual_lines).abs().sum()
+        for name in ("predicted_share", "baseline_share")
+    ]
     assert errors[0] <= 0.85 * errors[1]
     assert scores(warehouse) == pytest.approx({"model_error": errors[0], "baseline_error": errors[1]})
 
     columns = ["city_name", "report_date", "category", "predicted_share"]
     again = category_mix.backtest(warehouse, tripled_in_april(counts, "lines"), feeds.products, APRIL, DAY)
-    assert [row[3] for row in rows(again, *columns)] == pytest.approx(scored.sort_values(columns).predicted_share.to_list())
+    assert [row[3] for row in rows(again, *columns)] == pytest.approx(
+        scored.sort_values(columns).predicted_share.to_list()
+    )
 
 
 def test_stores_lie_nearest_to_the_mean_of_their_segment(spark, warehouse, sample):
@@ -192,7 +203,9 @@ def test_the_stock_plan_finds_a_planted_weather_effect(spark, tmp_path):
     for back in range(1, 64):
         day, rainy = DAY - timedelta(days=back), back % 3 == 0
         for store_id, city in cities.items():
-            payloads.append(payload(len(payloads), f"{day} 09:00", document(sky="Rain" if rainy else "Clear"), city_name=city))
+            payloads.append(
+                payload(len(payloads), f"{day} 09:00", document(sky="Rain" if rainy else "Clear"), city_name=city)
+            )
             for product_id, count in zip((1, 2, 3), (8, 2, 5) if rainy else (2, 8, 5)):
                 lines += [line(store_id=store_id, product_id=product_id, transaction_date=f"{day} 10:00")] * count
 
@@ -211,4 +224,6 @@ def test_the_stock_plan_finds_a_planted_weather_effect(spark, tmp_path):
     plan = models.weather_driven_stock_plan(spark, data).toPandas().sort_values(["store_id", "product_id"])
     assert plan.usual_units.to_list() == pytest.approx([20, 30, 25] * 3, rel=0.01)
     assert plan.expected_units.to_list() == pytest.approx([40, 10, 25, 10, 40, 25, 20, 30, 25], rel=0.03)
-    assert plan.advice.to_list() == ["order_more", "order_less", "keep", "order_less", "order_more", "keep", *["no_forecast"] * 3]
+    assert plan.advice.to_list() == [
+        "order_more", "order_less", "keep", "order_less", "order_more", "keep", *["no_forecast"] * 3
+    ]

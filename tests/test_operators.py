@@ -18,14 +18,21 @@ ROW = {"key": "int", "changing": "string", "fixed": "string"}
 
 def moments(draw, count, start="1969-12-31 23:30"):
     """Times on a coarse grid around the epoch, some a microsecond off."""
-    return [at(start) + timedelta(minutes=draw.randrange(60), microseconds=draw.choice([-1, 0, 0, 1])) for _ in range(count)]
+    return [
+        at(start) + timedelta(minutes=draw.randrange(60), microseconds=draw.choice([-1, 0, 0, 1])) for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("seed", range(3))
 def test_rank(spark, seed):
     draw = random.Random(seed)
-    data = [(n, draw.choice("aab"), Decimal(draw.choice([0, 10**7, -(10**4)]) + draw.randrange(40)) / 100) for n in range(400)]
-    ranked = with_rank(frame(spark, {"id": "int", "group": "string", "value": "decimal(30,2)"}, data), ["group"], "value", "rank")
+    data = [
+        (n, draw.choice("aab"), Decimal(draw.choice([0, 10**7, -(10**4)]) + draw.randrange(40)) / 100)
+        for n in range(400)
+    ]
+    ranked = with_rank(
+        frame(spark, {"id": "int", "group": "string", "value": "decimal(30,2)"}, data), ["group"], "value", "rank"
+    )
     expected = [(n, 1 + sum(g == group and v > value for _, g, v in data)) for n, group, value in data]
     assert rows(ranked, "id", "rank") == expected
 
@@ -67,7 +74,8 @@ def test_upsert_changes_only_the_listed_columns_and_lets_null_overwrite(spark):
     incoming = frame(spark, ROW, [(2, None, "new"), (3, "new", "new"), (4, "new", "new")])
     matched = [(1, "old", "old"), (2, None, "old"), (4, "new", None)]
     assert rows(merge.update(stored, incoming, ["key"], merge.take("changing"))) == matched
-    assert rows(merge.upsert(stored, incoming, ["key"], merge.take("changing"))) == sorted([*matched, (3, "new", "new")])
+    upserted = merge.upsert(stored, incoming, ["key"], merge.take("changing"))
+    assert rows(upserted) == sorted([*matched, (3, "new", "new")])
 
 
 def test_outdated_rows_change_nothing(spark):

@@ -52,7 +52,9 @@ def test_load_modes(spark, warehouse):
 
     before = data_files(warehouse.sales.path)
     for whole_table in (False, True):
-        sales_load.load_sales(warehouse, lines(spark, line(transaction_date=None)), "none", NOW, whole_table=whole_table)
+        sales_load.load_sales(
+            warehouse, lines(spark, line(transaction_date=None)), "none", NOW, whole_table=whole_table
+        )
     assert data_files(warehouse.sales.path) == before
 
     sales_load.load_sales(warehouse, lines(spark, line()), "third", NOW, whole_table=True)
@@ -96,7 +98,9 @@ def test_the_nightly_checks_run_even_if_the_load_breaks(spark, warehouse):
 
 
 def test_a_store_feed_without_is_active_gets_true_and_can_be_applied_again(spark, warehouse):
-    changes = [store(1, city_id=5), store(1, city_id=6, store_name="Renamed"), store(2, store_type="kiosk", city_id=None)]
+    changes = [
+        store(1, city_id=5), store(1, city_id=6, store_name="Renamed"), store(2, store_type="kiosk", city_id=None)
+    ]
     data = [change | {"update_id": n, "received_at": NOW} for n, change in enumerate(changes)]
     for _ in range(2):
         dimensions.upsert_stores(warehouse, frame(spark, schemas.STORE_UPDATES, data).drop("is_active"))

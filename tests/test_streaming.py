@@ -63,10 +63,14 @@ def test_weather_staging(data, warehouse, replay):
 
 def test_weather_daily(spark, data, warehouse, replay):
     replay(weather.start_daily_rollup, ["weather_raw"], Feeds.from_folder(spark, data))
-    assert_matches_definition(conform(warehouse.weather_daily.read(), schemas.WEATHER_DAILY), "stream_weather_daily", data)
+    assert_matches_definition(
+        conform(warehouse.weather_daily.read(), schemas.WEATHER_DAILY), "stream_weather_daily", data
+    )
 
 
-def test_mart(spark, data, warehouse, replay):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_mart(spark, data, warehouse, replay, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sales, "MAX_BROADCAST_STORE_DAYS", broadcast_limit)
     feeds = Feeds.from_folder(spark, data)
     upsert_weather_days(warehouse, feeds.weather_raw, feeds.city_aliases, NOW)
     replay(sales.start_mart, ["receipt_lines"], feeds)

@@ -24,7 +24,9 @@ def test_distributions(spark):
     assert receipts.transaction_id.nunique() == len(receipts) == 30_000
     assert receipts.transaction_id.min() == "TRX20260419000001"
     assert receipts.store_id.value_counts(normalize=True).to_list() == pytest.approx([1 / 3] * 3, abs=0.01)
-    assert lines.quantity.value_counts(normalize=True).to_dict() == pytest.approx({1: 0.85, 2: 0.09, 3: 0.03, 4: 0.03}, abs=0.005)
+    assert lines.quantity.value_counts(normalize=True).to_dict() == pytest.approx(
+        {1: 0.85, 2: 0.09, 3: 0.03, 4: 0.03}, abs=0.005
+    )
     assert (lines.unit_price.min(), lines.unit_price.max()) == (90, 110)
     assert (receipts.lines.min(), receipts.lines.max()) == (1, 10)
     assert (sunday.lines.mean(), monday.lines.mean()) == pytest.approx((3 + math.exp(-3), 2 + math.exp(-2)), abs=0.05)

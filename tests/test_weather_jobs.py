@@ -67,14 +67,19 @@ def test_ingestion_keeps_everything_and_a_restart_asks_only_for_what_failed(spar
 
     archived = rows(lake.read_archive(spark, warehouse.lake), "ingestion_id", "city_name", "raw_json")
     assert [row[:2] for row in archived] == [(1, "Northam"), (2, "unknown"), (3, "Northam")]
-    stamp = {"extraction_timestamp": "2026-04-20T09:00:00.000000+00:00", "logical_date": "2026-04-20", "city_requested": "Northam"}
+    stamp = {
+        "extraction_timestamp": "2026-04-20T09:00:00.000000+00:00",
+        "logical_date": "2026-04-20",
+        "city_requested": "Northam",
+    }
     assert json.loads(archived[0][2]) == json.loads(document()) | {"_metadata": stamp}
 
 
 def test_requests_of_one_hour_keep_their_ids(spark):
     stores = frame(spark, schemas.STORES, [store(1), store(2), store(3, city_name="Southam")])
     first, restart, next_hour = (
-        set(values(ingestion.city_requests(stores, "city", NOW + timedelta(minutes=m)), "request_id")) for m in (0, 59, 60)
+        set(values(ingestion.city_requests(stores, "city", NOW + timedelta(minutes=minute)), "request_id"))
+        for minute in (0, 59, 60)
     )
     assert len(first) == 2 and first == restart and not first & next_hour
 
@@ -84,7 +89,9 @@ def test_a_second_replay_adds_nothing(spark, warehouse):
     texts = [document(temp=2, _metadata=stamp), document(temp=1, _metadata=stamp), document(), "{", "{"]
     for _ in range(2):
         ingestion.replay_documents(warehouse, frame(spark, {"raw_json": "string"}, [(text,) for text in texts]), NOW)
-    assert rows(warehouse.staged_weather.read(), "extraction_timestamp", "raw_json") == [(at("2026-04-20 09:00"), texts[1])]
+    assert rows(warehouse.staged_weather.read(), "extraction_timestamp", "raw_json") == [
+        (at("2026-04-20 09:00"), texts[1])
+    ]
     assert values(warehouse.rejected_weather.read(), "raw_json") == ["{", document()]
 
 
