@@ -40,7 +40,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any broken rule instead of quarantining"},
     "whole_table": {"action": "store_true", "help": "replace the whole table, not just the loaded days"},
     "one_per_file": {"action": "store_true", "help": "each file is one document rather than lake records"},
-    "table": {"help": "the database table; its JDBC address is read from $MART_DATABASE_URL"},
+    "table": {"help": "the database table; its JDBC address is read from $DATABASE_URL"},
     "checks": {"help": "a JSON file with a list of checks"},
     "interval": {"help": "keep running, with a batch every e.g. '5 minutes' (default: catch up and end)"},
     "name": {"help": "a ready-made query, such as analytics.frequent_baskets"},

@@ -1,8 +1,8 @@
 """The jobs as commands: each takes its context and options, and may return figures to report."""
 
-import importlib
 import json
 import os
+import pkgutil
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -29,8 +29,9 @@ from raincheck.jobs.daily_run import DailyRun
 from raincheck.models import stock_plan
 from raincheck.operators.checks import SqlCheck
 from raincheck.plans.forecasts import forecast_slots
+from raincheck.plans.weather import parse_place_answers
 from raincheck.sources import csv_files, lake
-from raincheck.sources.database import MartDatabase
+from raincheck.sources.database import MART_TABLE, Database
 from raincheck.sources.feeds import Feeds, read_table
 from raincheck.sources.synthetic import synthetic_sales
 from raincheck.sources.warehouse import Warehouse
@@ -99,6 +100,13 @@ def import_sales(run: Context, source: str) -> None:
     sales_staging.import_till_records(run.warehouse, csv_files.read_text_lines(run.spark, source, run.now))
 
 
+@command
+def copy_sales(run: Context, table: str) -> None:
+    """Stage all receipt lines of a database table, as when moving over from a relational warehouse."""
+    lines = _database(run).read_table(table, "store_id").select(*schemas.SALE)
+    sales_staging.stage_sales(run.warehouse, lines, table, run.now)
+
+
 @command
 def generate_sales(run: Context, days: int = 30, receipts_per_day: int = 1000, seed: int = 42) -> None:
     """Stage made-up receipts over the stores and products, for a load test."""
@@ -161,6 +169,15 @@ def ingest_forecasts(
     return answers.agg(F.count("*").alias("requests"), F.count("body_text").alias("answered")).first().asDict()
 
 
+@command
+def fetch_points(run: Context, source: str, output: str, service_url: str, max_in_flight: int = 8) -> None:
+    """Write the current weather at each lat and lon of a Parquet table into a new folder."""
+    points = read_table(run.spark, source, schemas.pick(schemas.WEATHER_REQUEST, "lat", "lon"))
+    requests = weather_ingestion.point_requests(points, run.now)
+    answers = weather_ingestion.fetch_and_store(run.warehouse, requests, HttpService(service_url), max_in_flight)
+    parse_place_answers(answers).write.parquet(output)
+
+
 @command
 def stage_weather(run: Context, source: str) -> None:
     """Archive and stage a Parquet feed of weather payloads."""
@@ -224,12 +241,10 @@ def report(run: Context, day: date | None = None, output: str | None = None) ->
 
 
 @command
-def publish(run: Context, day: date | None = None, table: str = "daily_sales_weather") -> None:
+def publish(run: Context, day: date | None = None, table: str = MART_TABLE) -> None:
     """Deliver a day of the mart to a relational database."""
-    if not (url := os.environ.get("MART_DATABASE_URL")):
-        raise RunFailed("set $MART_DATABASE_URL to the database's JDBC address")
     day = day or run.yesterday
-    MartDatabase(run.spark, url, table).publish(run.warehouse.mart.read([day]), day)
+    _database(run).publish_mart(run.warehouse.mart.read([day]), day, table)
 
 
 @command
@@ -312,14 +327,23 @@ def stream_alerts(run: Context, source: str, interval: str | None = None) -> Non
 @command
 def query(run: Context, name: str, source: str, output: str | None = None) -> None:
     """Run a ready-made query on a folder of input tables, and show its result or write it as Parquet."""
-    area, _, function = name.partition(".")
-    result = getattr(importlib.import_module(f"raincheck.queries.{area}"), function)(run.spark, source)
+    try:
+        ready_made = pkgutil.resolve_name("raincheck.queries." + name.replace(".", ":"))
+    except (ImportError, AttributeError, ValueError):
+        raise RunFailed(f"there is no query {name}; name it as <area>.<query>") from None
+    result = ready_made(run.spark, source)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
+def _database(run: Context) -> Database:
+    if not (url := os.environ.get("DATABASE_URL")):
+        raise RunFailed("set $DATABASE_URL to the database's JDBC address")
+    return Database(run.spark, url)
+
+
 def _read_feed(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """Read just the declared columns that the files have, so that the others get their defaults."""
     rows = spark.read.parquet(path)

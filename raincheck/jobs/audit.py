@@ -21,9 +21,9 @@ _EVENT = schemas.ETL_LOG | {"rows_affected": "bigint", "run_id": "string"}
 
 def append_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Append other flows' task events to the audit log, and quarantine those it must not hold."""
-    judged = with_reason(events, event_rules())
-    warehouse.audit_log.append_new(accepted(judged))
-    warehouse.rejected_events.append_new(rejected(judged))
+    checked = with_reason(events, event_rules())
+    warehouse.audit_log.append_new(accepted(checked))
+    warehouse.rejected_events.append_new(rejected(checked))
 
 
 class Run:

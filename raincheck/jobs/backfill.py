@@ -31,14 +31,14 @@ def backfill(
     days_per_step: int = 92,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
-    """Load every day that has sales, or those in a range, and return the state of each judged day.
+    """Load every day that has sales, or those in a range, and return the state of each checked day.
 
     All verdicts are recorded first. The days are then loaded ``days_per_step`` at a time, each
     such step as one plan, and noted as done. Started again with the same clock, the job continues
     after the last finished step. A blocked day is cleaned and stored but kept out of the mart.
     """
     quarantine_lines(warehouse, with_reason(feeds.lines, not_null("transaction_date")), "undated")
-    publishable = _judge_open_days(warehouse, feeds.lines, now, first_day, last_day)
+    publishable = _check_open_days(warehouse, feeds.lines, now, first_day, last_day)
     days = sorted(publishable)
     steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
     progress = warehouse.backfilled_days
@@ -52,7 +52,7 @@ def backfill(
 
 
 def backfill_state(warehouse: Warehouse) -> DataFrame:
-    """Each judged day's verdict, with the rows and sales that the stored mart has for it."""
+    """Each checked day's verdict, with the rows and sales that the stored mart has for it."""
     in_mart = (
         warehouse.mart.read()
         .groupBy("report_date")
@@ -66,7 +66,7 @@ def backfill_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _judge_open_days(
+def _check_open_days(
     warehouse: Warehouse, lines: DataFrame, now: datetime, first_day: date | None, last_day: date | None
 ) -> dict[date, bool]:
     """Record the verdicts of the days that this run has yet to finish, and say which may be published."""

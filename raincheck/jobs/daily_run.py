@@ -83,15 +83,15 @@ class DailyRun:
         self.warehouse.extracted_sales.replace_partitions(self.feeds.lines)
         return self._stored("extract").count()
 
-    def _judged_lines(self) -> DataFrame:
+    def _checked_lines(self) -> DataFrame:
         return with_reason(self._stored("extract"), completeness_rules())
 
     def _quarantine(self) -> int:
-        quarantine_lines(self.warehouse, self._judged_lines(), self._load_id)
+        quarantine_lines(self.warehouse, self._checked_lines(), self._load_id)
         return self._stored("quarantine").count()
 
     def _clean(self) -> int:
-        load_sales(self.warehouse, accepted(self._judged_lines()), self.run.run_id, self.now)
+        load_sales(self.warehouse, accepted(self._checked_lines()), self.run.run_id, self.now)
         return self._stored("ods_sales").count()
 
     def _roll_up(self) -> int:

@@ -28,6 +28,6 @@ def upsert_products(warehouse: Warehouse, updates: DataFrame) -> None:
 
 
 def _apply(dimension: Dimension, updates: DataFrame, table: Table, quarantine: Table) -> None:
-    judged = dimension.judge(updates)
-    quarantine.append_new(rejected(judged))
-    table.upsert(dimension.net_changes(accepted(judged)), take(*dimension.updatable))
+    checked = dimension.validate(updates)
+    quarantine.append_new(rejected(checked))
+    table.upsert(dimension.net_changes(accepted(checked)), take(*dimension.updatable), grouped=True)

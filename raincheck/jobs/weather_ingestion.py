@@ -27,14 +27,13 @@ class Ingestion(NamedTuple):
 
 
 def city_requests(stores: DataFrame, endpoint: str, now: datetime) -> DataFrame:
-    """One ``city`` or ``forecast`` request per store city. Within an hour, the ids stay the same."""
-    hourly = {"endpoint": F.lit(endpoint), "requested_at": F.date_trunc("hour", instant(now))}
-    defaults = {
-        "request_id": "xxhash64(endpoint, city_requested, requested_at)",
-        "cnt": f"CASE endpoint WHEN 'forecast' THEN {MAX_SLOTS} END",
-    }
-    cities = stores.select(F.col("city_name").alias("city_requested")).distinct()
-    return conform(cities.withColumns(hourly), schemas.WEATHER_REQUEST, defaults)
+    """One ``city`` or ``forecast`` request per store city."""
+    return _hourly_requests(stores.select(F.col("city_name").alias("city_requested")), endpoint, now)
+
+
+def point_requests(points: DataFrame, now: datetime) -> DataFrame:
+    """One request per distinct ``lat`` and ``lon``."""
+    return _hourly_requests(points.select("lat", "lon").where(all_present("lat", "lon")), "coords", now)
 
 
 def fetch_and_store(
@@ -111,6 +110,14 @@ def replay_documents(warehouse: Warehouse, documents: DataFrame, now: datetime)
     return polls
 
 
+def _hourly_requests(places: DataFrame, endpoint: str, now: datetime) -> DataFrame:
+    """Ids stay the same within an hour, so that a restart recognises what it has asked already."""
+    hourly = {"endpoint": F.lit(endpoint), "requested_at": F.date_trunc("hour", instant(now))}
+    slots = F.lit(MAX_SLOTS if endpoint == "forecast" else None)
+    requests = places.distinct().withColumns(hourly | {"cnt": slots})
+    return conform(requests.withColumn("request_id", F.xxhash64(*places.columns, *hourly)), schemas.WEATHER_REQUEST)
+
+
 def _best_tries(tries: DataFrame) -> DataFrame:
     answer_first = Window.partitionBy("request_id").orderBy(F.col("body_text").isNull())
     return tries.withColumn("_try", F.row_number().over(answer_first)).where("_try = 1").drop("_try")

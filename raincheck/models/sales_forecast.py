@@ -35,7 +35,7 @@ def fit(warehouse: Warehouse, history: DataFrame) -> None:
     ).where(all_present("label"))
     weights = dict.fromkeys(features, 0.0)
     if not examples.isEmpty():
-        fitted = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(examples)
+        fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
         # Partial sums arrive in any order; rounding keeps that noise out of the stored model.
         weights = {name: round(float(weight), 6) for name, weight in zip(features, fitted.coefficients)}
     table = warehouse.sales_weights

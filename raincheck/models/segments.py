@@ -1,7 +1,5 @@
 """Peer groups of stores that sell a similar mix of categories, found by k-means."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,7 @@ from raincheck.plans.mart import active
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
-_STORES_PER_TASK = 200_000
+_STORES_PER_TASK, _MIN_TASKS = 200_000, 8
 # Seeds to try in turn, in the rare case that one leaves a segment without stores.
 _SEEDS = range(1, 6)
 
@@ -71,7 +69,7 @@ def _find_centres(profiles: DataFrame, categories: list[str], segments: int) ->
     shares = F.array(*(_share(F.try_element_at("lines", F.lit(name))) for name in categories))
     store_count, distinct_profiles = profiles.agg(F.count("*"), F.count_distinct(shares)).first()
     points = (
-        profiles.repartition(math.ceil(store_count / _STORES_PER_TASK), "store_id")
+        profiles.repartition(max(_MIN_TASKS, store_count // _STORES_PER_TASK), "store_id")
         .sortWithinPartitions("store_id")
         .select(array_to_vector(shares).alias("features"))
     )

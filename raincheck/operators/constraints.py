@@ -48,23 +48,23 @@ def with_reason(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumn("reason", F.nullif(broken, F.lit("")))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows that have no ``reason`` against them."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rows that have a ``reason`` against them."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())
 
 
-def rule_counts(judged: DataFrame) -> DataFrame:
+def rule_counts(checked: DataFrame) -> DataFrame:
     """The ``row_count`` of each ``rule`` that is broken at all. A row counts for each of its rules."""
-    rules = rejected(judged).select(F.explode(F.split("reason", ",")).alias("rule"))
+    rules = rejected(checked).select(F.explode(F.split("reason", ",")).alias("rule"))
     return rules.groupBy("rule").agg(F.count("*").alias("row_count"))
 
 
-def require_valid(judged: DataFrame) -> None:
+def require_valid(checked: DataFrame) -> None:
     """Raise ``ConstraintViolation``, with a count for each broken rule, if any row is rejected."""
-    if counts := sorted(rule_counts(judged).collect()):
+    if counts := sorted(rule_counts(checked).collect()):
         raise ConstraintViolation("broken rules: " + ", ".join(f"{rule} ({n} rows)" for rule, n in counts))

@@ -24,7 +24,7 @@ class Dimension:
     rules: Callable[[], Rules]
     updatable: tuple[str, ...]
 
-    def judge(self, updates: DataFrame) -> DataFrame:
+    def validate(self, updates: DataFrame) -> DataFrame:
         """Conform a feed and add a ``reason`` to invalid rows. Without ``is_active``, all are active."""
         return with_reason(conform(updates, self.feed_schema, {"is_active": "true"}), self.rules())
 

@@ -137,7 +137,7 @@ def orphan_keys(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
 
 
 def check_verdicts(measurements: DataFrame) -> DataFrame:
-    """Judge each stored measurement by the rule stored with it.
+    """Test each stored measurement by the rule stored with it.
 
     A rule that cannot be applied is an ``error`` and always stops a run. A missing value has
     ``failed``, which stops it unless ``fail_on_error`` is false.

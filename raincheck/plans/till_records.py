@@ -29,7 +29,7 @@ def parse_till_records(text_lines: DataFrame) -> DataFrame:
     """Add typed fields and import columns to each line that is neither a header nor blank.
 
     A line that breaks the format gets a ``reason``, and null in all six fields. Nothing is
-    trimmed, and values are not judged: negative numbers and unknown ids pass.
+    trimmed, and values are not checked: negative numbers and unknown ids pass.
     """
     text = F.col("line_text")
     records = text_lines.where((F.col("line_no") != 1) & (text != ""))

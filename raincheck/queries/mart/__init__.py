@@ -15,7 +15,7 @@ from raincheck.plans import mart, weather
 from raincheck.queries.period import FIRST_DAY, LAST_DAY, LAST_NIGHT, NOW, WEEK_AGO
 from raincheck.queries.weather import weather_daily
 from raincheck.sources.csv_files import read_reports
-from raincheck.sources.database import MartDatabase
+from raincheck.sources.database import Database
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def mart_sales_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_weather_patch(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Store a sales-only mart, then add the weather to it. ``patched`` marks the rows that got any."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
-    mart_refresh.refresh_sales_only(warehouse, feeds.lines, feeds, now)
+    mart_refresh.upsert_mart(warehouse, mart.store_takings(feeds.lines, feeds.stores), now)
     mart_refresh.patch_weather(warehouse, weather_daily(spark, data_dir))
     # A daily weather row has a precipitation even when it has no readings.
     patched = F.col("precipitation_mm").isNotNull().alias("patched")
@@ -93,11 +93,11 @@ def mart_database_publish(
 
     Without a JDBC ``url`` the database is an embedded one, which only a local session can reach.
     """
-    database = MartDatabase(spark, url or f"jdbc:derby:memory:mart_{uuid.uuid4().hex};create=true")
+    database = Database(spark, url or f"jdbc:derby:memory:mart_{uuid.uuid4().hex};create=true")
     rows = materialize(daily_sales_weather(spark, data_dir, day=day))
-    database.publish(rows, day)
-    database.publish(rows, day)
-    return database.read(day)
+    database.publish_mart(rows, day)
+    database.publish_mart(rows, day)
+    return database.read_mart(day)
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, now: datetime = NOW) -> DataFrame:

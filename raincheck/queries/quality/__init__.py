@@ -31,17 +31,17 @@ def sales_load_checks(spark: SparkSession, data_dir: str, *, now: datetime = NOW
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each feed break each rule, which shows the sender what to fix first."""
-    judges = {
+    validators = {
         "receipt_lines": lambda lines: with_reason(lines, sales.table_rules()),
-        "store_updates": dimensions.STORES.judge,
-        "product_updates": dimensions.PRODUCTS.judge,
+        "store_updates": dimensions.STORES.validate,
+        "product_updates": dimensions.PRODUCTS.validate,
         "etl_log": lambda events: with_reason(events, health.event_rules()),
         "sales_csv_lines": till_records.parse_till_records,
         "weather_raw": weather.parse_payloads,
     }
     counts = (
-        rule_counts(judge(read_input(spark, data_dir, feed))).select(F.lit(feed).alias("feed"), "*")
-        for feed, judge in judges.items()
+        rule_counts(validate(read_input(spark, data_dir, feed))).select(F.lit(feed).alias("feed"), "*")
+        for feed, validate in validators.items()
     )
     return union_by_name(*counts)
 
@@ -92,7 +92,7 @@ def sql_check_runner(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
 
 
 def check_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored measurement, judged by its own rule."""
+    """Every stored measurement, checked by its own rule."""
     return quality.check_verdicts(read_input(spark, data_dir, "check_measurements"))
 
 

@@ -8,7 +8,7 @@ WITH split AS (
     FROM sales_csv_lines
     WHERE line_no <> 1 AND line_text <> ''
 ),
-judged AS (
+checked AS (
     SELECT *,
            coalesce(
                six_fields
@@ -31,4 +31,4 @@ SELECT source_file, line_no, accepted,
        CAST(if(accepted, f[6], NULL) AS TIMESTAMP) AS transaction_date,
        received_at AS imported_at,
        strftime(received_at, 'batch_%Y%m%d_%H%M%S') AS batch_id
-FROM judged
+FROM checked

@@ -15,6 +15,7 @@ from raincheck.queries.period import NOW, TODAY, WEEK_AGO
 from raincheck.session import core_count
 from raincheck.sources import lake
 from raincheck.sources.feeds import Feeds, read_input
+from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 from raincheck.sources.weather_service import RecordedService
 
@@ -42,10 +43,13 @@ def logged_forecast_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings of every payload. Rejected ones are also put into quarantine."""
-    parsed = weather.parse_payloads(read_input(spark, data_dir, "weather_raw"))
+    parsed = materialize(
+        weather.parse_payloads(read_input(spark, data_dir, "weather_raw"))
+        .withColumn("rejected", F.col("reason").isNotNull())
+        .withColumn("raw_json", F.when(F.col("rejected"), F.col("raw_json")))
+    )
     Warehouse.scratch(spark).rejected_weather.append(rejected(parsed))
-    is_rejected = F.col("reason").isNotNull().alias("rejected")
-    return parsed.select("ingestion_id", "city_name", "extraction_timestamp", *schemas.READINGS, is_rejected)
+    return parsed.select("ingestion_id", "city_name", "extraction_timestamp", *schemas.READINGS, "rejected")
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:

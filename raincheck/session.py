@@ -8,9 +8,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One store or city can hold a large share of a join, so splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side turns out this small, hash it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let cached results be coalesced and split like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # Likewise, but only on a single machine, where tables are small and tasks start in no time.
 LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "32",
     # Split a large day or a skewed join early enough to keep the few cores busy.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # A local disk lists thousands of folders faster than a job can be started to do so.

@@ -9,7 +9,6 @@ from raincheck import schemas
 from raincheck.functions.dates import DAY_FOLDERS, day_folder, folder_columns, folder_path, instant
 from raincheck.sources import files
 from raincheck.sources.feeds import read_table
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.scratch import materialize
 
 REPORTS_FOLDER = "daily_reports"
@@ -89,9 +88,6 @@ def read_reports(spark: SparkSession, output: str, day: date | None = None) -> D
     root = f"{output}/{REPORTS_FOLDER}"
     folder = root if day is None else report_url(output, day)
     schema = schemas.DAILY_REPORT | dict.fromkeys(DAY_FOLDERS, "string")
-    if files.exists(spark, folder):
-        rows = read_table(spark, folder, schema, "csv", basePath=root, **_READING)
-    else:
-        rows = literal_rows(spark, schema)
+    rows = read_table(spark, files.find(spark, folder), schema, "csv", basePath=root, **_READING)
     found_in = folder_path(REPORTS_FOLDER, {level: F.col(level) for level in DAY_FOLDERS})
     return rows.select(*schemas.DAILY_REPORT, found_in.alias("report_folder"))

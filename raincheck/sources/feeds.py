@@ -14,6 +14,7 @@ from raincheck.functions.dates import instant, on_days
 from raincheck.operators.projection import with_date
 from raincheck.session import configure, core_count
 from raincheck.sources import files
+from raincheck.sources.literals import literal_rows
 
 INPUT_SCHEMAS = {
     "receipt_lines": schemas.RECEIPT_LINES,
@@ -39,10 +40,12 @@ _HALF_A_SPLIT = 2 * 2**20
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: schemas.Schema, file_format: str = "parquet", **options: object
+    spark: SparkSession, paths: str | list[str], schema: schemas.Schema, file_format: str = "parquet", **options: object
 ) -> DataFrame:
-    """Read files with a declared schema. Times without a zone are read as UTC."""
-    return spark.read.schema(schemas.ddl(schema)).format(file_format).options(**options).load(path)
+    """Read files with a declared schema; no paths give no rows. Times without a zone are read as UTC."""
+    if not paths:
+        return literal_rows(spark, schema)
+    return spark.read.schema(schemas.ddl(schema)).format(file_format).options(**options).load(paths)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -14,7 +14,6 @@ from raincheck import schemas
 from raincheck.functions.dates import HOUR_FOLDERS, day_folder, folder_columns, folder_path
 from raincheck.sources import files
 from raincheck.sources.feeds import read_table
-from raincheck.sources.literals import literal_rows
 from raincheck.sources.table import distinct_days
 
 WEATHER_FOLDER = "weather"
@@ -47,11 +46,9 @@ def archive(payloads: DataFrame, lake: str) -> None:
 def read_archive(spark: SparkSession, lake: str, days: Collection[date] | None = None) -> DataFrame:
     """The archived records of some or all days, each with the ``lake_folder`` it was found in."""
     root = f"{lake}/{WEATHER_FOLDER}"
-    folders = root if days is None else f"{root}/{files.any_of(map(day_folder, days))}"
-    if (days is None or days) and files.exists(spark, folders):
-        records = read_table(spark, folders, _FILED_RECORD, "json", basePath=root, mode="FAILFAST", **_FORMAT)
-    else:
-        records = literal_rows(spark, _FILED_RECORD)
+    wanted = [root] if days is None else [f"{root}/{day_folder(day)}" for day in days]
+    folders = [folder for folder in wanted if files.exists(spark, folder)]
+    records = read_table(spark, folders, _FILED_RECORD, "json", basePath=root, mode="FAILFAST", **_FORMAT)
     found_in = folder_path(WEATHER_FOLDER, {level: F.col(level) for level in HOUR_FOLDERS})
     return records.select(*_RECORD, found_in.alias("lake_folder"))
 

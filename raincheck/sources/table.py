@@ -70,9 +70,8 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows; none if the table is missing. With ``days``, no other folder is listed."""
-        if not self.has_files(days):
-            return literal_rows(self.spark, self.layout.schema)
-        rows = read_table(self.spark, self._folders(days), self._stored_schema, basePath=self.path)
+        folders = files.find(self.spark, self._folders(days))
+        rows = read_table(self.spark, folders, self._stored_schema, basePath=self.path)
         if self.layout.can_shrink:
             rows = rows.where(F.col(TOMBSTONE).isNull())
         return rows.select(*self.layout.schema)
@@ -102,9 +101,9 @@ class Table:
         rows = self.conform(rows)
         self.recover()
         if self.has_files():
-            stored = self.read(self.days_of(rows) if self._day_column else None)
-            same = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in keys or self.layout.keys]
-            rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
+            key = F.struct(*(keys or self.layout.keys)).alias("_key")
+            stored = self.read(self.days_of(rows) if self._day_column else None).select(key).distinct()
+            rows = rows.select("*", key).join(stored, "_key", "left_anti").drop("_key")
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:

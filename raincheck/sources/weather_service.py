@@ -80,6 +80,10 @@ class HttpService:
     units: str = "metric"
     language: str = "ru"
 
+    def __post_init__(self) -> None:
+        if not self.base_url.startswith(("http://", "https://")):
+            raise ValueError(f"{self.base_url!r} is not an HTTP address")
+
     def ask(self, request: Request, attempt: int, timeout: float) -> Reply:
         """Send one request. Transport errors can quote the address, so they are not passed on."""
         key = os.environ.get(self.key_variable)

@@ -68,7 +68,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 def accumulate(
     table: Table, partials: DataFrame, batch: int, combine: Mapping[str, Callable[[Column, Column], Column]]
 ) -> None:
-    """Fold one micro-batch's partial aggregates into a stored result.
+    """Fold one micro-batch's partial aggregates, one row per key, into a stored result.
 
     Each row notes the last batch that went into it, and ignores that batch if it comes again.
     """
@@ -79,4 +79,4 @@ def accumulate(
 
     with cached(partials.withColumn("batch", F.lit(batch))) as rows:
         if days := table.days_of(rows):
-            table.upsert(rows, on_match, days)
+            table.upsert(rows, on_match, days, grouped=True)

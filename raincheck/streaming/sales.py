@@ -25,15 +25,15 @@ MAX_BROADCAST_STORE_DAYS = 1_000_000
 def start_cleaning(runner: StreamRunner, line_folder: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Route each arriving line to the live cleaned table or to its quarantine. Neither keeps state."""
     warehouse = runner.warehouse
-    judged = with_reason(runner.arrivals(line_folder, schemas.RECEIPT_LINES), sales.completeness_rules())
+    checked = with_reason(runner.arrivals(line_folder, schemas.RECEIPT_LINES), sales.completeness_rules())
     batch_time = instant(runner.fixed_time) if runner.fixed_time else F.current_timestamp()
-    cleaned = sales.with_clean_amounts(accepted(judged)).withColumns(
+    cleaned = sales.with_clean_amounts(accepted(checked)).withColumns(
         {"etl_created_at": batch_time, "etl_source": F.lit("sales_stream"), "etl_batch_id": batch_name(batch_time)}
     )
     by_day = sales.with_sale_date(cleaned).hint("rebalance", "sale_date")
     return (
         runner.append_to("clean_sales", by_day, warehouse.live_sales),
-        runner.append_to("rejected_sales", rejected(judged), warehouse.live_rejected_sales),
+        runner.append_to("rejected_sales", rejected(checked), warehouse.live_rejected_sales),
     )
 
 

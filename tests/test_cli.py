@@ -5,7 +5,8 @@ import pytest
 
 from raincheck import schemas
 from raincheck.cli import main
-from raincheck.sources.database import MartDatabase
+from raincheck.sources.database import Database
+from raincheck.sources.feeds import read_input
 from tests.awkward_rows import NINE, forecast
 from tests.support import DAY, call, document, event, line, payload, product, reply, rows, store, values, write_inputs
 
@@ -50,10 +51,10 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, data, tmp_path,
 
     url = f"{warehouse.exports}/daily_reports/year=2026/month=04/day=20"
     assert run("report") == {"status": "success", "file_url": url, "row_count": 1, "date": "2026-04-20"}
-    database = MartDatabase(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
-    monkeypatch.setenv("MART_DATABASE_URL", database.url)
+    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    monkeypatch.setenv("DATABASE_URL", database.url)
     run("publish")
-    published = rows(database.read(DAY), "store_name", "total_sales", "avg_temperature_c", "precipitation_mm")
+    published = rows(database.read_mart(DAY), "store_name", "total_sales", "avg_temperature_c", "precipitation_mm")
     assert published == [("Renamed", 90, 5, 2)]
 
 
@@ -87,3 +88,11 @@ def test_streams_and_queries(spark, warehouse, run, data, tmp_path):
     assert (warehouse.failure_alerts.read().count(), warehouse.silences.read().count()) == (10, 1)
     run("query", "--name", "analytics.sales_summary", "--source", data, "--output", tmp_path / "summary")
     assert rows(spark.read.parquet(str(tmp_path / "summary"))) == [(1, 2, 20, 20)]
+
+
+def test_lines_can_be_copied_from_a_database(spark, warehouse, run, data, monkeypatch):
+    url, lines = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", read_input(spark, data, "receipt_lines")
+    lines.write.jdbc(url, "staging.sales")
+    monkeypatch.setenv("DATABASE_URL", url)
+    run("copy-sales", "--table", "staging.sales")
+    assert rows(warehouse.staged_sales.read(), *schemas.SALE) == rows(lines, *schemas.SALE)

@@ -13,7 +13,7 @@ from raincheck import schemas
 from raincheck.jobs.reports import export_daily_report
 from raincheck.plans.till_records import parse_till_records
 from raincheck.sources import csv_files, lake
-from raincheck.sources.database import MartDatabase
+from raincheck.sources.database import Database
 from tests.awkward_rows import DOCUMENTS, ODD_TEXTS
 from tests.support import DAY, NOW, data_files, frame, line, payload, rows, settings, values
 
@@ -102,23 +102,23 @@ def test_documents_can_be_one_per_file(spark, tmp_path):
 
 
 def test_publishing_replaces_one_day_of_the_database(spark):
-    database = MartDatabase(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
     first = frame(spark, schemas.MART, [mart_row(1), mart_row(2), mart_row(1, OTHER_DAY)])
-    database.publish(first, OTHER_DAY)
-    database.publish(first, DAY)
+    database.publish_mart(first, OTHER_DAY)
+    database.publish_mart(first, DAY)
 
     second = frame(
         spark, schemas.MART, [mart_row(n, store_name=text, avg_receipt="0.10") for n, text in enumerate(ODD_TEXTS, 2)]
     )
-    database.publish(second, DAY)
-    assert rows(database.read(DAY)) == rows(second)
+    database.publish_mart(second, DAY)
+    assert rows(database.read_mart(DAY)) == rows(second)
 
     with pytest.raises(Exception, match="duplicate key"):
-        database.publish(frame(spark, schemas.MART, [mart_row(1), mart_row(1, total_sales=2)]), DAY)
-    assert rows(database.read(DAY)) == rows(second)
-    assert values(database.read(OTHER_DAY), "store_id") == [1]
+        database.publish_mart(frame(spark, schemas.MART, [mart_row(1), mart_row(1, total_sales=2)]), DAY)
+    assert rows(database.read_mart(DAY)) == rows(second)
+    assert values(database.read_mart(OTHER_DAY), "store_id") == [1]
 
 
 def test_table_names_must_be_plain(spark):
     with pytest.raises(ValueError, match="plain table name"):
-        MartDatabase(spark, "jdbc:none", "mart; --")
+        Database(spark, "jdbc:none").read_mart(DAY, "mart; --")

@@ -93,10 +93,10 @@ def test_conform_fills_omitted_columns_but_not_explicit_nulls(spark):
 
 def test_constraints_name_every_broken_rule_and_let_null_pass(spark):
     rules = constraints.not_negative("key") | constraints.max_length(changing=1) | constraints.one_of("fixed", ["a"])
-    judged = constraints.with_reason(frame(spark, ROW, [(None, None, None), (-1, "ab", "A"), (0, "🌧", "a")]), rules)
-    assert rows(judged, "key", "reason") == [(None, None), (-1, "negative_key,long_changing,unknown_fixed"), (0, None)]
+    checked = constraints.with_reason(frame(spark, ROW, [(None, None, None), (-1, "ab", "A"), (0, "🌧", "a")]), rules)
+    assert rows(checked, "key", "reason") == [(None, None), (-1, "negative_key,long_changing,unknown_fixed"), (0, None)]
     with pytest.raises(constraints.ConstraintViolation, match=r"negative_key \(1 rows\)"):
-        constraints.require_valid(judged)
+        constraints.require_valid(checked)
 
 
 def test_expectations(spark):

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from raincheck import schemas
+from raincheck.operators.lookup import lookup
 from raincheck.queries import analytics, mart, operations, quality, sales, weather
 from tests.support import DAY, frame, line, settings
 
@@ -70,3 +72,17 @@ def test_a_regular_payload_is_parsed_once(spark, mixed_data, plan_of):
 
 def test_top_products_are_cut_before_the_shuffle(spark, mixed_data, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analytics.top_products_by_weather(spark, mixed_data)))
+
+
+def test_a_lookup_splits_a_dominant_key(spark, plan_of):
+    facts = spark.range(200_000).selectExpr("if(id < 150000, 0, id) AS key", "md5(string(id)) AS load")
+    totals = spark.range(200_000).groupBy(F.expr("id + 0").alias("key")).count()
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+    }
+    with settings(spark, small_limits):
+        joined = lookup(facts, totals, ["key"], "left")
+        assert joined.toArrow().num_rows == 200_000
+        assert "skew=true" in plan_of(joined)

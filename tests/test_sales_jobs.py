@@ -14,7 +14,8 @@ def lines(spark, *data):
 
 
 def test_staging_keeps_repeats_and_undated_lines(spark, warehouse):
-    sales_staging.stage_sales(warehouse, frame(spark, schemas.SALE, [line(), line(), {}]), "upload", NOW)
+    for _ in range(2):
+        sales_staging.stage_sales(warehouse, frame(spark, schemas.SALE, [line(), line(), {}]), "upload", NOW)
     stamp = ("upload", "batch_20260421_120000", NOW)
     found = rows(warehouse.staged_sales.read(), "sale_date", "source_file", "batch_id", "imported_at")
     assert found == [(None, *stamp), (DAY, *stamp), (DAY, *stamp)]

@@ -84,6 +84,11 @@ def test_requests_of_one_hour_keep_their_ids(spark):
     assert len(first) == 2 and first == restart and not first & next_hour
 
 
+def test_each_complete_point_is_requested_once(spark):
+    points = frame(spark, {"lat": "double", "lon": "double"}, [(1.5, 2.5), (1.5, 2.5), (1.5, None)])
+    assert rows(ingestion.point_requests(points, NOW), "endpoint", "lat", "lon") == [("coords", 1.5, 2.5)]
+
+
 def test_a_second_replay_adds_nothing(spark, warehouse):
     stamp = {"extraction_timestamp": "2026-04-20T12:00:00+03:00"}
     texts = [document(temp=2, _metadata=stamp), document(temp=1, _metadata=stamp), document(), "{", "{"]
