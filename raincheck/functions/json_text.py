@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Parser options that switch off Spark's extensions to the JSON grammar.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# More digits than a double keeps. Spark hands numbers over as text only after reading them as doubles.
+_LONG_NUMBER = r"[0-9.]{17,}+"
 
 
 def is_json(text: Column) -> Column:
@@ -23,6 +25,20 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{") & is_json(text)
 
 
+def may_round_twice(text: Column) -> Column:
+    """Whether a double could lift a number in the text onto a half, like 1.0049999999999999 to 1.005.
+
+    Only a run of nines comes that close from below, and it is far cheaper to find than a pattern.
+    """
+    return text.contains("9999")
+
+
+def quote_long_numbers(json_text: Column) -> Column:
+    """Turn long numbers into strings, which keep all their digits. Existing strings are passed over."""
+    string, number = r'"((?:[^"\\]++|\\.)*+)"', rf"(?<![\w.+-])(-?{_LONG_NUMBER}(?:[eE][+-]?[0-9]+)?)"
+    return F.regexp_replace(json_text, f"{string}|{number}", '"$1$2"')
+
+
 def with_member(json_object: Column, name: str, value: Column) -> Column:
     """Add a struct as the last member of a JSON object, leaving the other members as written."""
     unclosed = F.regexp_replace(json_object, r"\}\s*\z", "")

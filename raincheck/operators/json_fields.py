@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.functions.json_text import STRICT_JSON, is_json
+from raincheck.functions.json_text import STRICT_JSON, is_json, may_round_twice, quote_long_numbers
 from raincheck.operators.projection import with_column_once
 
 # Member names and array positions, from the root of a document down to a field.
@@ -16,8 +16,8 @@ JsonPath = tuple[str | int, ...]
 def with_json_fields(rows: DataFrame, source: str, schema: str, fields: Mapping[str, JsonPath]) -> DataFrame:
     """Add ``valid_json`` and, for each of ``fields``, the text at that path of the document.
 
-    ``schema`` declares the usual shape, with string leaves so that callers see how a number was
-    written. A document of that shape is parsed once. Only one that misfits is looked at again, to
+    ``schema`` declares the usual shape, with string leaves so that callers can tell 65 from
+    65.0. A document of that shape is parsed once. Only one that misfits is looked at again, to
     tell broken JSON, whose fields are all null, from valid JSON that merely lacks some paths.
     """
     text = F.col(source)
@@ -27,9 +27,10 @@ def with_json_fields(rows: DataFrame, source: str, schema: str, fields: Mapping[
     parse = F.from_json(framed, frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_misfit"})
 
     values = F.col("_frame._values")
-    fits = F.col("_frame._misfit").isNull() & F.get(values, 1)["_end"].isNotNull()
+    fits = F.col("_frame._misfit").isNull() & F.get(values, 1)["_end"].isNotNull() & ~may_round_twice(text)
     declared = [_descend(values, (0, *path)).alias(name) for name, path in fields.items()]
-    searched = [F.get_json_object(text, _path_text(path)).alias(name) for name, path in fields.items()]
+    exact = quote_long_numbers(text)
+    searched = [F.get_json_object(exact, _path_text(path)).alias(name) for name, path in fields.items()]
     found = F.when(fits, F.struct(*declared)).when(is_json(text), F.struct(*searched))
 
     parsed = with_column_once(rows.withColumn("_frame", parse), "_found", found)

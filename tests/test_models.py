@@ -19,6 +19,7 @@ from tests.awkward_rows import NINE, forecast
 from tests.support import (
     DAY,
     assert_same_rows,
+    at,
     call,
     database,
     document,
@@ -227,3 +228,19 @@ def test_the_stock_plan_finds_a_planted_weather_effect(spark, tmp_path):
     assert plan.advice.to_list() == [
         "order_more", "order_less", "keep", "order_less", "order_more", "keep", *["no_forecast"] * 3
     ]
+
+
+def test_the_stock_plan_comes_closer_to_later_sales_than_usual_demand(spark, test_data):
+    data = str(test_data / "sf0.1")
+    plan = models.weather_driven_stock_plan(spark, data, now=at("2026-04-16 00:00")).where("forecast_days >= 3")
+    planned = plan.groupBy("city_name", "category").sum("expected_units", "usual_units").toPandas()
+    sold = database(data).sql("""
+        SELECT city_name, category, sum(quantity) AS units
+        FROM receipt_lines JOIN stores USING (store_id) JOIN products USING (product_id)
+        WHERE stores.is_active AND quantity BETWEEN 1 AND 1000
+          AND CAST(transaction_date AS DATE) BETWEEN DATE '2026-04-16' AND DATE '2026-04-20'
+        GROUP BY ALL
+    """)
+    both = planned.merge(sold.df(), how="left").fillna(0)
+    errors = [(both[f"sum({name})"] - both.units).abs().sum() for name in ("expected_units", "usual_units")]
+    assert errors[0] <= 0.9 * errors[1]
