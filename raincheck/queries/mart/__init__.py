@@ -38,7 +38,7 @@ def mart_refresh_job(
 def mart_refresh_stats(
     spark: SparkSession, data_dir: str, *, first_run: datetime = WEEK_AGO, now: datetime = NOW
 ) -> DataFrame:
-    """How many rows each of those two runs inserted or updated."""
+    """How many rows a full build of the mart and a later refresh each inserted or updated."""
     return _built_and_refreshed(spark, data_dir, first_run, now).mart_refreshes.read().drop("load_id")
 
 

@@ -16,6 +16,8 @@ PREFERRED_SETTINGS = {
 # Likewise, but only on a single machine, where tables are small and tasks start in no time.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "32",
+    # Opening a local file costs next to nothing, so even a small one is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a large day or a skewed join early enough to keep the few cores busy.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # A local disk lists thousands of folders faster than a job can be started to do so.

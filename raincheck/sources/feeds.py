@@ -36,7 +36,7 @@ _TEXT_INPUTS = {
     "weather_calls": ["request_id"],
     "sales_csv_lines": ["source_file", "line_no"],
 }
-_HALF_A_SPLIT = 2 * 2**20
+_FEW_BYTES_PER_CORE = 2**20
 
 
 def read_table(
@@ -55,10 +55,10 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _use_all_cores(scan: DataFrame, row_id: list[str]) -> DataFrame:
-    """Spread a scan that is so small that it would leave over half of the cores idle."""
+    """Spread a scan that is so small that it would leave most cores idle."""
     spark = scan.sparkSession
     cores, paths = core_count(spark), scan.inputFiles()
-    if len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _HALF_A_SPLIT:
+    if len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _FEW_BYTES_PER_CORE:
         return scan.repartition(cores, *row_id)
     return scan
 

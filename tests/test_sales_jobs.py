@@ -14,8 +14,9 @@ def lines(spark, *data):
 
 
 def test_staging_keeps_repeats_and_undated_lines(spark, warehouse):
-    for _ in range(2):
-        sales_staging.stage_sales(warehouse, frame(spark, schemas.SALE, [line(), line(), {}]), "upload", NOW)
+    batch = [line(), line(), {}]
+    for written in (batch[:1], batch, batch):
+        sales_staging.stage_sales(warehouse, frame(spark, schemas.SALE, written), "upload", NOW)
     stamp = ("upload", "batch_20260421_120000", NOW)
     found = rows(warehouse.staged_sales.read(), "sale_date", "source_file", "batch_id", "imported_at")
     assert found == [(None, *stamp), (DAY, *stamp), (DAY, *stamp)]
