@@ -5,6 +5,7 @@ import pytest
 
 from raincheck import schemas
 from raincheck.cli import main
+from raincheck.sources.csv_files import read_sales
 from raincheck.sources.database import Database
 from raincheck.sources.feeds import read_input
 from tests.awkward_rows import NINE, forecast
@@ -64,6 +65,7 @@ def test_failed_runs_exit_with_one_and_say_why(run, data):
     assert run("check", *bad_day) == (1, "quality checks failed: null_store_ids, orphaned_store_records")
     assert run("validate-sales", "--strict", *bad_day) == (1, "broken rules: null_store_id (1 rows)")
     assert run("ingest-weather") == (1, "give either --service-url or --recorded-calls")
+    assert run("query", "--name", "a.b", "--source", data) == (1, "there is no query a.b; name it as <area>.<query>")
 
 
 def test_history_and_checks_from_a_file(run, data, tmp_path):
@@ -96,3 +98,37 @@ def test_lines_can_be_copied_from_a_database(spark, warehouse, run, data, monkey
     monkeypatch.setenv("DATABASE_URL", url)
     run("copy-sales", "--table", "staging.sales")
     assert rows(warehouse.staged_sales.read(), *schemas.SALE) == rows(lines, *schemas.SALE)
+
+
+def test_maintenance_jobs(spark, warehouse, run, data, tmp_path):
+    run("reload-sales", "--input", data, "--first-day", DAY, "--last-day", DAY)
+    run("merge-sales", "--input", data, "--since", DAY)
+    assert values(warehouse.sales.read(), "etl_source") == ["sales_merge"]
+
+    run("stage-weather", "--source", f"{data}/weather_raw.parquet")
+    run("replay-lake")
+    assert values(warehouse.staged_weather.read(), "ingestion_id") == [1]
+
+    run("update-products", "--source", f"{data}/product_updates.parquet")
+    run("append-events", "--source", f"{data}/etl_log.parquet")
+    run("export-sales", "--input", data, "--output", tmp_path / "csv")
+    assert (warehouse.audit_log.read().count(), read_sales(spark, str(tmp_path / "csv")).count()) == (1, 2)
+
+    assert run("refresh-mart", "--input", data)["rows_affected"] == 1
+    run("plan-stock", "--input", data, "--output", tmp_path / "plan")
+    assert values(spark.read.parquet(str(tmp_path / "plan")), "advice") == ["no_forecast"]
+
+
+def test_streams_fill_a_warehouse(spark, warehouse, run, data, tmp_path):
+    lines, payloads = tmp_path / "lines", tmp_path / "payloads"
+    read_input(spark, data, "receipt_lines").write.parquet(str(lines))
+    read_input(spark, data, "weather_raw").write.parquet(str(payloads))
+    run("stream-weather-staging", "--source", payloads)
+    run("stream-weather-daily", "--input", data, "--source", payloads)
+    run("stream-sales-cleaning", "--source", lines)
+    run("stream-mart", "--input", data, "--source", lines)
+    run("stream-hourly", "--input", data, "--source", lines, "--weather-source", payloads)
+
+    assert (warehouse.staged_weather.read().count(), warehouse.live_sales.read().count()) == (1, 1)
+    assert rows(warehouse.mart.read(), "total_sales", "avg_temperature_c") == [(10, 5)]
+    assert rows(warehouse.hourly_sales_weather.read(), "line_count", "max_temperature") == [(0, 5), (1, None)]
