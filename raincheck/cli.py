@@ -38,6 +38,7 @@ _OPTIONS = {
     "receipts_per_day": {"type": int, "help": "how many receipts to draw for each day"},
     "seed": {"type": int, "help": "the seed of the draws"},
     "strict": {"action": "store_true", "help": "fail on any broken rule instead of quarantining"},
+    "reload": {"action": "store_true", "help": "also load the days that an earlier backfill published"},
     "whole_table": {"action": "store_true", "help": "replace the whole table, not just the loaded days"},
     "one_per_file": {"action": "store_true", "help": "each file is one document rather than lake records"},
     "table": {"help": "the database table; its JDBC address is read from $DATABASE_URL"},

@@ -228,9 +228,9 @@ def daily_run(run: Context, day: date | None = None) -> dict:
 
 
 @command
-def backfill(run: Context, first_day: date | None = None, last_day: date | None = None) -> dict:
+def backfill(run: Context, first_day: date | None = None, last_day: date | None = None, reload: bool = False) -> dict:
     """Load a history, publishing only the days that pass the checks."""
-    state = backfill_job.backfill(run.warehouse, run.feeds, run.now, first_day, last_day)
+    state = backfill_job.backfill(run.warehouse, run.feeds, run.now, first_day, last_day, reload=reload)
     return {"blocked_days": sorted(row.report_date for row in state.where("NOT published").collect())}
 
 

@@ -35,6 +35,15 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def between_days(name: str, first: date, last: date) -> Column:
+    """Whether a date column lies in an inclusive range.
+
+    The dates go in as SQL text because PySpark cannot convert those before the year 1000, which a
+    till with a zeroed clock does send.
+    """
+    return F.expr(f"`{name}` >= DATE'{first.isoformat()}' AND `{name}` <= DATE'{last.isoformat()}'")
+
+
 def on_days(name: str, days: Collection[date] | None) -> Column:
     """Whether a date column is one of ``days``; ``None`` stands for every row.
 
@@ -44,7 +53,7 @@ def on_days(name: str, days: Collection[date] | None) -> Column:
     if not days:
         return F.lit(days is None)
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return F.col(name).between(min(days), max(days)) & F.expr(f"`{name}` IN ({listed})")
+    return between_days(name, min(days), max(days)) & F.expr(f"`{name}` IN ({listed})")
 
 
 def in_trailing_days(name: str, as_of: date, days: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.amounts import money_total
-from raincheck.functions.dates import as_utc, instant, on_days
+from raincheck.functions.dates import as_utc, between_days, instant, on_days
 from raincheck.jobs.mart_refresh import publish_days
 from raincheck.jobs.sales_load import load_sales
 from raincheck.jobs.sales_staging import quarantine_lines
@@ -28,26 +28,36 @@ def backfill(
     first_day: date | None = None,
     last_day: date | None = None,
     *,
+    reload: bool = False,
     days_per_step: int = 92,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
     """Load every day that has sales, or those in a range, and return the state of each checked day.
 
     All verdicts are recorded first. The days are then loaded ``days_per_step`` at a time, each
-    such step as one plan, and noted as done. Started again with the same clock, the job continues
-    after the last finished step. A blocked day is cleaned and stored but kept out of the mart.
+    such step as one plan, and noted as done. A blocked day is cleaned and stored but kept out of
+    the mart. Started again, the job continues after the last finished step. With a later clock it
+    also gives blocked days another try, and with ``reload`` the published ones too.
     """
     quarantine_lines(warehouse, with_reason(feeds.lines, not_null("transaction_date")), "undated")
-    publishable = _check_open_days(warehouse, feeds.lines, now, first_day, last_day)
+    period, progress = (first_day or date.min, last_day or date.max), warehouse.backfilled_days
+    is_finished = (F.col("checked_at") == instant(now)) | (F.col("published") & F.lit(not reload))
+    finished = distinct_days(progress.read().where(is_finished), "report_date")
+    open_lines = feeds.lines.where(between_days("sale_date", *period) & ~on_days("sale_date", finished))
+    publishable = _record_verdicts(warehouse, open_lines, now)
+
+    observed = distinct_days(feeds.weather_raw.where(between_days("extraction_date", *period)), "extraction_date")
+    without_sales = observed - finished - set(publishable)
     days = sorted(publishable)
     steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
-    progress = warehouse.backfilled_days
     for step in steps[:stop_after_steps]:
-        part, passed = feeds.on_days(step), [day for day in step if publishable[day]]
-        load_sales(warehouse, part.lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
-        upsert_weather_days(warehouse, part.weather_raw, part.city_aliases, now, step, keep_fuller=True)
-        publish_days(warehouse, warehouse.sales.read(passed), part, now, passed)
-        progress.append(progress.rows_of([(day, as_utc(now)) for day in step]))
+        load_sales(warehouse, feeds.on_days(step).lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
+        weather_days = [*step, *without_sales] if step is steps[-1] else step
+        payloads = feeds.on_days(weather_days).weather_raw
+        upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days, keep_fuller=True)
+        passed = [day for day in step if publishable[day]]
+        publish_days(warehouse, warehouse.sales.read(passed), feeds, now, passed)
+        progress.append(progress.rows_of([(day, publishable[day], as_utc(now)) for day in step]))
     return backfill_state(warehouse)
 
 
@@ -66,19 +76,8 @@ def backfill_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _check_open_days(
-    warehouse: Warehouse, lines: DataFrame, now: datetime, first_day: date | None, last_day: date | None
-) -> dict[date, bool]:
-    """Record the verdicts of the days that this run has yet to finish, and say which may be published."""
-    this_run = F.col("checked_at") == instant(now)
-    finished = distinct_days(warehouse.backfilled_days.read().where(this_run), "report_date")
-    if first_day:
-        lines = lines.where(F.col("sale_date") >= first_day)
-    if last_day:
-        lines = lines.where(F.col("sale_date") <= last_day)
-    verdicts = day_verdicts(lines.where(~on_days("sale_date", finished)), now).collect()
-
-    table = warehouse.day_verdicts
-    records = table.rows_of([(*verdict, as_utc(now)) for verdict in verdicts])
-    table.upsert(records, take(*_VERDICT, "checked_at"))
+def _record_verdicts(warehouse: Warehouse, lines: DataFrame, now: datetime) -> dict[date, bool]:
+    """Store a verdict for each day among the lines, and say which days may be published."""
+    verdicts, table = day_verdicts(lines, now).collect(), warehouse.day_verdicts
+    table.upsert(table.rows_of([(*verdict, as_utc(now)) for verdict in verdicts]), take(*_VERDICT, "checked_at"))
     return {verdict.report_date: verdict.published for verdict in verdicts}

@@ -166,7 +166,9 @@ class Warehouse:
         },
         keys=("report_date",),
     )
-    backfilled_days = _Declared("audit/backfilled_days", {"report_date": "date", "checked_at": "timestamp"})
+    backfilled_days = _Declared(
+        "audit/backfilled_days", {"report_date": "date", "published": "boolean", "checked_at": "timestamp"}
+    )
 
     # Kept current by the streams. ``batch`` is the number of the micro-batch that wrote a row.
     live_sales = _Declared(

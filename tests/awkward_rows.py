@@ -33,6 +33,8 @@ LINES = [
         for n in range(1, 21)
     ),
     line(store_id=905),
+    *(line(store_id=901, transaction_id=t, transaction_date=t) for t in ("0001-01-01 00:00", "9999-12-31 23:59:59")),
+    line(store_id=901, transaction_id="epoch", transaction_date="1969-12-31 23:59:59.5"),
     line(store_id=None, transaction_date="2026-04-02 10:00"),
     line(store_id=901, transaction_id="moved", transaction_date="1999-12-31 10:00", imported_at="2026-01-01 00:00"),
     line(store_id=901, transaction_id="moved", quantity=5, imported_at="2026-04-14 12:00"),
@@ -71,6 +73,7 @@ PAYLOADS = [
     payload(9101, "2026-04-19 03:00", document(temp=-0.01), city_name="Нортхэм", ingested_at="2026-04-21 11:00"),
     payload(9102, "2026-04-19 03:00", document(temp=0, sky="Rain")),
     payload(9103, "2026-04-19 03:00", city_name="Northam Hill"),
+    payload(9107, "0001-01-01 00:00", city_name="Oldtown", ingested_at="2026-04-20 12:00"),
     payload(9104, "2026-03-22 00:00", "{}"),
     payload(9105, "2026-03-21 23:59:59.999999"),
     payload(9106, "2026-03-21 23:59:59.999999", ingested_at="2026-04-20 12:00"),

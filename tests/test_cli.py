@@ -101,9 +101,11 @@ def test_lines_can_be_copied_from_a_database(spark, warehouse, run, data, monkey
 
 
 def test_maintenance_jobs(spark, warehouse, run, data, tmp_path):
-    run("reload-sales", "--input", data, "--first-day", DAY, "--last-day", DAY)
     run("merge-sales", "--input", data, "--since", DAY)
     assert values(warehouse.sales.read(), "etl_source") == ["sales_merge"]
+    run("reload-sales", "--input", data, "--first-day", DAY, "--last-day", DAY)
+    run("merge-sales", "--input", data, "--since", DAY)
+    assert values(warehouse.sales.read(), "etl_source") == ["sales_transform"], "an older import undid the reload"
 
     run("stage-weather", "--source", f"{data}/weather_raw.parquet")
     run("replay-lake")

@@ -150,3 +150,14 @@ def test_a_restarted_backfill_keeps_finished_days(spark, warehouse, monkeypatch)
     assert finished[1].items() < data_files(warehouse.mart.path).items()
     assert warehouse.sales.read().count() == 5
     assert values(warehouse.rejected_sales.read(), "reason") == ["null_transaction_date"]
+
+
+def test_a_later_backfill_retries_blocked_days_and_reloads_others_only_if_asked(spark, warehouse):
+    weather = [payload(1, "2026-04-01 09:00")]
+    faulty = feeds_of(spark, receipt_lines=[sold_on(19), sold_on(20, store_id=None)], weather_raw=weather)
+    backfill.backfill(warehouse, faulty, NOW)
+    assert values(warehouse.weather_daily.read(), "date") == [date(2026, 4, 1)]
+
+    mended = feeds_of(spark, receipt_lines=[sold_on(19, quantity=2), sold_on(20)])
+    assert values(backfill.backfill(warehouse, mended, LATER), "total_sales") == [10, 10]
+    assert values(backfill.backfill(warehouse, mended, LATER, reload=True), "total_sales") == [10, 20]

@@ -76,7 +76,7 @@ def assert_fit_matches_all_sums(warehouse, mart):
     days = mart.where("total_sales > 0").toPandas()
     days["sales"] = days.total_sales.astype(float)
     days["weekday"] = [f"{day:%A}" for day in days.report_date]
-    days["month"] = [f"{day:%Y-%m}" for day in days.report_date]
+    days["month"] = [day.isoformat()[:7] for day in days.report_date]
     days["condition"] = days.weather_condition
     product_of_factors = np.prod(
         [[factors[kind, value] for value in days[kind]] for kind in adjusted_sales.KINDS], axis=0
