@@ -12,6 +12,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let cached results be coalesced and split like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows can hold long texts, so what a Python worker gets at once is bounded in bytes too.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # Likewise, but only on a single machine, where tables are small and tasks start in no time.
 LOCAL_SETTINGS = {
