@@ -1,0 +1,34 @@
+"""Running totals over groups of any size, without a window over a whole group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from raincheck.llm.columns import unused_name
+
+_BANDS_PER_PARTITION = 4
+
+
+def even_band(spark: SparkSession, fraction: Column) -> Column:
+    """The band of a number that is spread evenly from 0 to 1. Even one group's bands fill all partitions."""
+    return F.floor(fraction * _BANDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, *, group: Column, band: Column, order: Sequence[Column]
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each row's group, ordered by ``band``, then ``order``.
+
+    Rows are sorted only within a band. What the bands before it hold comes from an aggregate with
+    one row per band, so a group that holds most rows is still spread over many tasks. Null is a
+    group like any other.
+    """
+    cell, before = unused_name(rows, "cell"), unused_name(rows, "before")
+    placed = rows.withColumn(cell, F.struct(group.alias("group"), band.alias("band")))
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_bands = Window.partitionBy(F.col(cell)["group"]).orderBy(F.col(cell)["band"]).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(cell).orderBy(*order).rowsBetween(*earlier)
+    bands = placed.groupBy(cell).agg(F.sum(value).alias(before)).withColumn(before, F.sum(before).over(earlier_bands))
+    total = F.coalesce(before, F.lit(0)) + F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))
+    return placed.join(bands, cell).withColumn(name, total).drop(cell, before)
