@@ -36,6 +36,14 @@ def with_date(rows: DataFrame, name: str, timestamp: str) -> DataFrame:
     return rows if name in rows.columns else rows.withColumn(name, F.to_date(timestamp))
 
 
+def unused_name(rows: DataFrame, label: str) -> str:
+    """A name for a working column that none of the frame's columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{label}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates. A column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
