@@ -8,7 +8,7 @@ its output would see other contexts than it does when it is served, so this is r
 
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -41,19 +41,21 @@ def format_conversations(
     template: Template = tagged_template,
     trained_roles: Collection[str] = ("assistant",),
     max_turns: int = 128,
+    max_chars: int = 2**18,
 ) -> DataFrame:
     """Render ``conv_id``, ``turn``, ``role`` and ``text`` as training samples. Other columns are ignored.
 
     Returns ``conv_id``, ``section``, ``piece``, ``n_turns`` and the fields of ``Rendering``. Turns
     are numbered from 0, and each ``max_turns`` numbers form a section that is rendered on its own.
     So a conversation of any length is spread over tasks, and costs time in proportion to its length.
-    A section has more than one piece only if repeated numbers give it more than ``max_turns`` turns.
+    A section continues in a further piece after ``max_chars`` of text, or if repeated numbers give it
+    more than ``max_turns`` turns. No turn is ever cut or left out.
 
     Every row is a turn, repeated or not. Equal numbers are ordered by role and then text, and turns
     without a number come last, in the null section. A null role or text is empty, and rows without
     a ``conv_id`` form one conversation.
     """
-    if max_turns < 1:
+    if max_turns < 1 or max_chars < 0:
         raise ValueError("a section needs room for one turn at least")
     struct = StructType.fromDDL(_FIELDS)
     schema = to_arrow_schema(struct)
@@ -61,7 +63,7 @@ def format_conversations(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples, held = [], 0
         for key, rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            for piece, own in enumerate(iter(lambda: [Turn(*row[3:]) for row in islice(rows, max_turns)], [])):
+            for piece, own in enumerate(_pieces((Turn(*row[3:]) for row in rows), max_turns, max_chars)):
                 rendering = render(own, template, trained_roles)
                 samples.append((*key, piece, len(own), *rendering))
                 if (held := held + len(rendering.text) + 1) >= BATCH_LENGTH:
@@ -95,6 +97,17 @@ def render(turns: Sequence[Turn], template: Template, trained_roles: Collection[
     return Rendering(previous, list(pairwise(ends)), loss_spans, False)
 
 
+def _pieces(turns: Iterator[Turn], max_turns: int, max_chars: int) -> Iterator[list[Turn]]:
+    piece, n_chars = [], 0
+    for turn in turns:
+        if len(piece) >= max_turns or n_chars > max_chars:
+            yield piece
+            piece, n_chars = [], 0
+        piece.append(turn)
+        n_chars += len(turn.text)
+    yield piece
+
+
 def _render_rewritten(turns: Sequence[Turn], template: Template, trained_roles: Collection[str]) -> Rendering:
     """Offsets in earlier renderings mean nothing here, so each text is located in the final one."""
     text = template(turns)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-_NEEDS_ESCAPE = re.compile(r"\\|<(?=/?(?:turn|role)>)")
+_TAG_START = re.compile(r"<(?=/?(?:turn|role)>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"<turn><role>(.*?)</role>(.*?)</turn>\n", re.DOTALL)
 
@@ -32,7 +32,7 @@ def parse_tagged(rendering: str) -> list[Turn]:
 
 def escape(text: str) -> str:
     """Break each of the template's tags with a backslash, and double the text's own backslashes."""
-    return _NEEDS_ESCAPE.sub(r"\g<0>\\", text)
+    return _TAG_START.sub(r"<\\", text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:
