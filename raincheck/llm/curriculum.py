@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.llm.columns import uniform, unused_name
-from raincheck.llm.running_totals import even_band, with_total_before
+from raincheck.llm.columns import uniform
+from raincheck.operators.projection import unused_name
+from raincheck.operators.running_totals import even_band, with_total_before
 from raincheck.sources.scratch import materialize
 
 

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.batches import annotate, extract
-from raincheck.llm.columns import DOCUMENT_KEY, attach, keyed_texts, text_of, unused_name
+from raincheck.llm.columns import DOCUMENT_KEY, attach, keyed_texts, text_of
 from raincheck.llm.string_tiling import greedy_tiles
 from raincheck.llm.tokens import KarpRabin, Words
 from raincheck.operators.lookup import lookup
+from raincheck.operators.projection import unused_name
 from raincheck.sources.scratch import materialize
 
 # A seed sets three bits in one 64-bit block of the filter. These shifts of its hash choose them.

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.llm.columns import DOCUMENT_KEY, WHITESPACE, ascii_lower, attach, keyed_texts, text_of, unused_name
+from raincheck.llm.columns import DOCUMENT_KEY, WHITESPACE, ascii_lower, attach, keyed_texts, text_of
 from raincheck.operators.lookup import lookup
+from raincheck.operators.projection import unused_name
 from raincheck.sources.scratch import materialize
 
 

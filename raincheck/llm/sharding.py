@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.llm.columns import text_of, uniform, unused_name
-from raincheck.llm.running_totals import even_band, with_total_before
+from raincheck.llm.columns import text_of, uniform
+from raincheck.operators.projection import unused_name
+from raincheck.operators.running_totals import even_band, with_total_before
 
 
 class Order(NamedTuple):

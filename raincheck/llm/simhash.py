@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.batches import annotate
 from raincheck.llm.byte_index import close_links
-from raincheck.llm.columns import DOCUMENT_KEY, attach, keyed_texts, unused_name
+from raincheck.llm.columns import DOCUMENT_KEY, attach, keyed_texts
 from raincheck.llm.components import connected_components
 from raincheck.operators.lookup import lookup
+from raincheck.operators.projection import unused_name
 from raincheck.sources.scratch import materialize
 
 _SEED = 42
