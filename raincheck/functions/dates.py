@@ -44,18 +44,31 @@ def between_days(name: str, first: date, last: date) -> Column:
     return F.expr(f"`{name}` >= DATE'{first.isoformat()}' AND `{name}` <= DATE'{last.isoformat()}'")
 
 
-def on_days(name: str, days: Collection[date] | None) -> Column:
-    """Whether a date column is one of ``days``; ``None`` stands for every row.
+def on_days(name: str, days: Collection[date | None] | None) -> Column:
+    """Whether a date column is one of ``days``, which may list null. ``None`` as a whole stands for every row.
 
     The enclosing range is stated too: unlike a list, it reaches Parquet as a filter even when the
     date is derived from a timestamp.
     """
     if not days:
         return F.lit(days is None)
+    if None in days:
+        return F.col(name).isNull() | on_days(name, set(days) - {None})
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
     return between_days(name, min(days), max(days)) & F.expr(f"`{name}` IN ({listed})")
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """Every date of an inclusive range."""
+    return [first + timedelta(days=ahead) for ahead in range((last - first).days + 1)]
+
+
+def month_start(day: date, months_back: int = 0) -> date:
+    """The first day of a day's month, or of an earlier one."""
+    year, month = divmod(12 * day.year + day.month - 1 - months_back, 12)
+    return date(year, month + 1, 1)
+
+
 def in_trailing_days(name: str, as_of: date, days: int) -> Column:
     """Whether a date is at most ``days`` before ``as_of``. Later dates qualify too."""
     return F.col(name) >= as_of - timedelta(days=days)
@@ -63,7 +76,7 @@ def in_trailing_days(name: str, as_of: date, days: int) -> Column:
 
 def in_trailing_months(name: str, as_of: date, months: int) -> Column:
     """Whether a date is in the month ``months`` before that of ``as_of``, or later."""
-    return F.col(name) >= F.trunc(F.add_months(F.lit(as_of), -months), "month")
+    return F.col(name) >= month_start(as_of, months)
 
 
 def is_weekend(day: Column | str) -> Column:

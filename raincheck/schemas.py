@@ -65,6 +65,14 @@ PRODUCTS = PRODUCT | ROW_HISTORY
 STORE_UPDATES = {"update_id": "bigint"} | STORE | {"received_at": "timestamp"}
 PRODUCT_UPDATES = {"update_id": "bigint"} | PRODUCT | {"received_at": "timestamp"}
 CITY_ALIASES = {"alias_name": "string", "city_name": "string"}
+STOCK_COUNTS = {
+    "count_id": "bigint",
+    "store_id": "bigint",
+    "product_id": "bigint",
+    "on_hand": "int",
+    "pack_size": "int",
+    "counted_at": "timestamp",
+}
 
 WEATHER_RAW = {
     "ingestion_id": "bigint",
@@ -139,6 +147,29 @@ DAILY_REPORT = pick(
     "avg_temperature_c",
     "weather_condition",
 )
+CORRELATION_REPORT = pick(MART, "city_name", "store_name", "weather_condition") | {
+    "avg_daily_sales_rub": MONEY,
+    "avg_transactions": "double",
+    "avg_temperature_c": "decimal(5,1)",
+    "days_count": "bigint",
+    "temp_sales_correlation": "double",
+    "correlation_strength": "string",
+    "recommendation": "string",
+}
+RANKING_REPORT = {
+    "month": "date",
+    **pick(MART, "store_id", "city_name", "store_name"),
+    "monthly_sales_rub": MONEY,
+    "monthly_transactions": "bigint",
+    "avg_receipt_rub": LINE_MONEY,
+    "city_rank": "int",
+    "overall_rank": "int",
+    "sales_change_mom": MONEY,
+    "trend": "string",
+    "vs_city_avg": "string",
+    "pct_of_leader": "string",
+    "avg_temp_c": "decimal(5,1)",
+}
 
 ETL_LOG = {
     "log_id": "bigint",

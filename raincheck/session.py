@@ -15,24 +15,12 @@ PREFERRED_SETTINGS = {
     # Rows can hold long texts, so what a Python worker gets at once is bounded in bytes too.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# Likewise, but only on a single machine, where tables are small and tasks start in no time.
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "32",
-    # Opening a local file costs next to nothing, so even a small one is worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Split a large day or a skewed join early enough to keep the few cores busy.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    # A local disk lists thousands of folders faster than a job can be started to do so.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    # A few bytes can fan out into a file per day, which should not be left to a single task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, in which all days and hours are cut, and fill in preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
+    for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import instant, on_days
 from raincheck.operators.projection import with_date
-from raincheck.session import configure, core_count
-from raincheck.sources import files
+from raincheck.session import configure
 from raincheck.sources.literals import literal_rows
 
 INPUT_SCHEMAS = {
@@ -26,17 +25,11 @@ INPUT_SCHEMAS = {
     "city_aliases": schemas.CITY_ALIASES,
     "weather_raw": schemas.WEATHER_RAW,
     "weather_calls": schemas.WEATHER_CALLS,
+    "forecast_calls": schemas.WEATHER_CALLS,
+    "stock_counts": schemas.STOCK_COUNTS,
     "etl_log": schemas.ETL_LOG,
     "check_measurements": schemas.CHECK_MEASUREMENTS,
 }
-# Inputs of raw text, with their row ids. Text compresses so well and parses so slowly that a file
-# too small for Spark to split is still many seconds of work.
-_TEXT_INPUTS = {
-    "weather_raw": ["ingestion_id"],
-    "weather_calls": ["request_id"],
-    "sales_csv_lines": ["source_file", "line_no"],
-}
-_FEW_BYTES_PER_CORE = 2**20
 
 
 def read_table(
@@ -50,24 +43,18 @@ def read_table(
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the input table ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
-    rows = read_table(configure(spark), f"{folder}/{name}.parquet", INPUT_SCHEMAS[name])
-    return _use_all_cores(rows, _TEXT_INPUTS[name]) if name in _TEXT_INPUTS else rows
-
-
-def _use_all_cores(scan: DataFrame, row_id: list[str]) -> DataFrame:
-    """Spread a scan that is so small that it would leave most cores idle."""
-    spark = scan.sparkSession
-    cores, paths = core_count(spark), scan.inputFiles()
-    if len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _FEW_BYTES_PER_CORE:
-        return scan.repartition(cores, *row_id)
-    return scan
+    return read_table(configure(spark), f"{folder}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The five tables that the mart is made from, wherever they lie. Each is opened on use."""
+    """The five tables that the mart is made from, wherever they lie. Each is opened on use.
+
+    Feeds that are stored by day have ``open_days``, which spares a job the listing of other days' files.
+    """
 
     open_table: Callable[[str], DataFrame]
+    open_days: Callable[[Collection[date] | None], Feeds] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feeds:
@@ -101,7 +88,12 @@ class Feeds:
 
     def on_days(self, days: Collection[date] | None) -> Feeds:
         """The feeds with only the sales and weather of those days; ``None`` keeps everything."""
-        return self._where(on_days("sale_date", days), on_days("extraction_date", days))
+        opened = self.open_days(days) if self.open_days else self
+        return opened._where(on_days("sale_date", days), on_days("extraction_date", days))
+
+    def since(self, first_day: date) -> Feeds:
+        """The feeds with only the sales and weather of that day and later ones."""
+        return self._where(F.col("sale_date") >= first_day, F.col("extraction_date") >= first_day)
 
     def arrived_before(self, moment: datetime) -> Feeds:
         """The feeds as a job saw them at an earlier moment."""

@@ -1,7 +1,6 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible file system."""
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,12 +29,6 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file that ``DataFrame.inputFiles`` names."""
-    system, location = locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if missing."""
     system, location = locate(spark, path)

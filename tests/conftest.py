@@ -10,6 +10,13 @@ from raincheck.sources.warehouse import Warehouse
 from tests.awkward_rows import TABLES
 from tests.support import write_inputs
 
+# Tuning for small tables on one machine's own disk.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +24,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=SMALL_DATA_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
@@ -34,7 +42,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture
