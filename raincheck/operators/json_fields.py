@@ -27,7 +27,8 @@ def with_json_fields(rows: DataFrame, source: str, schema: str, fields: Mapping[
     parse = F.from_json(framed, frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_misfit"})
 
     values = F.col("_frame._values")
-    fits = F.col("_frame._misfit").isNull() & F.get(values, 1)["_end"].isNotNull() & ~may_round_twice(text)
+    is_one_value = (F.size(values) == 2) & F.get(values, 1)["_end"].isNotNull()
+    fits = F.col("_frame._misfit").isNull() & is_one_value & ~may_round_twice(text)
     declared = [_descend(values, (0, *path)).alias(name) for name, path in fields.items()]
     exact = quote_long_numbers(text)
     searched = [F.get_json_object(exact, _path_text(path)).alias(name) for name, path in fields.items()]

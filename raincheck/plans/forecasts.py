@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from raincheck import schemas
 from raincheck.functions.dates import from_unix_time
+from raincheck.functions.json_text import may_round_twice, quote_long_numbers
 from raincheck.functions.statistics import ratio
 from raincheck.operators.constraints import all_present
 from raincheck.operators.json_fields import JsonPath, with_json_fields
@@ -34,14 +35,20 @@ SLOT_PATHS: dict[str, JsonPath] = {
 _MILLIMETRES = "decimal(10,2)"
 
 
-def forecast_slots(answers: DataFrame) -> DataFrame:
-    """One typed row per slot that was asked for and delivered. An unreadable value is null."""
+def forecast_slots(answers: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per slot that was asked for and delivered, with the ``carried`` columns of its answer.
+
+    An unreadable value is null.
+    """
     wanted = F.least(F.coalesce("cnt", F.lit(DEFAULT_SLOTS)), F.lit(MAX_SLOTS))
-    delivered = F.from_json("body_text", "list array<string>")["list"]
+    body = F.col("body_text")
+    exact_body = F.when(may_round_twice(body), quote_long_numbers(body)).otherwise(body)
+    delivered = F.from_json(exact_body, "list array<string>")["list"]
     slots = answers.where((F.col("endpoint") == "forecast") & (wanted > 0)).select(
         "request_id",
         "city_requested",
         "replied_at",
+        *carried,
         F.posexplode(F.slice(delivered, 1, wanted)).alias("position", "slot"),
     )
     rain, snow = (F.coalesce(F.col(name).try_cast(_MILLIMETRES), F.lit(0)) for name in ("rain", "snow"))
@@ -57,6 +64,7 @@ def forecast_slots(answers: DataFrame) -> DataFrame:
         "weather_main",
         F.col("wind_speed").try_cast(schemas.READING),
         (rain + snow).try_cast(_MILLIMETRES).alias("precipitation_mm"),
+        *carried,
     )
 
 
