@@ -16,42 +16,32 @@ def asof_join(
     event_time: str,
     state_time: str,
     tolerance: timedelta,
+    slots: int = 6,
 ) -> DataFrame:
     """Give each event the latest state of its key that is not newer, nor over ``tolerance`` older.
 
     ``states`` holds one row per key and time. Events without such a state get nulls.
 
-    Time is cut into periods as long as the tolerance, and a state is offered to its own period
-    and the next. Each period is swept once in time order, so events and states are never paired
-    up. Only the distinct event times take part in the sweep: however busy a key is, a task sees
-    at most one row per instant of one period, and the events join the outcome on key and time.
+    Each state becomes the interval in which it is valid, and is listed under every slot of time
+    that the interval touches. ``slots`` of them make up the tolerance, and one should be about as
+    long as a state lasts. Events are read once and join on key and slot, which spreads a busy key
+    over time. Likewise a state's successor is sought only within two tolerances, never a whole key.
     """
-    width = tolerance // timedelta(microseconds=1)
-    state_columns = [name for name in states.columns if name != key]
-    own_period = period_start(F.unix_micros(state_time), width)
-
-    offers = states.select(
-        key,
-        F.explode(F.array(own_period, own_period + width)).alias("_period"),
-        F.col(state_time).alias("_at"),
-        F.struct(*state_columns).alias("_state"),
+    reach = tolerance // timedelta(microseconds=1) + 1
+    width = -(-reach // slots)
+    period = width * slots
+    start, own_period = F.unix_micros(state_time), period_start(F.unix_micros(state_time), period)
+
+    successor = F.lead(start).over(Window.partitionBy(key, "_period").orderBy(state_time))
+    first, end = F.greatest(start, "_period"), F.least(successor, start + reach, F.col("_period") + period)
+    intervals = (
+        states.withColumn("_period", F.explode(F.array(own_period, own_period + period)))
+        .withColumns({"_first": first, "_last": end - 1})
+        .where(F.col("_first") <= F.col("_last"))
+        .withColumn("_slot", F.explode(F.sequence(period_start(F.col("_first"), width), "_last", F.lit(width))))
+        .withColumnRenamed(key, "_key")
     )
-    probes = (
-        events.select(key, F.col(event_time).alias("_at"))
-        .distinct()
-        .withColumn("_period", period_start(F.unix_micros("_at"), width))
-    )
-
-    is_probe = F.col("_state").isNull()
-    sweep = (
-        Window.partitionBy(key, "_period")
-        .orderBy("_at", is_probe)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matches = (
-        offers.unionByName(probes, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_state", ignorenulls=True).over(sweep))
-        .where(is_probe & (F.col("_latest")[state_time] >= F.col("_at") - F.lit(tolerance)))
-        .select(key, F.col("_at").alias(event_time), "_latest.*")
-    )
-    return events.join(matches, [key, event_time], "left")
+    moment = F.unix_micros(event_time)
+    same_slot = (F.col(key) == F.col("_key")) & (period_start(moment, width) == F.col("_slot"))
+    matched = events.join(intervals, same_slot & moment.between(F.col("_first"), F.col("_last")), "left")
+    return matched.drop("_key", "_period", "_first", "_last", "_slot")

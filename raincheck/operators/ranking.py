@@ -9,25 +9,33 @@ from pyspark.sql import functions as F
 _BANDS_PER_LOG_UNIT = 1000
 
 
-def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the SQL ``RANK`` of a non-null number within its group, highest first, as a bigint.
+def with_standing(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add the SQL ``rank`` of a non-null number within its group, highest first, and the group's figures.
 
-    A plain window would sort each group in one task. Here ties collapse into one counted row,
-    and the distinct values are cut into narrow bands. A rank is then the number of rows in higher
-    bands plus the number ahead within the band. ``rows`` is read more than once.
+    These are ``group_size``, ``group_total`` and ``group_best``. A plain window would sort each
+    group in one task. Here ties collapse into one counted row, and the distinct values are cut into
+    narrow bands. A rank is then the number of rows in higher bands plus the number ahead within the
+    band. ``rows`` is read more than once.
     """
-    number = F.col(value).cast("double")
+    number, count = F.col(value).cast("double"), F.col("_rows")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     ties = rows.groupBy(*groups, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
 
-    down_bands = Window.partitionBy(*groups).orderBy(F.desc("_band"))
+    whole_group = Window.partitionBy(*groups)
     bands = (
-        ties.groupBy(*groups, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*groups, "_band", (F.sum("_rows").over(down_bands) - F.col("_rows")).alias("_above"))
+        rows.groupBy(*groups, band.alias("_band"))
+        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_total"), F.max(value).alias("_best"))
+        .select(
+            *groups,
+            "_band",
+            (F.sum(count).over(whole_group.orderBy(F.desc("_band"))) - count).alias("_above"),
+            F.sum(count).over(whole_group).alias("group_size"),
+            F.sum("_total").over(whole_group).alias("group_total"),
+            F.max("_best").over(whole_group).alias("group_best"),
+        )
     )
 
     down_values = Window.partitionBy(*groups, "_band").orderBy(F.desc(value))
-    rank = F.col("_above") + F.sum("_rows").over(down_values) - F.col("_rows") + 1
-    ranks = ties.join(bands, [*groups, "_band"]).select(*groups, value, rank.alias(name))
+    rank = F.col("_above") + F.sum(count).over(down_values) - count + 1
+    ranks = ties.join(bands, [*groups, "_band"]).withColumn("rank", rank).drop("_band", "_rows", "_above")
     return rows.join(ranks, [*groups, value])

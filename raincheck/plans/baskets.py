@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.operators.constraints import all_present
-from raincheck.operators.projection import union_by_name
+from raincheck.operators.projection import union_by_name, with_column_once
 from raincheck.plans.sales import RECEIPT_KEY
 from raincheck.sources.scratch import materialize
 
@@ -15,27 +15,26 @@ from raincheck.sources.scratch import materialize
 def frequent_baskets(lines: DataFrame, min_support: float = 0.0005, min_receipts: int = 5) -> DataFrame:
     """Every set of two or more products that is in enough baskets, with its exact count.
 
-    Baskets are first cut down to the products on enough lines to be frequent. Their number is at
-    most the lines per receipt over ``min_support``, which bounds even a receipt id that is on a
-    third of all lines. Sets then grow by one product per pass, only along extensions that proved
-    frequent. The passes keep nothing but counters in memory, whereas the trees of FP-growth grow
-    with the number of distinct baskets and must each fit into one task.
+    The lines are read once, into baskets. Sets then grow by one product per pass over the baskets,
+    only along extensions that proved frequent. What a pass derives from a basket goes straight into
+    counters, so nothing is stored but the baskets and the frequent sets. The products that can be
+    frequent are at most the mean basket's size over ``min_support``, which bounds their list and the
+    work on any one basket. FP-growth is not used, as each of its trees must fit into one task.
     """
     bought = lines.where(all_present(*RECEIPT_KEY, "product_id"))
-    basket_count = bought.select(*RECEIPT_KEY).distinct().count()
+    baskets = materialize(bought.groupBy(*RECEIPT_KEY).agg(F.collect_set("product_id").alias("rest")).select("rest"))
+    basket_count = baskets.count()
     threshold = max(min_receipts, math.ceil(Fraction(str(min_support)) * basket_count))
 
-    popular = materialize(bought.groupBy("product_id").count().where(F.col("count") >= threshold))
-    branches = (
-        bought.join(popular, "product_id", "left_semi")
-        .groupBy(*RECEIPT_KEY)
-        .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
-        .select(F.array().cast("array<bigint>").alias("chosen"), "rest", F.lit(1).alias("receipts"))
-    )
+    singles = baskets.select(F.explode("rest").alias("product_id")).groupBy("product_id").count()
+    popular = [product for product, _ in singles.where(F.col("count") >= threshold).collect()]
+    usable = F.expr(f"filter(rest, product -> product IN ({', '.join(map(str, popular)) or 'NULL'}))")
+    branches = with_column_once(baskets, "rest", F.sort_array(usable))
+    branches = branches.withColumn("chosen", F.array().cast("array<bigint>"))
 
     levels = []
     while True:
-        branches = materialize(_choose_next(branches))
+        branches = _choose_next(branches)
         levels.append(materialize(_frequent_extensions(branches, threshold)))
         if levels[-1].isEmpty():
             break
@@ -45,39 +44,36 @@ def frequent_baskets(lines: DataFrame, min_support: float = 0.0005, min_receipts
     return union_by_name(*levels).select(
         F.array_join(members.cast("array<string>"), ",").alias("product_ids"),
         F.size(members).alias("set_size"),
-        F.col("receipts").alias("receipt_count"),
-        F.try_divide("receipts", F.lit(basket_count)).alias("support"),
+        F.col("count").alias("receipt_count"),
+        F.try_divide("count", F.lit(basket_count)).alias("support"),
     )
 
 
 def _choose_next(branches: DataFrame) -> DataFrame:
-    """A branch is a ``chosen`` set and the higher ids that are left in its ``receipts`` baskets.
+    """A branch is a ``chosen`` set and the higher ids that are left in one basket.
 
-    Move each of those ids that has others after it into the set, and merge equal branches.
+    Move each of those ids that has others after it into the set.
     """
     return (
         branches.where(F.size("rest") > 1)
         .select("*", F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("position", "product_id"))
-        .groupBy(
+        .select(
             F.array_append("chosen", F.col("product_id")).alias("chosen"),
             F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
         )
-        .agg(F.sum("receipts").alias("receipts"))
     )
 
 
 def _frequent_extensions(branches: DataFrame, threshold: int) -> DataFrame:
-    return (
-        branches.withColumn("product_id", F.explode("rest"))
-        .groupBy("chosen", "product_id")
-        .agg(F.sum("receipts").alias("receipts"))
-        .where(F.col("receipts") >= threshold)
-    )
+    extensions = branches.select("chosen", F.explode("rest").alias("product_id"))
+    return extensions.groupBy("chosen", "product_id").count().where(F.col("count") >= threshold)
 
 
 def _keep_frequent(branches: DataFrame, extensions: DataFrame) -> DataFrame:
-    """A product that is rare next to a set is rare next to every larger set, so it can go."""
+    """A product that is rare next to a set is rare next to every larger set, so it can go.
+
+    The lists are stored first. Spark then knows their size, and need not shuffle branches to find it out.
+    """
     allowed = extensions.groupBy("chosen").agg(F.collect_list("product_id").alias("allowed"))
-    return branches.join(allowed.where(F.size("allowed") > 1), "chosen").select(
-        "chosen", F.sort_array(F.array_intersect("rest", "allowed")).alias("rest"), "receipts"
-    )
+    joined = branches.join(materialize(allowed.where(F.size("allowed") > 1)), "chosen")
+    return with_column_once(joined, "rest", F.sort_array(F.array_intersect("allowed", "rest"))).drop("allowed")

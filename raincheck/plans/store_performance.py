@@ -14,11 +14,13 @@ from raincheck.functions import labels
 from raincheck.functions.amounts import money_total
 from raincheck.functions.dates import in_trailing_months
 from raincheck.functions.statistics import array_median, ratio, rounded_mean, rounded_ratio
-from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import with_column_once
-from raincheck.operators.ranking import with_rank
+from raincheck.operators.ranking import with_standing
 from raincheck.sources.scratch import materialize
 
+# How many months the ranking shows.
+RANKING_MONTHS = 3
+
 
 def monthly_store_metrics(mart: DataFrame) -> DataFrame:
     """Each store's sales and weather per month. Means are over days, not weighted by sales."""
@@ -34,7 +36,7 @@ def monthly_store_metrics(mart: DataFrame) -> DataFrame:
     )
 
 
-def store_ranking(mart: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+def store_ranking(mart: DataFrame, as_of: date, months: int = RANKING_MONTHS) -> DataFrame:
     """Rank stores by monthly sales, in their city and overall, for ``months`` months up to ``as_of``.
 
     One earlier month is read as well, so that the oldest month shown has a trend.
@@ -54,16 +56,20 @@ def store_ranking(mart: DataFrame, as_of: date, months: int = 3) -> DataFrame:
         .where(in_trailing_months("month", as_of, months - 1))
     )
 
-    city_month = ["month", "city_name"]
-    cities = monthly.groupBy(*city_month).agg(
-        money_total(sales).alias("city_sales"), F.count("*").alias("city_stores"), F.max(sales).alias("leader")
-    )
-    overall = with_rank(monthly, ["month"], "monthly_sales_rub", "overall_rank")
+    # Each store stands in two fields, its city and the whole chain, which are ranked in one go.
+    in_city = F.col("field") != "chain"
+    fields = F.array(F.lit("chain"), F.concat_ws(" ", F.lit("city"), "city_name"))
+    standings = with_standing(monthly.withColumn("field", F.explode(fields)), ["month", "field"], "monthly_sales_rub")
     percent = rounded_ratio(sales * 100, F.col("leader"), 1).cast("decimal(4,1)")
     return (
-        with_rank(monthly, city_month, "monthly_sales_rub", "city_rank")
-        .join(overall.select("month", "store_id", "overall_rank"), ["month", "store_id"])
-        .transform(lookup, cities, city_month)
+        standings.groupBy(*monthly.columns)
+        .agg(
+            F.max(F.when(~in_city, F.col("rank"))).alias("overall_rank"),
+            F.max(F.when(in_city, F.col("rank"))).alias("city_rank"),
+            F.max(F.when(in_city, F.col("group_size"))).alias("city_stores"),
+            F.max(F.when(in_city, F.col("group_total"))).cast(schemas.MONEY).alias("city_sales"),
+            F.max(F.when(in_city, F.col("group_best"))).alias("leader"),
+        )
         .select(
             "month",
             "store_id",

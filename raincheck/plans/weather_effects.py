@@ -18,8 +18,13 @@ from raincheck.plans.sales import RECEIPT_KEY, receipts
 from raincheck.plans.sales_reports import category_days
 from raincheck.plans.weather import observations, with_store_city_names
 
+# How many days the correlation report looks back.
+CORRELATION_DAYS = 90
 
-def sales_weather_correlation(mart: DataFrame, as_of: date, days: int = 90, min_days: int = 5) -> DataFrame:
+
+def sales_weather_correlation(
+    mart: DataFrame, as_of: date, days: int = CORRELATION_DAYS, min_days: int = 5
+) -> DataFrame:
     """Correlate sales with temperature per store name and condition, with a label and advice.
 
     Labels and order follow the unrounded correlation, and an undefined one comes first.
