@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import as_utc, instant
+from raincheck.functions.dates import as_utc, day_before, instant
 from raincheck.operators.constraints import accepted, rejected, with_reason
 from raincheck.plans.health import FAILED, STARTED, SUCCESS, event_rules
 from raincheck.sources.literals import literal_rows
@@ -58,18 +58,19 @@ class Run:
         return rows
 
     def finished_steps(self) -> set[str]:
-        """The steps that this run has completed, in this start or an earlier one."""
-        done = self.warehouse.audit_log.read().where((F.col("run_id") == self.run_id) & (F.col("status") == SUCCESS))
+        """The steps that this run has completed, in this start or an earlier one. Older days are not read."""
+        recent = self.warehouse.audit_log.read_since(day_before(min(self.now, datetime.now(UTC))))
+        done = recent.where((F.col("run_id") == self.run_id) & (F.col("status") == SUCCESS))
         return {task for (task,) in done.select("task_id").distinct().collect()}
 
     def record_checks(self, verdicts: DataFrame) -> DataFrame:
-        """Store verdicts with the run's day and clock, and return them as stored."""
+        """Store verdicts with the run's clock and, unless they have their own, its ``day``. Returns them as stored."""
         context = {
             "dag_id": F.lit(self.flow),
-            "day": F.lit(self.day),
+            "day": F.col("day") if "day" in verdicts.columns else F.lit(self.day),
             "checked_at": instant(self.now),
             "load_id": F.lit(self.run_id),
         }
         table = self.warehouse.check_results
         table.replace_partitions(verdicts.withColumns(context))
-        return table.read().where(F.col("load_id") == self.run_id).select(*schemas.CHECK_RESULT)
+        return table.read().where(F.col("load_id") == self.run_id).select(*verdicts.columns)

@@ -35,9 +35,9 @@ def backfill(
     """Load every day that has sales, or those in a range, and return the state of each checked day.
 
     All verdicts are recorded first. The days are then loaded ``days_per_step`` at a time, each
-    such step as one plan, and noted as done. A blocked day is cleaned and stored but kept out of
-    the mart. Started again, the job continues after the last finished step. With a later clock it
-    also gives blocked days another try, and with ``reload`` the published ones too.
+    such step as one plan, and noted as done. A blocked day is cleaned and stored but kept, or
+    taken, out of the mart. Started again, the job continues after the last finished step. With a
+    later clock it also gives blocked days another try, and with ``reload`` the published ones too.
     """
     quarantine_lines(warehouse, with_reason(feeds.lines, not_null("transaction_date")), "undated")
     period, progress = (first_day or date.min, last_day or date.max), warehouse.backfilled_days
@@ -54,8 +54,9 @@ def backfill(
         load_sales(warehouse, feeds.on_days(step).lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
         weather_days = [*step, *without_sales] if step is steps[-1] else step
         payloads = feeds.on_days(weather_days).weather_raw
-        upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days, keep_fuller=True)
+        upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days)
         passed = [day for day in step if publishable[day]]
+        warehouse.mart.empty_days(set(step) - set(passed))
         publish_days(warehouse, warehouse.sales.read(passed), feeds, now, passed)
         progress.append(progress.rows_of([(day, publishable[day], as_utc(now)) for day in step]))
     return backfill_state(warehouse)

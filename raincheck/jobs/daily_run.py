@@ -80,7 +80,7 @@ class DailyRun:
 
     def _extract(self) -> int:
         """Freeze the day's lines, so that later steps agree even if more arrive in between."""
-        self.warehouse.extracted_sales.replace_partitions(self.feeds.lines)
+        self.warehouse.extracted_sales.replace_partition(self.day, self.feeds.lines)
         return self._stored("extract").count()
 
     def _checked_lines(self) -> DataFrame:
@@ -91,14 +91,17 @@ class DailyRun:
         return self._stored("quarantine").count()
 
     def _clean(self) -> int:
-        load_sales(self.warehouse, accepted(self._checked_lines()), self.run.run_id, self.now)
+        complete = accepted(self._checked_lines())
+        if complete.isEmpty():
+            self.warehouse.sales.empty_days([self.day])
+        else:
+            load_sales(self.warehouse, complete, self.run.run_id, self.now)
         return self._stored("ods_sales").count()
 
     def _roll_up(self) -> int:
         with cached(parse_payloads(self.feeds.weather_raw)) as parsed:
             self.warehouse.rejected_weather.append_new(rejected(parsed))
-            aliases = self.feeds.city_aliases
-            upsert_weather_days(self.warehouse, accepted(parsed), aliases, self.now, [self.day], keep_fuller=True)
+            upsert_weather_days(self.warehouse, accepted(parsed), self.feeds.city_aliases, self.now, [self.day])
         return self._stored("weather_daily").count()
 
     def _check(self) -> int:

@@ -1,6 +1,6 @@
 """Keeping the stored mart current."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from raincheck.jobs.weather_rollup import upsert_weather_days
 from raincheck.operators.merge import take, update
 from raincheck.plans import mart
 from raincheck.sources.feeds import Feeds
-from raincheck.sources.table import Days, distinct_days
+from raincheck.sources.table import Days
 from raincheck.sources.warehouse import Warehouse
 
 MART_NAME = "mart.daily_sales_weather"
@@ -20,6 +20,8 @@ MART_NAME = "mart.daily_sales_weather"
 # A row keeps the names under which it was first published.
 _IDENTITY = ("report_date", "store_id", "city_id", "city_name", "store_name")
 _FIGURES = [name for name in schemas.MART if name not in _IDENTITY]
+# Small enough for the sum over half a trillion rows a day to fit into a long.
+_CHECKSUM_RANGE = 2**24
 
 
 class Refresh(NamedTuple):
@@ -56,33 +58,41 @@ def patch_weather(warehouse: Warehouse, weather_days: DataFrame, days: Days = No
 
 
 def refresh_mart(warehouse: Warehouse, feeds: Feeds, now: datetime) -> Refresh:
-    """Recompute the days that lines or observations have arrived for since the last refresh.
+    """Recompute the days that hold other lines or observations than the last refresh saw.
 
-    The first refresh covers every day. A refresh is recorded last, so one that is stopped leaves
-    its days to the next.
+    A row can land long after the time it is stamped with, so the clock cannot tell what is new.
+    Instead each refresh keeps a tally of every day's rows, taken before it reads them. The first
+    refresh covers every day. A refresh is recorded last, so one that is stopped leaves its days to
+    the next.
     """
+    tallies = _tally("lines", feeds.lines, "sale_date", "imported_at")
+    tallies |= _tally("weather", feeds.weather_raw, "extraction_date", "ingested_at")
     days = weather_days = None
-    if since := _last_refresh(warehouse, now):
-        new_payloads = feeds.weather_raw.where(F.col("ingested_at") >= instant(since))
-        new_lines = feeds.lines.where(F.col("imported_at") >= instant(since))
-        weather_days = distinct_days(new_payloads, "extraction_date")
-        days = (weather_days | distinct_days(new_lines, "sale_date")) - {None}
-
-    payloads = feeds.on_days(weather_days).weather_raw
-    upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days, keep_fuller=True)
+    if seen := _last_tallies(warehouse, now):
+        days = {day for _, day, *_ in tallies - seen}
+        weather_days = {day for feed, day, *_ in tallies - seen if feed == "weather"}
+
+    upsert_weather_days(warehouse, feeds.on_days(weather_days).weather_raw, feeds.city_aliases, now, weather_days)
     publish_days(warehouse, feeds.on_days(days).lines, feeds, now, days)
 
     refresh = Refresh(MART_NAME, warehouse.mart.read(days).where(F.col("etl_updated_at") == instant(now)).count())
-    history = warehouse.mart_refreshes
-    record = (*refresh, as_utc(now), f"{as_utc(now):%Y%m%dT%H%M%S}")
-    history.replace_partitions(history.rows_of([record]))
+    load_id = f"{as_utc(now):%Y%m%dT%H%M%S}"
+    for table, records in ((warehouse.refresh_tallies, tallies), (warehouse.mart_refreshes, [(*refresh, as_utc(now))])):
+        table.replace_partitions(table.rows_of([(*record, load_id) for record in records]))
     return refresh
 
 
-def _last_refresh(warehouse: Warehouse, now: datetime) -> datetime | None:
+def _tally(feed: str, rows: DataFrame, day: str, arrival: str) -> set[tuple]:
+    """Each day's row count, and a checksum of the arrival times that shows if rows were exchanged."""
+    days = rows.where(F.col(day).isNotNull()).groupBy(day).agg(F.count("*"), F.sum(F.hash(arrival) % _CHECKSUM_RANGE))
+    return {(feed, *row) for row in days.collect()}
+
+
+def _last_tallies(warehouse: Warehouse, now: datetime) -> set[tuple]:
     earlier = warehouse.mart_refreshes.read().where(F.col("refreshed_at") < instant(now))
-    (seconds,) = earlier.agg(F.unix_seconds(F.max("refreshed_at"))).first()
-    return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
+    (load_id,) = earlier.agg(F.max("load_id")).first()
+    tallies = warehouse.refresh_tallies.read().where(F.col("load_id") == load_id)
+    return set(map(tuple, tallies.drop("load_id").collect()))
 
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:

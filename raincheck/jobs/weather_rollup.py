@@ -2,15 +2,15 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import as_utc, day_before, instant
+from raincheck.functions.dates import as_utc, day_before, instant, on_days
 from raincheck.operators.merge import take, update
 from raincheck.plans.forecasts import daily_outlook
 from raincheck.plans.weather import weather_daily
-from raincheck.sources.table import Days, Table, distinct_days
+from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
 # How many days staged observations are kept. The lake keeps them for good.
@@ -27,28 +27,36 @@ def upsert_weather_days(
     now: datetime,
     days: Days = None,
     *,
-    keep_fuller: bool = False,
+    keep_purged: bool = True,
 ) -> None:
     """Roll up all payloads of ``days`` and upsert the result. Filled precipitation is kept.
 
-    With ``keep_fuller``, so is a row that was made from more observations. That protects a day
-    past retention, of which staging has nothing but a straggler.
+    So are the stored rows of a day that retention has purged, since staging can have nothing but
+    stragglers for it. Turn ``keep_purged`` off for payloads that retention does not affect.
     """
     rows = weather_daily(payloads, aliases).withColumn("etl_created_at", instant(now))
-    on_match = take(*_ROLLED_UP, "etl_created_at", unless_lower="measurements_count" if keep_fuller else None)
+    purged = distinct_days(warehouse.purged_days.read(), "date") if keep_purged else set()
+
+    def on_match(old: Column, new: Column) -> dict[str, Column]:
+        source = F.when(on_days("date", purged), old).otherwise(new)
+        return {name: source[name] for name in (*_ROLLED_UP, "etl_created_at")}
+
     warehouse.weather_daily.upsert(rows, on_match, days, grouped=True)
 
 
-def purge_expired(staging: Table, as_of: date, keep_days: int = RETENTION_DAYS) -> set[date]:
-    """Remove the observations made over ``keep_days`` days before ``as_of``, and return their days.
+def purge_expired(warehouse: Warehouse, as_of: date, keep_days: int = RETENTION_DAYS) -> set[date]:
+    """Remove the staged observations made over ``keep_days`` days before ``as_of``, and return their days.
 
-    The limit falls between two partitions, so no file of a kept day is rewritten.
+    The days are noted as purged first. The limit falls between two partitions, so no file of a
+    kept day is rewritten.
     """
     if keep_days < 0:
         raise ValueError("keep_days must not be negative")
+    staging, purged = warehouse.staged_weather, warehouse.purged_days
     old = staging.read().where(F.col("extraction_date") < as_of - timedelta(days=keep_days))
-    expired = distinct_days(old, "extraction_date")
-    staging.empty_days(expired)
+    if expired := distinct_days(old, "extraction_date"):
+        purged.append_new(purged.rows_of([(day,) for day in expired]))
+        staging.empty_days(expired)
     return expired
 
 
@@ -58,7 +66,7 @@ def roll_up_yesterday(
     """The daily job: roll up yesterday's staged observations, then purge. Returns the purged days."""
     yesterday = [day_before(now)]
     upsert_weather_days(warehouse, warehouse.staged_weather.read(yesterday), aliases, now, yesterday)
-    return purge_expired(warehouse.staged_weather, as_utc(now).date(), keep_days)
+    return purge_expired(warehouse, as_utc(now).date(), keep_days)
 
 
 def fill_precipitation(warehouse: Warehouse, slots: DataFrame, days: Days = None) -> None:

@@ -9,20 +9,9 @@ from pyspark.sql import functions as F
 OnMatch = Callable[[Column, Column], Mapping[str, Column]]
 
 
-def take(*names: str, unless_lower: str | None = None) -> OnMatch:
-    """On a match, take the named columns from the incoming row, nulls included.
-
-    With ``unless_lower``, an incoming row whose value in that column is below the stored one is
-    out of date and changes nothing.
-    """
-
-    def on_match(old: Column, new: Column) -> dict[str, Column]:
-        if unless_lower is None:
-            return {name: new[name] for name in names}
-        outdated = new[unless_lower] < old[unless_lower]
-        return {name: F.when(outdated, old[name]).otherwise(new[name]) for name in names}
-
-    return on_match
+def take(*names: str) -> OnMatch:
+    """On a match, take the named columns from the incoming row, nulls included."""
+    return lambda old, new: {name: new[name] for name in names}
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

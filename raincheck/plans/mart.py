@@ -100,8 +100,12 @@ def daily_sales_weather(
     lines: DataFrame, stores: DataFrame, products: DataFrame, weather_days: DataFrame
 ) -> DataFrame:
     """The mart for all days in ``lines``: one row per active store and day, with or without weather."""
-    sales = daily_store_sales(lines, active(stores), products)
-    return lookup(sales, mart_weather(weather_days), CITY_DAY, "left").select(*schemas.MART)
+    return with_weather(daily_store_sales(lines, active(stores), products), weather_days)
+
+
+def with_weather(store_sales: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """Complete the sales half of the mart with the weather of each row's city and day, if there is any."""
+    return lookup(store_sales, mart_weather(weather_days), CITY_DAY, "left").select(*schemas.MART)
 
 
 def daily_report(mart: DataFrame, day: date) -> DataFrame:

@@ -90,3 +90,19 @@ def latest_versions(lines: DataFrame) -> DataFrame:
         stamped, LINE_KEY, ["imported_at"], first=["etl_created_at"], last=[*LINE_VALUES, "etl_updated_at"]
     )
     return with_clean_amounts(folded)
+
+
+def apply_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Let each incoming line, one per key, replace all stored lines of its key, unless one of them is newer."""
+    key = list(LINE_KEY)
+    history = (
+        stored.join(incoming, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min("etl_created_at").alias("first_stored"), F.max("etl_updated_at").alias("last_stored"))
+    )
+    effective = (
+        incoming.join(history, key, "left")
+        .where(F.col("last_stored").isNull() | (F.col("etl_updated_at") >= F.col("last_stored")))
+        .withColumn("etl_created_at", F.coalesce("first_stored", "etl_created_at"))
+    )
+    return stored.join(effective, key, "left_anti").unionByName(effective.select(*stored.columns))

@@ -79,7 +79,7 @@ def stream_ingestion_silences(spark: SparkSession, data_dir: str, *, cuts: Cuts
     """The closed and open stretches of over 25 hours in which a flow moved no rows."""
     warehouse = Warehouse.scratch(spark)
     _replay(warehouse, data_dir, cuts, alerts.start_silence_watch, ["etl_log"])
-    return warehouse.silences.read()
+    return warehouse.silences.read().drop("day")
 
 
 def _replay(

@@ -3,7 +3,10 @@
 A table has one writer at a time. Stored rows only ever go away by Spark's writer replacing them.
 """
 
+import hashlib
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import on_days
 from raincheck.operators import merge
 from raincheck.operators.projection import conform
-from raincheck.schemas import Schema, pick
+from raincheck.schemas import Schema
 from raincheck.sources import files
 from raincheck.sources.feeds import read_table
 from raincheck.sources.literals import literal_rows
@@ -22,8 +25,6 @@ from raincheck.sources.literals import literal_rows
 # Values of a table's date partitions, where ``None`` as a whole stands for all of them.
 Days = Collection[date | None] | None
 
-# Spark replaces a partition only if it gets a row, so an emptied day keeps one row marked thus.
-TOMBSTONE = "_tombstone"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,8 +32,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Layout:
     """Where a table lies within a warehouse and how its rows are arranged.
 
-    ``defaults`` are SQL expressions for columns that a writer leaves out. ``can_shrink`` marks a
-    table in which a day can lose all its rows.
+    ``defaults`` are SQL expressions for columns that a writer leaves out.
     """
 
     folder: str
@@ -41,7 +41,6 @@ class Layout:
     keys: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
-    can_shrink: bool = False
 
 
 def distinct_days(rows: DataFrame, name: str) -> set[date | None]:
@@ -57,7 +56,6 @@ class Table:
         self.layout = layout
         self.path = f"{root}/{layout.folder}"
         self._journal = f"{root}/_journal/{layout.folder}"
-        self._stored_schema = {**layout.schema, TOMBSTONE: "boolean"} if layout.can_shrink else layout.schema
         self._day_column = next((name for name in layout.partition_by if layout.schema[name] == "date"), None)
 
     def create(self) -> None:
@@ -69,12 +67,34 @@ class Table:
         return files.exists(self.spark, f"{self.path}/[^_.]*" if days is None else self._folders(days))
 
     def read(self, days: Days = None) -> DataFrame:
-        """The stored rows; none if the table is missing. With ``days``, no other folder is listed."""
+        """The stored rows; none if the table is missing. With ``days``, no other folder is listed.
+
+        If a rewrite was stopped while it replaced files, its days are read from the journal.
+        """
         folders = files.find(self.spark, self._folders(days))
-        rows = read_table(self.spark, folders, self._stored_schema, basePath=self.path)
-        if self.layout.can_shrink:
-            rows = rows.where(F.col(TOMBSTONE).isNull())
-        return rows.select(*self.layout.schema)
+        rows = read_table(self.spark, folders, self.layout.schema, basePath=self.path).select(*self.layout.schema)
+        for entry in self._open_entries():
+            pending = self._entry_rows(entry)
+            if not self._day_column:
+                return pending
+            replaced = on_days(self._day_column, self.days_of(pending) | self._emptied_days(entry))
+            rows = rows.where(~F.coalesce(replaced, F.lit(False))).union(pending.where(on_days(self._day_column, days)))
+        return rows
+
+    def read_since(self, first_day: date) -> DataFrame:
+        """The rows of that day and all later ones. The files of earlier days are not listed."""
+        if self._open_entries():
+            return self.read().where(F.col(self._day_column) >= first_day)
+        days = map(self._day_in, files.find(self.spark, f"{self.path}/{self._day_column}=*"))
+        return self.read([day for day in days if day and day >= first_day])
+
+    def day_versions(self) -> dict[date | None, str]:
+        """For each stored day, a digest of its files' names, which changes whenever the day is written to."""
+        digests = defaultdict(hashlib.sha256)
+        for path in sorted(self.read().inputFiles()):
+            folder, _, name = path.rpartition("/")
+            digests[self._day_in(folder)].update(name.encode())
+        return {day: digest.hexdigest() for day, digest in digests.items()}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with this table's columns, types and defaults."""
@@ -111,16 +131,20 @@ class Table:
         self.recover()
         self._write(self.conform(rows), "overwrite")
 
+    def replace_partition(self, value: str | date, rows: DataFrame) -> None:
+        """Make these rows, however few, the whole of one partition. They must not be derived from it."""
+        self.recover()
+        self._overwrite_partition(value, self.conform(rows))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not derived from it."""
         self.recover()
         self._write(self.conform(rows), "overwrite", "static")
 
     def empty_days(self, days: Collection[date]) -> None:
-        """Replace the files of these days by tombstones."""
+        """Replace the files of these days, where they have any, by a file without rows."""
         self.recover()
-        if days:
-            self._write(self._tombstones(days), "overwrite")
+        self._empty(days)
 
     def upsert(self, rows: DataFrame, on_match: merge.OnMatch, days: Days = None, *, grouped: bool = False) -> None:
         """Insert or update rows by key. Fails, changing nothing, if they hold a key twice.
@@ -132,27 +156,27 @@ class Table:
         rows = self.conform(rows if grouped else merge.require_unique(rows, keys))
         self.recover()
         if self.has_files(days):
-            self.rewrite(lambda stored: merge.upsert(stored, rows, keys, on_match), days)
+            can_move = self._day_column not in (None, *keys)
+            self.rewrite(lambda stored: merge.upsert(stored, rows, keys, on_match), days, shrinks=can_move)
         else:
             self._write(self._confined(rows, days), "overwrite")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None) -> None:
-        """Replace the rows of ``days`` with a function of themselves.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None, *, shrinks: bool = False) -> None:
+        """Replace the rows of ``days`` with a function of themselves. If it ``shrinks`` them, a day may end up empty.
 
         Replacing files is not atomic, and the old files are the only copy of the rows that stay.
         So the result goes to a journal entry first. If the job stops after that, the table's next
         write completes the replacement from the entry.
         """
         self.recover()
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        self._confined(self.conform(change(self.read(days))), days).write.parquet(f"{entry}/rows")
-        if self.layout.can_shrink:
-            before = self.days_of(self.read()) if days is None else set(days)
-            if emptied := before - self.days_of(self._entry_rows(entry)):
-                self._tombstones(emptied).write.mode("append").parquet(f"{entry}/rows")
+        entry, stored = f"{self._journal}/{uuid.uuid4().hex}", self.read(days)
+        self._confined(self.conform(change(stored)), days).write.parquet(f"{entry}/rows")
+        if shrinks:
+            for day in self.days_of(stored) - self.days_of(self._entry_rows(entry)):
+                files.touch(self.spark, f"{entry}/emptied/{self._day_column}={_partition_name(day)}")
         files.touch(self.spark, f"{entry}/ready")
 
-        self._write(self._entry_rows(entry), "overwrite")
+        self._apply(entry)
         # The marker goes first, so that a partly removed entry is never applied.
         for made_here in (f"{entry}/ready", entry):
             system, location = files.locate(self.spark, made_here)
@@ -160,17 +184,26 @@ class Table:
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped while it replaced files. Every write does this first."""
-        for marker in files.find(self.spark, f"{self._journal}/*/ready"):
-            entry = marker.removesuffix("/ready")
-            if not files.exists(self.spark, f"{entry}/applied"):
-                self._write(self._entry_rows(entry), "overwrite")
-                files.touch(self.spark, f"{entry}/applied")
+        for entry in self._open_entries():
+            self._apply(entry)
+            files.touch(self.spark, f"{entry}/applied")
+
+    def _open_entries(self) -> list[str]:
+        entries = (marker.removesuffix("/ready") for marker in files.find(self.spark, f"{self._journal}/*/ready"))
+        return [entry for entry in entries if not files.exists(self.spark, f"{entry}/applied")]
+
+    def _apply(self, entry: str) -> None:
+        self._write(self._entry_rows(entry), "overwrite")
+        self._empty(self._emptied_days(entry))
 
     def _folders(self, days: Days) -> str:
         if days is None:
             return self.path
-        names = (_NULL_PARTITION if day is None else day.isoformat() for day in days)
-        return f"{self.path}/{self._day_column}={files.any_of(names)}"
+        return f"{self.path}/{self._day_column}={files.any_of(map(_partition_name, days))}"
+
+    def _day_in(self, folder: str) -> date | None:
+        name = folder.rpartition(f"/{self._day_column}=")[2]
+        return None if name == _NULL_PARTITION else date.fromisoformat(name)
 
     def _confined(self, rows: DataFrame, days: Days) -> DataFrame:
         """Fail on a row outside ``days``, which would replace a day whose stored rows were not read."""
@@ -182,17 +215,34 @@ class Table:
         return rows.withColumn(self._day_column, inside)
 
     def _entry_rows(self, entry: str) -> DataFrame:
-        return read_table(self.spark, f"{entry}/rows", self._stored_schema)
+        return read_table(self.spark, f"{entry}/rows", self.layout.schema)
+
+    def _emptied_days(self, entry: str) -> set[date | None]:
+        return set(map(self._day_in, files.find(self.spark, f"{entry}/emptied/*")))
 
-    def _tombstones(self, days: Collection[date | None]) -> DataFrame:
-        markers = literal_rows(self.spark, pick(self.layout.schema, self._day_column), [(day,) for day in days])
-        return conform(markers, self._stored_schema, {TOMBSTONE: "true"})
+    def _empty(self, days: Collection[date | None]) -> None:
+        for day in days:
+            if self.has_files([day]):
+                self._overwrite_partition(day, self.rows_of([]))
+
+    def _overwrite_partition(self, value: str | date | None, rows: DataFrame) -> None:
+        """Write to the partition's own folder, since a dynamic overwrite replaces only what gets a row."""
+        (column,) = self.layout.partition_by
+        rows.drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={_partition_name(value)}")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "dynamic") -> None:
         layout = self.layout
-        if self._day_column:
-            # Rebalancing gathers each day into few files but, unlike repartitioning, splits a large day.
-            gathered = rows.hint("rebalance", self._day_column)
+        if self._day_column or layout.sort_by:
+            # Rebalancing gathers each partition into few files but, unlike repartitioning, splits a large one.
+            gathered = rows.hint("rebalance", *layout.partition_by)
             rows = gathered.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
         writer.partitionBy(*layout.partition_by).parquet(self.path)
+
+
+def _partition_name(value: str | date | None) -> str:
+    """A partition value as part of a folder's name, where it must not be able to lead anywhere else."""
+    name = _NULL_PARTITION if value is None else str(value)
+    if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a plain name for a partition")
+    return name

@@ -9,11 +9,15 @@ from raincheck.schemas import MONEY, READING, pick
 from raincheck.session import configure
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import new_folder
-from raincheck.sources.table import Layout, Table
+from raincheck.sources.table import Days, Layout, Table
 
 _REASON = {"reason": "string"}
 _LOAD = {"load_id": "string"}
+_PLAN = {"plan_date": "date"}
 _SALE_DATE = {"sale_date": "to_date(transaction_date)"}
+# Payloads are told apart by a digest, so that stored texts need not be read to recognise a replay.
+_DIGEST = {"payload_digest": "string"}
+_DIGEST_OF_TEXT = {"payload_digest": "sha2(raw_json, 256)"}
 
 
 class _Declared(Layout):
@@ -49,12 +53,11 @@ class Warehouse:
     )
     staged_weather = _Declared(
         "staging/weather_raw",
-        schemas.WEATHER_RAW | schemas.READINGS | {"extraction_date": "date"},
+        schemas.WEATHER_RAW | schemas.READINGS | _DIGEST | {"extraction_date": "date"},
         partition_by=("extraction_date",),
         keys=("ingestion_id", "city_name", "extraction_timestamp"),
         sort_by=("city_name", "extraction_timestamp"),
-        defaults={"extraction_date": "to_date(extraction_timestamp)"},
-        can_shrink=True,
+        defaults=_DIGEST_OF_TEXT | {"extraction_date": "to_date(extraction_timestamp)"},
     )
 
     # The operational data store: cleaned facts and the dimensions.
@@ -65,8 +68,14 @@ class Warehouse:
         keys=("transaction_id", "store_id", "product_id"),
         sort_by=("store_id",),
         defaults=_SALE_DATE | {"etl_updated_at": "etl_created_at"},
-        can_shrink=True,
     )
+    line_days = _Declared(
+        "index/line_days",
+        {"key_hash": "bigint", "sale_date": "date", "bucket": "int"},
+        partition_by=("bucket",),
+        sort_by=("key_hash",),
+    )
+    indexed_days = _Declared("index/indexed_days", {"sale_date": "date", "version": "string"})
     stores = _Declared("ods/stores", schemas.STORES, keys=("store_id",))
     products = _Declared("ods/products", schemas.PRODUCTS, keys=("product_id",))
     city_aliases = _Declared("ods/city_aliases", schemas.CITY_ALIASES, keys=("alias_name",))
@@ -102,15 +111,18 @@ class Warehouse:
 
     # Quarantine: rows that were refused, each with the rules it broke.
     rejected_sales = _Declared("quarantine/sales", schemas.RECEIPT_LINES | _REASON | _LOAD, ("load_id",))
+    withdrawn_sales = _Declared(
+        "quarantine/withdrawn_sales", schemas.RECEIPT_LINES | {"line_no": "bigint", "sale_date": "date"}
+    )
     rejected_records = _Declared(
         "quarantine/till_records", schemas.SALES_CSV_LINES | _REASON, keys=("source_file", "line_no")
     )
     rejected_weather = _Declared(
         "quarantine/weather_raw",
-        schemas.WEATHER_RAW | _REASON | {"extraction_month": "date"},
+        schemas.WEATHER_RAW | _REASON | _DIGEST | {"extraction_month": "date"},
         partition_by=("extraction_month",),
-        keys=("ingestion_id", "extraction_timestamp", "raw_json"),
-        defaults={"extraction_month": "trunc(extraction_timestamp, 'month')"},
+        keys=("ingestion_id", "extraction_timestamp", "payload_digest"),
+        defaults=_DIGEST_OF_TEXT | {"extraction_month": "trunc(extraction_timestamp, 'month')"},
     )
     rejected_stores = _Declared("quarantine/store_updates", schemas.STORE_UPDATES | _REASON, keys=("update_id",))
     rejected_products = _Declared(
@@ -154,6 +166,12 @@ class Warehouse:
         {"table_name": "string", "rows_affected": "bigint", "refreshed_at": "timestamp"} | _LOAD,
         partition_by=("load_id",),
     )
+    refresh_tallies = _Declared(
+        "audit/refresh_tallies",
+        {"feed": "string", "day": "date", "row_count": "bigint", "arrivals": "bigint"} | _LOAD,
+        partition_by=("load_id",),
+    )
+    purged_days = _Declared("audit/purged_days", {"date": "date"}, keys=("date",))
     day_verdicts = _Declared(
         "audit/day_verdicts",
         {
@@ -208,7 +226,9 @@ class Warehouse:
     )
     silences = _Declared(
         "live/silences",
-        {"dag_id": "string", "silent_since": "timestamp", "alert_at": "timestamp", "resumed_at": "timestamp"},
+        {"dag_id": "string"} | dict.fromkeys(("silent_since", "alert_at", "resumed_at"), "timestamp") | {"day": "date"},
+        partition_by=("day",),
+        defaults={"day": "to_date(silent_since)"},
     )
 
     # What the streams remember. No row is ever too late, so it is kept by day on disk, not in memory.
@@ -216,21 +236,40 @@ class Warehouse:
         "state/observations",
         pick(schemas.WEATHER_RAW, "city_name", "extraction_timestamp")
         | schemas.READINGS
-        | {"payload_digest": "string", "extraction_date": "date"},
+        | _DIGEST
+        | {"extraction_date": "date"},
         partition_by=("extraction_date",),
         keys=("city_name", "extraction_timestamp", "payload_digest"),
-        defaults={"extraction_date": "to_date(extraction_timestamp)", "payload_digest": "sha2(raw_json, 256)"},
+        defaults=_DIGEST_OF_TEXT | {"extraction_date": "to_date(extraction_timestamp)"},
     )
-    seen_lines = _Declared(
-        "state/lines",
-        schemas.SALE | {"sale_date": "date", "batch": "bigint"},
-        partition_by=("sale_date", "batch"),
+    counted_keys = _Declared(
+        "state/counted_keys",
+        pick(schemas.SALE, "store_id", "transaction_id", "product_id") | {"batch": "bigint", "report_date": "date"},
+        partition_by=("report_date",),
         sort_by=("store_id",),
-        defaults=_SALE_DATE,
+    )
+    running_sales = _Declared(
+        "state/running_sales",
+        {
+            "store_id": "bigint",
+            "total_sales": MONEY,
+            "priced_lines": "bigint",
+            "total_transactions": "bigint",
+            "unique_products_sold": "bigint",
+            "category_sales": f"map<string, {MONEY}>",
+            "batch": "bigint",
+            "report_date": "date",
+        },
+        partition_by=("report_date",),
+        keys=("report_date", "store_id"),
     )
     activity_spans = _Declared(
-        "state/activity_spans", {"dag_id": "string", "first_at": "timestamp", "last_at": "timestamp"}
+        "state/activity_spans",
+        {"dag_id": "string", "first_at": "timestamp", "last_at": "timestamp", "day": "date"},
+        partition_by=("day",),
+        defaults={"day": "to_date(first_at)"},
     )
+    silence_clock = _Declared("state/silence_clock", {"checked_at": "timestamp"})
 
     # Fitted models and their scores.
     model_scores = _Declared(
@@ -256,6 +295,21 @@ class Warehouse:
     usual_demand = _Declared(
         "models/usual_demand", {"city_name": "string", "category": "string", "usual_demand": "double"}
     )
+    demand_weights = _Declared(
+        "models/demand_weights", {"category": "string", "weights": "array<double>"} | _PLAN, ("plan_date",)
+    )
+    demand_levels = _Declared(
+        "models/demand_levels",
+        {"store_id": "bigint", "category": "string"}
+        | dict.fromkeys(("level", "typical_units", "mean_units"), "double")
+        | _PLAN,
+        partition_by=("plan_date",),
+    )
+    product_shares = _Declared(
+        "models/product_shares",
+        {"store_id": "bigint", "product_id": "bigint", "category": "string", "share": "double"} | _PLAN,
+        partition_by=("plan_date",),
+    )
     segment_centres = _Declared("models/segment_centres", {"segment": "int", "category": "string", "share": "double"})
 
     def __init__(self, spark: SparkSession, root: str):
@@ -273,13 +327,13 @@ class Warehouse:
         """Where a stream notes its progress. It lives and moves with the tables that it feeds."""
         return f"{self.root}/_checkpoints/{stream}"
 
-    def feeds(self) -> Feeds:
-        """The warehouse's own staging tables and dimensions, as input for jobs."""
-        tables = {
-            "receipt_lines": self.staged_sales,
-            "weather_raw": self.staged_weather,
-            "stores": self.stores,
-            "products": self.products,
-            "city_aliases": self.city_aliases,
+    def feeds(self, days: Days = None) -> Feeds:
+        """The warehouse's own dimensions and its staging tables, or some days of them, as input for jobs."""
+        readers = {
+            "receipt_lines": lambda: self.staged_sales.read(days),
+            "weather_raw": lambda: self.staged_weather.read(days),
+            "stores": self.stores.read,
+            "products": self.products.read,
+            "city_aliases": self.city_aliases.read,
         }
-        return Feeds(lambda name: tables[name].read())
+        return Feeds(lambda name: readers[name](), self.feeds if days is None else None)

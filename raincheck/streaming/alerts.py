@@ -1,14 +1,16 @@
 """Alerts from a stream of audit log events."""
 
 import operator
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck import schemas
+from raincheck.functions.dates import as_utc, instant, on_days
 from raincheck.plans import health
+from raincheck.sources.scratch import cached
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.runner import StreamRunner, accumulate
 
@@ -26,19 +28,44 @@ def start_failure_alerts(runner: StreamRunner, log_folder: str) -> StreamingQuer
 def start_silence_watch(runner: StreamRunner, log_folder: str) -> StreamingQuery:
     """Keep the table of flows' silences. A late event shortens, splits or withdraws one.
 
-    Only the first and last moment of each flow's day are remembered. Batches run when events
-    arrive, so a scheduler should also call ``refresh_silences``, in case all flows fall silent.
+    Only the first and last moment of each flow's day are remembered, and a batch rewrites just the
+    days that it changes. Batches run when events arrive, so a scheduler should also call
+    ``refresh_silences``, in case all flows fall silent.
     """
-    warehouse = runner.warehouse
+    warehouse, spans = runner.warehouse, runner.warehouse.activity_spans
 
     def apply(moments: DataFrame, batch: int) -> None:
         now = runner.now()
-        warehouse.activity_spans.rewrite(lambda spans: health.merge_spans(spans.unionByName(moments), now))
-        refresh_silences(warehouse, now)
+        with cached(spans.conform(health.merge_spans(moments, now))) as arrived:
+            if days := spans.days_of(arrived):
+                spans.rewrite(lambda stored: health.merge_spans(stored.union(arrived), now), days)
+            refresh_silences(warehouse, now, arrived)
 
     return runner.each_batch("silences", health.data_moments(runner.arrivals(log_folder, schemas.ETL_LOG)), apply)
 
 
-def refresh_silences(warehouse: Warehouse, now: datetime) -> None:
-    """Bring the open and closed silences up to ``now``, which must not go back between calls."""
-    warehouse.silences.replace_all(health.silences(warehouse.activity_spans.read(), now))
+def refresh_silences(warehouse: Warehouse, now: datetime, new_spans: DataFrame | None = None) -> None:
+    """Bring the open and closed silences up to ``now``, which must not go back between calls.
+
+    Only flows with ``new_spans``, or that the clock has affected since the last call, are recomputed.
+    """
+    spans, silences, clock = warehouse.activity_spans, warehouse.silences, warehouse.silence_clock
+    due = _spans_due(warehouse, now)
+    flows = (due if new_spans is None else due.union(new_spans)).select("dag_id").distinct()
+    with cached(silences.conform(health.silences(spans.read().join(flows, "dag_id", "left_semi"), now))) as current:
+        reported = silences.read().join(flows, "dag_id", "left_semi")
+        if days := silences.days_of(current.union(reported).groupBy(*current.columns).count().where("count = 1")):
+            revised = current.where(on_days("day", days))
+            silences.rewrite(lambda rows: rows.join(flows, "dag_id", "left_anti").union(revised), days, shrinks=True)
+    clock.replace_all(clock.rows_of([(as_utc(now),)]))
+
+
+def _spans_due(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The spans that have begun, or have been over for long enough to raise an alert, since the last refresh."""
+    (seconds,) = warehouse.silence_clock.read().agg(F.unix_seconds(F.max("checked_at"))).first()
+    if seconds is None:
+        return warehouse.activity_spans.read()
+    since, patience = datetime.fromtimestamp(seconds, UTC), health.MAX_IDLE_TIME + health.IDLE_ALERT_HOLD
+    has_begun = F.col("first_at").between(instant(since), instant(now))
+    has_run_out = F.col("last_at").between(instant(since - patience), instant(now - patience))
+    return warehouse.activity_spans.read_since((since - patience).date()).where(has_begun | has_run_out)

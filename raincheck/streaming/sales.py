@@ -9,18 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from raincheck import schemas
 from raincheck.functions.dates import batch_name, instant
 from raincheck.jobs.mart_refresh import upsert_mart
-from raincheck.operators.constraints import accepted, all_present, rejected, with_reason
+from raincheck.operators.constraints import accepted, rejected, with_reason
 from raincheck.operators.projection import union_by_name
-from raincheck.plans import mart, sales
+from raincheck.plans import mart, running_sales, sales
 from raincheck.plans.weather_effects import hourly_sales_weather
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import cached
+from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.runner import StreamRunner, accumulate
 
-# A million pairs of a date and an id make a hash table of some 64 MB.
-MAX_BROADCAST_STORE_DAYS = 1_000_000
-
 
 def start_cleaning(runner: StreamRunner, line_folder: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Route each arriving line to the live cleaned table or to its quarantine. Neither keeps state."""
@@ -40,24 +38,23 @@ def start_cleaning(runner: StreamRunner, line_folder: str) -> tuple[StreamingQue
 def start_mart(runner: StreamRunner, line_folder: str, feeds: Feeds) -> StreamingQuery:
     """Revise the mart row of every store day that a line arrives for, with the stored daily weather.
 
-    Exact distinct counts do not add up across batches, so the lines are kept, by day and batch,
-    and the touched store days are recomputed from all of theirs. If those are few, their lines are
-    picked out with a broadcast. Otherwise whole days are aggregated and the rows picked afterwards,
-    since shuffling lines by store and day would put a dominant store into one task.
+    No line is kept. Each store day has running sums, to which a batch adds its own. Distinct counts
+    add up too, because a receipt or product counts only in the batch that brings it first. To know
+    that, the counted keys are kept, and searched for the keys of the batch.
     """
-    warehouse, seen = runner.warehouse, runner.warehouse.seen_lines
+    warehouse, running = runner.warehouse, runner.warehouse.running_sales
 
     def apply(lines: DataFrame, batch: int) -> None:
-        arrived = lines.where(all_present("store_id", "transaction_date")).withColumn("batch", F.lit(batch))
-        seen.replace_partitions(arrived)
-        with cached(mart.dated_lines(arrived).select(*mart.STORE_DAY).distinct()) as touched:
-            days = dict(touched.groupBy("report_date").count().collect())
-            few = sum(days.values()) <= MAX_BROADCAST_STORE_DAYS
-            known = mart.dated_lines(seen.read(days))
-            if few:
-                known = known.join(F.broadcast(touched), mart.STORE_DAY, "left_semi")
-            rows = mart.daily_sales_weather(known, feeds.stores, feeds.products, warehouse.weather_daily.read(days))
-            upsert_mart(warehouse, rows if few else rows.join(touched, mart.STORE_DAY, "left_semi"), runner.now(), days)
+        with cached(mart.dated_lines(lines)) as arrived:
+            if not (days := distinct_days(arrived, "report_date")):
+                return
+            with cached(_uncounted_keys(warehouse, arrived, days, batch)) as keys:
+                sums = running_sales.batch_sums(arrived, keys, feeds.products)
+                accumulate(running, sums, batch, running_sales.COMBINE)
+                warehouse.counted_keys.append(keys.withColumn("batch", F.lit(batch)))
+        touched = running.read(days).where(F.col("batch") == batch)
+        figures = running_sales.store_sales(touched, mart.active(feeds.stores))
+        upsert_mart(warehouse, mart.with_weather(figures, warehouse.weather_daily.read(days)), runner.now(), days)
 
     return runner.each_batch("sales_mart", runner.arrivals(line_folder, schemas.SALE), apply)
 
@@ -88,3 +85,17 @@ def start_hourly(runner: StreamRunner, line_folder: str, payload_folder: str, fe
 def hours_with_sales(warehouse: Warehouse) -> DataFrame:
     """The stored hourly result, without the hours that so far have only weather."""
     return warehouse.hourly_sales_weather.read().where("line_count > 0").drop("batch", "day")
+
+
+def _uncounted_keys(warehouse: Warehouse, arrived: DataFrame, days: Days, batch: int) -> DataFrame:
+    """The batch's keys that no earlier batch had. A repeated batch therefore finds the same ones again.
+
+    The stored keys are sorted by store, and are filtered by the batch instead of being joined to it
+    whole, so that a small batch shuffles none of them.
+    """
+    keys = running_sales.countable_keys(arrived)
+    own_stores = F.col("store_id").between(*arrived.agg(F.min("store_id"), F.max("store_id")).first())
+    earlier = warehouse.counted_keys.read(days).where(own_stores & (F.col("batch") < batch))
+    whole_key = F.struct(*keys.columns).alias("key")
+    counted = earlier.select(whole_key).join(keys.select(whole_key), "key", "left_semi")
+    return keys.select(whole_key).join(counted, "key", "left_anti").select("key.*")

@@ -13,13 +13,14 @@ from raincheck.streaming.runner import StreamRunner
 
 # Rows equal in these are one payload that was delivered again under a new id.
 SAME_PAYLOAD = ["city_name", "extraction_timestamp", "raw_json"]
+_SAME_DIGEST = ["city_name", "extraction_timestamp", "payload_digest"]
 
 
 def start_staging(runner: StreamRunner, payload_folder: str) -> StreamingQuery:
     """Stage arriving payloads, each once however late its replays come, and quarantine bad ones."""
 
     def apply(payloads: DataFrame, batch: int) -> None:
-        stage_payloads(runner.warehouse, payloads.dropDuplicates(SAME_PAYLOAD), SAME_PAYLOAD)
+        stage_payloads(runner.warehouse, payloads.dropDuplicates(SAME_PAYLOAD), _SAME_DIGEST)
 
     return runner.each_batch("weather_staging", runner.arrivals(payload_folder, schemas.WEATHER_RAW), apply)
 
@@ -36,6 +37,6 @@ def start_daily_rollup(runner: StreamRunner, payload_folder: str, feeds: Feeds)
         with cached(seen.conform(observations(payloads)).distinct()) as arrived:
             days = seen.days_of(arrived)
             seen.append_new(arrived)
-        upsert_weather_days(warehouse, seen.read(days), feeds.city_aliases, runner.now(), days)
+        upsert_weather_days(warehouse, seen.read(days), feeds.city_aliases, runner.now(), days, keep_purged=False)
 
     return runner.each_batch("weather_daily", runner.arrivals(payload_folder, schemas.WEATHER_RAW), apply)

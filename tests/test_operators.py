@@ -5,11 +5,13 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from raincheck.operators import constraints, expectations, merge
 from raincheck.operators.asof import asof_join
 from raincheck.operators.projection import conform
-from raincheck.operators.ranking import with_rank
+from raincheck.operators.ranking import with_standing
+from raincheck.operators.running_totals import with_total_before
 from raincheck.operators.trailing import trailing_counts
 from tests.support import assert_same_rows, at, frame, rows
 
@@ -30,11 +32,24 @@ def test_rank(spark, seed):
         (n, draw.choice("aab"), Decimal(draw.choice([0, 10**7, -(10**4)]) + draw.randrange(40)) / 100)
         for n in range(400)
     ]
-    ranked = with_rank(
-        frame(spark, {"id": "int", "group": "string", "value": "decimal(30,2)"}, data), ["group"], "value", "rank"
+    table = frame(spark, {"id": "int", "group": "string", "value": "decimal(30,2)"}, data)
+    expected = []
+    for n, group, value in data:
+        peers = [v for _, g, v in data if g == group]
+        expected.append((n, 1 + sum(v > value for v in peers), len(peers), sum(peers), max(peers)))
+    ranked = with_standing(table, ["group"], "value")
+    assert rows(ranked, "id", "rank", "group_size", "group_total", "group_best") == expected
+
+
+def test_running_total(spark):
+    draw = random.Random(0)
+    data = [(n, draw.choice(["a", "a", None]), draw.choice([None, 1, 5])) for n in range(300)]
+    table, position = frame(spark, {"id": "int", "group": "string", "value": "int"}, data), F.col("id")
+    summed = with_total_before(
+        table, "total", F.col("value"), group=F.col("group"), band=F.floor(position / 7), order=[position]
     )
-    expected = [(n, 1 + sum(g == group and v > value for _, g, v in data)) for n, group, value in data]
-    assert rows(ranked, "id", "rank") == expected
+    expected = [(n, sum(v or 0 for _, g, v in data[:n] if g == group)) for n, group, _ in data]
+    assert rows(summed, "id", "total") == expected
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -78,13 +93,6 @@ def test_upsert_changes_only_the_listed_columns_and_lets_null_overwrite(spark):
     assert rows(upserted) == sorted([*matched, (3, "new", "new")])
 
 
-def test_outdated_rows_change_nothing(spark):
-    stored = frame(spark, ROW, [(1, "old", "5"), (2, "old", "5")])
-    incoming = frame(spark, ROW, [(1, "new", "4"), (2, "new", "5")])
-    merged = merge.upsert(stored, incoming, ["key"], merge.take("changing", unless_lower="fixed"))
-    assert rows(merged, "key", "changing") == [(1, "old"), (2, "new")]
-
-
 def test_conform_fills_omitted_columns_but_not_explicit_nulls(spark):
     given = frame(spark, {"surplus": "int", "b": "boolean", "a": "string"}, [(0, None, "7")])
     schema = {"a": "bigint", "b": "boolean", "c": "boolean", "d": "date"}

@@ -14,7 +14,21 @@ from raincheck.sources.feeds import Feeds
 from raincheck.streaming import alerts, sales, weather
 from raincheck.streaming.runner import StreamRunner, wait_for
 from tests.awkward_rows import TABLES
-from tests.support import DAY, NOW, assert_matches_definition, at, event, frame, line, payload, rows, write_inputs
+from tests.support import (
+    DAY,
+    NOW,
+    assert_matches_definition,
+    at,
+    event,
+    feeds_of,
+    frame,
+    line,
+    payload,
+    product,
+    rows,
+    store,
+    write_inputs,
+)
 
 
 class CrashingRunner(StreamRunner):
@@ -68,13 +82,26 @@ def test_weather_daily(spark, data, warehouse, replay):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_mart(spark, data, warehouse, replay, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(sales, "MAX_BROADCAST_STORE_DAYS", broadcast_limit)
+def test_mart(spark, data, warehouse, replay):
     feeds = Feeds.from_folder(spark, data)
     upsert_weather_days(warehouse, feeds.weather_raw, feeds.city_aliases, NOW)
     replay(sales.start_mart, ["receipt_lines"], feeds)
     assert_matches_definition(warehouse.mart.read().select(*schemas.MART), "daily_sales_weather", data)
+    folders = [path for path in Path(warehouse.root, "state").glob("*/**/*") if path.is_dir()]
+    assert folders and all(path.name.startswith("report_date=") for path in folders)
+
+
+def test_a_late_line_adds_to_its_own_store_day_only(spark, warehouse, tmp_path):
+    folder, later = str(tmp_path / "lines"), at("2026-04-22 00:00")
+    feeds = feeds_of(spark, stores=[store(1), store(2)], products=[product(1), product(2, "Fish")])
+    for now, delivery in ((NOW, [line(), line(store_id=2)]), (later, [line(product_id=2, unit_price=25)])):
+        frame(spark, schemas.RECEIPT_LINES, delivery).write.mode("append").parquet(folder)
+        wait_for(sales.start_mart(StreamRunner(warehouse, fixed_time=now), folder, feeds))
+    figures = ("total_sales", "total_transactions", "avg_receipt", "unique_products_sold", "top_category")
+    assert rows(warehouse.mart.read(), "store_id", *figures, "etl_updated_at") == [
+        (1, 35, 1, 17.5, 2, "Fish", later),
+        (2, 10, 1, 10, 1, "Bread", NOW),
+    ]
 
 
 def test_hourly(spark, data, warehouse, replay):
@@ -89,7 +116,7 @@ def test_failure_alerts(data, warehouse, replay):
 
 def test_silences(data, warehouse, replay):
     replay(alerts.start_silence_watch, ["etl_log"])
-    assert_matches_definition(warehouse.silences.read(), "stream_ingestion_silences", data)
+    assert_matches_definition(warehouse.silences.read().drop("day"), "stream_ingestion_silences", data)
 
 
 def test_silences_follow_late_events_and_the_clock(spark, warehouse, tmp_path):

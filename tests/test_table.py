@@ -16,7 +16,7 @@ STORED = [(1, "a", MONDAY), (2, "b", TUESDAY), (3, "c", TUESDAY)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), Layout("things", SCHEMA, ("day",), keys=("key",), can_shrink=True))
+    table = Table(spark, str(tmp_path), Layout("things", SCHEMA, ("day",), keys=("key",)))
     assert rows(table.read()) == []
     table.append(frame(spark, SCHEMA, STORED))
     return table
@@ -47,7 +47,24 @@ def test_upsert_leaves_other_days_files_alone_and_clears_its_journal(spark, tabl
 @pytest.mark.parametrize("days", [None, [MONDAY, TUESDAY]])
 def test_a_day_can_lose_its_last_row(spark, table, days):
     table.upsert(frame(spark, SCHEMA, [(1, "moved", TUESDAY)]), take("value", "day"), days)
-    assert rows(table.read()) == [(1, "moved", TUESDAY), *STORED[1:]]
+    assert rows(table.read()) == rows(spark.read.parquet(table.path)) == [(1, "moved", TUESDAY), *STORED[1:]]
+
+
+def test_a_stop_before_a_day_is_emptied_does_not_bring_its_rows_back(spark, table, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_empty", stop)
+        table.rewrite(lambda stored: stored.where("key = 3"), shrinks=True)
+    assert rows(table.read(), "key") == [(3,)]
+    table.recover()
+    assert rows(spark.read.parquet(table.path), "key") == [(3,)]
+
+
+def test_a_partition_value_cannot_lead_out_of_its_table(spark, table):
+    with pytest.raises(ValueError, match="plain name"):
+        table.replace_partition("x/../..", frame(spark, SCHEMA, []))
 
 
 @pytest.mark.parametrize("day", [TUESDAY, date(2030, 1, 1)])
@@ -69,6 +86,9 @@ def test_a_stop_while_files_are_replaced_loses_nothing(spark, table, monkeypatch
         patch.setattr(Table, "_write", stop_halfway)
         table.upsert(frame(spark, SCHEMA, [(2, "first", TUESDAY)]), take("value"), [TUESDAY])
 
+    assert rows(table.read(), "key", "value") == [(1, "a"), (2, "first"), (3, "c")]
+    assert rows(table.read_since(TUESDAY), "key") == rows(table.read([TUESDAY]), "key") == [(2,), (3,)]
+
     table.upsert(frame(spark, SCHEMA, [(4, "second", TUESDAY)]), take("value"), [TUESDAY])
     table.recover()
     assert rows(table.read(), "key", "value") == [(1, "a"), (2, "first"), (3, "c"), (4, "second")]
