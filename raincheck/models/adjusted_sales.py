@@ -6,7 +6,6 @@ cluster. Each pass returns only one sum per combination of weekday, month and co
 factors are refitted to that small table.
 """
 
-import logging
 from collections import deque
 
 import numpy as np
@@ -18,20 +17,24 @@ from raincheck.sources.literals import literal_rows
 from raincheck.sources.scratch import cached, materialize
 from raincheck.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 KINDS = ["weekday", "month", "condition"]
-_MAX_SWEEPS = 200
+# The fit aims this many times closer than it must come, which pins down the levels too.
+_MARGIN = 100
+_USEFUL_GAIN = 0.999
 _REMEMBERED_PASSES = 15
 
 
+class NotConverged(RuntimeError):
+    """A fit did not reach its tolerance. Its scores were stored, but not its factors."""
+
+
 def adjusted_store_sales(
-    warehouse: Warehouse, mart: DataFrame, tolerance: float = 1e-8, max_passes: int = 200
+    warehouse: Warehouse, mart: DataFrame, tolerance: float = 1e-6, max_passes: int = 500
 ) -> DataFrame:
     """Fit the model to the days with sales, and return each store's mean and adjusted sales.
 
-    The fit ends when modelled and actual sums agree within the relative ``tolerance`` for every
-    store and factor. The factors and whether it got there are stored.
+    Modelled and actual sums must agree within the relative ``tolerance`` for every store and factor.
+    Whether they do is stored. If they do not after ``max_passes``, ``NotConverged`` is raised.
     """
     store_days = materialize(
         mart.where(F.col("total_sales") > 0).select(
@@ -44,16 +47,16 @@ def adjusted_store_sales(
     )
     with cached(store_days.repartition("store_id")) as by_store:
         factors, passes, error = _Factors(by_store), 0, 0.0
-        while factors.cells and passes < max_passes:
+        while factors.cells:
             exposure = _level_sums(factors.attach_to(by_store))
             passes, error = passes + 1, factors.worst_error(exposure)
-            if error <= tolerance:
+            if error <= tolerance / _MARGIN or passes >= max_passes:
                 break
-            factors.improve(exposure, tolerance / 100)
+            factors.improve(exposure, tolerance / _MARGIN**2)
 
-    if error > tolerance:
-        _log.warning("the sales factors did not converge: relative error %g after %d passes", error, passes)
     record_scores(warehouse, "adjusted_sales", {"converged": error <= tolerance, "passes": passes, "error": error})
+    if not error <= tolerance:
+        raise NotConverged(f"the sales factors are off by a relative {error:g} after {passes} passes")
     warehouse.sales_factors.replace_all(warehouse.sales_factors.rows_of(factors.listed()))
     return (
         factors.attach_to(store_days)
@@ -106,12 +109,12 @@ class _Factors:
 
     def improve(self, exposure: np.ndarray, tolerance: float) -> None:
         """Fit the factors to fixed levels, look ahead, and scale them to average 1 over all days."""
-        start = self._logs.copy()
-        for _ in range(_MAX_SWEEPS):
+        start, before, error = self._logs.copy(), np.inf, np.finfo(float).max
+        # Once sweeps gain little, the next pass with its new levels and its leap does more.
+        while tolerance < error < _USEFUL_GAIN * before:
             for of_kind in map(np.unique, self._members):
                 self._logs[of_kind] += np.log(self._shortfall(exposure)[of_kind])
-            if self.worst_error(exposure) <= tolerance:
-                break
+            before, error = error, self.worst_error(exposure)
         self._history.append((self._logs.copy(), self._logs - start))
         self._logs += self._leap()
         self._logs[np.unique(self._members[0])] -= np.log(np.average(self._products(), weights=self._days))

@@ -15,13 +15,15 @@ from raincheck.sources.warehouse import Warehouse
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 # Conditions that get an effect of their own. Clouds, and whatever is rare, are the neutral case.
 CONDITIONS = ("clear", "mist", "drizzle", "rain", "snow", "thunderstorm")
-_EXTREME_CELSIUS = 45.0
 
 
-def warmth() -> Column:
-    """The day's temperature in tens of degrees, kept within the plausible; null if unknown."""
+def warmth(extreme_celsius: float = 45.0) -> Column:
+    """The day's mean temperature in tens of degrees; null if unknown.
+
+    A mean beyond ``extreme_celsius`` either way comes from a faulty reading, and counts as that extreme.
+    """
     celsius = F.col("avg_temperature_c").cast("double")
-    return F.signum(celsius) * F.least(F.abs(celsius), F.lit(_EXTREME_CELSIUS)) / 10
+    return F.signum(celsius) * F.least(F.abs(celsius), F.lit(extreme_celsius)) / 10
 
 
 def calendar_features() -> dict[str, Column]:

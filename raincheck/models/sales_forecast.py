@@ -19,20 +19,20 @@ from raincheck.sources.warehouse import Warehouse
 
 INPUT_COLUMNS = ("store_id", "report_date", "total_sales", "avg_temperature_c", "weather_condition")
 
-# A day counts as at most e**2 times, and at least 1/e**2 of, what was expected.
-_MAX_LOG_SURPRISE = 2.0
 # How much spread in warmth, as a sum of squares, earns a store half of its own fitted slope.
 _SLOPE_SHRINKAGE = 10.0
 
 
-def fit(warehouse: Warehouse, history: DataFrame) -> None:
-    """Fit the model to mart rows, which are read several times, and store it."""
+def fit(warehouse: Warehouse, history: DataFrame, max_log_surprise: float = 2.0) -> None:
+    """Fit the model to mart rows, which are read several times, and store it.
+
+    Every day counts, but as at most ``exp(max_log_surprise)`` times more or less than expected.
+    """
     features, store = day_features(), Window.partitionBy("store_id")
     sales = F.col("total_sales").cast("double")
 
-    examples = history.select(
-        as_vector(features).alias("features"), _log_surprise(sales, F.median(sales).over(store)).alias("label")
-    ).where(all_present("label"))
+    label = _log_surprise(sales, F.median(sales).over(store), max_log_surprise)
+    examples = history.select(as_vector(features).alias("features"), label.alias("label")).where(all_present("label"))
     weights = dict.fromkeys(features, 0.0)
     if not examples.isEmpty():
         fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
@@ -41,7 +41,7 @@ def fit(warehouse: Warehouse, history: DataFrame) -> None:
     table = warehouse.sales_weights
     table.replace_all(table.rows_of(weights.items()))
 
-    surprise = _log_surprise(F.col("neutral_sales"), F.col("level"))
+    surprise = _log_surprise(F.col("neutral_sales"), F.col("level"), max_log_surprise)
     slope = F.regr_sxy(surprise, warmth()) / (F.regr_sxx(surprise, warmth()) + _SLOPE_SHRINKAGE)
     warehouse.store_levels.replace_all(
         history.withColumn("neutral_sales", sales / effect(features, weights))
@@ -87,7 +87,7 @@ def backtest(warehouse: Warehouse, mart: DataFrame, first_day: date, last_day: d
     return scored
 
 
-def _log_surprise(actual: Column, expected: Column) -> Column:
+def _log_surprise(actual: Column, expected: Column, limit: float) -> Column:
     """The clamped logarithm of actual over expected; null unless both are positive."""
     logarithm = F.log(F.try_divide(actual, expected))
-    return F.signum(logarithm) * F.least(F.abs(logarithm), F.lit(_MAX_LOG_SURPRISE))
+    return F.signum(logarithm) * F.least(F.abs(logarithm), F.lit(limit))

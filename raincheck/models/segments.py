@@ -1,17 +1,16 @@
 """Peer groups of stores that sell a similar mix of categories, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.plans.mart import active
-from raincheck.sources.scratch import materialize
+from raincheck.sources.scratch import cached, materialize
 from raincheck.sources.warehouse import Warehouse
 
-_STORES_PER_TASK, _MIN_TASKS = 200_000, 8
-# Seeds to try in turn, in the rare case that one leaves a segment without stores.
-_SEEDS = range(1, 6)
+# The search ends when no centre moves any farther than this.
+_TOLERANCE = 1e-6
 
 
 def store_profiles(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,19 +64,39 @@ def assign(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
 
 
 def _find_centres(profiles: DataFrame, categories: list[str], segments: int) -> list[list[float]]:
-    # Seeding draws per partition, so the layout is made to depend on the data and not on the cluster.
+    """Lloyd's algorithm, which gives the same centres however the stores are partitioned.
+
+    It starts from distinct profiles in a fixed order, so it finds as many segments as asked for, or
+    as there are profiles. A segment that loses all its stores starts again at the worst placed store.
+    """
     shares = F.array(*(_share(F.try_element_at("lines", F.lit(name))) for name in categories))
-    store_count, distinct_profiles = profiles.agg(F.count("*"), F.count_distinct(shares)).first()
-    points = (
-        profiles.repartition(max(_MIN_TASKS, store_count // _STORES_PER_TASK), "store_id")
-        .sortWithinPartitions("store_id")
-        .select(array_to_vector(shares).alias("features"))
-    )
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=300, tol=1e-6).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct_profiles):
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    with cached(profiles.select(shares.alias("point"))) as points:
+        centres = [point for (point,) in points.distinct().orderBy(F.xxhash64("point"), "point").take(segments)]
+        while True:
+            placed = points.withColumn("nearest", _nearest(centres))
+            means = _segment_means(placed, len(categories))
+            if len(means) < len(centres):
+                means.append(placed.orderBy(F.desc("nearest.gap"), "point").first().point)
+                means += means[-1:] * (len(centres) - len(means))
+            elif max(map(math.dist, centres, means)) <= _TOLERANCE:
+                return sorted(means)
+            centres = means
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    def measured(centre: Column, segment: Column) -> Column:
+        gaps = F.zip_with("point", centre, lambda one, other: (one - other) ** 2)
+        squared_distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+        return F.struct(squared_distance.alias("gap"), segment.alias("segment"))
+
+    return F.array_min(F.transform(F.lit(centres), measured))
+
+
+def _segment_means(placed: DataFrame, dimensions: int) -> list[list[float]]:
+    """Sums are decimal, as those of doubles depend on the order of the rows."""
+    sums = F.array(*(F.sum(F.get("point", axis).cast("decimal(19,18)")) for axis in range(dimensions)))
+    totals = sorted(placed.groupBy("nearest.segment").agg(F.count("*"), sums).collect())
+    return [[float(total / stores) for total in own] for _, stores, own in totals]
 
 
 def _share(lines: Column) -> Column:

@@ -18,7 +18,6 @@ from raincheck.models.features import WEEKDAYS, effect, weather_features
 from raincheck.operators.lookup import lookup
 from raincheck.plans.forecasts import daily_outlook
 from raincheck.plans.mart import active, daily_sales_weather, dated_lines
-from raincheck.plans.quality import MAX_QUANTITY
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
@@ -45,8 +44,9 @@ def stock_plan(warehouse: Warehouse, feeds: Feeds, slots: DataFrame, now: dateti
     """Advice for each active store and each product that it sells, for five days from today on.
 
     ``usual_units`` is the demand of those weekdays in the city's usual weather, ``expected_units``
-    that under the forecasts issued up to ``now``, and ``change_units`` how many more to order. A
-    day without a forecast counts as usual, and ``forecast_days`` says how many had one.
+    that under the forecasts issued up to ``now``, and ``change_units`` how many whole units more
+    to order. It is 0 unless the ``advice`` is to order more or less, which an inactive product never
+    gets. A day without a forecast counts as usual, and ``forecast_days`` says how many had one.
     """
     today = as_utc(now).date()
     horizon = [today + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)]
@@ -70,16 +70,18 @@ def stock_plan(warehouse: Warehouse, feeds: Feeds, slots: DataFrame, now: dateti
 
     usual_days = sum(weekday_load[day.weekday()] for day in horizon)
     daily_units, percent = F.col("daily_units"), F.round(100 * F.col("extra_days") / usual_days, 1)
+    whole_units = F.round(daily_units * F.col("extra_days")).cast("bigint")
     advice = (
-        F.when(F.col("forecast_days") == 0, "no_forecast")
-        .when(percent >= MIN_CHANGE_PERCENT, "order_more")
-        .when(percent <= -MIN_CHANGE_PERCENT, "order_less")
+        F.when(~F.coalesce("is_active", F.lit(False)), "inactive_product")
+        .when(F.col("forecast_days") == 0, "no_forecast")
+        .when((percent >= MIN_CHANGE_PERCENT) & (whole_units > 0), "order_more")
+        .when((percent <= -MIN_CHANGE_PERCENT) & (whole_units < 0), "order_less")
         .otherwise("keep")
     )
     return (
         _daily_units(feeds.lines.where(F.col("sale_date") < today))
         .join(active(feeds.stores).select("store_id", "city_name"), "store_id")
-        .join(feeds.products.select("product_id", "product_name", "category"), "product_id")
+        .join(feeds.products.select("product_id", "product_name", "category", "is_active"), "product_id")
         .transform(lookup, shifts, ["city_name", "category"], "left")
         .fillna({"forecast_days": 0, "extra_days": 0.0})
         .select(
@@ -93,7 +95,7 @@ def stock_plan(warehouse: Warehouse, feeds: Feeds, slots: DataFrame, now: dateti
             F.col("forecast_days").cast("int"),
             F.round(daily_units * usual_days, 3).alias("usual_units"),
             F.round(daily_units * (usual_days + F.col("extra_days")), 3).alias("expected_units"),
-            F.round(daily_units * F.col("extra_days"), 3).alias("change_units"),
+            F.when(advice.startswith("order"), whole_units).otherwise(0).alias("change_units"),
             percent.alias("change_percent"),
             advice.alias("advice"),
         )
@@ -107,13 +109,19 @@ def _weather_demand(warehouse: Warehouse, city_days: DataFrame) -> DataFrame:
 
 
 def _daily_units(lines: DataFrame) -> DataFrame:
-    """Units of each product per day on which its store traded. Mistyped quantities are no demand."""
+    """Units of each product per day on which its store traded.
+
+    Every line counts, however large. A bulk purchase says little about the store in which it happened,
+    though, so a store's own number of lines is multiplied by the product's mean units per line.
+    """
     sold = dated_lines(lines)
     trading_days = sold.groupBy("store_id").agg(F.count_distinct("report_date").alias("days"))
-    return (
-        sold.where(F.col("quantity").between(1, MAX_QUANTITY))
+    totals = materialize(
+        sold.where(F.col("quantity") > 0)
         .groupBy("store_id", "product_id")
-        .agg(F.sum("quantity").alias("units"))
-        .join(trading_days, "store_id")
-        .select("store_id", "product_id", (F.col("units") / F.col("days")).alias("daily_units"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
+    means = totals.groupBy("product_id").agg((F.sum("units") / F.sum("lines")).alias("per_line"))
+    daily_units = (F.col("lines") * F.col("per_line") / F.col("days")).alias("daily_units")
+    per_store = lookup(totals, means, ["product_id"]).join(trading_days, "store_id")
+    return per_store.select("store_id", "product_id", daily_units)

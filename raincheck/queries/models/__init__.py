@@ -1,14 +1,16 @@
 """Fitting the demand models, and what they say."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from raincheck.models import adjusted_sales, category_mix, sales_forecast, segments, stock_plan
+from raincheck.models import adjusted_sales, category_mix, product_demand, sales_forecast, segments, stock_plan
+from raincheck.plans import forecasts, orders, service_log
 from raincheck.queries.mart import daily_sales_weather
-from raincheck.queries.period import FIRST_SCORED_DAY, LAST_DAY, NOW
-from raincheck.queries.weather import logged_forecast_slots, weather_daily
-from raincheck.sources.feeds import Feeds
+from raincheck.queries.period import FIRST_SCORED_DAY, LAST_DAY, NOW, TODAY
+from raincheck.queries.weather import weather_daily
+from raincheck.sources.feeds import Feeds, read_input
 from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
@@ -45,4 +47,36 @@ def weather_driven_stock_plan(spark: SparkSession, data_dir: str, *, now: dateti
     """How much more or less of each product each store should order for the next five days."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
     stock_plan.learn_demand(warehouse, feeds, materialize(weather_daily(spark, data_dir)), now.date())
-    return stock_plan.stock_plan(warehouse, feeds, logged_forecast_slots(spark, data_dir), now)
+    return stock_plan.stock_plan(warehouse, feeds, _planning_slots(spark, data_dir, now.date(), now.date()), now)
+
+
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, backtest_weeks: int = 3
+) -> DataFrame:
+    """Each store's five-day demand per product from today on, and as it would have been predicted weeks ago."""
+    warehouse, plan_dates = Warehouse.scratch(spark), [today - timedelta(weeks=n) for n in range(backtest_weeks + 1)]
+    sold, predictions = _predicted_demand(warehouse, data_dir, plan_dates)
+    return product_demand.backtest(warehouse, sold, predictions, plan_dates)
+
+
+def store_order_quantities(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """The whole packs that each store should order, given its predicted demand and its counted stock."""
+    _, demand = _predicted_demand(Warehouse.scratch(spark), data_dir, [now.date()])
+    counts, products = (read_input(spark, data_dir, name) for name in ("stock_counts", "products"))
+    return orders.order_quantities(demand, counts, products, now)
+
+
+def _predicted_demand(warehouse: Warehouse, data_dir: str, plan_dates: list[date]) -> tuple[DataFrame, DataFrame]:
+    spark = warehouse.spark
+    feeds = Feeds.from_folder(spark, data_dir)
+    sold = materialize(product_demand.product_days(feeds))
+    product_demand.fit(warehouse, sold, weather_daily(spark, data_dir), plan_dates)
+    slots = _planning_slots(spark, data_dir, min(plan_dates), max(plan_dates))
+    return sold, product_demand.predict(warehouse, feeds.stores, slots, plan_dates)
+
+
+def _planning_slots(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
+    """The slots, with their ``requested_at``, of the forecasts in both call logs that can reach these days."""
+    calls = read_input(spark, data_dir, "weather_calls").union(read_input(spark, data_dir, "forecast_calls"))
+    in_reach = F.to_date("requested_at").between(first_day - timedelta(days=stock_plan.HORIZON_DAYS + 1), last_day)
+    return materialize(forecasts.forecast_slots(service_log.logged_answers(calls.where(in_reach)), "requested_at"))

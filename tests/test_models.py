@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.models import adjusted_sales, category_mix, sales_forecast, segments
+from raincheck.models import adjusted_sales, category_mix, sales_forecast, segments, stock_plan
+from raincheck.plans.orders import order_quantities
 from raincheck.queries import models
 from raincheck.queries.definitions import sql_definition
 from raincheck.queries.mart import daily_sales_weather
-from raincheck.queries.weather import weather_daily
+from raincheck.queries.weather import logged_forecast_slots, weather_daily
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
+from raincheck.sources.warehouse import Warehouse
 from tests.awkward_rows import NINE, forecast
 from tests.support import (
     DAY,
+    NOW,
     assert_same_rows,
     at,
     call,
@@ -32,6 +35,7 @@ from tests.support import (
     rows,
     settings,
     store,
+    values,
     write_inputs,
 )
 
@@ -58,7 +62,7 @@ def tripled_in_april(table, column):
     return table.withColumn(column, F.when(F.col("report_date") >= APRIL, 3).otherwise(1) * F.col(column))
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*QUERIES, models.product_demand_forecast, models.store_order_quantities])
 def test_empty_tables_give_no_rows(spark, empty_data, query):
     assert rows(query(spark, empty_data)) == []
 
@@ -114,8 +118,9 @@ def test_adjusted_sales_match_all_sums_where_stores_barely_overlap(spark, wareho
 
 
 def test_a_fit_that_is_cut_short_says_so(warehouse, mart):
-    adjusted_sales.adjusted_store_sales(warehouse, mart, max_passes=1)
-    assert scores(warehouse)["converged"] == 0
+    with pytest.raises(adjusted_sales.NotConverged):
+        adjusted_sales.adjusted_store_sales(warehouse, mart, max_passes=1)
+    assert scores(warehouse)["converged"] == 0 and not warehouse.sales_factors.has_files()
 
 
 def test_sales_forecast_beats_the_mean_and_never_sees_the_scored_days(spark, warehouse, mart):
@@ -198,6 +203,14 @@ def test_few_distinct_profiles_and_a_new_store(spark, warehouse):
     assert rows(segments.assign(warehouse, newcomer)) == [(8, 2, 0, pytest.approx(0.5**0.5))]
 
 
+def test_four_distinct_profiles_give_four_segments_however_rare_three_are(spark, warehouse):
+    data = [line(store_id=n, product_id=max(n - 195, 1)) for n in range(200)]
+    goods = [product(n, f"Category {n}") for n in range(1, 5)]
+    feeds = feeds_of(spark, receipt_lines=data, stores=[store(n) for n in range(200)], products=goods)
+    found = segments.segment_stores(warehouse, segments.store_profiles(feeds.lines, feeds.stores, feeds.products))
+    assert values(found.groupBy("segment").count(), "count") == [1, 1, 1, 197]
+
+
 def test_the_stock_plan_finds_a_planted_weather_effect(spark, tmp_path):
     """Rain, on every third day, turns 2 umbrellas and 8 ices a day into 8 and 2. Bread stays at 5."""
     cities, lines, payloads = {1: "Wetton", 2: "Sunbury", 3: "Unforecast"}, [], []
@@ -228,6 +241,19 @@ def test_the_stock_plan_finds_a_planted_weather_effect(spark, tmp_path):
     assert plan.advice.to_list() == [
         "order_more", "order_less", "keep", "order_less", "order_more", "keep", *["no_forecast"] * 3
     ]
+    assert plan.change_units.to_list() == pytest.approx([20, -20, 0, -10, 10, 0, 0, 0, 0], abs=1)
+
+    feeds, warehouse = Feeds.from_folder(spark, data), Warehouse.scratch(spark)
+    stock_plan.learn_demand(warehouse, feeds, weather_daily(spark, data), NOW.date())
+    extras = [lines[0] | {"product_id": n, "quantity": units} for n, units in ((4, 1), (5, 5000))]
+    goods = [product(1, "Umbrellas", is_active=False), product(4, "Umbrellas"), product(5, "Umbrellas")]
+    changed = feeds_of(spark, receipt_lines=lines + extras, stores=[store(1, city_name="Wetton")], products=goods)
+    plan = stock_plan.stock_plan(warehouse, changed, logged_forecast_slots(spark, data), NOW)
+    assert rows(plan, "product_id", "advice", "change_units") == [
+        (1, "inactive_product", 0),
+        (4, "keep", 0),
+        (5, "order_more", pytest.approx(5000 / 63 * 5, rel=0.05)),
+    ]
 
 
 def test_the_stock_plan_comes_closer_to_later_sales_than_usual_demand(spark, test_data):
@@ -235,12 +261,61 @@ def test_the_stock_plan_comes_closer_to_later_sales_than_usual_demand(spark, tes
     plan = models.weather_driven_stock_plan(spark, data, now=at("2026-04-16 00:00")).where("forecast_days >= 3")
     planned = plan.groupBy("city_name", "category").sum("expected_units", "usual_units").toPandas()
     sold = database(data).sql("""
-        SELECT city_name, category, sum(quantity) AS units
+        SELECT city_name, category, sum(greatest(quantity, 0)) AS units
         FROM receipt_lines JOIN stores USING (store_id) JOIN products USING (product_id)
-        WHERE stores.is_active AND quantity BETWEEN 1 AND 1000
-          AND CAST(transaction_date AS DATE) BETWEEN DATE '2026-04-16' AND DATE '2026-04-20'
+        WHERE stores.is_active AND CAST(transaction_date AS DATE) BETWEEN DATE '2026-04-16' AND DATE '2026-04-20'
         GROUP BY ALL
     """)
     both = planned.merge(sold.df(), how="left").fillna(0)
     errors = [(both[f"sum({name})"] - both.units).abs().sum() for name in ("expected_units", "usual_units")]
     assert errors[0] <= 0.9 * errors[1]
+
+
+def test_product_demand_beats_the_baseline(spark, sample):
+    result = models.product_demand_forecast(spark, sample)
+    known = database(sample).sql(sql_definition("product_demand_actuals")).fetchall()
+    assert_same_rows(rows(result.drop("predicted_units")), known)
+    scored = result.where("actual_units IS NOT NULL").join(Feeds.from_folder(spark, sample).products, "product_id")
+    products = scored.toPandas().set_index(["plan_date", "store_id", "category"]).filter(like="_units")
+    for table in (products, products.groupby(products.index.names).sum()):
+        errors = np.log1p(table).sub(np.log1p(table.actual_units), axis=0).pow(2).sum()
+        assert errors.predicted_units <= 0.8 * errors.baseline_units
+    assert products.predicted_units.sum() == pytest.approx(products.actual_units.sum(), rel=0.3)
+
+
+def test_product_demand_knows_nothing_of_its_future(spark, tmp_path):
+    def predicted(name, lines, payloads, calls):
+        tables = {"receipt_lines": lines, "weather_raw": payloads, "forecast_calls": calls}
+        data = write_inputs(tmp_path / name, stores=[store(1)], products=[product(1)], **tables)
+        return rows(models.product_demand_forecast(spark, data, backtest_weeks=0), "predicted_units")
+
+    def outlook(request_id, sky, day):
+        slots = [{"dt": NINE + 86400 * ahead, "main": {"temp": 5}, "weather": [{"main": sky}]} for ahead in range(1, 6)]
+        return call(request_id, [reply(forecast(*slots), when=day)], "forecast", requested_at=day)
+
+    days = {f"{DAY - timedelta(days=back)} 10:00": back % 3 == 0 for back in range(63)}
+    lines = [line(transaction_date=day) for day, rainy in days.items() for _ in range(40 if rainy else 10)]
+    payloads = [payload(1, day, document(sky="Rain" if rainy else "Clear")) for day, rainy in days.items()]
+    calls = [outlook(1, "Rain", "2026-04-21 23:59")]
+    informed = predicted(
+        "informed",
+        [*lines, line(quantity=5000, transaction_date="2026-04-21 00:00")],
+        [*payloads, payload(1, "2026-04-21 00:00", document(temp=30))],
+        [*calls, outlook(2, "Clear", "2026-04-22 00:00")],
+    )
+    assert informed == predicted("blind", lines, payloads, calls) == [(pytest.approx(200, rel=0.03),)]
+
+
+def test_orders_fill_shelves_in_whole_packs(spark):
+    # All counts after the first two are faulty or out of date on purpose.
+    counted = [(1, 2, 6, "20"), (2, 50, 6, "20"), (1, -4, 0, "20"), (1, 99, 12, "10"), (1, 99, 1, "25")]
+    counts = [(n, 1, *count[:3], f"2026-04-{count[3]} 22:00") for n, count in enumerate(counted)]
+    schema = {"store_id": "bigint", "product_id": "bigint", "predicted_units": "double"}
+    demand = frame(spark, schema, [(1, product_id, 9.0) for product_id in (1, 2, 3, 4)])
+    goods = frame(spark, schemas.PRODUCTS, [product(1), product(2), product(3), product(4, is_active=False)])
+    found = order_quantities(demand, frame(spark, schemas.STOCK_COUNTS, counts), goods, NOW, safety_factor=2)
+    assert rows(found, "product_id", "target_units", "on_hand", "order_packs", "order_units") == [
+        (1, 15, 2, 3, 18),
+        (2, 15, 50, 0, 0),
+        (3, 15, None, 15, 15),
+    ]
