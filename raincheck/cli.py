@@ -24,6 +24,8 @@ def _moment(text: str) -> datetime:
 # How each parameter of a command is read and described. Those without a default are required.
 _OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "the UTC day to process (default: yesterday)"},
+    "only_day": {"type": date.fromisoformat, "help": "take only this UTC day (default: all)"},
+    "as_of": {"type": date.fromisoformat, "help": "the day that the reports look back from (default: today)"},
     "first_day": {"type": date.fromisoformat, "help": "the first day of the range"},
     "last_day": {"type": date.fromisoformat, "help": "the last day of the range"},
     "since": {"type": _moment, "help": "take the batches imported from this time on"},
@@ -33,15 +35,17 @@ _OPTIONS = {
     "service_url": {"help": "the weather service; executors read its key from $WEATHER_API_KEY"},
     "recorded_calls": {"help": "a Parquet log of calls to play back instead of asking the service"},
     "max_in_flight": {"type": int, "help": "the most requests that are open at once"},
+    "units": {"help": "the units to ask the service for; the warehouse's own tables expect metric"},
+    "language": {"help": "the language in which the service describes a city's weather"},
     "keep_days": {"type": int, "help": "how many days of staged observations to keep"},
     "days": {"type": int, "help": "how many days to cover"},
-    "receipts_per_day": {"type": int, "help": "how many receipts to draw for each day"},
-    "seed": {"type": int, "help": "the seed of the draws"},
+    "batch_ids": {"nargs": "+", "help": "the import batches"},
     "strict": {"action": "store_true", "help": "fail on any broken rule instead of quarantining"},
     "reload": {"action": "store_true", "help": "also load the days that an earlier backfill published"},
     "whole_table": {"action": "store_true", "help": "replace the whole table, not just the loaded days"},
     "one_per_file": {"action": "store_true", "help": "each file is one document rather than lake records"},
     "table": {"help": "the database table; its JDBC address is read from $DATABASE_URL"},
+    "cleaned_table": {"help": "the database table of cleaned lines"},
     "checks": {"help": "a JSON file with a list of checks"},
     "interval": {"help": "keep running, with a batch every e.g. '5 minutes' (default: catch up and end)"},
     "name": {"help": "a ready-made query, such as analytics.frequent_baskets"},
@@ -64,7 +68,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.add_argument("--warehouse", required=True, help="the root folder of the warehouse")
     parser.add_argument("--input", help="a folder of input tables (default: the warehouse's own staging)")
     parser.add_argument("--now", type=_moment, help="the run's clock, in ISO 8601 (default: the current time)")
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+    parameters = dict(list(inspect.signature(command).parameters.items())[1:])
+    if parameters.pop("service", None):
+        parameters |= inspect.signature(commands.ServiceOptions).parameters
+    for name, parameter in parameters.items():
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         parser.add_argument("--" + name.replace("_", "-"), **_OPTIONS[name], **presence)
 
@@ -79,6 +86,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(f"raincheck {command.__name__}"), options.pop("warehouse"))
     feeds = Feeds.from_folder(warehouse.spark, folder) if folder else warehouse.feeds()
     context = commands.Context(warehouse, feeds, options.pop("now") or datetime.now(UTC).replace(microsecond=0))
+    if "service_url" in options:
+        options["service"] = commands.ServiceOptions(*map(options.pop, commands.ServiceOptions._fields))
     try:
         report = command(context, **options)
     except (ChecksFailed, ConstraintViolation, commands.RunFailed) as failure:

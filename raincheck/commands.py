@@ -15,25 +15,31 @@ from raincheck import schemas
 from raincheck.functions.dates import day_before, instant
 from raincheck.jobs import backfill as backfill_job
 from raincheck.jobs import (
+    analytics,
     audit,
     dimensions,
     mart_refresh,
     quality,
     reports,
+    rollback,
+    sales_database,
     sales_load,
     sales_staging,
     weather_ingestion,
+    weather_retry,
     weather_rollup,
 )
 from raincheck.jobs.daily_run import DailyRun
-from raincheck.models import stock_plan
+from raincheck.models import product_demand, stock_plan
 from raincheck.operators.checks import SqlCheck
 from raincheck.plans.forecasts import forecast_slots
+from raincheck.plans.orders import order_quantities
 from raincheck.plans.weather import parse_place_answers
 from raincheck.sources import csv_files, lake
 from raincheck.sources.database import MART_TABLE, Database
 from raincheck.sources.feeds import Feeds, read_table
-from raincheck.sources.synthetic import synthetic_sales
+from raincheck.sources.literals import literal_rows
+from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 from raincheck.sources.weather_service import HttpService, RecordedService, WeatherService
 from raincheck.streaming import alerts
@@ -70,6 +76,28 @@ class Context(NamedTuple):
         return [self.now.date() - timedelta(days=back) for back in range(count)]
 
 
+class ServiceOptions(NamedTuple):
+    """The options of every job that asks the weather service."""
+
+    service_url: str | None = None
+    recorded_calls: str | None = None
+    max_in_flight: int = 8
+    units: str = "metric"
+    language: str = "ru"
+
+    def client(self) -> WeatherService:
+        """The live service, or the one that plays back the recorded calls."""
+        if bool(self.service_url) == bool(self.recorded_calls):
+            raise RunFailed("give either --service-url or --recorded-calls")
+        if self.recorded_calls:
+            return RecordedService()
+        return HttpService(self.service_url, units=self.units, language=self.language)
+
+    def recording(self, spark: SparkSession) -> DataFrame | None:
+        """The recorded calls, if any."""
+        return read_table(spark, self.recorded_calls, schemas.WEATHER_CALLS) if self.recorded_calls else None
+
+
 def command(function: Callable) -> Callable:
     """Offer a function on the command line."""
     ALL.append(function)
@@ -101,18 +129,30 @@ def import_sales(run: Context, source: str) -> None:
 
 
 @command
-def copy_sales(run: Context, table: str) -> None:
-    """Stage all receipt lines of a database table, as when moving over from a relational warehouse."""
-    lines = _database(run).read_table(table, "store_id").select(*schemas.SALE)
+def copy_sales(run: Context, table: str, only_day: date | None = None) -> None:
+    """Stage the receipt lines of a database table: all, as when moving over from it, or one day's."""
+    lines = sales_database.extract_lines(_database(run), only_day, table)
     sales_staging.stage_sales(run.warehouse, lines, table, run.now)
 
 
 @command
-def generate_sales(run: Context, days: int = 30, receipts_per_day: int = 1000, seed: int = 42) -> None:
-    """Stage made-up receipts over the stores and products, for a load test."""
-    first_day = run.recent_days(days)[-1]
-    lines = synthetic_sales(run.feeds.stores, run.feeds.products, first_day, days, receipts_per_day, run.now, seed)
-    sales_staging.stage_sales(run.warehouse, lines, "synthetic_generator", run.now)
+def transform_database(
+    run: Context,
+    day: date | None = None,
+    table: str = sales_database.STAGING_TABLE,
+    cleaned_table: str = sales_database.CLEANED_TABLE,
+) -> dict:
+    """Clean a day of a database's staged lines into its cleaned table."""
+    day, batch_id = day or run.yesterday, f"run_{run.now:%Y%m%dT%H%M%S}"
+    rows = sales_database.transform_database_day(_database(run), day, run.now, batch_id, table, cleaned_table)
+    return {"rows_affected": rows}
+
+
+@command
+def roll_back_sales(run: Context, batch_ids: list[str]) -> dict:
+    """Withdraw import batches from staging, the cleaned table and the mart."""
+    batches = literal_rows(run.spark, {"batch_id": "string"}, [(batch_id,) for batch_id in batch_ids])
+    return rollback.withdraw_batches(run.warehouse, batches, run.feeds.products, run.now)
 
 
 @command
@@ -150,34 +190,43 @@ def merge_sales(run: Context, since: datetime) -> None:
 
 
 @command
-def ingest_weather(
-    run: Context, service_url: str | None = None, recorded_calls: str | None = None, max_in_flight: int = 8
-) -> None:
+def ingest_weather(run: Context, service: ServiceOptions) -> None:
     """Hourly: fetch, archive and stage the current weather of every store city."""
-    requests, service = _requests(run, "city", service_url, recorded_calls)
-    if problems := weather_ingestion.ingest_weather(run.warehouse, requests, service, max_in_flight, run.now).problems:
-        raise RunFailed(", ".join(problems))
+    client, requests = service.client(), _requests(run, "city", service)
+    ingestion = weather_ingestion.ingest_weather(run.warehouse, requests, client, service.max_in_flight, run.now)
+    if ingestion.problems:
+        raise RunFailed(", ".join(ingestion.problems))
 
 
 @command
-def ingest_forecasts(
-    run: Context, service_url: str | None = None, recorded_calls: str | None = None, max_in_flight: int = 8
-) -> dict:
+def ingest_forecasts(run: Context, service: ServiceOptions) -> dict:
     """Fetch and store the forecast of every store city."""
-    requests, service = _requests(run, "forecast", service_url, recorded_calls)
-    answers = weather_ingestion.fetch_and_store(run.warehouse, requests, service, max_in_flight)
+    client, requests = service.client(), _requests(run, "forecast", service)
+    answers = weather_ingestion.fetch_and_store(run.warehouse, requests, client, service.max_in_flight)
     return answers.agg(F.count("*").alias("requests"), F.count("body_text").alias("answered")).first().asDict()
 
 
 @command
-def fetch_points(run: Context, source: str, output: str, service_url: str, max_in_flight: int = 8) -> None:
+def fetch_points(run: Context, source: str, output: str, service: ServiceOptions) -> None:
     """Write the current weather at each lat and lon of a Parquet table into a new folder."""
+    if not service.service_url:
+        raise RunFailed("give --service-url, since no log has replies for new points")
     points = read_table(run.spark, source, schemas.pick(schemas.WEATHER_REQUEST, "lat", "lon"))
     requests = weather_ingestion.point_requests(points, run.now)
-    answers = weather_ingestion.fetch_and_store(run.warehouse, requests, HttpService(service_url), max_in_flight)
+    answers = weather_ingestion.fetch_and_store(run.warehouse, requests, service.client(), service.max_in_flight)
     parse_place_answers(answers).write.parquet(output)
 
 
+@command
+def retry_weather(run: Context, service: ServiceOptions, days: int = 2) -> dict:
+    """Ask again for the recent requests that are still unanswered, and stage what comes."""
+    client, recent, recording = service.client(), run.recent_days(days), service.recording(run.spark)
+    backlog = weather_retry.retry_requests(run.warehouse, client, service.max_in_flight, run.now, recent, recording)
+    if backlog.open or backlog.abandoned:
+        raise RunFailed(f"{backlog.open} requests open, {backlog.abandoned} abandoned")
+    return {"recovered": backlog.recovered}
+
+
 @command
 def stage_weather(run: Context, source: str) -> None:
     """Archive and stage a Parquet feed of weather payloads."""
@@ -247,10 +296,22 @@ def publish(run: Context, day: date | None = None, table: str = MART_TABLE) -> N
     _database(run).publish_mart(run.warehouse.mart.read([day]), day, table)
 
 
+@command
+def publish_analytics(run: Context, as_of: date | None = None, output: str | None = None) -> None:
+    """Publish the correlation and ranking reports from the stored mart."""
+    analytics.publish_analytics(run.warehouse, as_of or run.now.date(), output or run.warehouse.exports)
+
+
 @command
 def check(run: Context, day: date | None = None) -> None:
-    """Run the eight standard quality checks for a day."""
-    quality.run_standard_suite(run.warehouse, run.feeds, day or run.yesterday, run.now)
+    """Run the eight standard quality checks on a day of the stored cleaned table."""
+    quality.run_standard_suite(run.warehouse, run.warehouse.sales.read(), run.feeds, day or run.yesterday, run.now)
+
+
+@command
+def audit_loads(run: Context, first_day: date, last_day: date) -> None:
+    """Check every day of a range in the stored cleaned table, also for staged lines that it lacks."""
+    quality.audit_loads(run.warehouse, run.feeds, first_day, last_day, run.now)
 
 
 @command
@@ -286,6 +347,17 @@ def plan_stock(run: Context, output: str) -> None:
     stock_plan.stock_plan(run.warehouse, run.feeds, _stored_slots(run, 1), run.now).write.parquet(output)
 
 
+@command
+def plan_orders(run: Context, source: str, output: str) -> None:
+    """Predict five days' demand per product, and write the packs to order given a Parquet table of shelf counts."""
+    warehouse, feeds, today = run.warehouse, run.feeds, [run.now.date()]
+    sold = materialize(product_demand.product_days(feeds))
+    product_demand.fit(warehouse, sold, warehouse.weather_daily.read(), today)
+    demand = product_demand.predict(warehouse, feeds.stores, _stored_slots(run, 1), today)
+    counts = read_table(run.spark, source, schemas.STOCK_COUNTS)
+    order_quantities(demand, counts, feeds.products, run.now).write.parquet(output)
+
+
 @command
 def stream_weather_staging(run: Context, source: str, interval: str | None = None) -> None:
     """Stage the weather payloads that arrive in a folder."""
@@ -341,7 +413,8 @@ def query(run: Context, name: str, source: str, output: str | None = None) -> No
 def _database(run: Context) -> Database:
     if not (url := os.environ.get("DATABASE_URL")):
         raise RunFailed("set $DATABASE_URL to the database's JDBC address")
-    return Database(run.spark, url)
+    jdbc_class = os.environ.get("DATABASE_JDBC_CLASS")
+    return Database(run.spark, url, {"driver": jdbc_class} if jdbc_class else {})
 
 
 def _read_feed(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -350,17 +423,13 @@ def _read_feed(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFr
     return rows.select(*(name for name in schema if name in rows.columns))
 
 
-def _requests(
-    run: Context, endpoint: str, service_url: str | None, recorded_calls: str | None
-) -> tuple[DataFrame, WeatherService]:
-    if bool(service_url) == bool(recorded_calls):
-        raise RunFailed("give either --service-url or --recorded-calls")
-    if service_url:
-        return weather_ingestion.city_requests(run.feeds.stores, endpoint, run.now), HttpService(service_url)
-    calls = read_table(run.spark, recorded_calls, schemas.WEATHER_CALLS)
-    return calls.where(F.col("endpoint") == endpoint), RecordedService()
+def _requests(run: Context, endpoint: str, service: ServiceOptions) -> DataFrame:
+    if (calls := service.recording(run.spark)) is not None:
+        return calls.where(F.col("endpoint") == endpoint)
+    return weather_ingestion.city_requests(run.feeds.stores, endpoint, run.now)
 
 
 def _stored_slots(run: Context, days: int) -> DataFrame:
     """The slots of every stored forecast that can reach into the last ``days`` days."""
-    return forecast_slots(run.warehouse.weather_answers.read(run.recent_days(days + stock_plan.HORIZON_DAYS)))
+    answers = run.warehouse.weather_answers.read(run.recent_days(days + stock_plan.HORIZON_DAYS))
+    return forecast_slots(answers, "requested_at")

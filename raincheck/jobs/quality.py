@@ -9,20 +9,38 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import instant
 from raincheck.jobs.audit import Run
 from raincheck.operators.checks import ChecksFailed, SqlCheck, failed_names, run_sql_checks
-from raincheck.plans.quality import standard_checks
+from raincheck.plans.quality import load_audit, standard_checks
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.warehouse import Warehouse
 
 
 def run_standard_suite(
-    warehouse: Warehouse, feeds: Feeds, day: date, now: datetime, *, fail_on_error: bool = True
+    warehouse: Warehouse, cleaned: DataFrame, feeds: Feeds, day: date, now: datetime, *, fail_on_error: bool = True
 ) -> DataFrame:
-    """Run the eight standard checks for a day. Raises ``ChecksFailed`` unless told to just report."""
+    """Run the eight standard checks on a day of cleaned lines. Raises ``ChecksFailed`` unless told to just report."""
     run = Run(warehouse, "quality_suite", now, day)
-    verdicts = run.record_checks(standard_checks(feeds.lines, feeds.stores, feeds.products, day, now))
-    if fail_on_error and (failed := failed_names(verdicts)):
-        raise ChecksFailed(failed)
-    return verdicts
+    return _judged(run.record_checks(standard_checks(cleaned, feeds.stores, feeds.products, day, now)), fail_on_error)
+
+
+def audit_loads(
+    warehouse: Warehouse,
+    feeds: Feeds,
+    first_day: date,
+    last_day: date,
+    now: datetime,
+    name: str = "load_audit",
+    *,
+    fail_on_error: bool = True,
+) -> DataFrame:
+    """Check what the cleaned table really holds for each day of a range, without changing it.
+
+    A missing table is an empty one. Raises ``ChecksFailed`` unless told to just report.
+    """
+    if last_day < first_day:
+        raise ValueError("the range of days must not end before it begins")
+    verdicts = load_audit(warehouse.sales.read(), feeds, first_day, last_day, now).withColumnRenamed("sale_date", "day")
+    stored = Run(warehouse, name, now, first_day).record_checks(verdicts)
+    return _judged(stored.withColumnRenamed("day", "sale_date"), fail_on_error)
 
 
 def run_sql_suite(
@@ -39,3 +57,9 @@ def run_sql_suite(
     if fatal := failed_names(verdicts.where("fail_on_error"), "task_id"):
         raise ChecksFailed(fatal)
     return verdicts
+
+
+def _judged(verdicts: DataFrame, fail_on_error: bool) -> DataFrame:
+    if fail_on_error and (failed := failed_names(verdicts)):
+        raise ChecksFailed(failed)
+    return verdicts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import instant
+from raincheck.functions.dates import instant, on_days
 from raincheck.jobs.audit import Run
 from raincheck.operators.constraints import accepted, all_present, rejected
 from raincheck.operators.projection import conform
@@ -50,12 +50,6 @@ def fetch_and_store(
     return _best_tries(table.read(days).join(requests, "request_id", "left_semi"))
 
 
-def unanswered_requests(warehouse: Warehouse) -> DataFrame:
-    """The stored requests that are still waiting for a successful try."""
-    tries = warehouse.weather_answers.read()
-    return _best_tries(tries).where(F.col("body_text").isNull()).select(*schemas.WEATHER_REQUEST)
-
-
 def ingest_weather(
     warehouse: Warehouse, requests: DataFrame, service: WeatherService, max_in_flight: int, now: datetime
 ) -> Ingestion:
@@ -64,12 +58,7 @@ def ingest_weather(
     Each write skips what it stored before, so a restart neither loses nor repeats a payload.
     Failed and rejected requests do not hold up the others, but the run is logged as failed.
     """
-    answers = fetch_and_store(warehouse, requests, service, max_in_flight).withColumn("ingested_at", instant(now))
-    payloads = materialize(weather.parse_city_answers(answers).drop("body_text"))
-    lake.archive(payloads.where(all_present("extraction_timestamp")), warehouse.lake)
-    warehouse.staged_weather.append_new(payloads.where("outcome = 'staged'"))
-    warehouse.rejected_weather.append_new(payloads.where("outcome = 'rejected'"))
-
+    payloads = take_in_answers(warehouse, fetch_and_store(warehouse, requests, service, max_in_flight), now)
     counts = dict(payloads.groupBy("outcome").count().collect())
     problems = [f"{counts[outcome]} requests {outcome}" for outcome in ("failed", "rejected") if outcome in counts]
     Run(warehouse, "weather_ingestion", now).conclude("ingest", counts.get("staged", 0), problems)
@@ -86,6 +75,16 @@ def ingest_weather(
     return Ingestion(outcomes, problems)
 
 
+def take_in_answers(warehouse: Warehouse, answers: DataFrame, now: datetime) -> DataFrame:
+    """Archive the answers to city requests and stage the usable ones, each once. Returns them as payloads."""
+    stamped = answers.withColumn("ingested_at", instant(now))
+    payloads = materialize(weather.parse_city_answers(stamped).drop("body_text"))
+    lake.archive(payloads.where(all_present("extraction_timestamp")), warehouse.lake)
+    warehouse.staged_weather.append_new(payloads.where("outcome = 'staged'"))
+    warehouse.rejected_weather.append_new(payloads.where("outcome = 'rejected'"))
+    return payloads
+
+
 def stage_payloads(warehouse: Warehouse, payloads: DataFrame, keys: Sequence[str] | None = None) -> None:
     """Parse payloads once, stage them with their readings, and quarantine those that do not fit.
 
@@ -99,7 +98,8 @@ def stage_payloads(warehouse: Warehouse, payloads: DataFrame, keys: Sequence[str
 def replay_documents(warehouse: Warehouse, documents: DataFrame, now: datetime) -> DataFrame:
     """Restore staging from archived documents alone, and return the one kept for each city and time.
 
-    Polls that staging holds already are left as they are, so a second replay adds nothing.
+    Polls that staging holds already are left as they are, so a second replay adds nothing. The
+    restored days no longer count as purged, so their daily weather can be recomputed.
     """
     arrival = {"ingested_at": instant(now)}
     with cached(weather.parse_documents(documents)) as parsed:
@@ -107,6 +107,9 @@ def replay_documents(warehouse: Warehouse, documents: DataFrame, now: datetime)
         warehouse.rejected_weather.append_new(skipped.withColumns(arrival))
         polls = materialize(weather.one_document_per_poll(accepted(parsed)))
     warehouse.staged_weather.append_new(polls.withColumns(arrival), keys=["city_name", "extraction_timestamp"])
+    if warehouse.purged_days.has_files():
+        restored = warehouse.staged_weather.days_of(polls)
+        warehouse.purged_days.rewrite(lambda purged: purged.where(~on_days("date", restored)))
     return polls
 
 

@@ -39,8 +39,8 @@ class CountCheck:
     expected: int = 0
 
 
-def run_count_checks(rows: DataFrame, checks: Sequence[CountCheck]) -> DataFrame:
-    """One verdict per check, all from a single aggregation, also for empty input."""
+def run_count_checks(rows: DataFrame, checks: Sequence[CountCheck], by: Sequence[str] = ()) -> DataFrame:
+    """One verdict per check and group, all from a single aggregation. Without groups, also for empty input."""
     verdicts = [
         F.struct(
             F.lit(check.name).alias("check_name"),
@@ -50,12 +50,12 @@ def run_count_checks(rows: DataFrame, checks: Sequence[CountCheck]) -> DataFrame
         )
         for check in checks
     ]
-    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return rows.groupBy(*by).agg(F.array(*verdicts).alias("verdicts")).select(*by, F.inline("verdicts"))
 
 
 def failed_names(verdicts: DataFrame, name: str = "check_name") -> list[str]:
-    """The names of the checks that failed, from a frame with one row per check."""
-    return sorted(row[name] for row in verdicts.where(~F.col("check_passed")).select(name).collect())
+    """The names of the checks that failed, each once."""
+    return sorted(row[name] for row in verdicts.where(~F.col("check_passed")).select(name).distinct().collect())
 
 
 @dataclass(frozen=True)

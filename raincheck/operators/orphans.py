@@ -1,15 +1,30 @@
 """Referential checks between a fact table and its dimensions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from raincheck.operators.projection import union_by_name
 
-def orphans(
-    facts: DataFrame, dimension: DataFrame, key: str, *measures: Column, by: Sequence[str] = ()
+
+def by_foreign_key(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], *measures: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate ``measures`` for each value of ``key`` that the dimension lacks, null included.
+    """Aggregate ``measures`` for each ``dimension`` and each ``id`` in the facts' ``<dimension>_id``.
 
-    The facts are aggregated before the join, so a burst of one bad key reaches it as one row.
+    ``is_orphan`` marks the ids that their dimension lacks, null included. The facts are read once
+    and aggregated before the join, so a burst of one bad id reaches it as one row.
     """
-    return facts.groupBy(key, *by).agg(*measures).join(dimension.select(key), key, "left_anti")
+
+    def tagged_id(name: str) -> tuple[Column, Column]:
+        return F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("id")
+
+    known = union_by_name(*(table.select(*tagged_id(name)) for name, table in dimensions.items()))
+    return (
+        facts.select("*", F.inline(F.array(*(F.struct(*tagged_id(name)) for name in dimensions))))
+        .groupBy("dimension", "id", *by)
+        .agg(*measures)
+        .join(known.withColumn("is_orphan", F.lit(False)), ["dimension", "id"], "left")
+        .fillna({"is_orphan": True})
+    )

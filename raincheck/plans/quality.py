@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.amounts import line_amount, money_total, staged_amount
 from raincheck.functions.comparisons import OPERATORS, satisfies
-from raincheck.functions.dates import as_utc, instant
+from raincheck.functions.dates import as_utc, between_days, instant
 from raincheck.functions.statistics import sum_or_zero
 from raincheck.operators.checks import CountCheck, run_count_checks
 from raincheck.operators.constraints import all_present
 from raincheck.operators.expectations import evaluate, expect_between, expect_not_null, expect_unique
 from raincheck.operators.lookup import lookup
-from raincheck.operators.orphans import orphans
+from raincheck.operators.orphans import by_foreign_key
 from raincheck.operators.projection import union_by_name, with_column_once
 from raincheck.plans.sales import LINE_KEY, LINE_VALUES, with_sale_date
+from raincheck.sources.feeds import Feeds
 from raincheck.sources.literals import calendar
 
 # A line above either limit is suspicious.
@@ -59,17 +60,25 @@ def day_verdicts(lines: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def standard_checks(lines: DataFrame, stores: DataFrame, products: DataFrame, day: date, now: datetime) -> DataFrame:
-    """The eight standard verdicts on one day's cleaned amounts. Future lines count on any day."""
-    lines = with_sale_date(lines)
-    of_day = _fault_counts(lines.where(F.col("sale_date") == day), stores, products, line_amount(), now)
-    from_today = lines.where(F.col("sale_date") >= as_utc(now).date())
+def standard_checks(cleaned: DataFrame, stores: DataFrame, products: DataFrame, day: date, now: datetime) -> DataFrame:
+    """The eight standard verdicts on one day's cleaned lines. Future lines count on any day."""
+    cleaned = with_sale_date(cleaned)
+    of_day = _fault_counts(cleaned.where(F.col("sale_date") == day), stores, products, F.col("total_amount"), now)
+    counts = union_by_name(of_day.drop("future_transactions"), _future_lines(cleaned, now))
+    return run_count_checks(counts, _standard_counts())
+
+
+def load_audit(cleaned: DataFrame, feeds: Feeds, first_day: date, last_day: date, now: datetime) -> DataFrame:
+    """The standard verdicts for every ``sale_date`` of a range, and one on its staged lines that were not loaded."""
+    in_range = between_days("sale_date", first_day, last_day)
+    stored = _fault_counts(cleaned.where(in_range), feeds.stores, feeds.products, F.col("total_amount"), now)
+    staged = feeds.lines.where(in_range).groupBy("sale_date").agg(F.count("*").alias("staged_lines"))
+    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     counts = union_by_name(
-        of_day.drop("future_transactions"), from_today.agg(_lines_after(now).alias("future_transactions"))
+        stored.drop("future_transactions"), staged, _future_lines(cleaned, now).withColumn("sale_date", every_day)
     )
-    checks = [CountCheck(name, sum_or_zero(name)) for name in FAULTS]
-    checks.append(CountCheck("has_data_for_yesterday", (sum_or_zero("line_count") > 0).cast("int"), expected=1))
-    return run_count_checks(counts, checks)
+    unloaded = CountCheck("unloaded_lines", sum_or_zero("staged_lines") - sum_or_zero("line_count"))
+    return run_count_checks(counts, [*_standard_counts(), unloaded], by=["sale_date"])
 
 
 def daily_quality_metrics(
@@ -119,21 +128,15 @@ def duplicate_keys(lines: DataFrame) -> DataFrame:
 
 def orphan_keys(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The store and product ids that lines use but the dimensions lack, with what is at stake."""
-
-    def missing(name: str, dimension: DataFrame) -> DataFrame:
-        key = f"{name}_id"
-        found = orphans(
-            lines,
-            dimension,
-            key,
-            F.count("*").alias("line_count"),
-            money_total(line_amount()).alias("total_amount"),
-            F.min("transaction_date").alias("first_seen"),
-            F.max("transaction_date").alias("last_seen"),
-        )
-        return found.withColumnRenamed(key, "missing_id").select(F.lit(name).alias("dimension"), "*")
-
-    return union_by_name(missing("store", stores), missing("product", products))
+    used_ids = by_foreign_key(
+        lines,
+        {"store": stores, "product": products},
+        F.count("*").alias("line_count"),
+        money_total(line_amount()).alias("total_amount"),
+        F.min("transaction_date").alias("first_seen"),
+        F.max("transaction_date").alias("last_seen"),
+    )
+    return used_ids.where("is_orphan").drop("is_orphan").withColumnRenamed("id", "missing_id")
 
 
 def check_verdicts(measurements: DataFrame) -> DataFrame:
@@ -170,17 +173,34 @@ def _lines_after(moment: datetime) -> Column:
 
 
 def _fault_counts(lines: DataFrame, stores: DataFrame, products: DataFrame, amount: Column, now: datetime) -> DataFrame:
-    """Partial counts of lines and ``FAULTS`` by ``sale_date``, to be summed by the caller."""
-    own_faults = lines.groupBy("sale_date").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(amount < 0).alias("negative_amounts_count"),
-        _storeless_lines().alias("null_store_ids"),
-        _lines_after(now).alias("future_transactions"),
-        F.count_if(F.col("quantity") > MAX_QUANTITY).alias("suspicious_quantities"),
-        F.count_if(amount > MAX_LINE_AMOUNT).alias("suspicious_receipts"),
-    )
-    return union_by_name(
-        own_faults,
-        orphans(lines, stores, "store_id", F.count("*").alias("orphaned_store_records"), by=["sale_date"]),
-        orphans(lines, products, "product_id", F.count("*").alias("orphaned_product_records"), by=["sale_date"]),
+    """The ``line_count`` and ``FAULTS`` of each ``sale_date``."""
+    own_counts = {
+        "line_count": F.count("*"),
+        "negative_amounts_count": F.count_if(amount < 0),
+        "null_store_ids": _storeless_lines(),
+        "future_transactions": _lines_after(now),
+        "suspicious_quantities": F.count_if(F.col("quantity") > MAX_QUANTITY),
+        "suspicious_receipts": F.count_if(amount > MAX_LINE_AMOUNT),
+    }
+    dimensions, side = {"store": stores, "product": products}, F.col("dimension")
+    measures = (count.alias(name) for name, count in own_counts.items())
+    orphaned = F.when(F.col("is_orphan"), F.col("line_count"))
+    # Every line is counted under its store and again under its product, so one side has all its own faults.
+    return (
+        by_foreign_key(lines, dimensions, *measures, by=["sale_date"])
+        .groupBy("sale_date")
+        .agg(
+            *(sum_or_zero(F.when(side == "store", F.col(name))).alias(name) for name in own_counts),
+            *(sum_or_zero(F.when(side == name, orphaned)).alias(f"orphaned_{name}_records") for name in dimensions),
+        )
     )
+
+
+def _standard_counts() -> list[CountCheck]:
+    has_data = CountCheck("has_data_for_yesterday", (sum_or_zero("line_count") > 0).cast("int"), expected=1)
+    return [*(CountCheck(name, sum_or_zero(name)) for name in FAULTS), has_data]
+
+
+def _future_lines(cleaned: DataFrame, now: datetime) -> DataFrame:
+    from_today = cleaned.where(F.col("sale_date") >= as_utc(now).date())
+    return from_today.agg(_lines_after(now).alias("future_transactions"))

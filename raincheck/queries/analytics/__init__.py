@@ -1,9 +1,10 @@
 """Analyses of stores, baskets and the effect of the weather."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.functions.dates import month_start
 from raincheck.plans import (
     baskets,
     distinct_sketches,
@@ -22,12 +23,14 @@ from raincheck.sources.warehouse import Warehouse
 
 def sales_weather_correlation(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> DataFrame:
     """Ninety days' correlation of sales with temperature per store and condition, with advice."""
-    return weather_effects.sales_weather_correlation(daily_sales_weather(spark, data_dir), as_of)
+    first_day = as_of - timedelta(days=weather_effects.CORRELATION_DAYS)
+    return weather_effects.sales_weather_correlation(daily_sales_weather(spark, data_dir, since=first_day), as_of)
 
 
 def store_performance_ranking(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> DataFrame:
     """Stores ranked by monthly sales, with their trend and their standing in their city."""
-    return store_performance.store_ranking(daily_sales_weather(spark, data_dir), as_of)
+    first_day = month_start(as_of, store_performance.RANKING_MONTHS)
+    return store_performance.store_ranking(daily_sales_weather(spark, data_dir, since=first_day), as_of)
 
 
 def monthly_store_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

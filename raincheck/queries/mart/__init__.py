@@ -1,18 +1,18 @@
 """Building, refreshing and delivering the sales and weather mart."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import instant, midnight
-from raincheck.jobs import mart_refresh, reports
+from raincheck.functions.dates import as_utc, instant, midnight
+from raincheck.jobs import analytics, mart_refresh, reports, rollback
 from raincheck.jobs.backfill import backfill
 from raincheck.jobs.daily_run import DailyRun
+from raincheck.jobs.sales_load import load_sales
 from raincheck.plans import mart, weather
-from raincheck.queries.period import FIRST_DAY, LAST_DAY, LAST_NIGHT, NOW, WEEK_AGO
+from raincheck.queries.period import BAD_IMPORT_DAY, FIRST_DAY, LAST_DAY, LAST_NIGHT, NOW, WEEK_AGO
 from raincheck.queries.weather import weather_daily
 from raincheck.sources.csv_files import read_reports
 from raincheck.sources.database import Database
@@ -21,9 +21,13 @@ from raincheck.sources.scratch import materialize
 from raincheck.sources.warehouse import Warehouse
 
 
-def daily_sales_weather(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
-    """Each active store's daily sales, top category and weather, for all days or just one."""
+def daily_sales_weather(
+    spark: SparkSession, data_dir: str, *, day: date | None = None, since: date | None = None
+) -> DataFrame:
+    """Each active store's daily sales, top category and weather: for all days, one, or those from one on."""
     feeds = Feeds.from_folder(spark, data_dir).on_days(day and [day])
+    if since:
+        feeds = feeds.since(since)
     weather_days = weather.weather_daily(feeds.weather_raw, feeds.city_aliases)
     return mart.daily_sales_weather(feeds.lines, feeds.stores, feeds.products, weather_days)
 
@@ -93,7 +97,7 @@ def mart_database_publish(
 
     Without a JDBC ``url`` the database is an embedded one, which only a local session can reach.
     """
-    database = Database(spark, url or f"jdbc:derby:memory:mart_{uuid.uuid4().hex};create=true")
+    database = Database(spark, url) if url else Database.embedded(spark)
     rows = materialize(daily_sales_weather(spark, data_dir, day=day))
     database.publish_mart(rows, day)
     database.publish_mart(rows, day)
@@ -116,6 +120,39 @@ def warehouse_gated_backfill(spark: SparkSession, data_dir: str, *, now: datetim
     return backfill(warehouse, feeds, now)
 
 
+def mart_analytics_job(
+    spark: SparkSession, data_dir: str, *, first_run: datetime = WEEK_AGO, now: datetime = NOW
+) -> DataFrame:
+    """Publish the correlation and ranking reports after each of two refreshes, and total them per city."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
+    for arrived, moment in ((feeds.arrived_before(first_run), first_run), (feeds, now)):
+        mart_refresh.refresh_mart(warehouse, arrived, moment)
+        analytics.publish_analytics(warehouse, as_utc(moment).date(), warehouse.exports)
+    return analytics.control_totals(spark, warehouse.exports)
+
+
+def sales_batch_rollback(
+    spark: SparkSession, data_dir: str, *, imported_on: date = BAD_IMPORT_DAY, now: datetime = NOW
+) -> DataFrame:
+    """Withdraw the batches imported on one day from a full warehouse, and show the store days that they fed."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
+    before = materialize(daily_sales_weather(spark, data_dir))
+    warehouse.staged_sales.append(feeds.lines)
+    load_sales(warehouse, feeds.lines, "initial", now)
+    mart_refresh.upsert_mart(warehouse, before, now)
+
+    batches = feeds.lines.where(F.to_date("imported_at") == imported_on)
+    rollback.withdraw_batches(warehouse, batches, feeds.products, now)
+    lost = mart.dated_lines(warehouse.withdrawn_sales.read()).groupBy(*mart.STORE_DAY).count()
+    return (
+        lost.withColumnRenamed("count", "withdrawn_lines")
+        .join(before.select(*mart.STORE_DAY, F.col("total_sales").alias("sales_before")), mart.STORE_DAY)
+        .join(warehouse.mart.read().withColumn("action", F.lit("restated")), mart.STORE_DAY, "left")
+        .fillna({"action": "deleted"})
+        .select(*mart.STORE_DAY, "action", "withdrawn_lines", "sales_before", *rollback.SALES_FIGURES)
+    )
+
+
 def _built_and_refreshed(spark: SparkSession, data_dir: str, first_run: datetime, now: datetime) -> Warehouse:
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
     mart_refresh.refresh_mart(warehouse, feeds.arrived_before(first_run), first_run)

@@ -12,3 +12,5 @@ LAST_NIGHT = datetime(2026, 4, 21, 2, tzinfo=UTC)
 WEEK_AGO = datetime(2026, 4, 14, 12, tzinfo=UTC)
 # Models learn from the days before this one and are scored from it on.
 FIRST_SCORED_DAY = date(2026, 4, 1)
+# The day whose import batches are withdrawn.
+BAD_IMPORT_DAY = date(2026, 4, 15)

@@ -1,12 +1,15 @@
 """Data quality: checks, constraints, and accounts of what is missing or left out."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.jobs.quality import run_sql_suite, run_standard_suite
+from raincheck.functions.amounts import staged_amount
+from raincheck.functions.dates import days_from, midnight
+from raincheck.jobs.quality import audit_loads, run_sql_suite, run_standard_suite
+from raincheck.jobs.sales_load import load_sales
 from raincheck.jobs.sales_staging import validate_sales
 from raincheck.operators.checks import SqlCheck
 from raincheck.operators.constraints import rule_counts, with_reason
@@ -19,9 +22,25 @@ from raincheck.sources.warehouse import Warehouse
 
 def quality_suite_job(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, now: datetime = NOW) -> DataFrame:
     """The stored verdicts of the eight standard checks for a day."""
-    return run_standard_suite(
-        Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir), day, now, fail_on_error=False
-    )
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
+    return run_standard_suite(warehouse, sales.with_clean_amounts(feeds.lines), feeds, day, now, fail_on_error=False)
+
+
+def ods_load_audit(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, now: datetime = NOW
+) -> DataFrame:
+    """Audit a cleaned table that was left stale and unclipped, reload its last week, and audit it again."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
+    stale = feeds.arrived_before(midnight(last_day)).lines.where(F.col("sale_date").isNotNull())
+    warehouse.sales.append(stale.withColumn("total_amount", staged_amount()))
+
+    def audit(name: str) -> DataFrame:
+        verdicts = audit_loads(warehouse, feeds, first_day, last_day, now, f"audit_{name}", fail_on_error=False)
+        return verdicts.select(F.lit(name).alias("audit"), "*")
+
+    before = audit("before")
+    load_sales(warehouse, feeds.on_days(days_from(last_day - timedelta(days=6), last_day)).lines, "reload", now)
+    return before.union(audit("after"))
 
 
 def sales_load_checks(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

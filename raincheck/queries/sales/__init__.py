@@ -1,6 +1,7 @@
 """Staging, cleaning and loading of receipt lines and their dimensions."""
 
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from raincheck import schemas
 from raincheck.functions.amounts import money_total
 from raincheck.functions.dates import instant
 from raincheck.jobs import dimensions, sales_load, sales_staging
+from raincheck.jobs.sales_database import transform_database_day
 from raincheck.operators.projection import union_by_name
-from raincheck.plans import coverage, sales, till_records
+from raincheck.plans import coverage, price_history, sales, till_records
 from raincheck.queries.period import LAST_DAY, LAST_NIGHT, NOW, WEEK_AGO
 from raincheck.sources import csv_files
+from raincheck.sources.database import Database
 from raincheck.sources.feeds import Feeds, read_input
 from raincheck.sources.scratch import new_folder
 from raincheck.sources.warehouse import Warehouse
@@ -62,6 +65,23 @@ def sales_transform_job(
     return warehouse.mart.read().select(*schemas.MART_SALES, F.lit(len(failed)).alias("failed_checks"))
 
 
+def sales_database_job(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, now: datetime = LAST_NIGHT, url: str | None = None
+) -> DataFrame:
+    """Stage all lines in a database, clean two days there, the last one twice, and return the cleaned table.
+
+    Both tables get new names. Without a JDBC ``url`` the database is an embedded one, which only a
+    local session can reach.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    staging, cleaned = (f"{layer}_sales_{uuid.uuid4().hex[:12]}" for layer in ("staged", "cleaned"))
+    database.replace_rows(staging, schemas.SALE, read_input(spark, data_dir, "receipt_lines"))
+    database.create_table(cleaned, schemas.CLEAN_SALES)
+    for due, batch_id in ((day - timedelta(days=1), "first"), (day, "second"), (day, "third")):
+        transform_database_day(database, due, now, batch_id, staging, cleaned)
+    return database.read_table(cleaned, schemas.CLEAN_SALES, "store_id")
+
+
 def ods_day_reload(
     spark: SparkSession,
     data_dir: str,
@@ -109,3 +129,10 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.products.append(read_input(spark, data_dir, "products"))
     dimensions.upsert_products(warehouse, read_input(spark, data_dir, "product_updates"))
     return warehouse.products.read()
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product's category and list price, with its revenue and its value at that price."""
+    feeds = Feeds.from_folder(spark, data_dir)
+    versions = price_history.product_versions(feeds.products, read_input(spark, data_dir, "product_updates"))
+    return price_history.with_sales(versions, feeds.lines)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raincheck import schemas
 from raincheck.functions.dates import instant
-from raincheck.jobs import weather_ingestion, weather_rollup
+from raincheck.jobs import weather_ingestion, weather_retry, weather_rollup
 from raincheck.operators.constraints import rejected
 from raincheck.operators.projection import conform, union_by_name
 from raincheck.plans import coverage, forecasts, service_log, weather
@@ -26,6 +26,24 @@ def weather_ingestion_job(spark: SparkSession, data_dir: str, *, now: datetime =
     return weather_ingestion.ingest_weather(warehouse, requests, RecordedService(), core_count(spark), now).outcomes
 
 
+def weather_retry_job(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Put all requests to the recorded service, retry the unanswered ones three times, and show each one's state."""
+    warehouse, calls = Warehouse.scratch(spark), read_input(spark, data_dir, "weather_calls")
+    service, lanes = RecordedService(), core_count(spark)
+    answers = weather_ingestion.fetch_and_store(warehouse, calls, service, lanes)
+    weather_ingestion.take_in_answers(warehouse, answers.where(F.col("endpoint") == "city"), now)
+    for _ in range(weather_retry.MAX_RUNS - 1):
+        weather_retry.retry_requests(warehouse, service, lanes, now, recording=calls)
+    staged = warehouse.staged_weather.read().select("ingestion_id", F.lit(True)).toDF("request_id", "staged")
+    return (
+        weather_retry.request_states(warehouse)
+        .withColumnRenamed("replied_at", "answered_at")
+        .join(staged, "request_id", "left")
+        .fillna({"staged": False})
+        .select("request_id", "endpoint", "runs", "attempts", "outcome", "answered_at", "body_text", "staged")
+    )
+
+
 def fetch_weather_by_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current weather at each requested point, from the recorded service."""
     return weather.parse_place_answers(_fetched(spark, data_dir, "coords"))
@@ -107,9 +125,10 @@ def raw_lake_replay(spark: SparkSession, data_dir: str, *, now: datetime = NOW)
 
 def raw_weather_retention(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> DataFrame:
     """Purge a staged copy of all payloads, and count each day's rows before and after."""
-    staging, payloads = Warehouse.scratch(spark).staged_weather, Feeds.from_folder(spark, data_dir).weather_raw
+    warehouse, payloads = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir).weather_raw
+    staging = warehouse.staged_weather
     staging.append(payloads)
-    weather_rollup.purge_expired(staging, as_of)
+    weather_rollup.purge_expired(warehouse, as_of)
     kept = F.col("kept")
     return (
         union_by_name(payloads, staging.read().withColumn("kept", F.lit(True)))

@@ -1,5 +1,4 @@
 -- What each distinct current-weather document says, whether it was staged or fetched.
--- uses: service_answers
 WITH fields AS (
     SELECT document,
            if(json_valid(document), document, '{}') AS safe,
@@ -22,7 +21,8 @@ WITH fields AS (
     FROM (
         SELECT raw_json AS document FROM weather_raw
         UNION
-        SELECT body FROM service_answers WHERE endpoint <> 'forecast' AND body IS NOT NULL
+        SELECT body FROM (SELECT unnest(replies).body_text AS body FROM weather_calls WHERE endpoint <> 'forecast')
+        WHERE body IS NOT NULL
     )
 )
 SELECT document,

@@ -133,9 +133,12 @@ def is_answer(reply: Reply) -> bool:
 
 
 def ask_until_answered(service: WeatherService, request: Request) -> tuple[int, Reply]:
-    """The number of attempts made and the answer, which is an empty reply if none came."""
+    """The number of attempts made and the answer, which is an empty reply if none came.
+
+    For the service, attempts are numbered on from the request's ``earlier_attempts``, if it has any.
+    """
     for attempt in range(1, MAX_ATTEMPTS + 1):
-        reply = service.ask(request, attempt, TIMEOUT_SECONDS)
+        reply = service.ask(request, request.get("earlier_attempts", 0) + attempt, TIMEOUT_SECONDS)
         if is_answer(reply):
             return attempt, reply
         if attempt < MAX_ATTEMPTS:

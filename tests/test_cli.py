@@ -1,10 +1,10 @@
 import json
-import uuid
 
 import pytest
 
 from raincheck import schemas
 from raincheck.cli import main
+from raincheck.jobs import weather_retry
 from raincheck.sources.csv_files import read_sales
 from raincheck.sources.database import Database
 from raincheck.sources.feeds import read_input
@@ -52,12 +52,19 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, data, tmp_path,
 
     url = f"{warehouse.exports}/daily_reports/year=2026/month=04/day=20"
     assert run("report") == {"status": "success", "file_url": url, "row_count": 1, "date": "2026-04-20"}
-    database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    database = Database.embedded(spark)
     monkeypatch.setenv("DATABASE_URL", database.url)
     run("publish")
     published = rows(database.read_mart(DAY), "store_name", "total_sales", "avg_temperature_c", "precipitation_mm")
     assert published == [("Renamed", 90, 5, 2)]
 
+    run("publish-analytics")
+    assert values(spark.read.parquet(f"{warehouse.exports}/store_performance_ranking"), "monthly_sales_rub") == [90]
+    run("plan-orders", "--source", f"{data}/stock_counts.parquet", "--output", tmp_path / "orders")
+    assert values(spark.read.parquet(str(tmp_path / "orders")), "predicted_units") == [10]
+    assert run("roll-back-sales", "--batch-ids", "batch_20260421_120000", "unknown")["mart"] == 1
+    assert warehouse.mart.read().isEmpty()
+
 
 def test_failed_runs_exit_with_one_and_say_why(run, data):
     bad_day = ("--input", data, "--day", "2026-04-19")
@@ -77,11 +84,26 @@ def test_history_and_checks_from_a_file(run, data, tmp_path):
     assert run("check-sql", "--checks", tmp_path / "checks.json") == {"status": "success", "sales": True}
 
 
-def test_load_test_data_passes_the_daily_run(warehouse, run, data):
-    run("seed-dimensions", "--input", data)
-    run("generate-sales", "--days", 2, "--receipts-per-day", 20)
-    assert run("daily-run")["report"] == 1
-    assert values(warehouse.mart.read(), "total_transactions") == [20]
+def test_checks_look_at_what_was_loaded(warehouse, run, data):
+    assert run("check", "--input", data) == (1, "quality checks failed: has_data_for_yesterday")
+    audit = ("audit-loads", "--input", data, "--first-day", DAY, "--last-day", DAY)
+    assert run(*audit) == (1, "quality checks failed: has_data_for_yesterday, unloaded_lines")
+    assert run("daily-run", "--input", data)["report"] == 1
+    assert run("check", "--input", data) == run(*audit) == {"status": "success"}
+
+
+def test_units_and_language_reach_the_service(run, monkeypatch):
+    services = []
+
+    def retry(warehouse, service, *_):
+        services.append((service.units, service.language))
+        return weather_retry.Backlog(0, 2, 1)
+
+    monkeypatch.setattr(weather_retry, "retry_requests", retry)
+    for options in ([], ["--units", "imperial", "--language", "en"]):
+        outcome = run("retry-weather", "--service-url", "https://weather.invalid", *options)
+        assert outcome == (1, "2 requests open, 1 abandoned")
+    assert services == [("metric", "ru"), ("imperial", "en")]
 
 
 def test_streams_and_queries(spark, warehouse, run, data, tmp_path):
@@ -93,9 +115,12 @@ def test_streams_and_queries(spark, warehouse, run, data, tmp_path):
 
 
 def test_lines_can_be_copied_from_a_database(spark, warehouse, run, data, monkeypatch):
-    url, lines = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", read_input(spark, data, "receipt_lines")
+    url, lines = Database.embedded(spark).url, read_input(spark, data, "receipt_lines")
     lines.write.jdbc(url, "staging.sales")
     monkeypatch.setenv("DATABASE_URL", url)
+    assert run("transform-database")["rows_affected"] == 1
+    run("copy-sales", "--table", "staging.sales", "--only-day", DAY)
+    assert values(warehouse.staged_sales.read(), "sale_date") == [DAY]
     run("copy-sales", "--table", "staging.sales")
     assert rows(warehouse.staged_sales.read(), *schemas.SALE) == rows(lines, *schemas.SALE)
 

@@ -3,17 +3,21 @@ from datetime import date, timedelta
 import pytest
 
 from raincheck import schemas
-from raincheck.jobs import backfill, mart_refresh
+from raincheck.jobs import backfill, mart_refresh, weather_ingestion, weather_rollup
+from raincheck.jobs.analytics import control_totals, publish_analytics
 from raincheck.jobs.daily_run import STEPS, DailyRun
 from raincheck.operators.checks import ChecksFailed
 from raincheck.plans.weather import weather_daily
 from raincheck.queries import analytics
+from raincheck.queries.definitions import sql_definition
 from raincheck.queries.mart import daily_sales_weather
 from tests.support import (
     DAY,
     NOW,
+    assert_matches_definition,
     at,
     data_files,
+    database,
     document,
     feeds_of,
     frame,
@@ -80,13 +84,40 @@ def test_a_refresh_revises_touched_days_only_and_survives_a_stop(spark, warehous
     assert values(warehouse.mart_refreshes.read(), "rows_affected") == [2, 3]
 
 
-def test_a_straggler_does_not_replace_the_weather_of_a_purged_day(spark, warehouse):
-    mart_refresh.refresh_mart(
-        warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=[payload(1), payload(2)]), NOW
+def test_rows_that_land_after_a_refresh_with_an_earlier_stamp_reach_the_next(spark, warehouse):
+    early = [sold_on(18), sold_on(19), sold_on(20)]
+    mart_refresh.refresh_mart(warehouse, feeds_of(spark, receipt_lines=early), NOW)
+    stamp = NOW - timedelta(minutes=1)
+    feeds = feeds_of(
+        spark,
+        receipt_lines=[*early, sold_on(19, transaction_id="T2", imported_at=stamp)],
+        weather_raw=[payload(1, ingested_at=stamp)],
     )
-    straggler = payload(3, raw_json=document(temp=40), ingested_at=NOW)
-    mart_refresh.refresh_mart(warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=[straggler]), LATER)
-    assert values(warehouse.mart.read(), "avg_temperature_c") == [5]
+    assert mart_refresh.refresh_mart(warehouse, feeds, LATER).rows_affected == 2
+    found = rows(warehouse.mart.read(), "report_date", "total_transactions", "avg_temperature_c")
+    assert [row[1:] for row in found] == [(1, None), (2, None), (1, 5)]
+
+
+def test_a_day_with_a_bad_reading_removed_replaces_the_stored_one(spark, warehouse):
+    readings = [payload(1, raw_json=document(temp=10)), payload(2, raw_json=document(temp=900))]
+    for moment, kept, mean in ((NOW, readings, 455), (LATER, readings[:1], 10)):
+        mart_refresh.refresh_mart(warehouse, feeds_of(spark, receipt_lines=[line()], weather_raw=kept), moment)
+        assert values(warehouse.mart.read(), "avg_temperature_c") == [mean]
+
+
+def test_a_straggler_does_not_replace_the_weather_of_a_purged_day_until_it_is_restored(spark, warehouse):
+    def stage_and_roll_up(*payloads):
+        weather_ingestion.stage_payloads(warehouse, frame(spark, schemas.WEATHER_RAW, payloads))
+        feeds = warehouse.feeds()
+        weather_rollup.upsert_weather_days(warehouse, feeds.weather_raw, feeds.city_aliases, NOW)
+        return rows(warehouse.weather_daily.read(), "avg_temperature", "measurements_count")
+
+    original = document(_metadata={"extraction_timestamp": "2026-04-20T09:00:00Z"})
+    assert stage_and_roll_up(payload(1, raw_json=original)) == [(5, 1)]
+    weather_rollup.purge_expired(warehouse, DAY + timedelta(days=31))
+    assert stage_and_roll_up(*(payload(n, "2026-04-20 12:00", document(temp=20)) for n in (2, 3))) == [(5, 1)]
+    weather_ingestion.replay_documents(warehouse, frame(spark, {"raw_json": "string"}, [(original,)]), NOW)
+    assert stage_and_roll_up() == [(15, 3)]
 
 
 def test_each_kind_of_refresh_changes_its_own_columns(spark, warehouse):
@@ -161,3 +192,37 @@ def test_a_later_backfill_retries_blocked_days_and_reloads_others_only_if_asked(
     mended = feeds_of(spark, receipt_lines=[sold_on(19, quantity=2), sold_on(20)])
     assert values(backfill.backfill(warehouse, mended, LATER), "total_sales") == [10, 10]
     assert values(backfill.backfill(warehouse, mended, LATER, reload=True), "total_sales") == [10, 20]
+
+
+def test_a_day_that_a_reload_blocks_leaves_the_mart(spark, warehouse):
+    backfill.backfill(warehouse, feeds_of(spark, receipt_lines=[line()]), NOW)
+    spoiled = feeds_of(spark, receipt_lines=[line(), line(store_id=None)])
+    state = backfill.backfill(warehouse, spoiled, LATER, reload=True)
+    assert rows(state, "published", "mart_rows", "total_sales") == [(False, 0, 0)]
+
+
+def test_a_daily_rerun_keeps_neither_old_rejects_nor_old_lines(spark, warehouse):
+    for hours, store_id, counts in ((0, None, (1, 0)), (1, 1, (0, 1)), (2, None, (1, 0))):
+        feeds = feeds_of(spark, receipt_lines=[line(store_id=store_id)])
+        DailyRun(warehouse, feeds, DAY, NOW + timedelta(hours=hours)).execute(stop_after="ods_sales")
+        assert (warehouse.rejected_sales.read().count(), warehouse.sales.read().count()) == counts
+
+
+def test_published_reports_equal_the_queries_and_a_rerun_replaces_only_its_own(spark, warehouse, mixed_data):
+    mart_refresh.upsert_mart(warehouse, daily_sales_weather(spark, mixed_data), NOW)
+    publish_analytics(warehouse, date(2026, 4, 14), warehouse.exports)
+    earlier = data_files(warehouse.exports)
+    for _ in range(2):
+        publish_analytics(warehouse, NOW.date(), warehouse.exports)
+    assert earlier.items() < data_files(warehouse.exports).items()
+
+    totals = control_totals(spark, warehouse.exports).where("as_of = '2026-04-21'")
+    for report, sales, is_flagged in (
+        ("sales_weather_correlation", "avg_daily_sales_rub", "recommendation <> 'Нет явной зависимости'"),
+        ("store_performance_ranking", "monthly_sales_rub", "trend = '📉 Падение'"),
+    ):
+        published = spark.read.parquet(f"{warehouse.exports}/{report}/as_of=2026-04-21")
+        assert_matches_definition(published, report, mixed_data)
+        sql = f"SELECT city_name, count(*), sum({sales}), count_if({is_flagged}) FROM ({sql_definition(report)})"
+        found = rows(totals.where(f"report = '{report}'").drop("as_of", "report"))
+        assert found == sorted(database(mixed_data).sql(f"{sql} GROUP BY ALL").fetchall())

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from raincheck import schemas
 from raincheck.operators.lookup import lookup
+from raincheck.plans import baskets, store_performance
 from raincheck.queries import analytics, mart, operations, quality, sales, weather
-from tests.support import DAY, frame, line, settings
+from raincheck.sources.scratch import materialize
+from tests.support import DAY, frame, line, settings, values
 
 LAZY_QUERIES = [
     mart.daily_sales_weather,
@@ -56,6 +58,39 @@ def test_one_day_of_the_mart_filters_and_prunes_at_the_scan(spark, mixed_data, p
     assert "source_file" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "first_day"),
+    [(analytics.sales_weather_correlation, "2026-01-21"), (analytics.store_performance_ranking, "2026-01-01")],
+)
+def test_reports_filter_both_feeds_at_the_scan(spark, mixed_data, plan_of, monkeypatch, query, first_day):
+    monkeypatch.setattr(store_performance, "materialize", lambda rows: rows)
+    plan = plan_of(query(spark, mixed_data))
+    for table, column in (("receipt_lines", "transaction_date"), ("weather_raw", "extraction_timestamp")):
+        assert plan.count(f"GreaterThanOrEqual({column},{first_day}") == plan.count(f"{table}.parquet") > 0
+
+
+@pytest.mark.parametrize("query", [analytics.receipt_weather_asof, quality.daily_quality_metrics, quality.orphan_keys])
+def test_the_lines_are_scanned_once(spark, mixed_data, plan_of, query):
+    assert plan_of(query(spark, mixed_data)).count("receipt_lines.parquet") == 1
+
+
+def test_a_huge_basket_is_stored_once(spark, monkeypatch):
+    stored_ids = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
+        stored_ids.append(stored.agg(F.sum(sum(sizes))).first()[0] or 0)
+        return stored
+
+    monkeypatch.setattr(baskets, "materialize", counting)
+    alone = [line(transaction_id=f"alone {n}", product_id=n) for n in range(2000)]
+    together = [line(transaction_id=f"of {size}", product_id=n) for size in (2000, 3) for n in range(size)]
+    found = baskets.frequent_baskets(frame(spark, schemas.RECEIPT_LINES, alone + together), min_receipts=2)
+    assert values(found, "product_ids") == ["0,1", "0,1,2", "0,2", "1,2"]
+    assert sum(stored_ids) < 4100
+
+
 def test_staged_days_are_pruned_by_partition(spark, warehouse, plan_of):
     warehouse.staged_sales.append(frame(spark, schemas.RECEIPT_LINES, [line()]))
     assert re.search(r"PartitionFilters: .*sale_date.*2026-04-20", plan_of(warehouse.feeds().on_days([DAY]).lines))

@@ -1,9 +1,14 @@
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
 from raincheck import schemas
-from raincheck.jobs import dimensions, sales_load, sales_staging
+from raincheck.jobs import dimensions, mart_refresh, rollback, sales_database, sales_load, sales_staging
 from raincheck.jobs.audit import append_events
 from raincheck.operators.constraints import ConstraintViolation
+from raincheck.plans import price_history
+from raincheck.sources.database import Database
 from tests.support import DAY, NOW, at, data_files, event, feeds_of, frame, line, product, rows, store, values
 
 EARLIER = "2026-04-19 10:00"
@@ -47,6 +52,14 @@ def test_validation_splits_or_fails(spark, warehouse):
     assert values(warehouse.rejected_sales.read(), "reason") == ["negative_quantity,negative_total_amount"]
 
 
+def test_validating_a_load_again_replaces_both_sides_even_by_nothing(spark, warehouse):
+    sales_staging.validate_sales(warehouse, lines(spark, line(quantity=-5)), "other")
+    for quantity, valid, refused in ((-1, [], [-5, -1]), (1, [1], [-5]), (-1, [], [-5, -1])):
+        sales_staging.validate_sales(warehouse, lines(spark, line(quantity=quantity)), "load")
+        assert values(warehouse.validated_sales.read(), "quantity") == valid
+        assert values(warehouse.rejected_sales.read(), "quantity") == refused
+
+
 def test_load_modes(spark, warehouse):
     sales_load.load_sales(warehouse, lines(spark, line(), line(), line(transaction_date=EARLIER)), "first", NOW)
     sales_load.load_sales(warehouse, lines(spark, line()), "second", NOW)
@@ -73,6 +86,80 @@ def test_corrections_move_lines_and_repeated_merges_change_nothing(spark, wareho
     assert values(warehouse.rejected_sales.read(), "reason") == ["key_repeated_in_batch"] * 2 + ["null_quantity"]
 
 
+def test_a_correction_replaces_all_loaded_copies_of_its_key(spark, warehouse):
+    loaded = lines(spark, line(quantity=1, transaction_date=EARLIER), line(quantity=2), *[line(product_id=2)] * 2)
+    sales_load.load_sales(warehouse, loaded, "nightly", at("2026-04-20 12:00"))
+    sales_load.merge_sales(warehouse, lines(spark, line(quantity=7)), "correction")
+    assert rows(warehouse.sales.read(), "product_id", "quantity") == [(1, 7), (2, 1), (2, 1)]
+
+
+def test_a_small_merge_reads_only_the_days_it_changes(spark, warehouse):
+    old = line(transaction_id="old", transaction_date="2026-01-05 10:00")
+    sales_load.merge_sales(warehouse, lines(spark, old, line(transaction_date=EARLIER)), "history")
+    for name in data_files(f"{warehouse.sales.path}/sale_date=2026-01-05"):
+        Path(warehouse.sales.path, "sale_date=2026-01-05", name).write_text("spoiled on purpose, so that no read works")
+    sales_load.merge_sales(warehouse, lines(spark, line(quantity=7)), "correction")
+    assert rows(warehouse.sales.read_since(at(EARLIER).date()), "sale_date", "quantity") == [(DAY, 7)]
+
+
+def test_a_rollback_reaches_every_layer_survives_a_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
+    good = [line(batch_id="good"), line(transaction_date="2026-04-18 10:00")]
+    bad = [line(), line(quantity=-3), line(transaction_date=EARLIER), line(transaction_date=None)]
+    feeds = feeds_of(spark, receipt_lines=[*good, *(row | {"batch_id": "bad"} for row in bad)])
+    warehouse.staged_sales.append(feeds.lines)
+    sales_load.load_sales(warehouse, feeds.lines, "initial", NOW)
+    mart_refresh.refresh_mart(warehouse, feeds, NOW)
+    untouched = {name: time for name, time in data_files(warehouse.root).items() if "2026-04-18" in name}
+    batches = frame(spark, {"batch_id": "string"}, [("bad",), (None,)])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(rollback, "_unload", stop)
+        rollback.withdraw_batches(warehouse, batches, feeds.products, NOW)
+    reports = [list(rollback.withdraw_batches(warehouse, batches, feeds.products, NOW).values()) for _ in range(2)]
+    assert reports == [[0, 0, 3, 2], [0, 0, 0, 0]]
+
+    assert values(warehouse.withdrawn_sales.read(), "batch_id") == ["bad"] * 4
+    assert values(warehouse.staged_sales.read(), "batch_id") == [None, "good"]
+    assert [(day.day, amount) for day, amount in rows(warehouse.sales.read(), "sale_date", "total_amount")] == [
+        (18, 10),
+        (20, 10),
+    ]
+    assert rows(warehouse.mart.read(), "total_sales", "avg_receipt") == [(10, 10)] * 2
+    assert len(untouched) == 3 and untouched.items() < data_files(warehouse.root).items()
+    assert ("staging", 4) in rows(warehouse.audit_log.read(), "task_id", "rows_affected")
+
+
+def test_a_database_day_is_replaced_wholly_or_not_at_all(spark):
+    database = Database.embedded(spark)
+
+    def transform(batch_id, *staged, target=database):
+        database.replace_rows(sales_database.STAGING_TABLE, schemas.SALE, lines(spark, *staged))
+        return sales_database.transform_database_day(target, DAY, NOW, batch_id)
+
+    assert transform("first", line(), line(), line(transaction_id="T1 "), line(transaction_date=EARLIER)) == 3
+    assert transform("nothing", line(transaction_date=EARLIER)) == 0
+    with pytest.raises(Exception, match="more than 20 characters"):
+        transform("broken", line(), line(transaction_id="T" * 21), target=replace(database, max_text_length=20))
+    cleaned = database.read_table(sales_database.CLEANED_TABLE, schemas.CLEAN_SALES, "store_id")
+    assert rows(cleaned, "transaction_id", "etl_batch_id") == [("T1", "first"), ("T1", "first"), ("T1 ", "first")]
+
+
+def test_price_versions_and_their_lines(spark):
+    changes = enumerate([("18 00:00", 10), ("19 10:00", 9), ("19 10:00", 12), ("20 11:00", None), ("21 00:00", None)])
+    updates = [product(1, base_price=price, update_id=n, received_at=f"2026-04-{time}") for n, (time, price) in changes]
+    sold = [line(transaction_date="2026-04-19 09:59:59.999999"), line(transaction_date=EARLIER), line(quantity=2)]
+    feeds = feeds_of(spark, receipt_lines=[*sold, line(product_id=7)])
+    versions = price_history.product_versions(feeds.products, frame(spark, schemas.PRODUCT_UPDATES, updates))
+    assert rows(price_history.with_sales(versions, feeds.lines), "version_no", "valid_to", "units", "list_sales") == [
+        (1, at(EARLIER), 1, 10),
+        (2, at("2026-04-20 11:00"), 3, 36),
+        (3, None, 0, None),
+    ]
+
+
 def test_a_failed_check_marks_the_nightly_run_but_keeps_its_rows(spark, warehouse):
     feeds = feeds_of(spark, receipt_lines=[line(unit_price=100), line(unit_price=200), line(store_id=None)])
     for _ in range(2):

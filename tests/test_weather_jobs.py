@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from raincheck import schemas
 from raincheck.jobs import weather_ingestion as ingestion
+from raincheck.jobs import weather_retry
 from raincheck.jobs import weather_rollup as rollup
 from raincheck.plans import forecasts, weather
 from raincheck.plans.service_log import logged_answers
@@ -34,6 +35,7 @@ def test_readings_and_reasons(spark):
         '{"main": {"temp": "-1.005"}, "weather": [], "wind": 3}',
         document(temp=1000, humidity=65.0),
         '{"main": {"temp": NaN}}',
+        '{"main":{"temp":1}},{"_end":true}',
     ]
     parsed = weather.parse_payloads(payloads(spark, *(payload(n, raw_json=text) for n, text in enumerate(texts))))
     assert rows(parsed, "ingestion_id", *schemas.READINGS, "reason") == [
@@ -41,9 +43,17 @@ def test_readings_and_reasons(spark):
         (1, Decimal("-1.01"), *[None] * 6),
         (2, *[None] * 6, "unreadable_extracted_temperature,unreadable_extracted_humidity"),
         (3, *[None] * 6, "invalid_json"),
+        (4, *[None] * 6, "invalid_json"),
     ]
 
 
+def test_forecast_values_are_rounded_once(spark):
+    body = '{"list": [{"dt": 0, "main": {"temp": 1.0049999999999999}, "rain": {"3h": 1.0049999999999999}}]}'
+    calls = frame(spark, schemas.WEATHER_CALLS, [call(1, [reply(body)], "forecast")])
+    slots = forecasts.forecast_slots(logged_answers(calls))
+    assert rows(slots, "temperature", "precipitation_mm") == [(Decimal("1.00"), Decimal("1.00"))]
+
+
 def test_rollup_rounds_halves_up_and_breaks_ties_by_name(spark):
     skies = ["Rain", "Rain", "Clear", "Clear", None, None, None, None]
     data = [payload(n, raw_json=document(sky=sky, humidity=64 + n % 2)) for n, sky in enumerate(skies)]
@@ -56,14 +66,14 @@ def test_ingestion_keeps_everything_and_a_restart_asks_only_for_what_failed(spar
     first = ingest(spark, warehouse, call(1, good), call(2, nameless), call(3, []))
     assert rows(first.outcomes, "request_id", "outcome") == [(1, "staged"), (2, "rejected"), (3, "failed")]
     assert rows(warehouse.audit_log.read(), "status", "rows_affected") == [("FAILED", 1)]
-    assert values(ingestion.unanswered_requests(warehouse), "request_id") == [3]
+    assert values(weather_retry.request_states(warehouse).where("outcome = 'open'"), "request_id") == [3]
 
     changed = [reply(document(temp=30))]
     second = ingest(spark, warehouse, call(1, changed), call(2, changed), call(3, changed))
     assert second.problems == ["1 requests rejected"]
     assert rows(warehouse.staged_weather.read(), "ingestion_id", "extracted_temperature") == [(1, 5), (3, 30)]
     assert rows(warehouse.rejected_weather.read(), "ingestion_id", "reason") == [(2, "null_city_name")]
-    assert ingestion.unanswered_requests(warehouse).isEmpty()
+    assert weather_retry.request_states(warehouse).where("outcome = 'open'").isEmpty()
 
     archived = rows(lake.read_archive(spark, warehouse.lake), "ingestion_id", "city_name", "raw_json")
     assert [row[:2] for row in archived] == [(1, "Northam"), (2, "unknown"), (3, "Northam")]
@@ -75,6 +85,23 @@ def test_ingestion_keeps_everything_and_a_restart_asks_only_for_what_failed(spar
     assert json.loads(archived[0][2]) == json.loads(document()) | {"_metadata": stamp}
 
 
+def test_retries_recover_what_they_can_and_then_give_up(spark, warehouse):
+    good, refused = reply(document()), reply(status=502)
+    calls = [call(1, [good, refused]), call(2, [refused] * 6 + [good]), call(3, [refused] * 12 + [good])]
+    ingest(spark, warehouse, *calls)
+    recording = frame(spark, schemas.WEATHER_CALLS, calls)
+    backlogs = [weather_retry.retry_requests(warehouse, RecordedService(), 2, NOW, [DAY], recording) for _ in range(4)]
+    assert backlogs == [(0, 2, 0), (1, 1, 0), (1, 0, 1), (1, 0, 1)]
+    assert rows(weather_retry.request_states(warehouse), "request_id", "runs", "attempts", "outcome") == [
+        (1, 1, 1, "answered"),
+        (2, 3, 7, "recovered"),
+        (3, 4, 12, "abandoned"),
+    ]
+    assert values(warehouse.staged_weather.read(), "ingestion_id") == [1, 2]
+    assert values(lake.read_archive(spark, warehouse.lake), "ingestion_id") == [1, 2]
+    assert set(values(warehouse.audit_log.read(), "status")) == {"FAILED"}
+
+
 def test_requests_of_one_hour_keep_their_ids(spark):
     stores = frame(spark, schemas.STORES, [store(1), store(2), store(3, city_name="Southam")])
     first, restart, next_hour = (
@@ -105,13 +132,13 @@ def test_purge_takes_expired_rows_off_the_disk_and_touches_no_others(spark, ware
     staging.append(payloads(spark, payload(1, "2026-03-21 23:59:59.999999"), payload(2, "2026-03-22 00:00")))
     kept = data_files(f"{staging.path}/extraction_date=2026-03-22")
 
-    assert rollup.purge_expired(staging, NOW.date()) == {date(2026, 3, 21)}
-    assert pq.read_table(staging.path)["ingestion_id"].drop_null().to_pylist() == [2]
+    assert rollup.purge_expired(warehouse, NOW.date()) == {date(2026, 3, 21)}
+    assert pq.read_table(staging.path)["ingestion_id"].to_pylist() == [2]
     assert values(staging.read(), "ingestion_id") == [2]
     assert data_files(f"{staging.path}/extraction_date=2026-03-22") == kept
 
     after = data_files(staging.path)
-    assert rollup.purge_expired(staging, NOW.date()) == set()
+    assert rollup.purge_expired(warehouse, NOW.date()) == set()
     assert data_files(staging.path) == after
 
 
