@@ -52,7 +52,11 @@ OPERATORS = {
     ),
     "languages": (lambda spark, docs: identify_languages(docs, language_model(count_ngrams(docs))), "score", "double"),
     "repeats": (lambda spark, docs: remove_repeats(docs), "removed_spans", "array<struct<start:int,end:int>>"),
-    "personal": (lambda spark, docs: redact_personal_data(docs), "spans", "array<struct<kind:string,start:int,end:int>>"),
+    "personal": (
+        lambda spark, docs: redact_personal_data(docs),
+        "spans",
+        "array<struct<kind:string,start:int,end:int>>",
+    ),
     "shards": (lambda spark, docs: assign_shards(docs, [1, 2]), "shard", "int"),
 }
 KEPT_BY_STAGE = {

@@ -14,7 +14,8 @@ from tests.support import in_order, rows, settings
 
 
 def shards(spark, weights, n_keys=20_000):
-    return [shard for (shard,) in in_order(spark.range(n_keys).select(rendezvous_shard(F.col("id"), weights)).toDF("s"))]
+    placed = spark.range(n_keys).select(rendezvous_shard(F.col("id"), weights).alias("shard"))
+    return [shard for (shard,) in in_order(placed)]
 
 
 def plain_shard(key, weights):
@@ -49,7 +50,8 @@ def test_slots_are_gapless_however_rows_are_partitioned(spark):
     results = []
     for partitions in (1, 13):
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            results.append(rows(assign_shards(docs.repartition(partitions), [1, 2, 3]), "shard", "slot", "doc_id", "text"))
+            sharded = assign_shards(docs.repartition(partitions), [1, 2, 3])
+            results.append(rows(sharded, "shard", "slot", "doc_id", "text"))
     assert results[0] == results[1]
     sizes = Counter(shard for shard, *_ in results[0])
     assert [row[:2] for row in results[0]] == [(shard, slot) for shard in range(3) for slot in range(sizes[shard])]
@@ -58,8 +60,8 @@ def test_slots_are_gapless_however_rows_are_partitioned(spark):
 
 def test_written_shards_keep_the_stored_order(spark, tmp_path):
     assert stored_order(numbered(spark, ["x"])) is None
-    ordered = numbered(spark, ["x"] * 200).repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
-    ordered.write.parquet(str(tmp_path / "ordered"))
+    ranges = numbered(spark, ["x"] * 200).repartitionByRange(5, F.desc("doc_id"))
+    ranges.sortWithinPartitions(F.desc("doc_id")).write.parquet(str(tmp_path / "ordered"))
     docs = spark.read.parquet(str(tmp_path / "ordered"))
     write_shards(assign_shards(docs, [1, 1], stored_order(docs)), str(tmp_path / "shards"))
     for shard in (0, 1):

@@ -25,7 +25,8 @@ def test_paragraphs_are_equal_however_they_are_wrapped(spark):
 
 
 def test_rank_comes_before_id_and_nulls_come_last(spark):
-    docs = documents(spark, [(1, "a b", None, None), (4, "a b", None, "x"), (3, "a b", None, "x"), (None, "a b", None, "x")])
+    sources = {1: None, 4: "x", 3: "x", None: "x"}
+    docs = documents(spark, [(doc_id, "a b", None, source) for doc_id, source in sources.items()])
     assert rows(remove_repeats(docs, LINES, rank="source").where(F.length("text") > 0), "doc_id") == [(3,)]
     assert rows(remove_repeats(docs, LINES).where(F.length("text") > 0), "doc_id") == [(1,)]
 
