@@ -16,24 +16,26 @@ from raincheck.sources.scratch import materialize
 def connected_components(edges: DataFrame, edges_per_step: int = 2**20) -> DataFrame:
     """``node`` and ``root`` for each end of the edges ``(a, b)``. Connected nodes get the same one of them as root.
 
-    In each round, tasks merge the nodes that a bounded number of their edges connect. Where several
-    tasks have claimed a node, their roots are connected, and these links are the next round's
+    In each pass, tasks merge the nodes that a bounded number of their edges connect. Where several
+    tasks have claimed a node, their roots are connected, and these links are the next pass's
     edges. Roots are drawn at random, so the graph shrinks by a constant factor whatever its shape,
     and a node with very many edges can be spread over any number of tasks.
     """
-    rounds = []
+    passes = []
     for number in itertools.count():
         claims = materialize(_contract(edges, number, edges_per_step))
-        rounds.append(claims.groupBy("node").agg(F.min("root").alias("root")))
-        disputed = lookup(claims.toDF("node", "other"), rounds[-1], ["node"]).where(F.col("other") != F.col("root"))
-        edges = materialize(disputed.select(F.col("root").alias("a"), F.col("other").alias("b")).distinct())
-        if edges.isEmpty():
+        claimed = claims.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
+        passes.append(claimed.drop("rival"))
+        disputed = claimed.where(F.col("root") != F.col("rival"))
+        if disputed.isEmpty():
             break
-    roots = rounds.pop()
-    for earlier in reversed(rounds):
+        rivalries = lookup(claims.toDF("node", "other"), disputed, ["node"]).where(F.col("other") != F.col("root"))
+        edges = rivalries.select(F.col("root").alias("a"), F.col("other").alias("b"))
+    roots = passes.pop()
+    for earlier in reversed(passes):
         followed = lookup(earlier, roots.toDF("root", "final"), ["root"], "left")
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
-    return materialize(roots)
+    return roots
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, draw: int = 0) -> tuple[np.ndarray, np.ndarray]:

@@ -63,7 +63,7 @@ def find_leaks(
         raise ValueError("a seed needs one word at least, and the filter eight bytes")
     items = materialize(_items(benchmark, rule))
     seed_filter = _seed_filter(items.select(F.explode("seeds").alias("seed")), filter_bytes // 8)
-    excerpts = materialize(_excerpts(docs, seed_filter, rule.min_match).dropDuplicates(["document"]))
+    excerpts = materialize(_excerpts(docs, seed_filter, rule.min_match))
 
     shared = excerpts.select("document", F.explode(F.array_distinct("seeds")).alias("seed"))
     candidates = (
@@ -72,7 +72,8 @@ def find_leaks(
         .agg((F.sum("reach") - F.max("missing")).alias("surplus"))
         .where(F.col("surplus") >= 0)
     )
-    pairs = candidates.join(excerpts.drop("seeds"), "document").join(items.drop("seeds"), "item")
+    patterns = items.drop("seeds").dropDuplicates(["item"])
+    pairs = lookup(candidates, patterns, ["item"]).join(excerpts.drop("seeds").dropDuplicates(["document"]), "document")
     leaks = _with_tiles(pairs, rule.min_match).where(F.col("matched_words") >= F.col("needed"))
     coverage = F.col("matched_words") / F.size("pattern")
     return leaks.select("document.*", "item.item_id", "matched_words", coverage.alias("coverage"), "tiles")
@@ -123,7 +124,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         return owners, patterns, _by_owner(words.owners[starts], seeds), list(map(rule.words_needed, lengths.tolist()))
 
     item = F.struct("item_id", F.xxhash64(text_of()).alias("text_hash"))
-    texts = benchmark.select(item.alias("item"), text_of().alias("text")).distinct()
+    texts = benchmark.select(item.alias("item"), text_of().alias("text"))
     return extract(texts, "pattern array<long>, seeds array<long>, needed long", compute)
 
 
@@ -181,7 +182,7 @@ def _probes(items: DataFrame, rule: LeakRule) -> DataFrame:
     as long as they alone cannot make a leak. Every leak still shares one of the other seeds.
     """
     occurrences = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
-    places = occurrences.groupBy("item", "needed", "seed").agg(F.collect_list("start").alias("starts"))
+    places = occurrences.groupBy("item", "needed", "seed").agg(F.collect_set("start").alias("starts"))
     counted = lookup(places, places.groupBy("seed").agg(F.count("*").alias("n_items")), ["seed"])
     commonest_first = F.sort_array(F.collect_list(F.struct("n_items", "seed", "starts")), asc=False)
 

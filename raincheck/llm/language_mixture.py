@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from raincheck.llm.batches import BATCH_LENGTH, annotate, bounded_slices
 from raincheck.llm.columns import text_of
 from raincheck.llm.tokens import Characters, runs
-from raincheck.sources.scratch import materialize
+from raincheck.sources.scratch import cached
 
 UNDETERMINED = "und"
 
@@ -69,11 +69,11 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
 
 def language_model(counts: DataFrame, max_languages: int = 200) -> LanguageModel:
     """Turn n-gram counts into a model. ``max_languages`` bounds its size; more raise ``ValueError``."""
-    counts = materialize(counts)
-    languages = sorted(row.lang for row in counts.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    cells = counts.toArrow()
+    with cached(counts):
+        languages = sorted(row.lang for row in counts.select("lang").distinct().take(max_languages + 1))
+        if len(languages) > max_languages:
+            raise ValueError(f"the labels name more than {max_languages} languages")
+        cells = counts.toArrow()
     rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
     table = np.zeros((len(languages), _ORDERS * _BUCKETS), np.float32)
     np.add.at(table, (rows, cells["bucket"].to_numpy()), cells["n"].to_numpy())

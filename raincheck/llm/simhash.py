@@ -5,7 +5,7 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.batches import annotate
@@ -45,8 +45,10 @@ def near_duplicate_groups(
 
     Texts are read once and never shuffled. Equal fingerprints enter the search as one.
     """
-    groups = _groups(docs, shingle_words, max_distance, max_list_length)
-    return groups.select(*DOCUMENT_KEY, "fingerprint", F.col("first.doc_id").alias("component_id"))
+    rows = _fingerprints(docs, shingle_words)
+    rooted = materialize(_with_roots(rows, max_distance, max_list_length))
+    components = lookup(rooted, rooted.groupBy("root").agg(F.min("first.doc_id").alias("component_id")), ["root"])
+    return lookup(rows, components, ["fingerprint"]).select(*DOCUMENT_KEY, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -56,36 +58,29 @@ def drop_near_duplicates(
 
     Rows without an id come last. Of several rows with the same id and text, any one stays.
     """
-    groups = _groups(docs, shingle_words, max_distance, max_list_length)
-    n_copies, group = unused_name(docs, "n_copies"), unused_name(docs, "group")
-    firsts = (
-        groups.where(F.col("first") == _rank())
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.count("*").alias(n_copies), F.min("fingerprint").alias(group))
-    )
-    firsts = materialize(firsts)
-    kept = attach(docs, firsts).where(F.col(n_copies).isNotNull())
+    rows, group = _fingerprints(docs, shingle_words), unused_name(docs, "group")
+    firsts = _with_roots(rows, max_distance, max_list_length).groupBy("root").agg(F.min("first").alias("first"))
+    keepers = firsts.select("first.doc_id", "first.text_hash", F.col("root").alias(group))
+    kept = attach(docs, keepers).where(F.col(group).isNotNull())
     # Only an input that repeats whole rows needs its texts shuffled once more.
-    if not firsts.where(F.col(n_copies) > 1).isEmpty():
+    if rows.groupBy(*DOCUMENT_KEY).count().where(F.col("count") > 1).count():
         kept = kept.dropDuplicates([group])
-    return kept.drop(n_copies, group)
+    return kept.drop(group)
 
 
-def _rank() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), *DOCUMENT_KEY)
-
-
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_list_length: int) -> DataFrame:
-    """Each row's key and fingerprint, with the lowest rank in its component as ``first``."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs one word at least")
 
     def compute(texts: list[str]) -> Iterator[tuple]:
         return ((fingerprint(text, shingle_words),) for text in texts)
 
-    rows = materialize(annotate(keyed_texts(docs), "fingerprint long", compute, F.col("text")).drop("text"))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first")))
+    return materialize(annotate(keyed_texts(docs), "fingerprint long", compute, F.col("text")).drop("text"))
+
+
+def _with_roots(rows: DataFrame, max_distance: int, max_list_length: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the key of its ``first`` row, and a ``root`` that its component shares."""
+    rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *DOCUMENT_KEY)
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     roots = connected_components(close_links(distinct, max_distance, max_list_length)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = lookup(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
-    return lookup(rows, firsts.drop("root"), ["fingerprint"])
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
