@@ -78,7 +78,9 @@ def _links_within_lists(postings: DataFrame, max_distance: int) -> DataFrame:
             yield pa.record_batch(list(_spanning_links(batch["members"], max_distance)), names=["a", "b"])
 
     lists = postings.groupBy(*_LIST).agg(F.collect_list("fingerprint").alias("members"))
-    return lists.where(F.size("members") > 1).select("members").mapInArrow(link, "a long, b long")
+    # A forest depends on which lists share a batch. Sorting makes a repeated task return the same one.
+    in_order = lists.where(F.size("members") > 1).sortWithinPartitions(*_LIST)
+    return in_order.select("members").mapInArrow(link, "a long, b long")
 
 
 def _spanning_links(lists: pa.ListArray, max_distance: int) -> np.ndarray:
