@@ -3,6 +3,7 @@ import pytest
 from raincheck.jobs.quality import run_sql_suite, run_standard_suite
 from raincheck.operators.checks import ChecksFailed, SqlCheck, run_sql_checks
 from raincheck.queries.quality import rejection_reasons
+from raincheck.plans.sales import with_clean_amounts
 from tests.support import DAY, NOW, event, feeds_of, line, payload, product, rows, store, write_inputs
 
 # Query, expected value, operator, tolerance, and whether the check passes.
@@ -67,9 +68,10 @@ def test_only_fatal_sql_checks_end_the_run_and_all_are_recorded(warehouse):
 
 def test_standard_suite_stores_all_verdicts_before_it_fails(spark, warehouse):
     lines = [line(quantity=1000, unit_price=50), line(product_id=9), line(transaction_date="2027-01-01 00:00")]
+    feeds = feeds_of(spark, receipt_lines=lines)
     for _ in range(2):
         with pytest.raises(ChecksFailed, match="failed: future_transactions, orphaned_product_records$"):
-            run_standard_suite(warehouse, feeds_of(spark, receipt_lines=lines), DAY, NOW)
+            run_standard_suite(warehouse, with_clean_amounts(feeds.lines), feeds, DAY, NOW)
     assert rows(warehouse.check_results.read(), "day", "checked_at") == [(DAY, NOW)] * 8
 
 
