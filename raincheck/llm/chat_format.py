@@ -8,7 +8,7 @@ its output would see other contexts than it does when it is served, so this is r
 
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from raincheck.llm.chat_templates import Template, Turn, tagged_template
 from raincheck.llm.columns import text_of
 
 _SPANS = "array<struct<start: int, end: int>>"
-_FIELDS = f"""conv_id long, section long, piece int, n_turns int,
+_FIELDS = f"""conv_id long, section long, piece int, is_whole boolean, n_turns int,
     text string, turn_spans {_SPANS}, loss_spans {_SPANS}, rewrites_history boolean"""
 
 
@@ -45,11 +45,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``conv_id``, ``turn``, ``role`` and ``text`` as training samples. Other columns are ignored.
 
-    Returns ``conv_id``, ``section``, ``piece``, ``n_turns`` and the fields of ``Rendering``. Turns
-    are numbered from 0, and each ``max_turns`` numbers form a section that is rendered on its own.
-    So a conversation of any length is spread over tasks, and costs time in proportion to its length.
-    A section continues in a further piece after ``max_chars`` of text, or if repeated numbers give it
-    more than ``max_turns`` turns. No turn is ever cut or left out.
+    Returns ``conv_id``, ``section``, ``piece``, ``is_whole``, ``n_turns`` and the fields of
+    ``Rendering``. Turns are numbered from 0, and each ``max_turns`` numbers form a section that is
+    rendered on its own. So a conversation of any length is spread over tasks, and costs time in
+    proportion to its length. A section continues in a further piece after ``max_chars`` of text, or
+    if repeated numbers give it more than ``max_turns`` turns. No turn is ever cut or left out.
+    ``is_whole`` marks a first section that is all of its conversation, in one piece.
 
     Every row is a turn, repeated or not. Equal numbers are ordered by role and then text, and turns
     without a number come last, in the null section. A null role or text is empty, and rows without
@@ -62,10 +63,13 @@ def format_conversations(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples, held = [], 0
-        for key, rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            for piece, own in enumerate(_pieces((Turn(*row[3:]) for row in rows), max_turns, max_chars)):
-                rendering = render(own, template, trained_roles)
-                samples.append((*key, piece, len(own), *rendering))
+        for (conv_id, section), rows in groupby(rows_of(batches), itemgetter(0, 1)):
+            first = next(rows)
+            is_only_section = section == 0 and first[-1] is not None
+            said = (Turn(role, text) for *_, role, text in chain([first], rows) if text is not None)
+            for piece, (own, is_last) in enumerate(_pieces(said, max_turns, max_chars)):
+                rendering, is_whole = render(own, template, trained_roles), is_only_section and is_last and piece == 0
+                samples.append((conv_id, section, piece, is_whole, len(own), *rendering))
                 if (held := held + len(rendering.text) + 1) >= BATCH_LENGTH:
                     yield pa.record_batch(list(zip(*samples)), schema=schema)
                     samples, held = [], 0
@@ -80,7 +84,10 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    return sections.repartition("conv_id", "section").sortWithinPartitions(*sections.columns).mapInArrow(run, struct)
+    # A row without a text, which sorts first, tells a conversation's first section that there are others.
+    continued = sections.where(~F.col("section").eqNullSafe(0)).select("conv_id", F.lit(0).alias("section")).distinct()
+    gathered = sections.unionByName(continued, allowMissingColumns=True).repartition("conv_id", "section")
+    return gathered.sortWithinPartitions(*sections.columns).mapInArrow(run, struct)
 
 
 def render(turns: Sequence[Turn], template: Template, trained_roles: Collection[str]) -> Rendering:
@@ -97,15 +104,17 @@ def render(turns: Sequence[Turn], template: Template, trained_roles: Collection[
     return Rendering(previous, list(pairwise(ends)), loss_spans, False)
 
 
-def _pieces(turns: Iterator[Turn], max_turns: int, max_chars: int) -> Iterator[list[Turn]]:
+def _pieces(turns: Iterator[Turn], max_turns: int, max_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns in pieces, each with whether it is the last."""
     piece, n_chars = [], 0
     for turn in turns:
         if len(piece) >= max_turns or n_chars > max_chars:
-            yield piece
+            yield piece, False
             piece, n_chars = [], 0
         piece.append(turn)
         n_chars += len(turn.text)
-    yield piece
+    if piece:
+        yield piece, True
 
 
 def _render_rewritten(turns: Sequence[Turn], template: Template, trained_roles: Collection[str]) -> Rendering:

@@ -102,10 +102,13 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         while some := list(islice(reports, _REPORTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    # A digest has to see a conversation's samples in order. They stream past it one at a time.
-    samples = format_conversations(conversations).repartition("conv_id")
-    ordered = samples.sortWithinPartitions("conv_id", F.col("section").asc_nulls_last(), "piece")
-    return ordered.select("conv_id", "text", "loss_spans", "rewrites_history").mapInArrow(run, struct)
+    # A digest has to see a conversation's samples in order, and they stream past it one at a time.
+    # Only the few conversations that have several samples are shuffled again for that.
+    samples = format_conversations(conversations)
+    parts = samples.where(~F.col("is_whole")).repartition("conv_id")
+    ordered = parts.sortWithinPartitions("conv_id", F.col("section").asc_nulls_last(), "piece")
+    together = samples.where("is_whole").union(ordered)
+    return together.select("conv_id", "text", "loss_spans", "rewrites_history").mapInArrow(run, struct)
 
 
 def _read_back(samples: Iterator[tuple]) -> tuple:

@@ -88,6 +88,13 @@ def test_long_conversations_are_rendered_in_bounded_pieces(spark):
     assert by_length == [(None, 0, 1), (0, 0, 10), (0, 1, 6)]
 
 
+def test_only_a_sample_with_all_turns_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 2], 3: [0, 0, 0], 4: [5], 5: [1, None]}
+    frame = literal_rows(spark, TURNS, [(key, number, "user", "") for key, own in numbers.items() for number in own])
+    samples = rows(format_conversations(frame, max_turns=2), "conv_id", "is_whole")
+    assert samples == [(1, True), *((key, False) for key in (2, 2, 3, 3, 4, 5, 5))]
+
+
 def test_many_turns_and_a_very_long_text_survive(spark):
     texts = ["\\" * 2_000_000, *map(str, range(1000))]
     frame = literal_rows(spark, TURNS, [(1, number, "assistant", text) for number, text in enumerate(texts)])
