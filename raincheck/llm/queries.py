@@ -76,11 +76,12 @@ FROM judged GROUP BY doc_id
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, and at which positions in training."""
+    """How many words the mix takes of each document, and at which positions, in the order of first use."""
     docs = read_corpus_table(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count(text_of()).alias("size")))
     scheduled = schedule_documents(sizes, rotating_schedules(sizes, SCHEDULES))
-    return scheduled.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    report = scheduled.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
