@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from raincheck.operators.projection import unused_name
 
-_BANDS_PER_PARTITION = 4
+# Bands are dealt to partitions by hash, so it takes many of them for the partitions to come out even.
+_BANDS_PER_PARTITION = 16
 
 
 def even_band(spark: SparkSession, fraction: Column) -> Column:
