@@ -1,5 +1,7 @@
 """Tests and edits of JSON that is kept as text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # More digits than a double keeps. Spark hands numbers over as text only after reading them as doubles.
 _LONG_NUMBER = r"[0-9.]{17,}+"
+# Ends the names of members that are put around a text, so that no text can bring such a member itself.
+FRAME_MARK = secrets.token_hex(4)
 
 
 def is_json(text: Column) -> Column:
@@ -16,8 +20,9 @@ def is_json(text: Column) -> Column:
     a larger document, which is only read to its end if the text fits both as an object member and
     as an array element.
     """
-    probe = F.concat(F.lit('{"member":'), text, F.lit(',"element":['), text, F.lit('],"_end":true}'))
-    return F.from_json(probe, "_end boolean", STRICT_JSON)["_end"].isNotNull()
+    end = f"_end_{FRAME_MARK}"
+    probe = F.concat(F.lit('{"member":'), text, F.lit(',"element":['), text, F.lit(f'],"{end}":true}}'))
+    return F.from_json(probe, f"{end} boolean", STRICT_JSON)[end].isNotNull()
 
 
 def is_json_object(text: Column) -> Column:

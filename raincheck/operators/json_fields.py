@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.functions.json_text import STRICT_JSON, is_json, may_round_twice, quote_long_numbers
+from raincheck.functions.json_text import FRAME_MARK, STRICT_JSON, is_json, may_round_twice, quote_long_numbers
 from raincheck.operators.projection import with_column_once
 
 # Member names and array positions, from the root of a document down to a field.
@@ -20,14 +20,14 @@ def with_json_fields(rows: DataFrame, source: str, schema: str, fields: Mapping[
     65.0. A document of that shape is parsed once. Only one that misfits is looked at again, to
     tell broken JSON, whose fields are all null, from valid JSON that merely lacks some paths.
     """
-    text = F.col(source)
+    text, members, end = F.col(source), f"_values_{FRAME_MARK}", f"_end_{FRAME_MARK}"
     # The end marker comes second only if the text is one complete value with nothing after it.
-    framed = F.concat(F.lit('{"_values":['), text, F.lit(',{"_end":true}]}'))
-    frame_schema = f"_values array<struct<{schema}, _end boolean>>, _misfit string"
+    framed = F.concat(F.lit(f'{{"{members}":['), text, F.lit(f',{{"{end}":true}}]}}'))
+    frame_schema = f"{members} array<struct<{schema}, {end} boolean>>, _misfit string"
     parse = F.from_json(framed, frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_misfit"})
 
-    values = F.col("_frame._values")
-    is_one_value = (F.size(values) == 2) & F.get(values, 1)["_end"].isNotNull()
+    values = F.col("_frame")[members]
+    is_one_value = (F.size(values) == 2) & F.get(values, 1)[end].isNotNull()
     fits = F.col("_frame._misfit").isNull() & is_one_value & ~may_round_twice(text)
     declared = [_descend(values, (0, *path)).alias(name) for name, path in fields.items()]
     exact = quote_long_numbers(text)

@@ -36,14 +36,15 @@ def test_readings_and_reasons(spark):
         document(temp=1000, humidity=65.0),
         '{"main": {"temp": NaN}}',
         '{"main":{"temp":1}},{"_end":true}',
+        '{"main":{"temp":1}},"_end":true}',
+        '{}],"_values":[{"main":{"temp":1}}',
     ]
     parsed = weather.parse_payloads(payloads(spark, *(payload(n, raw_json=text) for n, text in enumerate(texts))))
     assert rows(parsed, "ingestion_id", *schemas.READINGS, "reason") == [
         (0, Decimal("20.50"), 65, None, "Clear", "clear sky", None, None),
         (1, Decimal("-1.01"), *[None] * 6),
         (2, *[None] * 6, "unreadable_extracted_temperature,unreadable_extracted_humidity"),
-        (3, *[None] * 6, "invalid_json"),
-        (4, *[None] * 6, "invalid_json"),
+        *((n, *[None] * 6, "invalid_json") for n in range(3, 7)),
     ]
 
 
