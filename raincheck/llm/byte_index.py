@@ -84,20 +84,28 @@ def _links_within_lists(postings: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _spanning_links(lists: pa.ListArray, max_distance: int) -> np.ndarray:
-    """Two rows of fingerprints: a spanning forest of the close pairs within each of the lists."""
-    found, n_found, n_members = [np.empty((2, 0), np.int64)], 0, len(lists.flatten())
-    for pairs in _close_pairs(lists, max_distance):
-        found.append(pairs)
-        n_found += pairs.shape[1]
-        if n_found > 4 * n_members:
-            found, n_found = [_forest(np.hstack(found))], 0
-    return _forest(np.hstack(found))
-
-
-def _close_pairs(lists: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare each member with the one 1, 2, ... places on, in all lists that are long enough at once."""
-    lists = lists.take(np.argsort(-lists.value_lengths().to_numpy()))
-    lengths, members = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    """Two rows of fingerprints: a spanning forest of the close pairs within each of the lists.
+
+    Pairs that are known to be connected are passed over, so memory stays linear in a dense cluster.
+    """
+    longest_first = lists.take(np.argsort(-lists.value_lengths().to_numpy()))
+    members = roots = longest_first.flatten().to_numpy()
+    pending, n_pending = [], 0
+    for places in _close_pairs(members, longest_first.value_lengths().to_numpy(), max_distance):
+        pairs = roots[places]
+        pending.append(pairs.compress(pairs[0] != pairs[1], axis=1))
+        if (n_pending := n_pending + pending[-1].shape[1]) > len(members):
+            roots, pending, n_pending = _merged(roots, np.hstack(pending)), [], 0
+    if n_pending:
+        roots = _merged(roots, np.hstack(pending))
+    return np.unique(np.stack([members, roots]).compress(members != roots, axis=1), axis=1)
+
+
+def _close_pairs(members: np.ndarray, lengths: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The places of close pairs in lists that lie end to end, longest first.
+
+    Each member is compared with the one 1, 2, ... places on, in all lists that are long enough at once.
+    """
     ends = np.cumsum(lengths)
     own_ends = np.repeat(ends, lengths)
     lags = np.arange(1, lengths.max(initial=0))
@@ -107,9 +115,12 @@ def _close_pairs(lists: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]
         retained = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
         if len(retained):
             is_close = (retained + lag < own_ends[retained]) & (np.bitwise_count(differences[retained]) <= max_distance)
-            yield members[np.add.outer([0, lag], retained[is_close])]
+            yield np.add.outer([0, lag], retained[is_close])
 
 
-def _forest(pairs: np.ndarray) -> np.ndarray:
-    nodes, roots = local_roots(*pairs)
-    return np.stack([nodes, roots]).compress(nodes != roots, axis=1)
+def _merged(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The roots after those that the pairs connect have become one."""
+    old, new = local_roots(*pairs)
+    order = np.argsort(old)
+    nearest = order[np.searchsorted(old, roots, sorter=order).clip(max=len(old) - 1)]
+    return np.where(old[nearest] == roots, new[nearest], roots)
