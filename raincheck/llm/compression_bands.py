@@ -4,6 +4,7 @@ Prose compresses to a predictable share of its size. Text that compresses far be
 itself, and text that hardly compresses is encoded data or noise. Because the share falls as a text
 gets longer, each range of lengths has its own band of acceptable ratios. Fixed chunks are judged
 too, since repetitive and random parts can average out to a normal ratio over the whole document.
+``fitted_bands`` narrows the bands to what is usual in a corpus.
 """
 
 from bisect import bisect_right
@@ -43,7 +44,7 @@ PROSE_BANDS = (
 SYMBOLS = b"#*$%&|<>"
 _LEVEL = 3
 _FIELDS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    compression_ratio double, lowest_ratio double, highest_ratio double,
+    n_bytes long, compression_ratio double, lowest_ratio double, highest_ratio double,
     n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"""
 
 
@@ -61,7 +62,7 @@ def judge_quality(
     * ``n_symbols``: the characters among ``SYMBOLS``.
     * ``n_dup_lines``: the lines that have a word and equal an earlier line.
     * ``n_repeat_words``: the words in three-word windows that occur more than once.
-    * ``compression_ratio``, with the ``lowest_ratio`` and ``highest_ratio`` allowed at that length.
+    * ``compression_ratio``, with the ``lowest_ratio`` and ``highest_ratio`` allowed at ``n_bytes``.
     * ``n_chunks``, ``n_repetitive_chunks`` and ``n_incompressible_chunks``. The last chunk reaches
       back to have the full length, and a text of one chunk or less has none.
     * ``base_failed``: too few words, or too many repeated ones.
@@ -123,6 +124,7 @@ def _compression(data: bytes, compressor: zstandard.ZstdCompressor, bands: Seque
     chunks = [ratio(data[start : start + chunk_bytes]) for start in starts]
     whole_band, chunk_band = band(len(data)), band(chunk_bytes)
     return (
+        len(data),
         ratio(data),
         whole_band.lowest,
         whole_band.highest,

@@ -22,6 +22,7 @@ from raincheck.llm.columns import text_of, word_count
 from raincheck.llm.compression_bands import judge_quality
 from raincheck.llm.curriculum import rotating_schedules, schedule_documents
 from raincheck.llm.decontamination import flag_contaminated
+from raincheck.llm.fitted_bands import fit_lowest_ratios, tighten_bands
 from raincheck.llm.language_mixture import count_ngrams, identify_languages, language_model
 from raincheck.llm.line_dedup import drop_common_lines
 from raincheck.llm.personal_data import find_personal_data
@@ -47,8 +48,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, line and symbol counts, and whether its compression ratios let it stay."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    figures = ("compression_ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
-    judged = judge_quality(read_corpus_table(spark, data_dir))
+    figures = ("compression_ratio", "lowest_ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
+    measured = materialize(judge_quality(read_corpus_table(spark, data_dir)).drop("text"))
+    judged = tighten_bands(measured, materialize(fit_lowest_ratios(measured)))
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", *figures)
 
 

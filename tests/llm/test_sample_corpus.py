@@ -28,10 +28,13 @@ def leaked(sample, docs):
     return {doc_id for doc_id, doc in docs.items() if any(item in doc["text"] for item in items)}
 
 
-def test_compression_bands_keep_good_documents(spark, sample):
+def test_compression_bands_keep_good_documents_and_reject_bad_ones(spark, sample):
     judged = by_id(queries.compression_quality(spark, sample))
     good = [judged[row["doc_id"]] for row in table(sample, "labels") if row["quality"]]
     assert good and all(row["kept"] for row in good if not row["base_failed"])
+    bad = [judged[row["doc_id"]] for row in table(sample, "labels") if not row["quality"]]
+    verdicts = [row["kept"] for row in bad if not row["base_failed"]]
+    assert verdicts.count(False) > len(verdicts) / 3
 
 
 def test_the_mix_meets_its_targets(spark, sample, docs):
