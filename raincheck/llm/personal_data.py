@@ -25,12 +25,17 @@ _NEIGHBOURHOOD = 100
 
 
 class Parser(NamedTuple):
-    """How to find one kind of data. Anchors are in lower case and match A to Z in either case."""
+    """How to find one kind of data. Anchors are in lower case and match A to Z in either case.
+
+    A value can run into its neighbour, as a card number does into an expiry date, and then fails its
+    validation. ``embedded`` is the stricter form by which it is recognised within such a run.
+    """
 
     kind: str
     anchors: Sequence[str]
     expand: Expansion
     is_valid: Callable[[str], bool] = bool
+    embedded: re.Pattern | None = None
 
 
 def from_anchor(pattern: str, back_over: str = "") -> Expansion:
@@ -112,6 +117,11 @@ _STREET_ADDRESS = (
     rf"|\b[0-9]{{1,4}},? (?:rue|avenue|boulevard) (?:de la |de l'|des |du |de )?{_PROPER_NAME}"
     rf"|\b(?:Calle|Avenida) (?:de la |del |de )?{_PROPER_NAME},? [0-9]{{1,4}}\b"
 )
+# The numbers of the large card networks, in one piece or in groups of 4-4-4-4 or 4-6-5 digits.
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9])[3-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+)
+_PHONE_BEFORE_BLANK = re.compile(r"\+[0-9](?:[ ().-]*+[0-9]){8,14}(?= )")
 
 PARSERS = (
     Parser("email", ["@"], from_anchor(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++", _MAILBOX_CHARACTERS)),
@@ -121,9 +131,13 @@ PARSERS = (
         from_anchor(r"[0-9]+(?:\.[0-9]+){3}", string.digits),
         _is_ip_address,
     ),
-    Parser("card", list(string.digits), from_anchor(r"[0-9](?:[ -]?[0-9])++"), _is_card_number),
+    Parser("card", list(string.digits), from_anchor(r"[0-9](?:[ -]?[0-9])++"), _is_card_number, _PRINTED_CARD),
     Parser(
-        "phone", [f"+{digit}" for digit in string.digits], from_anchor(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone_number
+        "phone",
+        [f"+{digit}" for digit in string.digits],
+        from_anchor(r"\+[0-9][ ().0-9-]+[0-9]"),
+        _is_phone_number,
+        _PHONE_BEFORE_BLANK,
     ),
     Parser(
         "masked_email",
@@ -171,9 +185,10 @@ def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) ->
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each finding, by kind as listed, then by start.
 
     Within a kind, values are read from left to right and do not overlap. One that fails its
-    validation is skipped as a whole. Values of different kinds may overlap. A null or empty text
-    has no spans. Each row is read alone, so repeated rows and null ids change nothing, and nothing
-    is shuffled.
+    validation is skipped as a whole. Valid values within it are of the kind ``embedded_<kind>``,
+    and these kinds come last. Values of different kinds may overlap. A null or empty text has no
+    spans. Each row is read alone, so repeated rows and null ids change nothing, and nothing is
+    shuffled.
     """
 
     def find(texts: list[str]) -> Iterator[tuple]:
@@ -197,16 +212,21 @@ def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) -
 def scan(texts: Sequence[str], parsers: Sequence[Parser] = PARSERS) -> Iterator[list[tuple[str, int, int]]]:
     """The spans of each text."""
     automaton = _anchor_automaton(parsers)
+    kinds = [f"{prefix}{parser.kind}" for prefix in ("", "embedded_") for parser in parsers]
     for text in texts:
         floors, found = [0] * len(parsers), []
         for last, (length, users) in automaton.iter(text.encode().lower().decode()):
             start = last + 1 - length
             for index in users:
-                if start >= floors[index] and (span := parsers[index].expand(text, start, last + 1, floors[index])):
+                parser = parsers[index]
+                if start >= floors[index] and (span := parser.expand(text, start, last + 1, floors[index])):
                     floors[index] = span[1]
-                    if parsers[index].is_valid(text[span[0] : span[1]]):
+                    if parser.is_valid(text[span[0] : span[1]]):
                         found.append((index, *span))
-        yield [(parsers[index].kind, start, end) for index, start, end in sorted(found)]
+                    elif parser.embedded:
+                        parts = parser.embedded.finditer(text, *span)
+                        found += [(len(parsers) + index, *part.span()) for part in parts if parser.is_valid(part[0])]
+        yield [(kinds[index], start, end) for index, start, end in sorted(found)]
 
 
 def _anchor_automaton(parsers: Sequence[Parser]) -> ahocorasick.Automaton:

@@ -32,14 +32,29 @@ def test_anchors_find_what_a_search_of_the_whole_text_finds():
     texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(20_000)]
     kinds = set()
     for text, spans in zip(texts, scan(texts)):
-        assert spans == [
-            (kind, *match.span())
-            for kind, (pattern, is_valid) in BASE_RULES.items()
-            for match in re.finditer(pattern, text)
-            if is_valid(match[0], re.findall("[0-9]", match[0]))
-        ]
+        valid, refused = [], []
+        for kind, (pattern, is_valid) in BASE_RULES.items():
+            for match in re.finditer(pattern, text):
+                (valid if is_valid(match[0], re.findall("[0-9]", match[0])) else refused).append((kind, *match.span()))
+        assert spans[: len(valid)] == valid
+        for name, start, end in spans[len(valid) :]:
+            (kind,) = (kind for kind, low, high in refused if name == f"embedded_{kind}" and low <= start < end <= high)
+            assert BASE_RULES[kind][1](text[start:end], re.findall("[0-9]", text[start:end]))
         kinds.update(kind for kind, _, _ in spans)
-    assert kinds == set(BASE_RULES)
+    assert kinds == {*BASE_RULES, "embedded_card", "embedded_phone"}
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("pay 4111 1111 1111 1111 12/27", [("embedded_card", "4111 1111 1111 1111")]),
+        ("+1 (555) 010-0000 10.20.30.40", [("ip", "10.20.30.40"), ("embedded_phone", "+1 (555) 010-0000")]),
+        ("+15550100000 4111111111111111", [("embedded_card", "4111111111111111"), ("embedded_phone", "+15550100000")]),
+        ("4111 1111 1111 1112 12/27, in 1998 1999 2000 2001 2002 2003", []),
+    ],
+)
+def test_a_number_that_runs_into_the_next_is_still_found(text, expected):
+    assert findings(text) == expected
 
 
 @pytest.mark.parametrize(
