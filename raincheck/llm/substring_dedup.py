@@ -4,7 +4,8 @@ Units are lines or paragraphs, normalised to their words: runs of letters and di
 Text that is quoted in the middle of a line changes that line's digest, so lines alone would miss
 it. *Anchored* units catch it. They have a fixed number of words and begin where the content says
 so, at the smallest of several neighbouring hashes (winnowing). Two copies of a passage thus hold
-the same units, whatever surrounds them and however they are wrapped.
+the same units, whatever surrounds them and however they are wrapped. A whole text is a unit too,
+so that nothing is left of a copy.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.batches import annotate, extract
 from raincheck.llm.columns import DOCUMENT_KEY, attach, keyed_texts, text_of
-from raincheck.llm.tokens import KarpRabin, Words
+from raincheck.llm.tokens import KarpRabin, Words, scramble
 from raincheck.operators.lookup import lookup
 from raincheck.operators.projection import unused_name
 
@@ -27,10 +28,10 @@ _LINE_FEED = ord("\n")
 class Units(NamedTuple):
     """How texts are cut into units.
 
-    Lines, or with ``paragraphs`` the blocks between lines without a word, count from ``min_words``
-    on; shorter ones recur by chance. Every repeated passage of ``passage_words`` or more shares
-    anchored units of ``anchored_words``, which cover it but for at most the difference of the two at
-    each end. Without ``passage_words`` there are no anchored units.
+    Whole texts and lines, or with ``paragraphs`` the blocks between lines without a word, count from
+    ``min_words`` on; shorter ones recur by chance. Every repeated passage of ``passage_words`` or
+    more shares anchored units of ``anchored_words``, which cover it but for at most the difference
+    of the two at each end. Without ``passage_words`` there are no anchored units.
     """
 
     paragraphs: bool = False
@@ -90,7 +91,7 @@ def _occurrences(units: Units, texts: list[str]) -> tuple:
     """For each unit of the texts: its text's index, digest, start and end, and whether that text had it before."""
     words = Words.of(texts)
     hasher, breaks = KarpRabin(words.hashes), np.flatnonzero(words.characters.codes == _LINE_FEED)
-    found = [_blocks(words, hasher, breaks, units)]
+    found = [_whole_texts(words, hasher, units), _blocks(words, hasher, breaks, units)]
     if units.passage_words and len(words.hashes) >= units.passage_words:
         found.append(_anchored(words, hasher, breaks, units))
     owners, digests, starts, ends = map(np.concatenate, zip(*found))
@@ -102,13 +103,25 @@ def _occurrences(units: Units, texts: list[str]) -> tuple:
     return owners, digests.view(np.int64), starts - origins, np.minimum(ends, limits) - origins, is_own_repeat
 
 
+def _stretches(begins: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches from one marked word to the next start and stop, if they are long enough."""
+    bounds = np.append(np.flatnonzero(begins), len(begins))
+    long_enough = np.diff(bounds) >= min_words
+    return bounds[:-1][long_enough], bounds[1:][long_enough]
+
+
+def _whole_texts(words: Words, hasher: KarpRabin, units: Units) -> tuple:
+    """The texts themselves. Their digests are scrambled again, so that none equals that of its only line."""
+    firsts, stops = _stretches(np.diff(words.owners, prepend=-1) > 0, units.min_words)
+    owners, texts = words.owners[firsts], words.characters
+    return owners, scramble(hasher.stretches(firsts, stops)), texts.text_starts[owners], texts.text_ends[owners]
+
+
 def _blocks(words: Words, hasher: KarpRabin, breaks: np.ndarray, units: Units) -> tuple:
     """The lines or paragraphs. Their digests are inverted, so that none equals an anchored unit within it."""
     lines = np.repeat(np.arange(len(breaks) - 1), np.diff(np.searchsorted(words.starts, breaks)))
     begins = (np.diff(lines, prepend=-2) > int(units.paragraphs)) | (np.diff(words.owners, prepend=-1) > 0)
-    bounds = np.append(np.flatnonzero(begins), len(lines))
-    long_enough = np.diff(bounds) >= units.min_words
-    firsts, stops = bounds[:-1][long_enough], bounds[1:][long_enough]
+    firsts, stops = _stretches(begins, units.min_words)
     starts, ends = breaks[lines[firsts]] + 1, breaks[lines[stops - 1] + 1] + 1
     return words.owners[firsts], ~hasher.stretches(firsts, stops), starts, ends
 

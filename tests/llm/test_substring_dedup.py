@@ -24,6 +24,12 @@ def test_paragraphs_are_equal_however_they_are_wrapped(spark):
     assert column(cleaned, "text") == [texts[0], "a b\n \n\ne f\ng"]
 
 
+def test_nothing_is_left_of_a_copy_however_short_its_lines_are(spark):
+    verses = ["\n".join(f"- {prose((count, line), 5)}." for line in range(count)) for count in (3, 4, 30)]
+    texts = [*verses, *(verse.upper() for verse in verses)]
+    assert column(remove_repeats(numbered(spark, texts)), "text") == [*verses, verses[0].upper(), "", ""]
+
+
 def test_rank_comes_before_id_and_nulls_come_last(spark):
     sources = {1: None, 4: "x", 3: "x", None: "x"}
     docs = documents(spark, [(doc_id, "a b", None, source) for doc_id, source in sources.items()])
