@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.amounts import money_total
 from raincheck.functions.dates import as_utc, between_days, instant, on_days
-from raincheck.jobs.mart_refresh import publish_days
+from raincheck.jobs.mart_refresh import publish_days, withdraw_unsold
 from raincheck.jobs.sales_load import load_sales
 from raincheck.jobs.sales_staging import quarantine_lines
 from raincheck.jobs.weather_rollup import upsert_weather_days
@@ -15,7 +15,7 @@ from raincheck.operators.constraints import not_null, with_reason
 from raincheck.operators.merge import take
 from raincheck.plans.quality import day_verdicts
 from raincheck.sources.feeds import Feeds
-from raincheck.sources.table import distinct_days
+from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
 _VERDICT = ("line_count", "null_store_ids", "future_transactions", "published")
@@ -47,17 +47,18 @@ def backfill(
     publishable = _record_verdicts(warehouse, open_lines, now)
 
     observed = distinct_days(feeds.weather_raw.where(between_days("extraction_date", *period)), "extraction_date")
-    without_sales = observed - finished - set(publishable)
+    if without_sales := observed - finished - set(publishable):
+        _roll_up(warehouse, feeds, now, without_sales)
     days = sorted(publishable)
     steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
     for step in steps[:stop_after_steps]:
         load_sales(warehouse, feeds.on_days(step).lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
-        weather_days = [*step, *without_sales] if step is steps[-1] else step
-        payloads = feeds.on_days(weather_days).weather_raw
-        upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days)
+        _roll_up(warehouse, feeds, now, step)
         passed = [day for day in step if publishable[day]]
         warehouse.mart.empty_days(set(step) - set(passed))
-        publish_days(warehouse, warehouse.sales.read(passed), feeds, now, passed)
+        cleaned = warehouse.sales.read(passed)
+        withdraw_unsold(warehouse, cleaned, passed)
+        publish_days(warehouse, cleaned, feeds, now, passed)
         progress.append(progress.rows_of([(day, publishable[day], as_utc(now)) for day in step]))
     return backfill_state(warehouse)
 
@@ -77,6 +78,10 @@ def backfill_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _roll_up(warehouse: Warehouse, feeds: Feeds, now: datetime, days: Days) -> None:
+    upsert_weather_days(warehouse, feeds.on_days(days).weather_raw, feeds.city_aliases, now, days)
+
+
 def _record_verdicts(warehouse: Warehouse, lines: DataFrame, now: datetime) -> dict[date, bool]:
     """Store a verdict for each day among the lines, and say which days may be published."""
     verdicts, table = day_verdicts(lines, now).collect(), warehouse.day_verdicts

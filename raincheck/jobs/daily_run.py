@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.amounts import money_total
 from raincheck.jobs.audit import Run
-from raincheck.jobs.mart_refresh import publish_days
+from raincheck.jobs.mart_refresh import publish_days, withdraw_unsold
 from raincheck.jobs.reports import export_daily_report
 from raincheck.jobs.sales_load import load_sales
 from raincheck.jobs.sales_staging import quarantine_lines
@@ -110,7 +110,9 @@ class DailyRun:
         return 0
 
     def _publish(self) -> int:
-        publish_days(self.warehouse, self._stored("ods_sales"), self.feeds, self.now, [self.day])
+        cleaned = self._stored("ods_sales")
+        withdraw_unsold(self.warehouse, cleaned, [self.day])
+        publish_days(self.warehouse, cleaned, self.feeds, self.now, [self.day])
         return self._stored("mart").count()
 
     def _report(self) -> int:

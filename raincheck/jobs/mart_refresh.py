@@ -12,7 +12,7 @@ from raincheck.jobs.weather_rollup import upsert_weather_days
 from raincheck.operators.merge import take, update
 from raincheck.plans import mart
 from raincheck.sources.feeds import Feeds
-from raincheck.sources.table import Days
+from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
 MART_NAME = "mart.daily_sales_weather"
@@ -42,6 +42,17 @@ def publish_days(warehouse: Warehouse, lines: DataFrame, feeds: Feeds, now: date
     upsert_mart(warehouse, rows, now, days)
 
 
+def withdraw_unsold(warehouse: Warehouse, lines: DataFrame, days: Days) -> None:
+    """Delete the mart rows of reloaded ``days`` for which no line is left. An upsert would keep them."""
+    table = warehouse.mart
+    table.recover()
+    if not table.has_files(days):
+        return
+    sold = mart.dated_lines(lines).select(*mart.STORE_DAY).distinct()
+    if outdated := distinct_days(table.read(days).join(sold, mart.STORE_DAY, "left_anti"), "report_date"):
+        table.rewrite(lambda stored: stored.join(sold, mart.STORE_DAY, "left_semi"), outdated, shrinks=True)
+
+
 def refresh_sales_only(warehouse: Warehouse, lines: DataFrame, feeds: Feeds, now: datetime, days: Days = None) -> None:
     """The nightly refresh, for active and inactive stores and without weather.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.amounts import money_total
 from raincheck.operators.projection import union_by_name
 from raincheck.plans.mart import daily_report
-from raincheck.sources.csv_files import read_reports, report_url, write_reports
+from raincheck.sources.csv_files import empty_report, read_reports, report_url, write_reports
 from raincheck.sources.literals import calendar
 from raincheck.sources.warehouse import Warehouse
 
@@ -26,10 +26,14 @@ class ReportStatus(NamedTuple):
 
 
 def export_daily_report(warehouse: Warehouse, day: date, output: str) -> ReportStatus:
-    """The morning job: write or replace one day's report from the stored mart, if the day has rows."""
+    """The morning job: write or replace one day's report from the stored mart.
+
+    A day without rows gets no report. If it had one before it lost its rows, only the header stays.
+    """
     report = daily_report(warehouse.mart.read([day]), day)
     row_count = report.count()
     if not row_count:
+        empty_report(warehouse.spark, output, day)
         return ReportStatus(NO_DATA, None, 0, day)
     write_reports(report, output)
     return ReportStatus(EXPORTED, report_url(output, day), row_count, day)

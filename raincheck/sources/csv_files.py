@@ -83,6 +83,13 @@ def write_reports(mart: DataFrame, output: str) -> None:
     writer.partitionBy(*DAY_FOLDERS).csv(f"{output}/{REPORTS_FOLDER}")
 
 
+def empty_report(spark: SparkSession, output: str, day: date) -> None:
+    """Replace a day's report, if it has one, by its header alone."""
+    folder = report_url(output, day)
+    if files.exists(spark, f"{folder}/part-*.csv"):
+        read_table(spark, [], schemas.DAILY_REPORT).write.options(**_WRITING).mode("overwrite").csv(folder)
+
+
 def read_reports(spark: SparkSession, output: str, day: date | None = None) -> DataFrame:
     """The rows of one or all exported reports, each with the ``report_folder`` it was found in."""
     root = f"{output}/{REPORTS_FOLDER}"

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pytest
 
 from raincheck import schemas
-from raincheck.jobs import backfill, mart_refresh, weather_ingestion, weather_rollup
+from raincheck.jobs import backfill, mart_refresh, reports, weather_ingestion, weather_rollup
 from raincheck.jobs.analytics import control_totals, publish_analytics
 from raincheck.jobs.daily_run import STEPS, DailyRun
 from raincheck.operators.checks import ChecksFailed
@@ -11,6 +11,7 @@ from raincheck.plans.weather import weather_daily
 from raincheck.queries import analytics
 from raincheck.queries.definitions import sql_definition
 from raincheck.queries.mart import daily_sales_weather
+from raincheck.sources.csv_files import read_reports
 from tests.support import (
     DAY,
     NOW,
@@ -201,6 +202,33 @@ def test_a_day_that_a_reload_blocks_leaves_the_mart(spark, warehouse):
     assert rows(state, "published", "mart_rows", "total_sales") == [(False, 0, 0)]
 
 
+def test_a_backfill_rolls_up_a_range_that_has_only_weather(spark, warehouse):
+    backfill.backfill(warehouse, feeds_of(spark, weather_raw=[payload(1)]), NOW)
+    assert rows(warehouse.weather_daily.read(), "date", "avg_temperature") == [(DAY, 5)]
+
+
+@pytest.mark.parametrize("job", ["daily_run", "backfill"])
+def test_a_reload_that_moves_a_sale_to_another_store_counts_it_once(spark, warehouse, job):
+    for now, store_id in ((NOW, 1), (LATER, 2)):
+        feeds = feeds_of(spark, stores=[store(1), store(2)], receipt_lines=[line(store_id=store_id)])
+        if job == "daily_run":
+            DailyRun(warehouse, feeds, DAY, now).execute(stop_after="mart")
+        else:
+            backfill.backfill(warehouse, feeds, now, reload=True)
+    assert rows(warehouse.mart.read(), "store_id", "total_sales") == [(2, 10)]
+
+
+def test_a_day_that_has_lost_its_mart_rows_loses_them_in_its_report(spark, warehouse):
+    days = [date(2026, 4, 19), DAY]
+    stored = [{"report_date": day, "store_id": 1, "total_sales": 10} for day in days]
+    warehouse.mart.append(frame(spark, schemas.MART, stored))
+    for day in days:
+        reports.export_daily_report(warehouse, day, warehouse.exports)
+    warehouse.mart.empty_days([DAY])
+    assert reports.export_daily_report(warehouse, DAY, warehouse.exports) == ("no_data", None, 0, DAY)
+    assert rows(read_reports(spark, warehouse.exports), "report_date", "total_sales") == [(days[0], 10)]
+
+
 def test_a_daily_rerun_keeps_neither_old_rejects_nor_old_lines(spark, warehouse):
     for hours, store_id, counts in ((0, None, (1, 0)), (1, 1, (0, 1)), (2, None, (1, 0))):
         feeds = feeds_of(spark, receipt_lines=[line(store_id=store_id)])
