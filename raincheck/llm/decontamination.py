@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, even where their parts were reordered or pulled apart.
 
-Words are runs of letters and digits, compared without case. A *seed* is a run of ``min_match``
-words. Documents and items are joined on their seeds, each pair that shares enough of them is tiled
-greedily, and an item has leaked if tiles cover enough of it.
+Words are runs of letters and digits, or single characters of a script without spaces, compared
+without case. A *seed* is a run of ``min_match`` words. Documents and items are joined on their
+seeds, each pair that shares enough of them is tiled greedily, and an item has leaked if tiles cover
+enough of it.
 
 A tile consists of shared seeds only. So the corpus is read once, and only the words in seeds that
 pass a fixed-size Bloom filter of the benchmark are kept for the joins. The benchmark itself is

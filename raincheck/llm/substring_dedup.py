@@ -1,6 +1,8 @@
 """Removal of repeated text by hashing its units: only the earliest occurrence of each unit stays.
 
-Units are lines or paragraphs, normalised to their words: runs of letters and digits, without case.
+Units are lines or paragraphs, normalised to their words: runs of letters and digits, without case,
+or single characters of a script without spaces.
+
 Text that is quoted in the middle of a line changes that line's digest, so lines alone would miss
 it. *Anchored* units catch it. They have a fixed number of words and begin where the content says
 so, at the smallest of several neighbouring hashes (winnowing). Two copies of a passage thus hold

@@ -9,6 +9,19 @@ import numpy as np
 # An odd multiplier, which therefore has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
+# The Unicode blocks of the scripts that put no spaces between words, as first and last code points.
+_UNSPACED_SCRIPTS = np.array(
+    [
+        (0x0E00, 0x0EFF),  # Thai and Lao
+        (0x1000, 0x109F),  # Myanmar
+        (0x1780, 0x17FF),  # Khmer
+        (0x3040, 0x30FF),  # Hiragana and Katakana
+        (0x3400, 0x9FFF),  # Han
+        (0xF900, 0xFAFF),  # Han, compatibility forms
+        (0xFF66, 0xFF9F),  # Katakana, half width
+        (0x20000, 0x3FFFF),  # Han, supplementary planes
+    ]
+)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -65,9 +78,22 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _word_bounds(folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of code points other than 0, cut before and after each one of a script without spaces."""
+    firsts, lasts = _UNSPACED_SCRIPTS.T
+    high = np.flatnonzero(folded >= int(firsts[0]))
+    alone = high[folded[high] <= lasts[np.searchsorted(firsts, folded[high], "right") - 1]]
+    joining = folded > 0
+    joining[alone] = False
+    starts, ends = runs(joining)
+    places = np.searchsorted(starts, alone)
+    return np.insert(starts, places, alone), np.insert(ends, places, alone + 1)
+
+
 class Words(NamedTuple):
     """The runs of letters, marks and digits in several texts, hashed without regard to case.
 
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
     ``starts`` and ``ends`` are offsets into ``characters``, and ``owners`` are indices of texts.
     """
 
@@ -81,7 +107,7 @@ class Words(NamedTuple):
     def of(cls, texts: Sequence[str]) -> "Words":
         characters = Characters.of(texts)
         folded = characters.folded("LMN")
-        starts, ends = runs(folded > 0)
+        starts, ends = _word_bounds(folded)
         counts = np.diff(np.searchsorted(starts, characters.text_ends), prepend=0)
         owners = np.repeat(np.arange(len(texts)), counts)
         return cls(characters, KarpRabin(folded).stretches(starts, ends), starts, ends, owners)
