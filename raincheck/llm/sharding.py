@@ -24,9 +24,13 @@ class Order(NamedTuple):
     within: Column
 
 
-def shuffled_order(docs: DataFrame, seed: int = 0) -> Order:
-    """An order that looks random but depends only on the seed, the ids and, among equal ids, the texts."""
-    draw = uniform(F.col("doc_id").cast("string"), F.lit(f"order {seed}"))
+def shuffled_order(docs: DataFrame, seed: int = 0, key: str = "doc_id") -> Order:
+    """An order that looks random but depends only on the seed, the keys, the ids and, where these tie, the texts.
+
+    The id is part of the draw, so that the rows of a frequent key are spread over all bands.
+    """
+    identity = (F.col(name).cast("string") for name in dict.fromkeys((key, "doc_id")))
+    draw = uniform(*identity, F.lit(f"order {seed}"))
     return Order(even_band(docs.sparkSession, draw), F.struct(draw, "doc_id", F.xxhash64(text_of())))
 
 
@@ -53,16 +57,19 @@ def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Co
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(docs: DataFrame, weights: Sequence[float], order: Order | None = None, seed: int = 0) -> DataFrame:
-    """Add each document's ``shard``, by its id, and its ``slot`` in that shard, gapless from 0.
+def assign_shards(
+    docs: DataFrame, weights: Sequence[float], order: Order | None = None, seed: int = 0, key: str = "doc_id"
+) -> DataFrame:
+    """Add each document's ``shard``, by the column ``key``, and its ``slot`` in that shard, gapless from 0.
 
-    Slots follow ``order``, by default ``shuffled_order``. Rows that share an id, or have none,
+    Where ids are missing or change between builds, an address or the text itself is the better key.
+    Slots follow ``order``, by default ``shuffled_order``. Rows that share a key, or have none,
     share a shard and get a slot each; identical rows are interchangeable. No task has to hold or
     sort a whole shard.
     """
-    order = order or shuffled_order(docs, seed)
+    order = order or shuffled_order(docs, seed, key)
     band, within = unused_name(docs, "band"), unused_name(docs, "within")
-    shard = rendezvous_shard(F.col("doc_id"), weights, seed)
+    shard = rendezvous_shard(F.col(key), weights, seed)
     placed = docs.withColumns({"shard": shard, band: order.band, within: order.within})
     numbered = with_total_before(
         placed, "slot", F.lit(1), group=F.col("shard"), band=F.col(band), order=[F.col(within)]

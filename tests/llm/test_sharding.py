@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from raincheck.llm.sharding import assign_shards, rendezvous_shard, stored_order, write_shards
+from raincheck.llm.sharding import assign_shards, rendezvous_shard, shuffled_order, stored_order, write_shards
 from tests.llm.corpus import documents, numbered
 from tests.support import in_order, rows, settings
 
@@ -58,6 +58,20 @@ def test_slots_are_gapless_however_rows_are_partitioned(spark):
     assert len({(shard, doc_id) for shard, _, doc_id, _ in results[0]}) == 301 and sizes.total() == 420
 
 
+def test_any_column_can_be_the_key(spark):
+    texts = [f"page {number}" for number in range(200)]
+    sharded = assign_shards(documents(spark, [(None, text) for text in texts]), [1, 2, 3], key="text")
+    assert rows(sharded, "text", "shard") == sorted((text, plain_shard(text, [1, 2, 3])) for text in texts)
+
+
+def test_a_dominant_key_is_numbered_in_many_bands(spark):
+    docs = numbered(spark, ["copy"] * 600)
+    bands = Counter(in_order(docs.select(shuffled_order(docs, key="text").band.alias("band"))))
+    assert max(bands.values()) < 20
+    shard = plain_shard("copy", [1, 1])
+    assert rows(assign_shards(docs, [1, 1], key="text"), "shard", "slot") == [(shard, slot) for slot in range(600)]
+
+
 def test_written_shards_keep_the_stored_order(spark, tmp_path):
     assert stored_order(numbered(spark, ["x"])) is None
     ranges = numbered(spark, ["x"] * 200).repartitionByRange(5, F.desc("doc_id"))
