@@ -50,7 +50,8 @@ def schedule_documents(
     sources = _source_targets(docs.select("source", size.alias("size")), schedules, budget_share, max_epochs)
 
     key, plan, before = (unused_name(docs, label) for label in ("source", "plan", "read_before"))
-    draw = uniform(F.col("doc_id").cast("string"), F.lit(seed))
+    # Rows without an id draw by their size, or they would all be sorted in one task, shortest first.
+    draw = uniform(F.coalesce(F.col("doc_id").cast("string"), size.cast("string")), F.lit(seed))
     order = [draw, F.col("doc_id"), size]
     queued = with_total_before(
         docs, before, size, group=F.col("source"), band=even_band(docs.sparkSession, draw), order=order

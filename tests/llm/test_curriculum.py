@@ -62,6 +62,14 @@ def test_whole_documents_come_near_the_target_however_rows_are_partitioned(spark
         assert all(taken == size * len(positions) <= 3 * size for _, _, size, _, taken, positions in found)
 
 
+def test_rows_without_an_id_are_not_read_shortest_first(spark):
+    docs = literal_rows(spark, SIZES, [(None, "a", size) for size in range(1, 201)])
+    uses = training_order(schedule_documents(docs, literal_rows(spark, SCHEDULES, [("a", [1])])))
+    sizes = [size for (size,) in in_order(uses, "size")]
+    assert sorted(sizes) == list(range(1, 201))
+    assert abs(np.corrcoef(sizes, range(200))[0, 1]) < 0.25
+
+
 def test_sizeless_documents_and_unscheduled_sources_are_not_used(spark):
     sizes = {"a": [None, 0, -4, 10], "empty": [0], "unlisted": [5], "blank": [5]}
     result = scheduled(spark, sizes, [("a", [1]), ("a", [1]), ("empty", [1]), ("blank", []), ("absent", [9])])
