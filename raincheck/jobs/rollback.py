@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import instant
 from raincheck.jobs.audit import Run
+from raincheck.jobs.sales_load import MERGE_FLOW, versions_to_merge
+from raincheck.operators.constraints import all_present
 from raincheck.operators.lookup import lookup
 from raincheck.operators.merge import take, update
 from raincheck.plans.mart import STORE_DAY, daily_assortment, daily_takings, dated_lines
-from raincheck.plans.sales import with_clean_amounts
+from raincheck.plans.sales import LINE_KEY, keys_per_batch, with_clean_amounts
 from raincheck.sources.scratch import materialize
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
@@ -49,27 +51,48 @@ def withdraw_batches(warehouse: Warehouse, batches: DataFrame, products: DataFra
     for table in (staging, warehouse.sales, warehouse.mart):
         table.recover()
     affected["staging"] = run.step("staging", unstage)
-    affected["ods_sales"] = run.step("ods_sales", lambda: _unload(warehouse, withdrawn, days - {None}))
+    affected["ods_sales"] = run.step("ods_sales", lambda: _unload(warehouse, withdrawn, days - {None}, run.run_id))
     affected["mart"] = run.step("mart", lambda: _restate(warehouse, withdrawn, products, days - {None}, now))
     return affected
 
 
-def _unload(warehouse: Warehouse, withdrawn: DataFrame, days: Days) -> int:
-    """Cleaned lines do not name their batch. Of those equal to a withdrawn one, as many stay as are still staged."""
+def _unload(warehouse: Warehouse, withdrawn: DataFrame, days: Days, load_id: str) -> int:
+    """Cleaned lines do not name their batch. Of those equal to a withdrawn one, as many stay as are still staged.
+
+    A merged line is known by its key and import time, and gives way to the version that it replaced.
+    """
     table, line = warehouse.sales, F.struct(*schemas.SALE).alias("line")
     lost = with_clean_amounts(withdrawn).select(line)
     still_staged = with_clean_amounts(warehouse.staged_sales.read(days)).select(line).join(lost, "line", "left_semi")
     allowed = materialize(still_staged.groupBy("line").agg(F.count("*").alias("allowed")))
 
+    imports = withdrawn.select(*LINE_KEY, F.col("imported_at").alias("etl_updated_at"))
+    merged = table.read(days).where(F.col("etl_source") == MERGE_FLOW)
+    undone = materialize(merged.select(*imports.columns).join(imports, imports.columns, "left_semi"))
+    restored = _replaced_versions(warehouse, undone, load_id)
+    days = {*days, *table.days_of(restored)}
+
     def change(stored: DataFrame) -> DataFrame:
-        lines = stored.select("*", line)
+        lines = stored.join(undone, undone.columns, "left_anti").select("*", line)
         copy = F.row_number().over(Window.partitionBy("line").orderBy("etl_created_at"))
         twins = lookup(lines, allowed, ["line"]).withColumn("copy", copy).where("copy <= allowed")
-        return lines.join(lost, "line", "left_anti").unionByName(twins.select(*lines.columns))
+        staying = lines.join(lost, "line", "left_anti").unionByName(twins.select(*lines.columns))
+        return staying.drop("line").unionByName(restored)
 
     before = table.read(days).count()
     table.rewrite(change, days, shrinks=True)
-    return before - table.read(days).count()
+    return before + restored.count() - table.read(days).count()
+
+
+def _replaced_versions(warehouse: Warehouse, undone: DataFrame, load_id: str) -> DataFrame:
+    """The last version that staging still has of each undone key, unless a reload has brought it back already."""
+    table, key = warehouse.sales, list(LINE_KEY)
+    if undone.isEmpty():
+        return table.rows_of([])
+    earlier = warehouse.staged_sales.read().where(all_present(*schemas.SALE)).join(undone, key, "left_semi")
+    versions = materialize(table.conform(versions_to_merge(keys_per_batch(earlier), load_id)))
+    staying = table.read(table.days_of(versions)).join(undone, undone.columns, "left_anti")
+    return materialize(versions.join(staying, key, "left_anti"))
 
 
 def _restate(warehouse: Warehouse, withdrawn: DataFrame, products: DataFrame, days: Days, now: datetime) -> int:

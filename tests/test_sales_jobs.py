@@ -132,6 +132,29 @@ def test_a_rollback_reaches_every_layer_survives_a_stop_and_can_be_repeated(spar
     assert ("staging", 4) in rows(warehouse.audit_log.read(), "task_id", "rows_affected")
 
 
+def test_withdrawing_a_merged_correction_brings_back_what_it_replaced(spark, warehouse):
+    staged = [
+        line(quantity=7, batch_id="first", imported_at="2026-04-20 11:00"),
+        line(quantity=2, transaction_date=EARLIER, batch_id="second", imported_at="2026-04-20 12:00"),
+        line(quantity=7, batch_id="third", imported_at="2026-04-20 13:00"),
+        line(transaction_id="only here", batch_id="third", imported_at="2026-04-20 13:00"),
+    ]
+    feeds = feeds_of(spark, receipt_lines=staged)
+    warehouse.staged_sales.append(feeds.lines)
+    sales_load.merge_sales(warehouse, feeds.lines, "all")
+
+    def withdraw(batch_id):
+        batches = frame(spark, {"batch_id": "string"}, [(batch_id,)])
+        affected = rollback.withdraw_batches(warehouse, batches, feeds.products, NOW)
+        stored = rows(warehouse.sales.read(), "quantity", "sale_date")
+        return affected["ods_sales"], [(quantity, day == DAY) for quantity, day in stored]
+
+    assert withdraw("third") == (2, [(2, False)])
+    assert withdraw("third") == (0, [(2, False)])
+    sales_load.load_sales(warehouse, warehouse.staged_sales.read([DAY]), "reload", NOW)
+    assert withdraw("second") == (1, [(7, True)])
+
+
 def test_a_database_day_is_replaced_wholly_or_not_at_all(spark):
     database = Database.embedded(spark)
 
