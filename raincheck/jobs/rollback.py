@@ -13,7 +13,7 @@ from raincheck.operators.constraints import all_present
 from raincheck.operators.lookup import lookup
 from raincheck.operators.merge import take, update
 from raincheck.plans.mart import STORE_DAY, daily_assortment, daily_takings, dated_lines
-from raincheck.plans.sales import LINE_KEY, keys_per_batch, with_clean_amounts
+from raincheck.plans.sales import LINE_KEY, with_clean_amounts, with_key_counts
 from raincheck.sources.scratch import materialize
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ def _replaced_versions(warehouse: Warehouse, undone: DataFrame, load_id: str) ->
     if undone.isEmpty():
         return table.rows_of([])
     earlier = warehouse.staged_sales.read().where(all_present(*schemas.SALE)).join(undone, key, "left_semi")
-    versions = materialize(table.conform(versions_to_merge(keys_per_batch(earlier), load_id)))
+    versions = table.conform(versions_to_merge(materialize(with_key_counts(earlier)), load_id))
     staying = table.read(table.days_of(versions)).join(undone, undone.columns, "left_anti")
     return materialize(versions.join(staying, key, "left_anti"))
 

@@ -6,9 +6,11 @@ import pytest
 from raincheck import schemas
 from raincheck.jobs import dimensions, mart_refresh, rollback, sales_database, sales_load, sales_staging
 from raincheck.jobs.audit import append_events
+from raincheck.jobs.line_index import days_to_rewrite
 from raincheck.operators.constraints import ConstraintViolation
 from raincheck.plans import price_history
 from raincheck.sources.database import Database
+from raincheck.sources.scratch import materialize
 from tests.support import DAY, NOW, at, data_files, event, feeds_of, frame, line, product, rows, store, values
 
 EARLIER = "2026-04-19 10:00"
@@ -102,6 +104,32 @@ def test_a_small_merge_reads_only_the_days_it_changes(spark, warehouse):
     assert rows(warehouse.sales.read_since(at(EARLIER).date()), "sale_date", "quantity") == [(DAY, 7)]
 
 
+def test_a_merge_into_new_days_makes_one_working_copy_of_its_lines(spark, warehouse, monkeypatch):
+    copied = []
+
+    def counting(result):
+        stored = materialize(result)
+        copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(sales_load, "materialize", counting)
+    plain = [line(transaction_id=f"plain {n}") for n in range(100)]
+    corrected = [line(quantity=2, imported_at=EARLIER), line(quantity=3), *[line(quantity=4, imported_at=NOW)] * 2]
+    sales_load.merge_sales(warehouse, lines(spark, *plain, *corrected), "history")
+    assert values(warehouse.sales.read(), "quantity") == [1] * 100 + [3]
+    assert values(warehouse.rejected_sales.read(), "quantity") == [4, 4]
+    assert sum(copied) < 110
+    assert not Path(warehouse.root, "_journal").exists()
+
+
+def test_only_known_keys_are_joined_to_the_stored_lines(spark, warehouse):
+    sales_load.load_sales(warehouse, lines(spark, line(transaction_date=EARLIER)), "nightly", NOW)
+    incoming = warehouse.sales.conform(lines(spark, line(), line(product_id=2)))
+    with days_to_rewrite(warehouse, incoming) as (days, known, new):
+        assert days == {at(EARLIER).date(), DAY}
+        assert (values(known, "product_id"), values(new, "product_id")) == ([1], [2])
+
+
 def test_a_rollback_reaches_every_layer_survives_a_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
     good = [line(batch_id="good"), line(transaction_date="2026-04-18 10:00")]
     bad = [line(), line(quantity=-3), line(transaction_date=EARLIER), line(transaction_date=None)]
