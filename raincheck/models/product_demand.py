@@ -7,11 +7,11 @@ Any number of plan dates are fitted in one go, each on the days before it alone.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions.statistics import sum_or_zero
@@ -59,20 +59,16 @@ def fit(
     Shares and units come from all earlier days. Levels and effects follow the last ``level_days``.
     """
     totals = [F.sum(name).alias(name) for name in ("lines", "units", "log_units")]
-    history = materialize(_before(sold, plan_dates).groupBy(*_STORE_CATEGORY, "product_id").agg(*totals))
-    warehouse.product_shares.replace_partitions(_product_shares(history))
-
-    category_days = sold.groupBy(*STORE_DAY, "city_name", "category").agg(F.sum("lines").alias("lines"))
-    recent = materialize(_before(category_days, plan_dates).where(_days_ahead() >= -level_days))
-    counts = recent.groupBy(*_STORE_CATEGORY).agg(F.sum("lines").alias("all_lines"))
-    trading_days = recent.select(*_STORE, *CITY_DAY).distinct()
-    day_counts = trading_days.groupBy(*_STORE).agg(F.count("*").alias("days"))
-    examples = materialize(
-        lookup(trading_days, mart_weather(weather_days), CITY_DAY, "left")
-        .join(counts.join(day_counts, _STORE), _STORE)
-        .join(recent.drop("city_name"), [*_STORE_CATEGORY, "report_date"], "left")
-        .select(*_STORE_CATEGORY, _features().alias("features"), "lines", "all_lines", "days")
+    # Days are shuffled before they are repeated per plan date. The catalogue and the calendar bound each group.
+    history = materialize(
+        _before(sold.repartition("store_id", "category"), plan_dates)
+        .groupBy(*_STORE_CATEGORY, "product_id")
+        .agg(*totals)
+        .withColumn("in_store", F.sum("lines").over(Window.partitionBy(*_STORE_CATEGORY)))
     )
+    warehouse.product_shares.replace_partitions(_product_shares(history), gathered=True)
+
+    examples = _examples(sold, weather_days, plan_dates, level_days)
     warehouse.demand_weights.replace_partitions(_fit_effects(examples))
 
     per_line = history.groupBy(*_CATEGORY).agg(
@@ -122,16 +118,24 @@ def backtest(warehouse: Warehouse, sold: DataFrame, predictions: DataFrame, plan
     """Add the baseline's estimate and, before the last plan date, the actual units. Records both errors."""
     ahead, units = _days_ahead(), F.col("units")
     known = (
-        _per_plan(sold, plan_dates)
+        _per_plan(_around(sold, plan_dates, BASELINE_DAYS).repartition("store_id", "category"), plan_dates)
         .where(ahead.between(-BASELINE_DAYS, HORIZON_DAYS - 1))
-        .groupBy(*_STORE_PRODUCT)
+        .groupBy(*_STORE_CATEGORY, "product_id")
         .agg(sum_or_zero(F.when(ahead < 0, units)).alias("past"), sum_or_zero(F.when(ahead >= 0, units)).alias("next"))
     )
+    # Predictions arrive partitioned by store and category. Pairing products within that spares them a shuffle.
+    paired = F.map_zip_with("predicted", "known", lambda _, one, two: F.struct(one.alias("units"), two.alias("sold")))
     scored = materialize(
-        predictions.join(known, _STORE_PRODUCT, "left")
+        _by_product(predictions, "predicted", F.col("predicted_units"))
+        .join(_by_product(known, "known", F.struct("past", "next")), _STORE_CATEGORY, "left")
+        .withColumn("known", F.coalesce("known", F.create_map()))
+        .select(*_STORE_CATEGORY, F.explode(paired).alias("product_id", "pair"))
+        .select(*_STORE_PRODUCT, "category", F.col("pair.units").alias("predicted_units"), "pair.sold.*")
+        .where(F.col("predicted_units").isNotNull())
         .fillna({"past": 0, "next": 0})
         .withColumn("actual_units", F.when(F.col("plan_date") < max(plan_dates), F.col("next")))
         .withColumn("baseline_units", F.col("past") * HORIZON_DAYS / BASELINE_DAYS)
+        .drop("past", "next")
     )
     figures = ("actual_units", "baseline_units", "predicted_units")
     by_category = scored.groupBy(*_STORE_CATEGORY).agg(*(F.sum(name).alias(name) for name in figures))
@@ -147,6 +151,18 @@ def _errors(scored: DataFrame, metric: str) -> dict[str, float | None]:
     return {f"model_{metric}": model, f"baseline_{metric}": baseline}
 
 
+def _by_product(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """One row per plan date, store and category, with a map of its products' values. The catalogue bounds its size."""
+    entries = F.collect_list(F.struct("product_id", value))
+    return rows.groupBy(*_STORE_CATEGORY).agg(F.map_from_entries(entries).alias(name))
+
+
+def _around(days: DataFrame, plan_dates: Sequence[date], days_back: int) -> DataFrame:
+    """The days from ``days_back`` before the first plan date to the end of the last one's horizon."""
+    first, last = min(plan_dates) - timedelta(days=days_back), max(plan_dates) + timedelta(days=HORIZON_DAYS - 1)
+    return days.where(F.col("report_date").between(first, last))
+
+
 def _per_plan(days: DataFrame, plan_dates: Sequence[date]) -> DataFrame:
     return days.withColumn("plan_date", F.explode(F.lit(sorted(set(plan_dates)))))
 
@@ -161,18 +177,42 @@ def _days_ahead() -> Column:
 
 def _product_shares(history: DataFrame) -> DataFrame:
     """Each product's share of a store's lines in its category, drawn towards its share in the whole chain."""
-
-    def lines_by(name: str, keys: list[str]) -> DataFrame:
-        return history.groupBy(*keys).agg(F.sum("lines").alias(name))
-
     product = [*_CATEGORY, "product_id"]
-    chain = lookup(lines_by("of_product", product), lines_by("of_category", _CATEGORY), _CATEGORY)
+    of_product = history.groupBy(*product).agg(F.sum("lines").alias("of_product"))
+    # Knowing the true size of the chain's totals, Spark can broadcast them before it has shuffled the history.
+    chain = materialize(of_product.withColumn("of_category", F.sum("of_product").over(Window.partitionBy(*_CATEGORY))))
     prior = _SHARE_PRIOR_LINES * F.col("of_product") / F.col("of_category")
-    return (
-        lookup(history, chain, product)
-        .transform(lookup, lines_by("in_store", _STORE_CATEGORY), _STORE_CATEGORY)
-        .withColumn("share", (F.col("lines") + prior) / (F.col("in_store") + _SHARE_PRIOR_LINES))
+    share = (F.col("lines") + prior) / (F.col("in_store") + _SHARE_PRIOR_LINES)
+    return lookup(history, chain, product).withColumn("share", share)
+
+
+def _examples(sold: DataFrame, weather_days: DataFrame, plan_dates: Sequence[date], level_days: int) -> DataFrame:
+    """Per plan date, a row for each recent trading day of a store and each category that it sold on any of them.
+
+    What is stored and shuffled is one row per store day. It is repeated per plan date and category last.
+    """
+    is_recent = _days_ahead().between(-level_days, -1)
+    by_category = F.collect_list(F.when(F.col("category").isNotNull(), F.struct("category", "lines")))
+    trading_days = materialize(
+        _around(sold, plan_dates, level_days)
+        .repartition(*STORE_DAY)
+        .groupBy(*STORE_DAY, "city_name", "category")
+        .agg(F.sum("lines").alias("lines"))
+        .groupBy(*STORE_DAY, "city_name")
+        .agg(F.map_from_entries(by_category).alias("category_lines"))
+        .transform(lookup, mart_weather(weather_days), CITY_DAY, "left")
+        .select(*STORE_DAY, _features().alias("features"), "category_lines")
+    ).repartition("store_id")
+    recent = _per_plan(trading_days, plan_dates).where(is_recent)
+    counts = materialize(
+        recent.select(*_STORE, F.explode("category_lines").alias("category", "lines"))
+        .groupBy(*_STORE_CATEGORY)
+        .agg(F.sum("lines").alias("all_lines"))
+        .join(recent.groupBy(*_STORE).agg(F.count("*").alias("days")), _STORE)
     )
+    lines = F.try_element_at("category_lines", "category").alias("lines")
+    examples = trading_days.join(counts, "store_id").where(is_recent)
+    return examples.select(*_STORE_CATEGORY, "features", lines, "all_lines", "days")
 
 
 def _features() -> Column:

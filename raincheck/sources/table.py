@@ -126,10 +126,13 @@ class Table:
             rows = rows.select("*", key).join(stored, "_key", "left_anti").drop("_key")
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that get rows, and no others. Empty input changes nothing."""
+    def replace_partitions(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Replace the partitions that get rows, and no others. Empty input changes nothing.
+
+        Rows that are ``gathered`` already, each task holding few partitions, are written without a shuffle.
+        """
         self.recover()
-        self._write(self.conform(rows), "overwrite")
+        self._write(self.conform(rows), "overwrite", gathered=gathered)
 
     def replace_partition(self, value: str | date, rows: DataFrame) -> None:
         """Make these rows, however few, the whole of one partition. They must not be derived from it."""
@@ -230,12 +233,12 @@ class Table:
         (column,) = self.layout.partition_by
         rows.drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={_partition_name(value)}")
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "dynamic") -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "dynamic", *, gathered: bool = False) -> None:
         layout = self.layout
         if self._day_column or layout.sort_by:
             # Rebalancing gathers each partition into few files but, unlike repartitioning, splits a large one.
-            gathered = rows.hint("rebalance", *layout.partition_by)
-            rows = gathered.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+            rows = rows if gathered else rows.hint("rebalance", *layout.partition_by)
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
         writer.partitionBy(*layout.partition_by).parquet(self.path)
 

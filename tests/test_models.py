@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.models import adjusted_sales, category_mix, sales_forecast, segments, stock_plan
+from raincheck.models import adjusted_sales, category_mix, product_demand, sales_forecast, segments, stock_plan
 from raincheck.plans.orders import order_quantities
 from raincheck.queries import models
 from raincheck.queries.definitions import sql_definition
@@ -306,6 +306,27 @@ def test_product_demand_knows_nothing_of_its_future(spark, tmp_path):
     assert informed == predicted("blind", lines, payloads, calls) == [(pytest.approx(200, rel=0.03),)]
 
 
+def test_product_demand_stores_no_day_once_per_plan_date_and_category(spark, warehouse, tmp_path, monkeypatch):
+    sizes = []
+
+    def counting(result):
+        stored = materialize(result)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(product_demand, "materialize", counting)
+    days = [f"{DAY - timedelta(days=back)} 10:00" for back in range(1, 29)]
+    goods = [product(n, f"Category {n}") for n in (1, 2, 3)]
+    lines = [line(transaction_date=day, product_id=n) for day in days for n in (1, 2, 2, 3, 3, 3)]
+    data = write_inputs(tmp_path / "inputs", stores=[store(1)], products=goods, receipt_lines=lines)
+    sold = product_demand.product_days(Feeds.from_folder(spark, data))
+    product_demand.fit(warehouse, sold, weather_daily(spark, data), [DAY, DAY - timedelta(weeks=1)])
+    assert rows(warehouse.demand_levels.read(), "category", "level") == [
+        (f"Category {n}", n) for n in (1, 1, 2, 2, 3, 3)
+    ]
+    assert max(sizes) == len(days)
+
+
 def test_orders_fill_shelves_in_whole_packs(spark):
     # All counts after the first two are faulty or out of date on purpose.
     counted = [(1, 2, 6, "20"), (2, 50, 6, "20"), (1, -4, 0, "20"), (1, 99, 12, "10"), (1, 99, 1, "25")]
