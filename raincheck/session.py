@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Unlike the INT96 default, this encoding has the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A line takes some 8 bytes in Parquet but over 100 in a task's hash table, and grouping by receipt or
+    # product merges few lines. So a task's memory follows what it is handed, from files or from a shuffle.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # One store or city can hold a large share of a join, so splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side turns out this small, hash it instead of sorting both.
