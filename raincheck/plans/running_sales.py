@@ -12,6 +12,7 @@ from raincheck.functions.statistics import rounded_ratio, sum_or_zero
 from raincheck.operators.projection import conform, union_by_name
 from raincheck.plans.mart import STORE_DAY
 
+_COUNTED = ("transaction_id", "product_id")
 _COUNTS = ("priced_lines", "total_transactions", "unique_products_sold")
 
 
@@ -25,25 +26,28 @@ COMBINE = dict.fromkeys(("total_sales", *_COUNTS), operator.add) | {"category_sa
 
 def countable_keys(lines: DataFrame) -> DataFrame:
     """One row for each receipt of a store day, and one for each of its products. The other column is null."""
-    kinds = (lines.where(F.col(name).isNotNull()).select(*STORE_DAY, name) for name in ("transaction_id", "product_id"))
-    return union_by_name(*kinds).distinct()
+    return (
+        lines.select(*STORE_DAY, F.expr("stack(2, transaction_id, NULL, NULL, product_id)").alias(*_COUNTED))
+        .dropna(how="all", subset=_COUNTED)
+        .distinct()
+    )
 
 
 def batch_sums(lines: DataFrame, new_keys: DataFrame, products: DataFrame) -> DataFrame:
     """What dated lines add to each store day, given those of their ``countable_keys`` that are new."""
     amounts = (
-        lines.groupBy(*STORE_DAY, "product_id")
-        .agg(F.sum("amount").alias("amount"), F.count("amount").alias("priced_lines"))
-        .join(products.select("product_id", "category"), "product_id", "left")
+        lines.join(products.select("product_id", "category"), "product_id", "left")
         .groupBy(*STORE_DAY, "category")
-        .agg(money_total("amount").alias("amount"), F.sum("priced_lines").alias("priced_lines"))
+        .agg(money_total("amount").alias("amount"), F.count("amount").alias("priced_lines"))
     )
     novelties = new_keys.groupBy(*STORE_DAY).agg(
         F.count("transaction_id").alias("total_transactions"), F.count("product_id").alias("unique_products_sold")
     )
     by_category = F.collect_list(F.when(F.col("category").isNotNull(), F.struct("category", "amount")))
+    # A store day is down to a row per category here. Collecting those ahead of the shuffle would save nothing.
     return (
         union_by_name(amounts, novelties)
+        .repartition(*STORE_DAY)
         .groupBy(*STORE_DAY)
         .agg(
             money_total("amount").alias("total_sales"),

@@ -108,10 +108,10 @@ class Table:
         """The date partitions that rows belong in."""
         return distinct_days(self.conform(rows), self._day_column)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows by column name, leaving all stored files alone."""
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Add rows by column name, leaving all stored files alone. For ``gathered``, see ``replace_partitions``."""
         self.recover()
-        self._write(self.conform(rows), "append")
+        self._write(self.conform(rows), "append", gathered=gathered)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a repeated or resumed load adds nothing.

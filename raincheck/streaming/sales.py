@@ -1,6 +1,7 @@
 """Streams of receipt lines."""
 
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from raincheck.plans import mart, running_sales, sales
 from raincheck.plans.weather_effects import hourly_sales_weather
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import cached
-from raincheck.sources.table import Days, distinct_days
+from raincheck.sources.table import Days
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.runner import StreamRunner, accumulate
 
@@ -45,13 +46,16 @@ def start_mart(runner: StreamRunner, line_folder: str, feeds: Feeds) -> Streamin
     warehouse, running = runner.warehouse, runner.warehouse.running_sales
 
     def apply(lines: DataFrame, batch: int) -> None:
-        with cached(mart.dated_lines(lines)) as arrived:
-            if not (days := distinct_days(arrived, "report_date")):
-                return
-            with cached(_uncounted_keys(warehouse, arrived, days, batch)) as keys:
-                sums = running_sales.batch_sums(arrived, keys, feeds.products)
-                accumulate(running, sums, batch, running_sales.COMBINE)
-                warehouse.counted_keys.append(keys.withColumn("batch", F.lit(batch)))
+        arrived = mart.dated_lines(lines)
+        days, *store_range = arrived.agg(F.collect_set("report_date"), F.min("store_id"), F.max("store_id")).first()
+        if not days:
+            return
+        # Gathered by day once, the new keys can be both counted and stored where they lie.
+        new_keys = _uncounted_keys(warehouse, arrived, days, store_range, batch).hint("rebalance", "report_date")
+        with cached(new_keys) as keys:
+            sums = running_sales.batch_sums(arrived, keys, feeds.products)
+            accumulate(running, sums, batch, running_sales.COMBINE)
+            warehouse.counted_keys.append(keys.withColumn("batch", F.lit(batch)), gathered=True)
         touched = running.read(days).where(F.col("batch") == batch)
         figures = running_sales.store_sales(touched, mart.active(feeds.stores))
         upsert_mart(warehouse, mart.with_weather(figures, warehouse.weather_daily.read(days)), runner.now(), days)
@@ -87,14 +91,16 @@ def hours_with_sales(warehouse: Warehouse) -> DataFrame:
     return warehouse.hourly_sales_weather.read().where("line_count > 0").drop("batch", "day")
 
 
-def _uncounted_keys(warehouse: Warehouse, arrived: DataFrame, days: Days, batch: int) -> DataFrame:
+def _uncounted_keys(
+    warehouse: Warehouse, arrived: DataFrame, days: Days, store_range: Sequence[int], batch: int
+) -> DataFrame:
     """The batch's keys that no earlier batch had. A repeated batch therefore finds the same ones again.
 
     The stored keys are sorted by store, and are filtered by the batch instead of being joined to it
     whole, so that a small batch shuffles none of them.
     """
     keys = running_sales.countable_keys(arrived)
-    own_stores = F.col("store_id").between(*arrived.agg(F.min("store_id"), F.max("store_id")).first())
+    own_stores = F.col("store_id").between(*store_range)
     earlier = warehouse.counted_keys.read(days).where(own_stores & (F.col("batch") < batch))
     whole_key = F.struct(*keys.columns).alias("key")
     counted = earlier.select(whole_key).join(keys.select(whole_key), "key", "left_semi")

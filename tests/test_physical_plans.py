@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from raincheck import schemas
 from raincheck.operators.lookup import lookup
-from raincheck.plans import baskets, store_performance
+from raincheck.plans import baskets, running_sales, store_performance
+from raincheck.plans.mart import dated_lines
 from raincheck.queries import analytics, mart, operations, quality, sales, weather
+from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
 from tests.support import DAY, frame, line, settings, values
 
@@ -74,6 +76,15 @@ def test_the_lines_are_scanned_once(spark, mixed_data, plan_of, query):
     assert plan_of(query(spark, mixed_data)).count("receipt_lines.parquet") == 1
 
 
+def test_a_delivery_is_read_once_for_its_keys_and_not_summed_by_product(spark, mixed_data, plan_of):
+    feeds = Feeds.from_folder(spark, mixed_data)
+    arrived = dated_lines(feeds.lines)
+    keys = running_sales.countable_keys(arrived)
+    assert plan_of(keys).count("receipt_lines.parquet") == 1
+    sums = running_sales.batch_sums(arrived, materialize(keys), feeds.products)
+    assert not re.findall(r"hashpartitioning\(.*product_id", plan_of(sums))
+
+
 def test_a_huge_basket_is_stored_once(spark, monkeypatch):
     stored_ids = []
 
