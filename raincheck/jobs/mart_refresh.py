@@ -12,6 +12,7 @@ from raincheck.jobs.weather_rollup import upsert_weather_days
 from raincheck.operators.merge import take, update
 from raincheck.plans import mart
 from raincheck.sources.feeds import Feeds
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
@@ -38,6 +39,7 @@ def upsert_mart(warehouse: Warehouse, rows: DataFrame, now: datetime, days: Days
 
 def publish_days(warehouse: Warehouse, lines: DataFrame, feeds: Feeds, now: datetime, days: Days = None) -> None:
     """Build and upsert the mart for ``days`` from their lines and their stored daily weather."""
+    fit_shuffles(lines)
     rows = mart.daily_sales_weather(lines, feeds.stores, feeds.products, warehouse.weather_daily.read(days))
     upsert_mart(warehouse, rows, now, days)
 
@@ -83,7 +85,8 @@ def refresh_mart(warehouse: Warehouse, feeds: Feeds, now: datetime) -> Refresh:
         days = {day for _, day, *_ in tallies - seen}
         weather_days = {day for feed, day, *_ in tallies - seen if feed == "weather"}
 
-    upsert_weather_days(warehouse, feeds.on_days(weather_days).weather_raw, feeds.city_aliases, now, weather_days)
+    payloads = fit_shuffles(feeds.on_days(weather_days).weather_raw)
+    upsert_weather_days(warehouse, payloads, feeds.city_aliases, now, weather_days)
     publish_days(warehouse, feeds.on_days(days).lines, feeds, now, days)
 
     refresh = Refresh(MART_NAME, warehouse.mart.read(days).where(F.col("etl_updated_at") == instant(now)).count())

@@ -1,13 +1,20 @@
 """More lines make more tasks, not larger ones, however few cores there are."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from raincheck.operators.projection import conform
+from raincheck.plans import mart
+from raincheck.queries import mart as mart_queries
 from raincheck.session import configure
-from raincheck.sources.feeds import Feeds
+from raincheck.sources.feeds import INPUT_SCHEMAS, Feeds
 
 LINES = 3_000_000
 FILE_SPLIT = "spark.sql.files.maxPartitionBytes"
+# A kilobyte of made-up text that does not compress.
+FILLER = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)))"
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +35,67 @@ def untuned(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def bulky_data(spark, tmp_path_factory):
+    """Few lines in 20 MB of files. Each key occurs twice, in two batches."""
+    folder = str(tmp_path_factory.mktemp("bulky"))
+    lines = spark.range(20_000, numPartitions=4).selectExpr(
+        "string(id div 2) AS transaction_id",
+        "(id div 2) % 5000 AS store_id",
+        "1 AS product_id",
+        "1 AS quantity",
+        "10 AS unit_price",
+        "timestamp'2026-04-10 10:00:00' AS transaction_date",
+        "timestamp'2026-04-10 11:00:00' AS imported_at",
+        f"{FILLER} AS source_file",
+        "if(id % 2 = 0, 'good', 'bad') AS batch_id",
+    )
+    stores = spark.range(5000).selectExpr(
+        "id AS store_id", "string(id) AS store_name", "1 AS city_id", "'Town' AS city_name", "true AS is_active"
+    )
+    tables = {"receipt_lines": lines, "stores": stores}
+    for name in (*tables, "products", "weather_raw", "city_aliases"):
+        conform(tables.get(name, spark.range(0)), INPUT_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture
+def narrow(spark):
+    """A session with too few shuffle partitions, and a task size to match the few rows."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Collects, for each use of a step, the share of its result that the largest task holds."""
+
+    def shares_of(module, name):
+        step, shares = getattr(module, name), []
+
+        def measured(*arguments):
+            rows = step(*arguments)
+            shares.append(largest_share(rows))
+            return rows
+
+        monkeypatch.setattr(module, name, measured)
+        return shares
+
+    return shares_of
+
+
 def largest_task(lines):
     return lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_share(rows):
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), F.hash("*")).collect())
+    return max(tasks.values()) / tasks.total() if tasks else 0
+
+
 def test_a_task_reads_a_bounded_part_of_the_files(untuned, many_lines):
     assert largest_task(Feeds.from_folder(untuned, many_lines).lines) <= LINES / 3
 
@@ -44,3 +108,10 @@ def test_a_task_size_that_the_deployment_chose_is_kept(untuned):
 def test_a_task_reads_a_bounded_part_of_a_shuffle(untuned, many_lines):
     by_key = Feeds.from_folder(untuned, many_lines).lines.repartition("store_id", "product_id")
     assert largest_task(by_key) <= LINES / 3
+
+
+def test_a_refresh_groups_many_lines_in_many_tasks(narrow, bulky_data, watch):
+    shares = watch(mart, "daily_assortment")
+    refreshes = mart_queries.mart_refresh_stats(narrow, bulky_data)
+    assert sorted(row.rows_affected for row in refreshes.collect()) == [0, 5000]
+    assert 0 < max(shares) <= 1 / 3
