@@ -18,6 +18,7 @@ from raincheck.queries.mart import daily_sales_weather
 from raincheck.queries.period import TODAY
 from raincheck.queries.weather import logged_forecast_slots, weather_daily
 from raincheck.sources.feeds import Feeds, read_input
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -135,4 +136,4 @@ def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.from_folder(spark, data_dir)
-    return mart.store_takings(feeds.lines, mart.active(feeds.stores))
+    return mart.store_takings(fit_shuffles(feeds.lines), mart.active(feeds.stores))

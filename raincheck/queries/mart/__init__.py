@@ -18,6 +18,7 @@ from raincheck.sources.csv_files import read_reports
 from raincheck.sources.database import Database
 from raincheck.sources.feeds import Feeds
 from raincheck.sources.scratch import materialize
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -28,8 +29,8 @@ def daily_sales_weather(
     feeds = Feeds.from_folder(spark, data_dir).on_days(day and [day])
     if since:
         feeds = feeds.since(since)
-    weather_days = weather.weather_daily(feeds.weather_raw, feeds.city_aliases)
-    return mart.daily_sales_weather(feeds.lines, feeds.stores, feeds.products, weather_days)
+    weather_days = weather.weather_daily(fit_shuffles(feeds.weather_raw), feeds.city_aliases)
+    return mart.daily_sales_weather(fit_shuffles(feeds.lines), feeds.stores, feeds.products, weather_days)
 
 
 def mart_refresh_job(
@@ -62,7 +63,7 @@ def mart_sales_only_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_weather_patch(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Store a sales-only mart, then add the weather to it. ``patched`` marks the rows that got any."""
     warehouse, feeds = Warehouse.scratch(spark), Feeds.from_folder(spark, data_dir)
-    mart_refresh.upsert_mart(warehouse, mart.store_takings(feeds.lines, feeds.stores), now)
+    mart_refresh.upsert_mart(warehouse, mart.store_takings(fit_shuffles(feeds.lines), feeds.stores), now)
     mart_refresh.patch_weather(warehouse, weather_daily(spark, data_dir))
     # A daily weather row has a precipitation even when it has no readings.
     patched = F.col("precipitation_mm").isNotNull().alias("patched")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raincheck.operators.projection import conform
 from raincheck.plans import mart
 from raincheck.queries import mart as mart_queries
+from raincheck.queries.analytics import temperature_response
 from raincheck.session import configure
 from raincheck.sources.feeds import INPUT_SCHEMAS, Feeds
 
@@ -115,3 +116,12 @@ def test_a_refresh_groups_many_lines_in_many_tasks(narrow, bulky_data, watch):
     refreshes = mart_queries.mart_refresh_stats(narrow, bulky_data)
     assert sorted(row.rows_affected for row in refreshes.collect()) == [0, 5000]
     assert 0 < max(shares) <= 1 / 3
+
+
+@pytest.mark.parametrize(
+    "query", [mart_queries.daily_sales_weather, mart_queries.mart_weather_patch, temperature_response]
+)
+def test_many_lines_become_store_days_in_many_tasks(narrow, bulky_data, watch, query):
+    shares = watch(mart, "daily_takings")
+    query(narrow, bulky_data)
+    assert 0 < max(shares) <= 1 / 3
