@@ -60,7 +60,7 @@ def refresh_sales_only(warehouse: Warehouse, lines: DataFrame, feeds: Feeds, now
 
     New store days are inserted. Existing ones take just the new sales and receipt count.
     """
-    rows = mart.daily_store_sales(lines, feeds.stores, feeds.products)
+    rows = mart.daily_store_sales(fit_shuffles(lines), feeds.stores, feeds.products)
     warehouse.mart.upsert(_stamped(rows, now), take("total_sales", "total_transactions", "etl_updated_at"), days)
 
 

@@ -125,3 +125,9 @@ def test_many_lines_become_store_days_in_many_tasks(narrow, bulky_data, watch, q
     shares = watch(mart, "daily_takings")
     query(narrow, bulky_data)
     assert 0 < max(shares) <= 1 / 3
+
+
+def test_a_sales_only_refresh_groups_many_lines_in_many_tasks(narrow, bulky_data, watch):
+    shares = watch(mart, "daily_assortment")
+    assert mart_queries.mart_sales_only_refresh(narrow, bulky_data).count() == 5000
+    assert 0 < max(shares) <= 1 / 3
