@@ -15,6 +15,7 @@ from raincheck.operators.merge import take, update
 from raincheck.plans.mart import STORE_DAY, daily_assortment, daily_takings, dated_lines
 from raincheck.plans.sales import LINE_KEY, with_clean_amounts, with_key_counts
 from raincheck.sources.scratch import materialize
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
@@ -30,12 +31,13 @@ def withdraw_batches(warehouse: Warehouse, batches: DataFrame, products: DataFra
     """
     run, staging, quarantine = Run(warehouse, "sales_rollback", now), warehouse.staged_sales, warehouse.withdrawn_sales
     batches = materialize(batches.select("batch_id").distinct())
+    staged = fit_shuffles(staging.read())
 
     def of_batches(lines: DataFrame) -> DataFrame:
         return lines.join(batches, "batch_id", "left_semi")
 
     def set_aside() -> int:
-        lines = materialize(of_batches(staging.read()).exceptAll(of_batches(quarantine.read())))
+        lines = materialize(of_batches(staged).exceptAll(of_batches(quarantine.read())))
         quarantine.append(lines)
         return lines.count()
 

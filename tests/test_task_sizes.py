@@ -5,12 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from raincheck.jobs import rollback
 from raincheck.operators.projection import conform
 from raincheck.plans import mart
 from raincheck.queries import mart as mart_queries
 from raincheck.queries.analytics import temperature_response
+from raincheck.queries.period import NOW
 from raincheck.session import configure
 from raincheck.sources.feeds import INPUT_SCHEMAS, Feeds
+from raincheck.sources.warehouse import Warehouse
 
 LINES = 3_000_000
 FILE_SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -131,3 +134,12 @@ def test_a_sales_only_refresh_groups_many_lines_in_many_tasks(narrow, bulky_data
     shares = watch(mart, "daily_assortment")
     assert mart_queries.mart_sales_only_refresh(narrow, bulky_data).count() == 5000
     assert 0 < max(shares) <= 1 / 3
+
+
+def test_a_rollback_restates_many_stored_lines_in_many_tasks(narrow, bulky_data, watch, tmp_path):
+    warehouse, feeds = Warehouse(narrow, str(tmp_path)), Feeds.from_folder(narrow, bulky_data)
+    warehouse.staged_sales.append(feeds.lines)
+    shares = watch(rollback, "daily_assortment")
+    affected = rollback.withdraw_batches(warehouse, feeds.lines.where("batch_id = 'bad'"), feeds.products, NOW)
+    assert affected["staging"] == 10_000
+    assert 0 < max(shares) <= 1 / 3
