@@ -12,6 +12,7 @@ from raincheck.functions.dates import month_start
 from raincheck.operators.projection import union_by_name
 from raincheck.plans.store_performance import RANKING_MONTHS, store_ranking
 from raincheck.plans.weather_effects import CORRELATION_DAYS, sales_weather_correlation
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.table import Layout, Table
 from raincheck.sources.warehouse import Warehouse
 
@@ -21,8 +22,8 @@ RANKING = Layout("store_performance_ranking", schemas.RANKING_REPORT | {"as_of":
 
 def publish_analytics(warehouse: Warehouse, as_of: date, output: str) -> None:
     """Write both reports, in reading order, in place of those of the same ``as_of`` and of no others."""
-    correlated = warehouse.mart.read_since(as_of - timedelta(days=CORRELATION_DAYS))
-    ranked = warehouse.mart.read_since(month_start(as_of, RANKING_MONTHS))
+    correlated = fit_shuffles(warehouse.mart.read_since(as_of - timedelta(days=CORRELATION_DAYS)))
+    ranked = fit_shuffles(warehouse.mart.read_since(month_start(as_of, RANKING_MONTHS)))
     Table(warehouse.spark, output, CORRELATION).replace_partition(as_of, sales_weather_correlation(correlated, as_of))
     Table(warehouse.spark, output, RANKING).replace_partition(as_of, store_ranking(ranked, as_of))
 

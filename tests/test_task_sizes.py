@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from raincheck.jobs import rollback
+from raincheck.jobs import analytics, rollback
 from raincheck.operators.projection import conform
 from raincheck.plans import mart
 from raincheck.queries import mart as mart_queries
@@ -143,3 +143,19 @@ def test_a_rollback_restates_many_stored_lines_in_many_tasks(narrow, bulky_data,
     affected = rollback.withdraw_batches(warehouse, feeds.lines.where("batch_id = 'bad'"), feeds.products, NOW)
     assert affected["staging"] == 10_000
     assert 0 < max(shares) <= 1 / 3
+
+
+def test_reports_group_a_large_stored_mart_in_many_tasks(narrow, watch, tmp_path):
+    warehouse = Warehouse(narrow, str(tmp_path))
+    store_days = narrow.range(20_000, numPartitions=1).selectExpr(
+        "date_add(date'2026-04-10', int(id % 5)) AS report_date",
+        "id div 5 AS store_id",
+        "string(id div 5) AS store_name",
+        "'Town' AS city_name",
+        "id AS total_sales",
+        f"{FILLER} AS top_category",
+    )
+    warehouse.mart.append(store_days)
+    shares = watch(analytics, "sales_weather_correlation")
+    analytics.publish_analytics(warehouse, NOW.date(), warehouse.exports)
+    assert 0 < max(shares) <= 1 / 3
