@@ -17,6 +17,7 @@ from raincheck.operators.projection import union_by_name
 from raincheck.plans import coverage, dimensions, health, quality, sales, till_records, weather
 from raincheck.queries.period import FIRST_DAY, LAST_DAY, NOW
 from raincheck.sources.feeds import Feeds, read_input
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -122,7 +123,7 @@ def column_expectations(spark: SparkSession, data_dir: str, *, now: datetime = N
 
 def duplicate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that staging holds more than once, as resent or as conflicting lines."""
-    return quality.duplicate_keys(read_input(spark, data_dir, "receipt_lines"))
+    return quality.duplicate_keys(fit_shuffles(read_input(spark, data_dir, "receipt_lines")))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from raincheck.plans import mart
 from raincheck.queries import mart as mart_queries
 from raincheck.queries.analytics import temperature_response
 from raincheck.queries.period import NOW
+from raincheck.queries.quality import duplicate_sales_keys
 from raincheck.session import configure
 from raincheck.sources.feeds import INPUT_SCHEMAS, Feeds
 from raincheck.sources.warehouse import Warehouse
@@ -159,3 +160,9 @@ def test_reports_group_a_large_stored_mart_in_many_tasks(narrow, watch, tmp_path
     shares = watch(analytics, "sales_weather_correlation")
     analytics.publish_analytics(warehouse, NOW.date(), warehouse.exports)
     assert 0 < max(shares) <= 1 / 3
+
+
+def test_many_keys_are_counted_in_many_tasks(narrow, bulky_data):
+    repeated = duplicate_sales_keys(narrow, bulky_data)
+    assert repeated.where("line_count = 2").count() == 10_000
+    assert largest_share(repeated) <= 1 / 3
