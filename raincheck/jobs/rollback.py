sales_batch_rollback: stop rereading the stored lines

Symptom: Withdrawing a few batches read all of staging, then went over the affected days of staging and cleaned sales again and again.
Evidence: On 6 M lines the query read 52,856,227 rows, 22,089,965 of them to withdraw 37,817 lines. Most passes only counted rows, listed days or fetched the same remaining lines.
Fix: Counts and days are noted while writing, the remaining lines of the touched store days are fetched once, and the other reads are limited to the batch id range or the days concerned.
Effect: at 1 GB of input CPU 2610 -> 2060 s, shuffle 8.65 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12710 -> 8643 s, shuffle 68.01 -> 62.71 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 22.29 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 657 -> 386 MB; with hot keys, at 1 GB of input CPU 2621 -> 2669 s, shuffle 8.27 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.60 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,12 +1,13 @@
 """Withdrawing bad import batches from every layer that they reached."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from raincheck import schemas
-from raincheck.functions.dates import instant
+from raincheck.functions.dates import instant, on_days
 from raincheck.jobs.audit import Run
 from raincheck.jobs.sales_load import MERGE_FLOW, versions_to_merge
 from raincheck.operators.constraints import all_present
@@ -36,54 +37,73 @@ def withdraw_batches(warehouse: Warehouse, batches: DataFrame, products: DataFra
     def of_batches(lines: DataFrame) -> DataFrame:
         return lines.join(batches, "batch_id", "left_semi")
 
+    @cache
+    def found() -> DataFrame:
+        # Unlike the join, the range of the ids reaches Parquet, which then skips the files of other batches.
+        id_range = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+        return materialize(of_batches(staged.where(F.col("batch_id").between(*id_range))))
+
     def set_aside() -> int:
-        lines = materialize(of_batches(staged).exceptAll(of_batches(quarantine.read())))
-        quarantine.append(lines)
-        return lines.count()
+        lines, added = found().exceptAll(of_batches(quarantine.read())), Observation()
+        quarantine.append(lines.observe(added, F.count("*").alias("lines")))
+        return added.get["lines"]
 
     affected = {"quarantine": run.step("quarantine", set_aside)}
     withdrawn = materialize(of_batches(quarantine.read()))
     days = distinct_days(withdrawn, "sale_date")
+    dated = days - {None}
 
     def unstage() -> int:
-        if count := of_batches(staging.read(days)).count():
+        if count := found().count():
             staging.rewrite(lambda lines: lines.join(batches, "batch_id", "left_anti"), days, shrinks=True)
         return count
 
+    @cache
+    def remaining() -> DataFrame:
+        return materialize(_of_same_store_days(staging.read(dated), withdrawn).select(*schemas.SALE, "sale_date"))
+
     for table in (staging, warehouse.sales, warehouse.mart):
         table.recover()
     affected["staging"] = run.step("staging", unstage)
-    affected["ods_sales"] = run.step("ods_sales", lambda: _unload(warehouse, withdrawn, days - {None}, run.run_id))
-    affected["mart"] = run.step("mart", lambda: _restate(warehouse, withdrawn, products, days - {None}, now))
+    affected["ods_sales"] = run.step("ods_sales", lambda: _unload(warehouse, withdrawn, remaining(), dated, run.run_id))
+    affected["mart"] = run.step("mart", lambda: _restate(warehouse, withdrawn, remaining(), products, dated, now))
     return affected
 
 
-def _unload(warehouse: Warehouse, withdrawn: DataFrame, days: Days, load_id: str) -> int:
+def _of_same_store_days(lines: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The lines that share store and day with a withdrawn one. Those without a store count as one store."""
+    fed = withdrawn.select("sale_date", "store_id").distinct()
+    same_store = lines["store_id"].eqNullSafe(fed["store_id"])
+    return lines.join(fed, (lines["sale_date"] == fed["sale_date"]) & same_store, "left_semi")
+
+
+def _unload(warehouse: Warehouse, withdrawn: DataFrame, remaining: DataFrame, days: Days, load_id: str) -> int:
     """Cleaned lines do not name their batch. Of those equal to a withdrawn one, as many stay as are still staged.
 
     A merged line is known by its key and import time, and gives way to the version that it replaced.
     """
     table, line = warehouse.sales, F.struct(*schemas.SALE).alias("line")
     lost = with_clean_amounts(withdrawn).select(line)
-    still_staged = with_clean_amounts(warehouse.staged_sales.read(days)).select(line).join(lost, "line", "left_semi")
+    still_staged = with_clean_amounts(remaining).select(line).join(lost, "line", "left_semi")
     allowed = materialize(still_staged.groupBy("line").agg(F.count("*").alias("allowed")))
+    on_twin_days = on_days("sale_date", table.days_of(allowed.select("line.*")))
 
     imports = withdrawn.select(*LINE_KEY, F.col("imported_at").alias("etl_updated_at"))
     merged = table.read(days).where(F.col("etl_source") == MERGE_FLOW)
     undone = materialize(merged.select(*imports.columns).join(imports, imports.columns, "left_semi"))
     restored = _replaced_versions(warehouse, undone, load_id)
-    days = {*days, *table.days_of(restored)}
+    days, kept = {*days, *table.days_of(restored)}, Observation()
 
     def change(stored: DataFrame) -> DataFrame:
         lines = stored.join(undone, undone.columns, "left_anti").select("*", line)
         copy = F.row_number().over(Window.partitionBy("line").orderBy("etl_created_at"))
-        twins = lookup(lines, allowed, ["line"]).withColumn("copy", copy).where("copy <= allowed")
+        twins = lookup(lines.where(on_twin_days), allowed, ["line"]).withColumn("copy", copy).where("copy <= allowed")
         staying = lines.join(lost, "line", "left_anti").unionByName(twins.select(*lines.columns))
-        return staying.drop("line").unionByName(restored)
+        return staying.drop("line").observe(kept, F.count("*").alias("lines")).unionByName(restored)
 
     before = table.read(days).count()
     table.rewrite(change, days, shrinks=True)
-    return before + restored.count() - table.read(days).count()
+    return before - kept.get["lines"]
 
 
 def _replaced_versions(warehouse: Warehouse, undone: DataFrame, load_id: str) -> DataFrame:
@@ -97,10 +117,11 @@ def _replaced_versions(warehouse: Warehouse, undone: DataFrame, load_id: str) ->
     return materialize(versions.join(staying, key, "left_anti"))
 
 
-def _restate(warehouse: Warehouse, withdrawn: DataFrame, products: DataFrame, days: Days, now: datetime) -> int:
+def _restate(
+    warehouse: Warehouse, withdrawn: DataFrame, remaining: DataFrame, products: DataFrame, days: Days, now: datetime
+) -> int:
     """Restate the stored rows that withdrawn lines fed, or delete them if no line is left. None is added."""
     fed = dated_lines(withdrawn).select(*STORE_DAY).distinct()
-    remaining = dated_lines(warehouse.staged_sales.read(days)).join(fed, STORE_DAY, "left_semi")
     figures = daily_takings(remaining).join(daily_assortment(remaining, products), STORE_DAY)
     current = materialize(warehouse.mart.conform(figures).select(*STORE_DAY, *SALES_FIGURES))
     published = warehouse.mart.read(days).join(fed, STORE_DAY, "left_semi").select(*current.columns)

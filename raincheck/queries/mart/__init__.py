@@ -145,10 +145,11 @@ def sales_batch_rollback(
     batches = feeds.lines.where(F.to_date("imported_at") == imported_on)
     rollback.withdraw_batches(warehouse, batches, feeds.products, now)
     lost = mart.dated_lines(warehouse.withdrawn_sales.read()).groupBy(*mart.STORE_DAY).count()
+    after = warehouse.mart.read(warehouse.mart.days_of(lost))
     return (
         lost.withColumnRenamed("count", "withdrawn_lines")
         .join(before.select(*mart.STORE_DAY, F.col("total_sales").alias("sales_before")), mart.STORE_DAY)
-        .join(warehouse.mart.read().withColumn("action", F.lit("restated")), mart.STORE_DAY, "left")
+        .join(after.withColumn("action", F.lit("restated")), mart.STORE_DAY, "left")
         .fillna({"action": "deleted"})
         .select(*mart.STORE_DAY, "action", "withdrawn_lines", "sales_before", *rollback.SALES_FIGURES)
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import on_days
@@ -173,10 +173,13 @@ class Table:
         """
         self.recover()
         entry, stored = f"{self._journal}/{uuid.uuid4().hex}", self.read(days)
-        self._confined(self.conform(change(stored)), days).write.parquet(f"{entry}/rows")
+        rows = self._confined(self.conform(change(stored)), days)
         if shrinks:
-            for day in self.days_of(stored) - self.days_of(self._entry_rows(entry)):
+            keeps_rows = on_days(self._day_column, self._write_noting_days(rows, f"{entry}/rows"))
+            for day in self.days_of(stored.where(~F.coalesce(keeps_rows, F.lit(False)))):
                 files.touch(self.spark, f"{entry}/emptied/{self._day_column}={_partition_name(day)}")
+        else:
+            rows.write.parquet(f"{entry}/rows")
         files.touch(self.spark, f"{entry}/ready")
 
         self._apply(entry)
@@ -217,6 +220,14 @@ class Table:
         inside = F.when(on_days(self._day_column, days), day).otherwise(F.raise_error(message))
         return rows.withColumn(self._day_column, inside)
 
+    def _write_noting_days(self, rows: DataFrame, folder: str) -> set[date | None]:
+        """Write rows to a new folder and return their days, without reading them back."""
+        written, day = Observation(), F.col(self._day_column)
+        names, undated = F.collect_set(day).cast("array<string>"), F.count_if(day.isNull())
+        rows.observe(written, names.alias("names"), undated.alias("undated")).write.parquet(folder)
+        days = set(map(date.fromisoformat, written.get["names"]))
+        return days | {None} if written.get["undated"] else days
+
     def _entry_rows(self, entry: str) -> DataFrame:
         return read_table(self.spark, f"{entry}/rows", self.layout.schema)
 

@@ -11,7 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -140,6 +142,16 @@ def values(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows(result, column)]
 
 
+def counting(lines: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same receipt lines, each of which adds 1 to ``reads`` whenever it is read."""
+
+    def note(_):
+        reads.add(1)
+        return True
+
+    return lines.where(F.udf(note, "boolean")("quantity"))
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The data files below a folder, with the times they were written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -11,7 +11,8 @@ from raincheck.operators.constraints import ConstraintViolation
 from raincheck.plans import price_history
 from raincheck.sources.database import Database
 from raincheck.sources.scratch import materialize
-from tests.support import DAY, NOW, at, data_files, event, feeds_of, frame, line, product, rows, store, values
+from raincheck.sources.table import Table
+from tests.support import DAY, NOW, at, counting, data_files, event, feeds_of, frame, line, product, rows, store, values
 
 EARLIER = "2026-04-19 10:00"
 
@@ -160,6 +161,43 @@ def test_a_rollback_reaches_every_layer_survives_a_stop_and_can_be_repeated(spar
     assert ("staging", 4) in rows(warehouse.audit_log.read(), "task_id", "rows_affected")
 
 
+def stocked(spark, warehouse, *staged):
+    feeds = feeds_of(spark, receipt_lines=staged, stores=[store(1), store(2)])
+    warehouse.staged_sales.append(feeds.lines)
+    sales_load.load_sales(warehouse, feeds.lines, "initial", NOW)
+    mart_refresh.publish_days(warehouse, feeds.lines, feeds, NOW)
+    return feeds
+
+
+def test_a_rollback_does_not_read_lines_again_to_count_them_or_find_their_days(spark, warehouse, monkeypatch):
+    feeds = stocked(spark, warehouse, line(batch_id="bad"), *[line(store_id=2, batch_id="good")] * 20)
+    staging, cleaned = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    reads, read = {warehouse.staged_sales.path: staging, warehouse.sales.path: cleaned}, Table.read
+
+    def counted_read(table, days=None):
+        return counting(read(table, days), reads[table.path]) if table.path in reads else read(table, days)
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    affected = rollback.withdraw_batches(warehouse, feeds.lines.where("batch_id = 'bad'"), feeds.products, NOW)
+    assert list(affected.values()) == [1, 1, 1, 1]
+    assert 20 < staging.value < 3 * 20 and 20 < cleaned.value < 3 * 20
+
+
+def test_a_rollback_keeps_other_batches_copies_of_incomplete_lines(spark, warehouse):
+    odd = [line(store_id=None), line(transaction_id=None, product_id=None), line(transaction_date=None)]
+    feeds = stocked(spark, warehouse, *(row | {"batch_id": name} for row in odd for name in ("", "", "b", "c", None)))
+
+    def withdraw(*names):
+        batches = frame(spark, {"batch_id": "string"}, [(name,) for name in names])
+        return list(rollback.withdraw_batches(warehouse, batches, feeds.products, NOW).values())
+
+    assert withdraw(None) == [0, 0, 0, 0]
+    assert withdraw("", "c", "c", None) == [9, 9, 6, 1]
+    assert values(warehouse.staged_sales.read(), "batch_id") == [None] * 3 + ["b"] * 3
+    assert values(warehouse.sales.read(), "store_id") == [None, None, 1, 1]
+    assert rows(warehouse.mart.read(), "total_sales", "total_transactions", "unique_products_sold") == [(20, 0, 0)]
+
+
 def test_withdrawing_a_merged_correction_brings_back_what_it_replaced(spark, warehouse):
     staged = [
         line(quantity=7, batch_id="first", imported_at="2026-04-20 11:00"),

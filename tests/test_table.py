@@ -50,6 +50,13 @@ def test_a_day_can_lose_its_last_row(spark, table, days):
     assert rows(table.read()) == rows(spark.read.parquet(table.path)) == [(1, "moved", TUESDAY), *STORED[1:]]
 
 
+@pytest.mark.parametrize("kept", [[], [1], [4], [5]])
+def test_a_rewrite_empties_just_the_days_left_without_rows(spark, table, kept):
+    table.append(frame(spark, SCHEMA, [(4, "undated", None), (5, "far ahead", date.max)]))
+    table.rewrite(lambda stored: stored.where(stored["key"].isin(kept)), shrinks=True)
+    assert rows(table.read(), "key") == [(key,) for key in kept]
+
+
 def test_a_stop_before_a_day_is_emptied_does_not_bring_its_rows_back(spark, table, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
