@@ -33,13 +33,18 @@ def countable_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def batch_sums(lines: DataFrame, new_keys: DataFrame, products: DataFrame) -> DataFrame:
-    """What dated lines add to each store day, given those of their ``countable_keys`` that are new."""
-    amounts = (
+def category_amounts(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales and priced lines of each store day and category. Unknown products have a null category."""
+    return (
         lines.join(products.select("product_id", "category"), "product_id", "left")
         .groupBy(*STORE_DAY, "category")
         .agg(money_total("amount").alias("amount"), F.count("amount").alias("priced_lines"))
     )
+
+
+def batch_sums(lines: DataFrame, new_keys: DataFrame, products: DataFrame) -> DataFrame:
+    """What dated lines add to each store day, given those of their ``countable_keys`` that are new."""
+    amounts = category_amounts(lines, products)
     novelties = new_keys.groupBy(*STORE_DAY).agg(
         F.count("transaction_id").alias("total_transactions"), F.count("product_id").alias("unique_products_sold")
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from raincheck import schemas
 from raincheck.sources import files
 from raincheck.sources.scratch import cached
-from raincheck.sources.table import Table
+from raincheck.sources.table import Days, Table
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -66,17 +66,26 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def accumulate(
-    table: Table, partials: DataFrame, batch: int, combine: Mapping[str, Callable[[Column, Column], Column]]
+    table: Table,
+    partials: DataFrame,
+    batch: int,
+    combine: Mapping[str, Callable[[Column, Column], Column]],
+    days: Days = None,
 ) -> None:
     """Fold one micro-batch's partial aggregates, one row per key, into a stored result.
 
     Each row notes the last batch that went into it, and ignores that batch if it comes again.
+    A caller that knows the rows' ``days`` spares them being cached and searched for those.
     """
 
     def on_match(old: Column, new: Column) -> dict[str, Column]:
         merged = {name: fold(old[name], new[name]) for name, fold in combine.items()} | {"batch": new["batch"]}
         return {name: F.when(old["batch"] < batch, value).otherwise(old[name]) for name, value in merged.items()}
 
-    with cached(partials.withColumn("batch", F.lit(batch))) as rows:
+    rows = partials.withColumn("batch", F.lit(batch))
+    if days is not None:
+        table.upsert(rows, on_match, days, grouped=True)
+        return
+    with cached(rows):
         if days := table.days_of(rows):
             table.upsert(rows, on_match, days, grouped=True)

@@ -46,16 +46,18 @@ def start_mart(runner: StreamRunner, line_folder: str, feeds: Feeds) -> Streamin
     warehouse, running = runner.warehouse, runner.warehouse.running_sales
 
     def apply(lines: DataFrame, batch: int) -> None:
-        arrived = mart.dated_lines(lines)
-        days, *store_range = arrived.agg(F.collect_set("report_date"), F.min("store_id"), F.max("store_id")).first()
-        if not days:
-            return
-        # Gathered by day once, the new keys can be both counted and stored where they lie.
-        new_keys = _uncounted_keys(warehouse, arrived, days, store_range, batch).hint("rebalance", "report_date")
-        with cached(new_keys) as keys:
-            sums = running_sales.batch_sums(arrived, keys, feeds.products)
-            accumulate(running, sums, batch, running_sales.COMBINE)
-            warehouse.counted_keys.append(keys.withColumn("batch", F.lit(batch)), gathered=True)
+        arrived, products = mart.dated_lines(lines), feeds.products
+        # The amounts name the batch's days and stores, and ``batch_sums`` then finds them in the cache.
+        with cached(running_sales.category_amounts(arrived, products)) as amounts:
+            days, *store_range = amounts.agg(F.collect_set("report_date"), F.min("store_id"), F.max("store_id")).first()
+            if not days:
+                return
+            # Gathered by day once, the new keys can be both counted and stored where they lie.
+            new_keys = _uncounted_keys(warehouse, arrived, days, store_range, batch).hint("rebalance", "report_date")
+            with cached(new_keys) as keys:
+                sums = running_sales.batch_sums(arrived, keys, products)
+                accumulate(running, sums, batch, running_sales.COMBINE, days)
+                warehouse.counted_keys.append(keys.withColumn("batch", F.lit(batch)), gathered=True)
         touched = running.read(days).where(F.col("batch") == batch)
         figures = running_sales.store_sales(touched, mart.active(feeds.stores))
         upsert_mart(warehouse, mart.with_weather(figures, warehouse.weather_daily.read(days)), runner.now(), days)
@@ -103,5 +105,7 @@ def _uncounted_keys(
     own_stores = F.col("store_id").between(*store_range)
     earlier = warehouse.counted_keys.read(days).where(own_stores & (F.col("batch") < batch))
     whole_key = F.struct(*keys.columns).alias("key")
-    counted = earlier.select(whole_key).join(keys.select(whole_key), "key", "left_semi")
-    return keys.select(whole_key).join(counted, "key", "left_anti").select("key.*")
+    counted = earlier.select(whole_key).join(keys.select(whole_key), "key", "left_semi").toDF("counted")
+    # Spark would move a small anti join ahead of the keys' shuffle, and read the batch again for it.
+    paired = keys.select(whole_key).join(counted, F.col("key") == F.col("counted"), "left")
+    return paired.where(F.col("counted").isNull()).select("key.*")

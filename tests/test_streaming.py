@@ -19,6 +19,7 @@ from tests.support import (
     NOW,
     assert_matches_definition,
     at,
+    counting,
     event,
     feeds_of,
     frame,
@@ -104,6 +105,29 @@ def test_a_late_line_adds_to_its_own_store_day_only(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_delivery_is_read_only_for_its_amounts_and_its_keys(spark, warehouse, tmp_path):
+    folder, reads = str(tmp_path / "lines"), spark.sparkContext.accumulator(0)
+
+    class CountingRunner(StreamRunner):
+        def each_batch(self, name, stream, apply):
+            return super().each_batch(name, stream, lambda lines, batch: apply(counting(lines, reads), batch))
+
+    for delivered in (2, 4):
+        frame(spark, schemas.RECEIPT_LINES, [line(), line()]).write.mode("append").parquet(folder)
+        wait_for(sales.start_mart(CountingRunner(warehouse, fixed_time=NOW), folder, feeds_of(spark)))
+        assert reads.value == 2 * delivered
+    assert rows(warehouse.mart.read(), "total_sales", "total_transactions") == [(40, 1)]
+
+
+def test_deliveries_without_stores_times_keys_or_prices(spark, warehouse, tmp_path):
+    folder, blank = str(tmp_path / "lines"), line(transaction_id=None, product_id=None, unit_price=None)
+    for delivery in ([line(store_id=None), line(transaction_date=None)], [blank, blank]):
+        frame(spark, schemas.RECEIPT_LINES, delivery).write.mode("append").parquet(folder)
+        wait_for(sales.start_mart(StreamRunner(warehouse, fixed_time=NOW), folder, feeds_of(spark)))
+    figures = ("total_sales", "total_transactions", "avg_receipt", "unique_products_sold")
+    assert rows(warehouse.mart.read(), "report_date", *figures) == [(DAY, 0, 0, None, 0)]
+
+
 def test_hourly(spark, data, warehouse, replay):
     replay(sales.start_hourly, ["receipt_lines", "weather_raw"], Feeds.from_folder(spark, data))
     assert_matches_definition(sales.hours_with_sales(warehouse), "stream_hourly_sales_weather", data)
