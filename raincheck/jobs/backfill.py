warehouse_gated_backfill: load the feeds once per start

Symptom: Every step of 92 days scanned the whole sales and weather feeds again, so the number of scans grew with the length of the history.
Evidence: On 6 M lines over 303 days, with one restart, each of the two feeds was scanned 8 times. One step read 5,979,579 lines to load 139.
Fix: A start stores the cleaned sales and daily weather of all its steps in one pass, with shuffles sized by the input. Days are still published and noted step by step, and a restart loads the unfinished ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1905 -> 1726 s, shuffle 5.52 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.94 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7887 -> 7730 s, shuffle 38.47 -> 38.98 GB, spill 0.00 -> 0.00 GB, read 40.34 -> 23.43 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 420 -> 420 MB; with hot keys, at 1 GB of input CPU 1892 -> 1750 s, shuffle 5.10 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.12 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,6 +15,7 @@ from raincheck.operators.constraints import not_null, with_reason
 from raincheck.operators.merge import take
 from raincheck.plans.quality import day_verdicts
 from raincheck.sources.feeds import Feeds
+from raincheck.sources.sizing import fit_shuffles
 from raincheck.sources.table import Days, distinct_days
 from raincheck.sources.warehouse import Warehouse
 
@@ -34,10 +35,11 @@ def backfill(
 ) -> DataFrame:
     """Load every day that has sales, or those in a range, and return the state of each checked day.
 
-    All verdicts are recorded first. The days are then loaded ``days_per_step`` at a time, each
-    such step as one plan, and noted as done. A blocked day is cleaned and stored but kept, or
-    taken, out of the mart. Started again, the job continues after the last finished step. With a
-    later clock it also gives blocked days another try, and with ``reload`` the published ones too.
+    All verdicts are recorded first. Sales and weather are then stored in one pass over each feed,
+    however long the history is. From there the days are published ``days_per_step`` at a time, and
+    noted as done. A blocked day is cleaned and stored but kept, or taken, out of the mart. Started
+    again, the job loads and publishes the days after the last finished step. With a later clock it
+    also gives blocked days another try, and with ``reload`` the published ones too.
     """
     quarantine_lines(warehouse, with_reason(feeds.lines, not_null("transaction_date")), "undated")
     period, progress = (first_day or date.min, last_day or date.max), warehouse.backfilled_days
@@ -47,13 +49,16 @@ def backfill(
     publishable = _record_verdicts(warehouse, open_lines, now)
 
     observed = distinct_days(feeds.weather_raw.where(between_days("extraction_date", *period)), "extraction_date")
-    if without_sales := observed - finished - set(publishable):
-        _roll_up(warehouse, feeds, now, without_sales)
+    without_sales = observed - finished - set(publishable)
     days = sorted(publishable)
-    steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)]
-    for step in steps[:stop_after_steps]:
-        load_sales(warehouse, feeds.on_days(step).lines, f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
-        _roll_up(warehouse, feeds, now, step)
+    steps = [days[start : start + days_per_step] for start in range(0, len(days), days_per_step)][:stop_after_steps]
+    due = {day for step in steps for day in step}
+    if due:
+        load_sales(warehouse, fit_shuffles(feeds.on_days(due).lines), f"backfill_{as_utc(now):%Y%m%dT%H%M%S}", now)
+    if weather_days := due | without_sales:
+        _roll_up(warehouse, feeds, now, weather_days)
+
+    for step in steps:
         passed = [day for day in step if publishable[day]]
         warehouse.mart.empty_days(set(step) - set(passed))
         cleaned = warehouse.sales.read(passed)
@@ -79,7 +84,7 @@ def backfill_state(warehouse: Warehouse) -> DataFrame:
 
 
 def _roll_up(warehouse: Warehouse, feeds: Feeds, now: datetime, days: Days) -> None:
-    upsert_weather_days(warehouse, feeds.on_days(days).weather_raw, feeds.city_aliases, now, days)
+    upsert_weather_days(warehouse, fit_shuffles(feeds.on_days(days).weather_raw), feeds.city_aliases, now, days)
 
 
 def _record_verdicts(warehouse: Warehouse, lines: DataFrame, now: datetime) -> dict[date, bool]:

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from raincheck.queries import analytics
 from raincheck.queries.definitions import sql_definition
 from raincheck.queries.mart import daily_sales_weather
 from raincheck.sources.csv_files import read_reports
+from raincheck.sources.feeds import Feeds
 from tests.support import (
     DAY,
     NOW,
@@ -184,6 +186,30 @@ def test_a_restarted_backfill_keeps_finished_days(spark, warehouse, monkeypatch)
     assert values(warehouse.rejected_sales.read(), "reason") == ["null_transaction_date"]
 
 
+def test_a_backfill_does_not_go_back_to_the_feeds_for_each_step(spark, warehouse):
+    weather = [payload(1), payload(2, "2026-04-01 09:00")]
+    feeds, opened = feeds_of(spark, receipt_lines=[sold_on(19), sold_on(20)], weather_raw=weather), Counter()
+
+    def open_table(name):
+        opened[name] += 1
+        return feeds.open_table(name)
+
+    backfill.backfill(warehouse, Feeds(open_table), NOW, days_per_step=1)
+    assert values(warehouse.mart.read(), "avg_temperature_c") == [None, 5]
+    assert (opened["receipt_lines"], opened["weather_raw"]) == (3, 2)
+
+
+def test_a_backfill_stores_only_the_steps_it_takes_with_their_repeated_and_incomplete_lines(spark, warehouse):
+    blank = sold_on(19, transaction_id=None, product_id=None)
+    data = [blank, blank, sold_on(20, store_id=None), *[line(transaction_date=None)] * 2]
+    feeds = feeds_of(spark, receipt_lines=data, weather_raw=[payload(1), payload(2, "2026-04-01 09:00")])
+    for stored_lines, weather_days in ((2, [date(2026, 4, 1)]), (3, [date(2026, 4, 1), DAY])):
+        state = backfill.backfill(warehouse, feeds, NOW, days_per_step=1, stop_after_steps=1)
+        assert rows(state, "line_count", "published", "total_sales") == [(1, False, 0), (2, True, 20)]
+        assert (warehouse.sales.read().count(), warehouse.rejected_sales.read().count()) == (stored_lines, 2)
+        assert values(warehouse.weather_daily.read(), "date") == weather_days
+
+
 def test_a_later_backfill_retries_blocked_days_and_reloads_others_only_if_asked(spark, warehouse):
     weather = [payload(1, "2026-04-01 09:00")]
     faulty = feeds_of(spark, receipt_lines=[sold_on(19), sold_on(20, store_id=None)], weather_raw=weather)
